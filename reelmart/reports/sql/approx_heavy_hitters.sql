@@ -1,0 +1,6 @@
+SELECT dimension_name, member_id, count(*) AS estimated_rentals, (SELECT count(*) FROM loaded_rentals) AS all_rentals
+FROM (
+    SELECT unnest(['film', 'customer']) AS dimension_name, unnest([film_id, customer_id]) AS member_id
+    FROM loaded_rentals
+)
+GROUP BY dimension_name, member_id HAVING count(*) * 10000 >= (SELECT count(*) FROM loaded_rentals)

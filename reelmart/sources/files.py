@@ -1,0 +1,106 @@
+"""Small files and folders on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+class Folder:
+    """A folder addressed through Hadoop, so that local, HDFS and object-store paths all work."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """The folder's entries in order; none if it does not exist."""
+        folder = self._as_path(self.path)
+        if not self._files.exists(folder):
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(folder))
+
+    def read_text(self, name: str) -> str:
+        """The content of a UTF-8 file."""
+        stream = self._files.open(self._as_path(f"{self.path}/{name}"))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a file appear whole or not at all. An existing file is never replaced."""
+        target = self._as_path(f"{self.path}/{name}")
+        pending = self._as_path(f"{self.path}/_pending-{uuid.uuid4().hex}")
+        stream = self._files.create(pending, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._files.exists(target) or not self._files.rename(pending, target):
+            self._files.delete(pending, False)
+            raise FileExistsError(f"{self.path}/{name}")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+        folder = tempfile.mkdtemp(prefix="reelmart-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/reelmart/{label}-{uuid.uuid4().hex}"
+
+
+class Scratch:
+    """Intermediate results written to the shared folder: computed once, and safe from executor loss.
+
+    The folder is always a new one of this object's own, so clearing it cannot touch anybody's data.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = Folder(spark, new_folder(spark, "scratch"))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and return them as read back, with their lineage cut."""
+        path = f"{self._folder.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def clear(self) -> None:
+        """Remove everything kept so far."""
+        self._folder._files.delete(self._folder._as_path(self._folder.path), True)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.clear()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Keep ``rows`` in the shared folder for a result that the caller will read later."""
+    return Scratch(rows.sparkSession).keep(rows)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of an iterative job with a reliable checkpoint."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
