@@ -16,13 +16,11 @@ from reelmart.plans.model import DIM_LOCATION
 from reelmart.sources.tables import TableSet
 
 
-def with_run_number(rows: DataFrame, tables: TableSet) -> DataFrame:
-    """Mark rows with the number of the state that is being prepared."""
-    return rows.withColumn("run_number", F.lit(tables.version + 1))
-
-
 def extend_key_map(tables: TableSet, dimension: str, ids: DataFrame) -> None:
-    """Give the next keys, in id order, to those of the distinct ``ids`` that have none. Keys never change."""
+    """Give the next keys, in id order, to those of the distinct ``ids`` that have none.
+
+    Keys never change. Any further columns of ``ids`` are stored with them.
+    """
     name, member, key = key_map_table(dimension), id_column(dimension), key_column(dimension)
     largest = 0
     if name in tables:
@@ -30,7 +28,7 @@ def extend_key_map(tables: TableSet, dimension: str, ids: DataFrame) -> None:
         if ids.isEmpty():
             return
         largest = largest_key(tables[name], key)
-    tables.append(name, with_run_number(number_rows(ids, member, key, after=largest), tables))
+    tables.append(name, number_rows(ids, member, key, after=largest))
 
 
 def add_locations(tables: TableSet, addresses: DataFrame) -> DataFrame:

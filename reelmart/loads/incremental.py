@@ -5,111 +5,133 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import full_name
-from reelmart.loads.dimensions import add_locations, extend_key_map, merge_changes, with_run_number
-from reelmart.loads.extract import advance_marks, changes_since, read_marks
+from reelmart.loads.dimensions import add_locations, extend_key_map, merge_changes
+from reelmart.loads.extract import advance_marks, changes_since, note_place_names, read_marks
 from reelmart.loads.facts import quarantine_table, quarantined, unseen_payments
 from reelmart.loads.history import CUSTOMER_STATES, revise_versions, with_version_keys
-from reelmart.loads.refresh import FACTS, MARKED_TABLES, missing_keys
+from reelmart.loads.refresh import FACTS, missing_keys
 from reelmart.operators.changes import unseen_rows
-from reelmart.operators.joins import narrowed_to
+from reelmart.operators.joins import lookup
 from reelmart.operators.rules import REJECT_RULE, accepted, apply_rules
-from reelmart.operators.summaries import labelled_union
+from reelmart.operators.summaries import labelled_union, union_all
 from reelmart.plans import dimensions, facts, members
 from reelmart.plans.keys import StoredKeys, key_map_table, member_ids
 from reelmart.plans.model import DIM_CUSTOMER, FACT_PAYMENT, FACT_RENTAL, TABLES
 from reelmart.plans.settings import Settings
-from reelmart.plans.star import StoredStar
 from reelmart.quality.reconcile import reconcile
 from reelmart.session import run_together
-from reelmart.sources.landing import Sources, one_row_per_id
+from reelmart.sources.landing import DATED_TABLES, Sources, landed_name
 from reelmart.sources.tables import TableSet
 
 log = logging.getLogger(__name__)
 
-RECONCILIATION = "reconciliation"
+# The folder in a warehouse where each run publishes its report, apart from the tables it reports on.
+RUN_REPORTS = "_reports"
 
 
-@dataclass(frozen=True)
-class _FactChanges:
+class _FactChanges(NamedTuple):
     inserted: int
     updated: int = 0
 
 
-@dataclass(frozen=True)
-class _Update:
-    """The steps of one run. ``changed`` is ``sources`` with only the staged rows of the marked tables.
+def update_warehouse(
+    spark: SparkSession, source: Sources | str, warehouse: str, settings: Settings | None = None
+) -> DataFrame:
+    """Load what changed since the warehouse's high-water marks, without a reset.
 
-    Films, stores, staff and copies are compared in full, because they also depend on tables that do not
-    say when they changed.
+    Dimensions are upserted and keep their keys, changed customers get a new version, new facts are
+    appended and loaded rentals take their latest return. Facts that cannot be loaded wait in quarantine and
+    are judged again by the next run. Tables and marks are published in one step, so a run can be stopped
+    or repeated at any point. A ``reconciliation`` of the run's rows is published under ``_reports``.
+
+    A member without a required key is loaded and reported, since holding back the whole run would hold
+    back every new fact too. ``settings`` applies only to an empty warehouse.
+
+    Returns, for each fact table, the rows inserted and updated and its row count afterwards.
     """
+    sources, tables = Sources.open(spark, source, verify=True), TableSet.open(spark, warehouse)
+    if settings is not None and not tables.version:
+        tables.properties.update(settings.to_properties())
+    settings = Settings.from_properties(tables.properties)
 
-    sources: Sources
-    changed: Sources
-    tables: TableSet
-    settings: Settings
+    update = _Update(sources, _stage_work(sources, tables), tables, settings)
+    update.dimensions()
+    *changes, faults = run_together(spark, [update.rentals, update.payments, partial(missing_keys, tables, TABLES)])
+    if faults:
+        log.warning("Loaded members without a required key into %s: %s", tables.root, "; ".join(faults))
+    update.reconciliation()
+    tables.publish()
 
-    def dimensions(self) -> None:
-        spark = self.tables.spark
-        numbering = [
-            partial(extend_key_map, self.tables, dimension, member_ids(self.changed, dimension))
-            for dimension in ("language", "category", "actor", "film", "store", "staff")
-        ]
-        locating = partial(add_locations, self.tables, members.addresses(self.changed))
-        remapped, *_ = run_together(spark, [locating, *numbering])
-        plain = [partial(self._merge_dimension, name) for name in dimensions.PLANS if name != DIM_CUSTOMER.name]
-        run_together(spark, [partial(self._version_customers, remapped), self._merge_cast, *plain])
+    summaries = {
+        name: tables[name].agg(
+            F.lit(change.inserted).cast("bigint").alias("inserted_rows"),
+            F.lit(change.updated).cast("bigint").alias("updated_rows"),
+            F.count("*").alias("row_count"),
+        )
+        for name, change in zip(FACTS, changes, strict=True)
+    }
+    return labelled_union("table_name", summaries)
 
-    def _merge(self, name: str, rows: DataFrame) -> None:
-        merge_changes(self.tables, name, TABLES[name].conform(rows), TABLES[name].primary_key)
 
-    def _merge_dimension(self, name: str) -> None:
-        rows = dimensions.PLANS[name](self.changed, StoredKeys(self.tables))
-        if name == "bridge_film_category":
-            # A pair that is gone must not stay behind as a film's second primary category.
-            self.tables.write(name, TABLES[name].conform(rows))
-        else:
-            self._merge(name, rows)
+def _stage_work(sources: Sources, tables: TableSet) -> Sources:
+    """The sources cut down to the rows that this run has to look at; also writes the marks that follow them.
 
-    def _merge_cast(self) -> None:
-        pairs = dimensions.film_actors(self.changed, StoredKeys(self.tables))
-        judged = self.tables.stage(apply_rules(pairs, dimensions.CAST_RULES))
-        self._merge("bridge_film_actor", accepted(judged))
-        self.tables.write(quarantine_table("film_actor"), quarantined("film_actor", judged))
+    Films, stores, staff and casts stay whole, because they depend on tables that do not say when they changed.
+    """
+    spark, marks = tables.spark, read_marks(tables)
+    if note_place_names(tables, sources):
+        marks.pop(landed_name("address"), None)
+    changes = changes_since(sources, marks, DATED_TABLES)
+    if not marks:
+        advance_marks(tables, changes, marks)
+        return sources
+
+    work = {table: changes[table] for table in ("address", "actor", "customer", "rental", "payment")}
+    for table in ("rental", "payment"):
+        work[table] = work[table].unionByName(tables[quarantine_table(table)].drop(REJECT_RULE))
+    copies = sources["inventory"]
+    with_changed_parent = (
+        lookup(copies, changes[parent].select(f"{parent}_id"), f"{parent}_id", spread_by="inventory_id", how="inner")
+        for parent in ("film", "store")
+    )
+    work["inventory"] = union_all([changes["inventory"], *with_changed_parent]).distinct()
+    staging = [partial(tables.stage, rows) for rows in work.values()]
+    *staged, _ = run_together(spark, [*staging, partial(advance_marks, tables, changes, marks)])
+    return sources.replacing(**dict(zip(work, staged, strict=True)))
 
-    def _version_customers(self, remapped_addresses: DataFrame) -> None:
-        tables, changes = self.tables, self.changed["customer"]
-        if CUSTOMER_STATES in tables:
-            # An address that was corrected in place moves its residents without opening a version.
-            changes = changes.unionByName(tables[CUSTOMER_STATES].join(remapped_addresses, "address_id", "left_semi"))
-        versions = with_version_keys(tables, DIM_CUSTOMER.name, revise_versions(tables, changes))
-        located = StoredKeys(tables).attach(versions, "location", "customer_key")
-        rows = tables.stage(DIM_CUSTOMER.conform(located.withColumn("full_name", full_name())))
-        current = with_run_number(rows.where("is_current").select("customer_id", "customer_key"), tables)
-        run_together(
-            tables.spark,
-            [
-                partial(tables.upsert, DIM_CUSTOMER.name, rows, ["customer_id"]),
-                partial(tables.upsert, key_map_table("customer"), current, ["customer_id"]),
-            ],
-        )
 
-    def _offered(self, source_table: str) -> DataFrame:
-        """The changed rows, and those that earlier runs could not load."""
-        rows, quarantine = self.changed[source_table], quarantine_table(source_table)
-        return rows.unionByName(self.tables[quarantine].drop(REJECT_RULE)) if quarantine in self.tables else rows
+@dataclass(frozen=True)
+class _Update:
+    """The steps of one run, which loads ``work``, a part of ``sources``, into ``tables``."""
+
+    sources: Sources
+    work: Sources
+    tables: TableSet
+    settings: Settings
+
+    def dimensions(self) -> None:
+        tables, spark = self.tables, self.tables.spark
+        steps = [partial(add_locations, tables, members.addresses(self.work))]
+        for dimension in ("language", "category", "actor", "film", "store", "staff"):
+            steps.append(partial(extend_key_map, tables, dimension, member_ids(self.work, dimension)))
+        if "dim_date" not in tables:
+            steps.append(partial(tables.write, "dim_date", self.settings.calendar.dimension(spark)))
+        remapped_addresses, *_ = run_together(spark, steps)
+
+        plain = [partial(self._merge_dimension, name) for name in dimensions.PLANS if name != DIM_CUSTOMER.name]
+        run_together(spark, [partial(self._version_customers, remapped_addresses), self._merge_cast, *plain])
 
     def rentals(self) -> _FactChanges:
         tables, name = self.tables, FACT_RENTAL.name
-        offered = self._offered("rental")
-        new = latest = one_row_per_id("rental", offered)
-        if name in tables:
-            new = unseen_rows(latest, tables[name], "rental_id")
-        resolved = facts.FactResolver.over_tables(tables).rentals(new, offered)
+        latest = self.work.current("rental")
+        new = unseen_rows(latest, tables[name], "rental_id") if name in tables else latest
+        resolved = facts.FactResolver.over_tables(tables).rentals(new, self.work["rental"])
         judged = tables.stage(apply_rules(resolved, facts.rental_rules(self.settings.calendar)))
         inserts = facts.rental_facts(accepted(judged), self.settings)
         tables.write(quarantine_table("rental"), quarantined("rental", judged))
@@ -122,9 +144,13 @@ class _Update:
 
     def payments(self) -> _FactChanges:
         tables, calendar = self.tables, self.settings.calendar
-        offered, resolver = self._offered("payment"), facts.FactResolver.over_tables(tables)
-        # A payment follows its rental's latest state, which a loaded or quarantined rental may not show.
-        rented = resolver.rented_copies(narrowed_to(self.sources["rental"], offered, "rental_id"))
+        offered, resolver = self.work["payment"], facts.FactResolver.over_tables(tables)
+        # A payment follows its rental's latest state, which the loaded rental fact may not show.
+        rentals = self.sources["rental"].select(*facts.RENTED_COPY_COLUMNS)
+        if FACT_PAYMENT.name in tables:
+            paid = offered.select("rental_id").distinct()
+            rentals = tables.stage(lookup(rentals, paid, "rental_id", spread_by="last_update", how="inner"))
+        rented = resolver.rented_copies(rentals)
         resolved = resolver.payments(unseen_payments(tables, FACT_PAYMENT.name, offered, calendar), offered, rented)
         judged = tables.stage(apply_rules(resolved, facts.payment_rules(calendar)))
         inserts = facts.payment_facts(accepted(judged), self.settings)
@@ -132,48 +158,52 @@ class _Update:
         tables.write(quarantine_table("payment"), quarantined("payment", judged))
         return _FactChanges(inserts.count())
 
+    def reconciliation(self) -> None:
+        """Compare the run's rows with the written facts of the same ids.
 
-def update_warehouse(
-    spark: SparkSession, source: Sources | str, warehouse: str, settings: Settings | None = None
-) -> DataFrame:
-    """Load what changed since the warehouse's high-water marks, without a reset.
+        Every row that was ever left out is offered again, so the differences are those of the whole source.
+        """
+        rentals, payments = (
+            self.tables[f"fact_{table}"].join(self.work.ids(table), f"{table}_id", "left_semi")
+            for table in ("rental", "payment")
+        )
+        reports = TableSet.open(self.tables.spark, f"{self.tables.root}/{RUN_REPORTS}")
+        reports.write("reconciliation", reconcile(self.work, rentals, payments))
+        reports.properties["warehouse_version"] = str(self.tables.version + 1)
+        reports.publish()
 
-    Dimensions are upserted and keep their keys, changed customers get a new version, new facts are
-    appended and loaded rentals take their latest return. Facts that cannot be loaded wait in quarantine and
-    are judged again by the next run. Tables, marks and a ``reconciliation`` report are published in one
-    step, so a run can be stopped or repeated at any point.
+    def _merge(self, name: str, rows: DataFrame) -> None:
+        merge_changes(self.tables, name, TABLES[name].conform(rows), TABLES[name].primary_key)
 
-    A member without a required key is loaded and reported, since holding back the whole run would hold
-    back every new fact too. ``settings`` applies only to an empty warehouse.
+    def _merge_dimension(self, name: str) -> None:
+        rows = dimensions.PLANS[name](self.work, StoredKeys(self.tables))
+        if name == "bridge_film_category":
+            # A pair that is gone must not stay behind as a film's second primary category.
+            self.tables.write(name, TABLES[name].conform(rows))
+        else:
+            self._merge(name, rows)
 
-    Returns, for each fact table, the rows inserted and updated and its row count afterwards.
-    """
-    sources, tables = Sources.open(spark, source), TableSet.open(spark, warehouse)
-    if settings is not None and not tables.version:
-        tables.properties.update(settings.to_properties())
-    settings = Settings.from_properties(tables.properties)
-    if "dim_date" not in tables:
-        tables.write("dim_date", settings.calendar.dimension(spark))
-
-    marks = read_marks(tables)
-    changes = changes_since(sources, marks, MARKED_TABLES)
-    if marks:
-        staged = run_together(spark, (partial(tables.stage, rows) for rows in changes.values()))
-        changes = dict(zip(changes, staged, strict=True))
-    update = _Update(sources, sources.replacing(**changes), tables, settings)
-    run_together(spark, [update.dimensions, partial(advance_marks, tables, changes, marks)])
-    *fact_changes, faults = run_together(spark, [update.rentals, update.payments, partial(missing_keys, tables, TABLES)])
-    if faults:
-        log.warning("Loaded members without a required key into %s: %s", tables.root, "; ".join(faults))
-    tables.write(RECONCILIATION, reconcile(sources, StoredStar(tables)))
-    tables.publish()
+    def _merge_cast(self) -> None:
+        pairs = dimensions.film_actors(self.work, StoredKeys(self.tables))
+        judged = self.tables.stage(apply_rules(pairs, dimensions.CAST_RULES))
+        self._merge("bridge_film_actor", accepted(judged))
+        self.tables.write(quarantine_table("film_actor"), quarantined("film_actor", judged))
 
-    summaries = {
-        name: tables[name].agg(
-            F.lit(change.inserted).cast("bigint").alias("inserted_rows"),
-            F.lit(change.updated).cast("bigint").alias("updated_rows"),
-            F.count("*").alias("row_count"),
+    def _version_customers(self, remapped_addresses: DataFrame) -> None:
+        tables, changes = self.tables, self.work["customer"]
+        if CUSTOMER_STATES in tables:
+            # An address that was corrected in place moves its residents without opening a version.
+            moved = remapped_addresses.select("address_id")
+            residents = lookup(tables[CUSTOMER_STATES], moved, "address_id", spread_by="customer_id", how="inner")
+            changes = changes.unionByName(residents)
+        versions = with_version_keys(tables, DIM_CUSTOMER.name, revise_versions(tables, changes))
+        located = StoredKeys(tables).attach(versions, "location", "customer_key", profile=changes)
+        rows = tables.stage(DIM_CUSTOMER.conform(located.withColumn("full_name", full_name())))
+        current = rows.where("is_current").select("customer_id", "customer_key")
+        run_together(
+            tables.spark,
+            [
+                partial(tables.upsert, DIM_CUSTOMER.name, rows, ["customer_id"]),
+                partial(tables.upsert, key_map_table("customer"), current, ["customer_id"]),
+            ],
         )
-        for name, change in zip(FACTS, fact_changes, strict=True)
-    }
-    return labelled_union("table_name", summaries)

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.loads.dimensions import add_locations, extend_key_map
-from reelmart.loads.extract import advance_marks
+from reelmart.loads.extract import advance_marks, note_place_names
 from reelmart.loads.facts import Unresolved, quarantine_table, quarantined
 from reelmart.loads.history import CUSTOMER_STATES
 from reelmart.operators.constraints import Check, Constraint, Unique, audit_constraints, not_null
@@ -21,14 +21,12 @@ from reelmart.plans.keys import StoredKeys, key_map_table, member_ids
 from reelmart.plans.model import STAR_TABLES, TABLES
 from reelmart.plans.settings import Settings
 from reelmart.session import run_together
-from reelmart.sources.landing import Sources
+from reelmart.sources.landing import DATED_TABLES, Sources
 from reelmart.sources.tables import TableSet, newest_version
 
 log = logging.getLogger(__name__)
 
 FACTS = ("fact_rental", "fact_payment")
-# The source tables that later incremental loads read by high-water mark.
-MARKED_TABLES = ("address", "actor", "customer", "rental", "payment")
 # The dimensions whose key maps each table needs.
 KEY_MAPS = {
     "dim_date": (),
@@ -207,7 +205,7 @@ def refresh_warehouse(
     Unloadable rentals and payments are quarantined with a reason; with ``strict``, such a rental stops the
     load instead. Until the very last step, readers see the previous warehouse.
     """
-    sources, tables = Sources.open(spark, source), TableSet.open(spark, warehouse)
+    sources, tables = Sources.open(spark, source, verify=True), TableSet.open(spark, warehouse)
     settings = settings or Settings.from_properties(tables.properties)
     tables.drop(*(name for name in tables.names if name != "dim_date"))
     refresh = Refresh(sources, tables, settings, Unresolved.ABORT if strict else Unresolved.QUARANTINE)
@@ -215,7 +213,8 @@ def refresh_warehouse(
         spark,
         [
             partial(refresh.write, TABLES),
-            partial(advance_marks, tables, {table: sources[table] for table in MARKED_TABLES}, {}),
+            partial(advance_marks, tables, {table: sources[table] for table in DATED_TABLES}, {}),
+            partial(note_place_names, tables, sources),
             partial(tables.write, CUSTOMER_STATES, sources.current("customer")),
         ],
     )

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.files import Scratch, new_folder
 from reelmart.functions.numbers import money_total, or_zero
 from reelmart.operators.joins import mark_known
 from reelmart.operators.rules import REJECT_RULE, Rule, apply_rules, passing
 from reelmart.operators.summaries import labelled_union, side_by_side
 from reelmart.quality.rules import AMOUNT_IS_POSITIVE, CUSTOMER_IS_KNOWN
-from reelmart.sources.files import new_folder
-from reelmart.sources.landing import SOURCE_COLUMNS, Sources
+from reelmart.session import run_together
+from reelmart.sources.landing import Sources, one_row_per_id
 from reelmart.sources.tables import TableSet
 
 LIVE_PAYMENTS = "payments"
@@ -37,26 +39,37 @@ def offer_batch(tables: TableSet, name: str, batch: DataFrame, find_faults: Call
     return False
 
 
-def payment_faults(sources: Sources, payments: DataFrame) -> DataFrame:
-    """The payment ids that are repeated or break a rule, with the number of rows at fault."""
-    judged = apply_rules(_with_references(sources, payments, payments), PAYMENT_BATCH_RULES)
-    by_id = judged.groupBy("payment_id").agg(
-        (F.count("*") - 1).alias("repeated_rows"),
-        F.count(REJECT_RULE).alias("bad_rows"),
-        F.min(REJECT_RULE).alias(REJECT_RULE),
-    )
-    return by_id.where("repeated_rows > 0 OR bad_rows > 0")
-
-
-def offer_payment_batches(sources: Sources, batches: Mapping[str, DataFrame], target: str) -> DataFrame:
-    """Offer batches in turn to the live payments table; returns each one's findings and the table after it."""
-    outcomes = {}
-    for batch_name, batch in batches.items():
-        staging = TableSet.open(sources.spark, target)
-        published = offer_batch(staging, LIVE_PAYMENTS, batch, partial(payment_faults, sources))
-        visible = TableSet.open(sources.spark, target)
+@dataclass(frozen=True)
+class PaymentGate:
+    """Guards the live payments table at ``target``, given the distinct rental and customer ids that exist."""
+
+    target: str
+    rental_ids: DataFrame
+    customer_ids: DataFrame
+
+    def sound_rows(self, payments: DataFrame) -> DataFrame:
+        """Each payment that breaks no rule, once."""
+        marked = self._with_references(one_row_per_id("payment", payments), payments)
+        return passing(marked, PAYMENT_BATCH_RULES).select(*payments.columns)
+
+    def faults(self, payments: DataFrame) -> DataFrame:
+        """The payment ids that are repeated or break a rule, with the number of rows at fault."""
+        copies = payments.groupBy("payment_id", "customer_id", "rental_id", "amount").agg(F.count("*").alias("rows"))
+        judged = apply_rules(self._with_references(copies, payments), PAYMENT_BATCH_RULES)
+        by_id = judged.groupBy("payment_id").agg(
+            (F.sum("rows") - 1).alias("repeated_rows"),
+            F.sum(F.when(F.col(REJECT_RULE).isNull(), 0).otherwise(F.col("rows"))).alias("bad_rows"),
+            F.min(REJECT_RULE).alias(REJECT_RULE),
+        )
+        return by_id.where("repeated_rows > 0 OR bad_rows > 0")
+
+    def offer(self, batch: DataFrame) -> DataFrame:
+        """Offer a batch; returns one row with its findings and the totals of the live table afterwards."""
+        staging = TableSet.open(batch.sparkSession, self.target)
+        published = offer_batch(staging, LIVE_PAYMENTS, batch, self.faults)
+        visible = TableSet.open(batch.sparkSession, self.target)
         live = visible[LIVE_PAYMENTS] if LIVE_PAYMENTS in visible else batch.where(F.lit(False))
-        outcomes[batch_name] = side_by_side(
+        return side_by_side(
             staging[LIVE_PAYMENTS].agg(F.count("*").alias("staged_rows")),
             staging[FINDINGS].agg(
                 *(or_zero(F.sum(fault)).alias(fault) for fault in ("repeated_rows", "bad_rows")),
@@ -64,7 +77,11 @@ def offer_payment_batches(sources: Sources, batches: Mapping[str, DataFrame], ta
             ),
             live.agg(F.count("*").alias("live_rows"), money_total("amount").alias("live_amount")),
         )
-    return labelled_union("batch_name", outcomes)
+
+    def _with_references(self, payments: DataFrame, landed: DataFrame) -> DataFrame:
+        for flag, ids in {"rental_known": self.rental_ids, "customer_known": self.customer_ids}.items():
+            payments = mark_known(payments, ids, flag, spread_by="payment_id", profile=landed)
+        return payments
 
 
 def staged_load(spark: SparkSession, source: Sources | str, target: str | None = None) -> DataFrame:
@@ -73,13 +90,8 @@ def staged_load(spark: SparkSession, source: Sources | str, target: str | None =
     Readers get the sound payments in any case, and the refused whole keeps a finding for every bad id.
     """
     sources = Sources.open(spark, source)
-    landed = sources["payment"]
-    sound = passing(_with_references(sources, sources.current("payment"), landed), PAYMENT_BATCH_RULES)
-    offers = {"screened": sound.select(*SOURCE_COLUMNS["payment"]), "raw": landed}
-    return offer_payment_batches(sources, offers, target or new_folder(spark, "payments"))
-
-
-def _with_references(sources: Sources, payments: DataFrame, landed: DataFrame) -> DataFrame:
-    for table in ("rental", "customer"):
-        payments = mark_known(payments, sources.ids(table), f"{table}_known", spread_by="payment_id", profile=landed)
-    return payments
+    with Scratch(spark) as scratch:
+        ids = run_together(spark, (partial(scratch.keep, sources.ids(table)) for table in ("rental", "customer")))
+        gate = PaymentGate(target or new_folder(spark, "payments"), *ids)
+        batches = {"screened": gate.sound_rows(sources["payment"]), "raw": sources["payment"]}
+        return labelled_union("batch_name", {name: gate.offer(batch) for name, batch in batches.items()})

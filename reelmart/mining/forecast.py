@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmart.files import materialize
 from reelmart.functions.dates import day_of
 from reelmart.operators.summaries import drill_across
 from reelmart.plans.star import Star
 from reelmart.reports import measures as m
-from reelmart.sources.files import materialize
 
 SEASONS = {"month_number": F.month, "day_of_week": F.dayofweek}
 LEVEL_DAYS = 365

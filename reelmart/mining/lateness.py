@@ -7,12 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.files import materialize
 from reelmart.functions.dates import timestamp
 from reelmart.functions.numbers import or_zero
 from reelmart.operators.joins import lookup
 from reelmart.plans.star import Star
 from reelmart.reports import measures as m
-from reelmart.sources.files import materialize
 
 # A customer's record is blended with this many rentals at the overall late share.
 PRIOR_RENTALS = 4.0
@@ -36,13 +36,9 @@ def late_return_risk(spark: SparkSession, warehouse: Star | str) -> DataFrame:
             (F.col("return_date_actual") < cutoff).alias("back_in_time"),
         )
     )
-    outcomes = rentals.where("back_in_time AND NOT held_out").groupBy(
-        "customer_id", "expected_duration_days", F.col("is_late_return").cast("int").alias("label")
-    )
-    outcomes = outcomes.agg(m.rentals("weight"))
-    records = materialize(
-        outcomes.groupBy("customer_id").agg(F.sum("weight").alias("returns"), F.sum(F.expr("weight * label")).alias("late"))
-    )
+    known = rentals.where("back_in_time AND NOT held_out").withColumn("label", F.col("is_late_return").cast("int"))
+    records = materialize(known.groupBy("customer_id").agg(m.rentals("returns"), F.sum("label").alias("late")))
+    outcomes = known.groupBy("customer_id", "expected_duration_days", "label").agg(m.rentals("weight"))
     scored = lookup(rentals.where("held_out"), records, "customer_id", spread_by="rental_id")
     return scored.select("rental_id", "is_late_return", _fit(outcomes, records).alias("late_probability"))
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.files import materialize
 from reelmart.functions.numbers import or_zero
 from reelmart.operators.affiliation import page_rank, partner_counts, with_group_sizes
 from reelmart.operators.components import connected_components
 from reelmart.operators.cooccurrence import repeated_pairs
 from reelmart.operators.joins import lookup
 from reelmart.plans.star import Star
-from reelmart.sources.files import materialize
 from reelmart.sources.landing import Sources
 
 
@@ -50,8 +50,8 @@ def films_rented_together(spark: SparkSession, warehouse: Star | str) -> DataFra
     A checkout is the rentals of one customer at one store at one instant.
     """
     star = Star.open(spark, warehouse)
-    checkout = F.struct("customer_id", "store_key", "rental_date_actual")
-    contents = materialize(star["fact_rental"].select(checkout.alias("basket"), F.col("film_key").alias("item")).distinct())
+    checkout = F.struct("customer_id", "store_key", "rental_date_actual").alias("basket")
+    contents = materialize(star["fact_rental"].select(checkout, F.col("film_key").alias("item")).distinct())
     films = contents.groupBy(F.col("item").alias("film_key")).count().join(star.films("film_id"), "film_key")
     pairs = repeated_pairs(contents)
     for side, other in (("a", "b"), ("b", "a")):

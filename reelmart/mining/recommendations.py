@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmart.files import materialize
 from reelmart.functions.dates import timestamp
 from reelmart.operators.joins import lookup
 from reelmart.plans.star import Star
-from reelmart.sources.files import materialize
 
 # A customer's taste is blended with this many films' worth of everybody's taste.
 PRIOR_FILMS = 8.0

@@ -7,9 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.files import materialize
 from reelmart.plans.star import Star
 from reelmart.reports.customers import customer_activity
-from reelmart.sources.files import materialize
 
 FEATURES = ("recency_days", "total_rentals", "total_spent")
 # The centres have settled once none moves by more than this many standard deviations.

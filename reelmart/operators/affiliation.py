@@ -11,12 +11,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.files import Scratch, checkpoint, materialize
 from reelmart.functions.numbers import or_zero
-from reelmart.operators.joins import fits_broadcast, hot_keys, lookup, salted_join
-from reelmart.sources.files import Scratch, checkpoint, materialize
+from reelmart.operators.joins import fits_broadcast, lanes_by_key, lookup, salted_join
 
 ITERATIONS_PER_CHECKPOINT = 4
-# A group's members read its bitmap in lanes of about this many, so a large group is spread over tasks.
+# A group's bitmap is cut into lanes of about this many members, so a large group is spread over tasks.
 MEMBERS_PER_LANE = 256
 
 
@@ -43,10 +43,10 @@ def partner_counts(sized: DataFrame) -> DataFrame:
     others = (
         lookup(sized, largest, "member", spread_by="group", how="inner")
         .where(F.col("group") != F.col("largest"))
-        .select("member", "largest", "group", F.pmod(F.xxhash64("member"), lanes).alias("lane"))
+        .select("member", "largest", "group", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
     )
     reached = (
-        others.join(bitmaps.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))), ["group", "lane"])
+        others.join(bitmaps.withColumn("lane", F.pmod(F.xxhash64("word"), lanes)), ["group", "lane"])
         .groupBy("member", "largest", "word")
         .agg(F.bit_or("bits").alias("reached"))
     )
@@ -94,14 +94,13 @@ def _product(
     edges: DataFrame, source: Sequence[str], target: Sequence[str], weight: str
 ) -> Callable[[DataFrame], DataFrame]:
     """A function that carries a ``score`` per source along the weighted edges and sums it per target."""
-    small = fits_broadcast(edges)
-    hot = [] if small else hot_keys(edges, source)
+    lanes = None if fits_broadcast(edges) else lanes_by_key(edges, source)
 
     def multiply(scores: DataFrame) -> DataFrame:
-        if small:
+        if lanes is None:
             carried = scores.join(F.broadcast(edges), list(source))
         else:
-            carried = salted_join(edges, scores, source, hot, target[0], "inner")
+            carried = salted_join(edges, scores, source, lanes, target[0], "inner")
         return carried.groupBy(*target).agg(F.sum(F.col("score") * F.col(weight)).alias("score"))
 
     return multiply

@@ -20,11 +20,11 @@ def unseen_rows(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return batch.join(narrowed_to(stored.select(key), batch, key), key, "left_anti")
 
 
-def newer_rows(batch: DataFrame, stored: DataFrame, key: str, by: str) -> DataFrame:
-    """The rows of ``batch`` whose ``key`` is not stored, or is stored with a smaller ``by``."""
+def without_outdated(batch: DataFrame, stored: DataFrame, key: str, by: str) -> DataFrame:
+    """The rows of ``batch``, except those whose ``key`` is stored with a greater ``by``."""
     known = narrowed_to(stored.select(key, F.col(by).alias("_stored")), batch, key)
-    is_newer = F.col("_stored").isNull() | (F.col(by) > F.col("_stored"))
-    return batch.join(known, key, "left").where(is_newer).drop("_stored")
+    up_to_date = F.col("_stored").isNull() | (F.col(by) >= F.col("_stored"))
+    return batch.join(known, key, "left").where(up_to_date).drop("_stored")
 
 
 def changed_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.files import Scratch, materialize
 from reelmart.operators.joins import lookup
-from reelmart.sources.files import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

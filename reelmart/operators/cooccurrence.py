@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.files import materialize
 from reelmart.operators.joins import lookup
-from reelmart.sources.files import materialize
 
 BLOCK_SIZE = 64
 
@@ -47,7 +47,8 @@ def _count_pairs(contents: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("item"), F.col("blocks")).alias("own"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
     )
-    tiles = placed.groupBy("basket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).agg(
+    low, high = F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    tiles = placed.groupBy("basket", low, high).agg(
         F.collect_list(F.when(F.col("own") <= F.col("other"), F.col("item"))).alias("left"),
         F.collect_list(F.when(F.col("own") >= F.col("other"), F.col("item"))).alias("right"),
     )

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import day_of
 from reelmart.operators.dedup import latest_rows
+from reelmart.operators.joins import lanes_by_key
 
 
 @dataclass(frozen=True)
@@ -73,21 +75,24 @@ def in_effect(versions: DataFrame) -> DataFrame:
     return versions.where(~F.col("eff_end_date").eqNullSafe(F.col("eff_start_date")))
 
 
-def join_as_of(rows: DataFrame, versions: DataFrame, member: str, moment: str, years: range) -> DataFrame:
+def join_as_of(
+    rows: DataFrame, versions: DataFrame, member: str, moment: str, span: tuple[date, date], profile: DataFrame
+) -> DataFrame:
     """Add to every row the member's version that was valid on the day of ``moment``, or nulls.
 
-    The year is part of the join key. That spreads a hot member, and a row is compared with one year of
-    versions instead of the whole history. Dates outside ``years`` share the first or last year's key, so
-    the choice of ``years`` never changes the result.
+    For members that are hot in ``profile``, the day is part of the join key. That spreads their rows over
+    the tasks, and each row meets one version instead of the whole history. Days outside ``span`` share the
+    key of its first or last day, so the choice of ``span`` never changes the result.
     """
+    is_hot = lanes_by_key(profile, [member]) > 1
+    first_day, last_day = map(F.lit, span)
 
-    def year(day: Column) -> Column:
-        return F.greatest(F.least(F.year(day), F.lit(years[-1])), F.lit(years[0]))
+    def slot(day: Column) -> Column:
+        # least() passes over null, so a version without an end reaches the last day.
+        return F.when(is_hot, F.greatest(F.datediff(F.least(day, last_day), first_day), F.lit(0))).otherwise(0)
 
     day, start, end = day_of(moment), F.col("eff_start_date"), F.col("eff_end_date")
-    by_year = versions.withColumnRenamed(member, "_member").withColumn(
-        "_year", F.explode(F.sequence(year(start), year(end)))
-    )
-    same_key = (F.col(member) == F.col("_member")) & (year(day) == F.col("_year"))
+    slotted = versions.withColumn("_slot", F.explode(F.sequence(slot(start), slot(end))))
+    same_key = (F.col(member) == F.col("_member")) & (slot(day) == F.col("_slot"))
     valid = (start <= day) & (end.isNull() | (day < end))
-    return rows.join(by_year, same_key & valid, "left").drop("_member", "_year")
+    return rows.join(slotted.withColumnRenamed(member, "_member"), same_key & valid, "left").drop("_member", "_slot")

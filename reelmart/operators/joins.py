@@ -2,54 +2,70 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with at least this share of the rows is salted, so at most 1 / HOT_SHARE keys ever are.
 HOT_SHARE = 0.005
 # Hot keys are looked for in a sample worth about this much of the input.
-SAMPLE_BYTES = 4 * 1024 * 1024
+SAMPLE_BYTES = 512 * 1024
+# Lanes are hashed to tasks, so it takes many small ones to fill the tasks evenly.
+LANES_PER_TASK = 32
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that ``rows`` is computed from, as Spark knows it without running a job."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` by Spark's statistics of the files and columns it reads; no job is run.
 
+    Spark takes a join for the product of its sides. Here no step counts as larger than its inputs together,
+    which holds for any table made by filters, aggregates and lookups.
+    """
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the inputs of ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``.
+    def size(step: JavaObject) -> int:
+        own, inputs = int(step.stats().sizeInBytes()), step.children()
+        sizes = [size(inputs.apply(index)) for index in range(inputs.size())]
+        return min(own, sum(sizes)) if sizes else own
 
-    That bounds ``rows`` only if it has no more rows than its inputs, which is true of any lookup table.
-    """
+    return size(rows._jdf.queryExecution().optimizedPlan())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold`` by :func:`estimated_bytes`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= limit
+    return limit > 0 and estimated_bytes(rows) <= limit
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """The hashes of the keys that hold ``HOT_SHARE`` or more of a sample of ``rows``."""
-    fraction = min(1.0, SAMPLE_BYTES / max(input_bytes(rows), 1))
-    sample = rows.select(*on).sample(fraction, seed=0).select(F.xxhash64(*on).alias("key"))
-    counts = sample.rollup("key").agg(F.count("*").alias("rows"))
+def lanes_by_key(rows: DataFrame, on: Sequence[str]) -> Column:
+    """How many parts to cut each key's rows into: 1, or for a hot key a number in proportion to its share.
+
+    A key is hot if it holds ``HOT_SHARE`` or more of a sample of ``rows``.
+    """
+    keys = rows.select(*on)
+    sample = keys.sample(min(1.0, SAMPLE_BYTES / max(estimated_bytes(keys), 1)), seed=0)
+    counts = sample.select(F.xxhash64(*on).alias("key")).rollup("key").agg(F.count("*").alias("rows"))
     largest = counts.orderBy(F.desc("rows")).limit(int(1 / HOT_SHARE) + 1).collect()
     # The rollup's grand total, whose key is null, is the largest count of all.
-    return [key for key, count in largest if key is not None and count >= HOT_SHARE * largest[0].rows]
+    shares = {key: count / largest[0].rows for key, count in largest if key is not None}
+    all_lanes = LANES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = {key: math.ceil(share * all_lanes) for key, share in shares.items() if share >= HOT_SHARE}
+    hashes, sizes = F.lit(list(lanes)).cast("array<bigint>"), F.lit(list(lanes.values())).cast("array<int>")
+    key = F.xxhash64(*on)
+    return F.when(key.isin(list(lanes)), F.map_from_arrays(hashes, sizes)[key]).otherwise(1)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], hot: Sequence[int], spread_by: str, how: str
+    rows: DataFrame, table: DataFrame, on: Sequence[str], lanes: Column, spread_by: str, how: str
 ) -> DataFrame:
-    """Join with the rows of the ``hot`` keys dealt over all tasks by their ``spread_by`` value.
+    """Join with each key's rows dealt over its ``lanes`` by their ``spread_by`` value.
 
-    Only the table's rows for those keys are replicated. Both sides always get a shuffle of their own,
-    which is what adaptive execution needs in order to split any lesser skew as well.
+    Only the table's rows for hot keys are replicated. Both sides always get a shuffle of their own, which
+    is what adaptive execution needs in order to split any lesser skew as well.
     """
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*on).isin(list(hot))
-    salted = rows.withColumn("_lane", F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(lanes))).otherwise(0).cast("int"))
-    replicated = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0))))
+    salted = rows.withColumn("_lane", F.pmod(F.xxhash64(spread_by), lanes).cast("int"))
+    replicated = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return salted.join(replicated, [*on, "_lane"], how).drop("_lane")
 
 
@@ -75,7 +91,7 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     if spread_by in keys:
         return rows.join(table, keys, how)
-    return salted_join(rows, table, keys, hot_keys(rows if profile is None else profile, keys), spread_by, how)
+    return salted_join(rows, table, keys, lanes_by_key(rows if profile is None else profile, keys), spread_by, how)
 
 
 def mark_known(rows: DataFrame, ids: DataFrame, flag: str, *, spread_by: str, profile: DataFrame) -> DataFrame:

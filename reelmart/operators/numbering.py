@@ -2,33 +2,29 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from itertools import accumulate
 from math import inf
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from reelmart.operators.joins import fits_broadcast
+
 
 def with_total_before(rows: DataFrame, order: str, weight: Column, name: str, ties: Sequence[str] = ()) -> DataFrame:
     """Add the summed ``weight`` of all earlier rows by the numeric ``order`` and then the ``ties`` columns.
 
     One pass cuts the order into even ranges and sums each; only those sums are collected. A row's total is
     then that of the earlier ranges plus a window within its own. The bounds are fixed in the plan, so a
-    task that is run again gives the same numbers. ``rows`` is read more than once: write it first if it
-    is costly.
+    task that is run again gives the same numbers. Rows small enough to broadcast are a single range; others
+    are read more than once, so write them first if they are costly.
     """
     placed = rows.withColumn("_position", F.col(order).cast("double"))
-    ranges = sorted(
-        placed.select("_position", weight.alias("_weight"))
-        .repartitionByRange("_position")
-        .groupBy(F.spark_partition_id())
-        .agg(F.min("_position").alias("start"), F.sum("_weight").alias("weight"))
-        .select("start", "weight")
-        .collect()
-    )
-    starts = [start for start, _ in ranges] or [0.0]
+    ranges = [] if fits_broadcast(rows) else _even_ranges(placed.select("_position", weight.alias("_weight")))
+    starts = [start for start, _ in ranges] or [-sys.float_info.max]
     offsets = F.lit([0, *accumulate((total for _, total in ranges), initial=0)]).cast("array<bigint>")
     ranged = Bucketizer(splits=[-inf, *starts, inf], inputCol="_position", outputCol="_range").transform(placed)
     so_far = Window.partitionBy("_range").orderBy(order, *ties).rowsBetween(Window.unboundedPreceding, 0)
@@ -58,3 +54,9 @@ def exact_cut_points(rows: DataFrame, value: Column, bands: int) -> list:
 def largest_key(rows: DataFrame, key: str) -> int:
     """The largest key given so far, or 0."""
     return rows.agg(F.max(key)).first()[0] or 0
+
+
+def _even_ranges(weights: DataFrame) -> list[Row]:
+    """The smallest position and the summed weight of each range, in order."""
+    ranges = weights.repartitionByRange("_position").groupBy(F.spark_partition_id().alias("range"))
+    return sorted(ranges.agg(F.min("_position"), F.sum("_weight")).drop("range").collect())

@@ -28,9 +28,9 @@ class Calendar:
         return self.last_day + timedelta(days=1)
 
     @property
-    def years(self) -> range:
-        """The calendar years that it touches."""
-        return range(self.first_day.year, self.last_day.year + 1)
+    def span(self) -> tuple[date, date]:
+        """Its first and last day."""
+        return self.first_day, self.last_day
 
     @property
     def final_year(self) -> Calendar:

@@ -71,8 +71,8 @@ def staff(sources: Sources, keys: Keys) -> DataFrame:
 
 def customers(sources: Sources, keys: Keys) -> DataFrame:
     """One current version per customer, from their latest state and valid since they signed up."""
-    rows = keys.attach(keys.attach(sources.current("customer"), "customer"), "location", "customer_id")
-    return rows.withColumns(
+    rows = keys.attach(sources.current("customer"), "customer")
+    return keys.attach(rows, "location", "customer_id", profile=sources["customer"]).withColumns(
         {
             "full_name": full_name(),
             "eff_start_date": day_of("create_date"),

@@ -19,6 +19,9 @@ from reelmart.plans.settings import DAY_RULES, Settings
 from reelmart.sources.landing import Sources, one_row_per_id
 from reelmart.sources.tables import TableSet
 
+# All that a payment needs to know of the source's rental rows.
+RENTED_COPY_COLUMNS = ("rental_id", "inventory_id", "last_update")
+
 _PEOPLE_RULES = (Rule("unknown_customer", "customer_key IS NOT NULL"), Rule("unknown_staff", "staff_key IS NOT NULL"))
 _COPY_RULES = (
     Rule("unknown_copy", "copy_known"),
@@ -82,7 +85,7 @@ class FactResolver:
 
     def rented_copies(self, landed: DataFrame) -> DataFrame:
         """The film and store of each landed rental's latest state."""
-        rentals = one_row_per_id("rental", landed.select("rental_id", "inventory_id", "last_update"))
+        rentals = one_row_per_id("rental", landed.select(*RENTED_COPY_COLUMNS))
         resolved = _look_up_all(rentals, landed, "rental_id", {"inventory_id": self.copies})
         return resolved.select("rental_id", "copy_known", "film_key", "store_key")
 

@@ -45,15 +45,21 @@ class Keys(ABC):
         """One row per member, with its id and its key."""
 
     def attach(
-        self, rows: DataFrame, dimension: str, spread_by: str | None = None, role: str | None = None
+        self,
+        rows: DataFrame,
+        dimension: str,
+        spread_by: str | None = None,
+        role: str | None = None,
+        profile: DataFrame | None = None,
     ) -> DataFrame:
         """Add the key for the id in ``rows``; null if the member is unknown.
 
-        ``spread_by`` tells apart the rows that share a member. A ``role`` uses the dimension under another
-        name, such as ``original_language``.
+        ``spread_by`` and ``profile`` are those of ``lookup``, for rows that can share a member. A ``role``
+        uses the dimension under another name, such as ``original_language``.
         """
         member, key = id_column(role or dimension), key_column(role or dimension)
-        return lookup(rows, self.key_map(dimension).toDF(member, key), member, spread_by=spread_by or member)
+        key_map = self.key_map(dimension).toDF(member, key)
+        return lookup(rows, key_map, member, spread_by=spread_by or member, profile=profile)
 
 
 class StoredKeys(Keys):
@@ -85,6 +91,11 @@ class UncheckedKeys(SourceKeys):
     """
 
     def attach(
-        self, rows: DataFrame, dimension: str, spread_by: str | None = None, role: str | None = None
+        self,
+        rows: DataFrame,
+        dimension: str,
+        spread_by: str | None = None,
+        role: str | None = None,
+        profile: DataFrame | None = None,
     ) -> DataFrame:
         return rows.withColumn(key_column(role or dimension), F.col(id_column(role or dimension)))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelmart.operators.dedup import latest_rows
 from reelmart.operators.joins import lookup, mark_known

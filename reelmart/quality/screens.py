@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.files import materialize
 from reelmart.functions.text import null_to_blank, title_case
 from reelmart.operators.rules import REJECT_RULE, accepted, apply_rules, rejected, score_rules
 from reelmart.operators.summaries import labelled_union, union_all
@@ -15,7 +16,6 @@ from reelmart.plans import members
 from reelmart.quality import rules
 from reelmart.quality.rules import SKIPPED_ROWS
 from reelmart.session import run_together
-from reelmart.sources.files import materialize
 from reelmart.sources.landing import SOURCE_COLUMNS, Sources
 from reelmart.sources.tables import TableSet
 

@@ -38,7 +38,7 @@ def landing_constraints(calendar: Calendar = Calendar()) -> list[constraints.Con
         *(constraints.Unique(landed_name(table), [f"{table}_id"]) for table in ("rental", "payment", "customer")),
         constraints.not_null(rental, "rental_date"),
         constraints.not_null(payment, "amount"),
-        *(constraints.within_days(table, column, calendar.first_day, calendar.last_day) for table, column in dated),
+        *(constraints.within_days(table, column, *calendar.span) for table, column in dated),
         *(
             constraints.max_width(landed_name(table), column, target.field(column).width)
             for table, (target, columns) in sized.items()
@@ -67,6 +67,7 @@ def strict_key_check(spark: SparkSession, source: Sources | str) -> DataFrame:
     keys, resolver = SourceKeys(sources), facts.FactResolver.over_sources(sources)
     categorized = members.primary_categories(sources).select("film_id", F.col("category_id").alias("category_key"))
     films = keys.attach(sources["film"], "language", "film_id").join(categorized, "film_id", "left")
+    customers = keys.attach(sources.current("customer"), "location", "customer_id", profile=sources["customer"])
     rentals = resolver.rentals(sources.current("rental"), sources["rental"]).where("film_key IS NOT NULL")
     rented = resolver.rented_copies(sources["rental"])
     payments = resolver.payments(sources.current("payment"), sources["payment"], rented)
@@ -75,7 +76,7 @@ def strict_key_check(spark: SparkSession, source: Sources | str) -> DataFrame:
         "bridge_film_actor": (dimensions.film_actors(sources, keys), ("film", "actor")),
         "dim_store": (keys.attach(sources["store"], "location", "store_id"), ("location",)),
         "dim_staff": (keys.attach(sources["staff"], "store", "staff_id"), ("store",)),
-        "dim_customer": (keys.attach(sources.current("customer"), "location", "customer_id"), ("location",)),
+        "dim_customer": (customers, ("location",)),
         "fact_rental": (rentals, ("customer", "staff", "store")),
         "fact_payment": (payments, ("customer", "staff", "film", "store")),
     }
@@ -119,7 +120,9 @@ def unmatched_payments(spark: SparkSession, source: Sources | str, calendar: Cal
     resolved = facts.FactResolver.over_sources(sources).rentals(sources.current("rental"), sources["rental"])
     judged = apply_rules(resolved, facts.rental_rules(calendar))
     rentals = judged.select("rental_id", F.col(REJECT_RULE).isNull().alias("loaded"))
-    payments = lookup(sources.current("payment"), rentals, "rental_id", spread_by="payment_id", profile=sources["payment"])
+    payments = lookup(
+        sources.current("payment"), rentals, "rental_id", spread_by="payment_id", profile=sources["payment"]
+    )
     reason = (
         F.when(F.col("rental_id").isNull(), "no_rental")
         .when(F.col("loaded").isNull(), "unknown_rental")

@@ -38,7 +38,7 @@ def audit_star(star: Star) -> DataFrame:
     tables and for an empty fact; return dates are not checked.
     """
     key_columns = [f"{dimension}_key" for dimension in KEY_AUDITS.values()]
-    both = {name: star[name].withColumnRenamed(day, "date_key").select(*key_columns) for name, day in FACT_DATES.items()}
+    both = {name: star[name].withColumnRenamed(day, "date_key") for name, day in FACT_DATES.items()}
     used = (
         labelled_union("table_name", both)
         .unpivot("table_name", key_columns, "key_name", "key")
@@ -92,4 +92,5 @@ def quarantine_summary(spark: SparkSession, location: str) -> DataFrame:
 
 def reconciliation(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Compare the source's counts and revenue with the written facts of ``warehouse``, or of a trial load."""
-    return reconcile(Sources.open(spark, source), StoredStar(loaded_tables(spark, warehouse or source, FACTS)))
+    tables = loaded_tables(spark, warehouse or source, FACTS)
+    return reconcile(Sources.open(spark, source), tables["fact_rental"], tables["fact_payment"])

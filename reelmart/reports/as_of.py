@@ -23,20 +23,23 @@ def point_in_time_join(spark: SparkSession, source: Sources | str, settings: Set
     """Every payment with the customer version that was valid on its day; nulls if there was none."""
     sources = Sources.open(spark, source)
     versions = CUSTOMER_HISTORY.versions(CUSTOMER_HISTORY.daily_states(sources["customer"]))
-    dated = join_as_of(sources.current("payment"), versions, "customer_id", "payment_date", settings.calendar.years)
+    payments, span = sources.current("payment"), settings.calendar.span
+    dated = join_as_of(payments, versions, "customer_id", "payment_date", span, sources["payment"])
     return dated.select("payment_id", "customer_id", "eff_start_date", *CUSTOMER_HISTORY.tracked)
 
 
-def revenue_by_historic_country(spark: SparkSession, source: Sources | str, settings: Settings = Settings()) -> DataFrame:
+def revenue_by_historic_country(
+    spark: SparkSession, source: Sources | str, settings: Settings = Settings()
+) -> DataFrame:
     """Yearly revenue by the country where customers lived when they paid, and by where they live now.
 
     A payment older than all of its customer's states goes to their first address.
     """
     sources = Sources.open(spark, source)
     payments = SourceStar(sources, settings)["fact_payment"]
-    residences = _residences(sources, settings.calendar.first_day)
+    residences, span = _residences(sources, settings.calendar.first_day), settings.calendar.span
     moves = (
-        join_as_of(payments, residences, "customer_id", "payment_date_actual", settings.calendar.years)
+        join_as_of(payments, residences, "customer_id", "payment_date_actual", span, sources["payment"])
         .groupBy(F.year("payment_date_actual").alias("year"), "then", "now")
         .agg(m.revenue())
     )

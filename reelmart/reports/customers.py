@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmart.files import materialize
 from reelmart.functions.dates import day_of
 from reelmart.functions.numbers import percentage, ratio
 from reelmart.operators.numbering import exact_cut_points
@@ -14,7 +15,6 @@ from reelmart.operators.summaries import drill_across, top, with_subtotals
 from reelmart.plans.star import Star
 from reelmart.reports import measures as m
 from reelmart.session import run_together
-from reelmart.sources.files import materialize
 
 SCORE_BANDS = 5
 
@@ -61,7 +61,8 @@ def customer_activity(star: Star) -> DataFrame:
     """Each renting customer's ``recency_days`` at the calendar's close, ``total_rentals`` and ``total_spent``."""
     recency = F.datediff(F.lit(star.calendar.day_after), F.max("rental_date_actual"))
     renters = star["fact_rental"].groupBy("customer_id").agg(recency.alias("recency_days"), m.rentals())
-    return drill_across(renters, "customer_id", star["fact_payment"].groupBy("customer_id").agg(m.revenue("total_spent")))
+    spending = star["fact_payment"].groupBy("customer_id").agg(m.revenue("total_spent"))
+    return drill_across(renters, "customer_id", spending)
 
 
 def customer_value_scores(spark: SparkSession, warehouse: Star | str) -> DataFrame:
@@ -87,9 +88,10 @@ def customer_value_scores(spark: SparkSession, warehouse: Star | str) -> DataFra
 def cohort_retention(spark: SparkSession, warehouse: Star | str) -> DataFrame:
     """For each month of first rental, how many of those customers rent in each later month."""
     star = Star.open(spark, warehouse)
-    # A customer's set of months is no larger than the calendar's.
-    months = star["fact_rental"].groupBy("customer_id").agg(F.collect_set(F.trunc("rental_date_actual", "month")).alias("all"))
-    visits = months.select(F.array_min("all").alias("cohort_month"), F.explode("all").alias("month"))
+    # A customer's set of months is no larger than the calendar's, however many rentals they have.
+    months = F.collect_set(F.trunc("rental_date_actual", "month")).alias("months")
+    customers = star["fact_rental"].groupBy("customer_id").agg(months)
+    visits = customers.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
     years_since = F.year("month") - F.year("cohort_month")
     months_since = years_since * 12 + F.month("month") - F.month("cohort_month")
     return (

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.files import materialize
 from reelmart.functions.dates import elapsed_minutes
 from reelmart.operators.summaries import labelled_union
 from reelmart.plans.star import Star
 from reelmart.reports import measures as m
-from reelmart.sources.files import materialize
 
 # A sketch has 2 ** SKETCH_BITS registers, for a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -93,9 +93,8 @@ def approx_heavy_hitters(spark: SparkSession, warehouse: Star | str, one_in: int
     """
     star = Star.open(spark, warehouse)
     roles = star["fact_rental"].select(F.col("film_key").alias("film"), F.col("customer_id").alias("customer"))
-    counts = materialize(
-        roles.unpivot([], None, "dimension_name", "key").groupBy("dimension_name", "key").agg(m.rentals("estimated_rentals"))
-    )
+    stacked = roles.unpivot([], None, "dimension_name", "key")
+    counts = materialize(stacked.groupBy("dimension_name", "key").agg(m.rentals("estimated_rentals")))
     is_film = F.col("dimension_name") == "film"
     total = counts.where(is_film).agg(F.sum("estimated_rentals")).scalar()
     heavy = counts.withColumn("all_rentals", total).where(F.col("estimated_rentals") * one_in >= F.col("all_rentals"))

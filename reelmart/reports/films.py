@@ -34,7 +34,8 @@ def rentals_by_language(spark: SparkSession, warehouse: Star | str) -> DataFrame
 def top_late_films(spark: SparkSession, warehouse: Star | str, count: int = 10) -> DataFrame:
     """The films most often returned late."""
     star = Star.open(spark, warehouse)
-    films = m.per_film(star.films("film_id", "title"), star["fact_rental"].where("is_late_return"), m.rentals("late_returns"))
+    late = star["fact_rental"].where("is_late_return")
+    films = m.per_film(star.films("film_id", "title"), late, m.rentals("late_returns"))
     return top(films.select("film_id", "title", "late_returns"), count, F.desc("late_returns"), "film_id")
 
 
@@ -42,9 +43,9 @@ def rental_duration_by_film(spark: SparkSession, warehouse: Star | str) -> DataF
     """The mean days that each film's returned rentals were kept."""
     star = Star.open(spark, warehouse)
     kept = F.sum("rental_duration_days").alias("kept")
-    return m.per_film(star.films("film_id", "title"), m.returned_rentals(star), m.rentals("returned_rentals"), kept).select(
-        "film_id", "title", "returned_rentals", ratio("kept", "returned_rentals").alias("avg_rental_duration_days")
-    )
+    films = m.per_film(star.films("film_id", "title"), m.returned_rentals(star), m.rentals("returned_rentals"), kept)
+    mean = ratio("kept", "returned_rentals")
+    return films.select("film_id", "title", "returned_rentals", mean.alias("avg_rental_duration_days"))
 
 
 def category_revenue_trend(spark: SparkSession, warehouse: Star | str) -> DataFrame:
@@ -88,7 +89,8 @@ def actor_popularity(spark: SparkSession, warehouse: Star | str) -> DataFrame:
         .groupBy("actor_key")
         .agg(F.count("*").alias("films"), *m.summed("total_rentals"))
     )
-    return drill_across(star["dim_actor"], "actor_key", credits).select("actor_id", "full_name", "films", "total_rentals")
+    actors = drill_across(star["dim_actor"], "actor_key", credits)
+    return actors.select("actor_id", "full_name", "films", "total_rentals")
 
 
 def revenue_for_actor_set(

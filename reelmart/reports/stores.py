@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import day_of, elapsed_days, timestamp
-from reelmart.functions.numbers import MONEY_TOTAL, money_total, or_zero, percentage
+from reelmart.functions.numbers import MONEY_TOTAL, money_total, percentage
 from reelmart.operators.intervals import peak_overlap
 from reelmart.operators.summaries import drill_across, labelled_union, with_subtotals
 from reelmart.plans.star import Star
@@ -40,17 +40,15 @@ def rentals_vs_revenue(spark: SparkSession, warehouse: Star | str) -> DataFrame:
     star = Star.open(spark, warehouse)
     keys = {"customer": "customer_id", "film": "film_key", "store": "store_key"}
     rows = {"customer": m.current_customers(star), "film": star.films("film_id"), "store": star["dim_store"]}
-    members = labelled_union(
-        "dimension_name",
-        {name: rows[name].select(F.col(key).alias("key"), F.col(f"{name}_id").alias("member_id")) for name, key in keys.items()},
-    )
+    members = {name: rows[name].select(key, f"{name}_id").toDF("key", "member_id") for name, key in keys.items()}
 
     def per_member(facts: DataFrame, measure: Column, *carried: str) -> DataFrame:
         roles = facts.select(*carried, *(F.col(key).alias(name) for name, key in keys.items()))
-        return roles.unpivot(list(carried), list(keys), "dimension_name", "key").groupBy("dimension_name", "key").agg(measure)
+        stacked = roles.unpivot(list(carried), list(keys), "dimension_name", "key")
+        return stacked.groupBy("dimension_name", "key").agg(measure)
 
     compared = drill_across(
-        members,
+        labelled_union("dimension_name", members),
         ["dimension_name", "key"],
         per_member(star["fact_rental"], m.rentals()),
         per_member(star["fact_payment"], m.revenue(), "payment_amount"),
@@ -138,7 +136,8 @@ def film_stock_pressure(spark: SparkSession, warehouse: Star | str) -> DataFrame
     )
     peaks = peak_overlap(facts, shelf, F.col("rental_date_actual"), _plausible_return(), "peak_out")
     shelves = drill_across(stock, shelf, peaks).join(star.films("film_id"), "film_key")
-    return m.with_store_id(star, shelves).select("film_id", "store_id", "copies", "idle_copies", "total_rentals", "peak_out")
+    figures = ("copies", "idle_copies", "total_rentals", "peak_out")
+    return m.with_store_id(star, shelves).select("film_id", "store_id", *figures)
 
 
 def _plausible_return() -> Column:

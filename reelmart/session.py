@@ -20,10 +20,22 @@ RECOMMENDED_SETTINGS = {
     # Above 2,000 partitions Spark averages shuffle block sizes, which would hide skew from adaptive plans.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression doubles the time it takes to build a plan.
+    # A load has several hundred distinct stages, and the default cache of 100 would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For small data on one machine, where the fixed cost of each job outweighs its work.
+ONE_MACHINE_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "2m",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; without ``master``, spark-submit decides."""

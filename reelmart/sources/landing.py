@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from datetime import datetime
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import timestamp
 from reelmart.functions.numbers import MONEY
 from reelmart.operators.dedup import latest_rows
+from reelmart.session import run_together
 
 ID = "bigint"
 MOMENT = "timestamp_ntz"
@@ -132,15 +133,25 @@ class Sources:
         self._read = cache(read)
 
     @classmethod
-    def open(cls, spark: SparkSession, source: Sources | str) -> Sources:
-        """The tables landed in a folder, each read against its declared schema."""
+    def open(cls, spark: SparkSession, source: Sources | str, verify: bool = False) -> Sources:
+        """The tables landed in a folder, each read against its declared schema.
+
+        Spark reads a column that the files lack as null. With ``verify`` that is an error instead, and all
+        tables are listed right away, so that files which land during a load are left for the next one.
+        """
         if isinstance(source, Sources):
             return source
 
         def read(table: str) -> DataFrame:
-            return spark.read.schema(source_schema(table)).parquet(f"{source}/{landed_name(table)}.parquet")
-
-        return cls(spark, read)
+            path = f"{source}/{landed_name(table)}.parquet"
+            if verify and (missing := SOURCE_COLUMNS[table].keys() - spark.read.parquet(path).columns):
+                raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}.")
+            return spark.read.schema(source_schema(table)).parquet(path)
+
+        sources = cls(spark, read)
+        if verify:
+            run_together(spark, (partial(sources.__getitem__, table) for table in SOURCE_COLUMNS))
+        return sources
 
     def __getitem__(self, table: str) -> DataFrame:
         """Every landed row of a table, with repeats and older states."""

@@ -13,14 +13,16 @@ from __future__ import annotations
 
 import json
 import uuid
+import zlib
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.sources.files import Folder, Scratch, new_folder
+from reelmart.files import Scratch, create_text, list_folder, new_folder, read_text
 
 VERSIONS = "_versions"
 REFUSED = "_refused"
@@ -71,14 +73,14 @@ class TableSet:
             return cls(spark, new_folder(spark, "tables"))
         if version is None:
             version = newest_version(spark, root)
-        listing = Folder(spark, f"{root}/{VERSIONS}").read_text(_file_name(version)) if version else None
+        listing = read_text(spark, _version_file(root, version)) if version else None
         return cls(spark, root, listing)
 
     @classmethod
     def refused(cls, spark: SparkSession, root: str) -> list[TableSet]:
         """The states that were refused, oldest first, for inspection."""
-        folder = Folder(spark, f"{root}/{REFUSED}")
-        return [cls(spark, root, folder.read_text(name)) for name in folder.names() if name.endswith(".json")]
+        names = [name for name in list_folder(spark, f"{root}/{REFUSED}") if name.endswith(".json")]
+        return [cls(spark, root, read_text(spark, f"{root}/{REFUSED}/{name}")) for name in names]
 
     @property
     def names(self) -> list[str]:
@@ -129,15 +131,12 @@ class TableSet:
         if name not in self:
             self.write(name, rows, layout)
             return
-        stored, on = self[name], keys.columns
-        located = stored.select(*on, F.col("_metadata.file_path").alias("file"))
-        matches = located.join(keys, on, "left_semi").select("file").distinct()
-        affected = sorted(_relative(row.file) for row in matches.collect())
+        stored = self[name]
+        affected, untouched = _split_files(stored, keys)
         if not affected:
             self.append(name, rows)
             return
-        untouched = sorted({_relative(file) for file in stored.inputFiles()}.difference(affected))
-        survivors = self._read(name, affected).join(keys, on, "left_anti")
+        survivors = self._read(name, affected).join(keys, keys.columns, "left_anti")
         merged = survivors.unionByName(rows.to(stored.schema)).select(*stored.columns)
         self._add(name, replace(self._entries[name], paths=untouched), merged)
 
@@ -160,7 +159,7 @@ class TableSet:
         """Keep the unpublished state for inspection, leaving readers with the last published one."""
         self.properties["refused_because"] = reason
         name = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}.json"
-        Folder(self.spark, f"{self.root}/{REFUSED}").create_text(name, self._listing(self.version, self._previous))
+        create_text(self.spark, f"{self.root}/{REFUSED}/{name}", self._listing(self.version, self._previous))
         self._scratch.clear()
 
     def roll_back(self) -> TableSet:
@@ -189,21 +188,32 @@ class TableSet:
         return json.dumps(state, indent=1)
 
     def _publish_as(self, version: int, previous: int) -> None:
-        folder = Folder(self.spark, f"{self.root}/{VERSIONS}")
-        folder.create_text(_file_name(version), self._listing(version, previous))
+        create_text(self.spark, _version_file(self.root, version), self._listing(version, previous))
         self.version, self._previous = version, previous
         self._scratch.clear()
 
 
 def newest_version(spark: SparkSession, root: str) -> int:
     """The number of the newest state published under ``root``, or 0."""
-    names = Folder(spark, f"{root}/{VERSIONS}").names()
+    names = list_folder(spark, f"{root}/{VERSIONS}")
     return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
 
-def _file_name(version: int) -> str:
-    return f"{version:010d}.json"
+def _version_file(root: str, version: int) -> str:
+    return f"{root}/{VERSIONS}/{version:010d}.json"
 
 
-def _relative(file: str) -> str:
-    return file[file.rindex(f"{WRITE_ID}=") :]
+def _split_files(stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[str]]:
+    """The paths, within the table's folder, of the files that hold one of the ``keys`` and of the others.
+
+    Rows carry a checksum of their path through the join. A collision only rewrites one file too many.
+    """
+    marker = f"{WRITE_ID}="
+    checksum = F.crc32(F.substring_index("_metadata.file_path", marker, -1)).alias("_file")
+    matches = stored.select(*keys.columns, checksum).join(keys, keys.columns, "left_semi")
+    found = {file for (file,) in matches.select("_file").distinct().collect()}
+    affected, untouched = [], []
+    for file in sorted(stored.inputFiles()):
+        tail = file.rpartition(marker)[2]
+        (affected if zlib.crc32(tail.encode()) in found else untouched).append(marker + unquote(tail))
+    return affected, untouched

@@ -1,25 +1,26 @@
-"""Rental facts, payment facts and daily revenue from streams. They carry source ids, not surrogate keys."""
+"""Rental facts, payment facts and daily revenue from streams. They carry source ids, not surrogate keys.
+
+The other source tables are read once per run, and what earlier runs quarantined is judged again by them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.files import Scratch
 from reelmart.functions.dates import day_of
 from reelmart.functions.numbers import money_total
 from reelmart.loads.facts import PAYMENTS_BY_MONTH, RENTALS_BY_MONTH, quarantine_table, quarantined, unseen_payments
-from reelmart.operators.changes import newer_rows, unseen_rows
+from reelmart.operators.changes import without_outdated
 from reelmart.operators.rules import accepted, apply_rules
 from reelmart.operators.summaries import union_all
 from reelmart.plans import facts
 from reelmart.plans.settings import Settings
 from reelmart.session import run_together
-from reelmart.sources.files import Scratch
 from reelmart.sources.landing import Sources, one_row_per_id
 from reelmart.sources.tables import Layout, TableSet
 from reelmart.streaming.runner import merge_stream, read_arrivals
@@ -27,6 +28,8 @@ from reelmart.streaming.runner import merge_stream, read_arrivals
 RENTAL_FACTS = "rental_facts"
 PAYMENT_FACTS = "payment_facts"
 DAILY_REVENUE = "daily_revenue"
+REJECTED_RENTALS = quarantine_table("rental")
+REJECTED_PAYMENTS = quarantine_table("payment")
 
 RENTAL_COLUMNS = (
     "rental_id",
@@ -53,82 +56,6 @@ PAYMENT_COLUMNS = (
 _COPY_IDS = {"film_key": "film_id", "store_key": "store_id"}
 
 
-@dataclass(frozen=True)
-class _Merger:
-    """Merges micro-batches, with the static tables reduced and written once for all of them."""
-
-    resolver: facts.FactResolver
-    rented_copies: DataFrame | None
-    settings: Settings
-
-    def rentals(self, tables: TableSet, batch: DataFrame) -> None:
-        """Move each rental whose row is the newest seen to the facts or to quarantine, and out of the other."""
-        quarantine = quarantine_table("rental")
-        changes = arrived = tables.stage(one_row_per_id("rental", batch))
-        if RENTAL_FACTS in tables:
-            stored = union_all(tables[name].select("rental_id", "last_update") for name in (RENTAL_FACTS, quarantine))
-            changes = newer_rows(arrived, stored, "rental_id", "last_update")
-        resolved = self.resolver.rentals(changes, arrived)
-        judged = tables.stage(apply_rules(resolved, facts.rental_rules(self.settings.calendar)))
-        measured = facts.with_rental_measures(accepted(judged), self.settings).withColumnsRenamed(_COPY_IDS)
-        rows, ids = measured.select(*RENTAL_COLUMNS, "last_update", "month_key"), judged.select("rental_id")
-        run_together(
-            tables.spark,
-            [
-                partial(tables.replace_matching, RENTAL_FACTS, ids, rows, RENTALS_BY_MONTH),
-                partial(tables.replace_matching, quarantine, ids, quarantined("rental", judged)),
-            ],
-        )
-
-    def payments(self, tables: TableSet, batch: DataFrame) -> DataFrame:
-        """Append the payments not seen before to the facts or to quarantine, and return the new facts."""
-        quarantine, calendar = quarantine_table("payment"), self.settings.calendar
-        arrived = tables.stage(batch)
-        fresh = unseen_payments(tables, PAYMENT_FACTS, arrived, calendar)
-        resolved = self.resolver.payments(fresh, arrived, self.rented_copies)
-        judged = tables.stage(apply_rules(resolved, facts.payment_rules(calendar)))
-        measured = facts.with_payment_measures(accepted(judged), self.settings).withColumnsRenamed(_COPY_IDS)
-        dropped = quarantined("payment", judged)
-        if quarantine in tables:
-            dropped = unseen_rows(dropped, tables[quarantine], "payment_id")
-        run_together(
-            tables.spark,
-            [
-                partial(tables.append, PAYMENT_FACTS, measured.select(*PAYMENT_COLUMNS, "month_key"), PAYMENTS_BY_MONTH),
-                partial(tables.append, quarantine, dropped),
-            ],
-        )
-        return measured
-
-    def daily_revenue(self, tables: TableSet, batch: DataFrame) -> None:
-        """Add the new payments to their store's day. The facts, published with it, keep repeats out."""
-        cell = ["store_id", "payment_day"]
-        additions = self.payments(tables, batch).select(
-            "store_id",
-            day_of("payment_date").alias("payment_day"),
-            F.col("payment_amount").alias("total_revenue"),
-            "payment_count",
-        )
-        if DAILY_REVENUE in tables:
-            additions = additions.unionByName(tables[DAILY_REVENUE].join(additions.select(cell).distinct(), cell))
-        totals = additions.groupBy(cell).agg(
-            money_total("total_revenue").alias("total_revenue"), F.sum("payment_count").alias("payment_count")
-        )
-        tables.upsert(DAILY_REVENUE, tables.stage(totals), cell, Layout(cluster_by=["payment_day", "store_id"]))
-
-
-@contextmanager
-def _merger(sources: Sources, settings: Settings, for_payments: bool) -> Iterator[_Merger]:
-    lazy = facts.FactResolver.over_sources(sources)
-    with Scratch(sources.spark) as scratch:
-        film_side = lazy.rented_copies(sources["rental"]) if for_payments else lazy.copies
-        film_side, customers = run_together(sources.spark, (partial(scratch.keep, rows) for rows in (film_side, lazy.customers)))
-        if for_payments:
-            yield _Merger(facts.FactResolver(lazy.copies, customers, lazy.staff), film_side, settings)
-        else:
-            yield _Merger(facts.FactResolver(film_side, customers, lazy.staff), None, settings)
-
-
 def stream_rental_facts(
     spark: SparkSession,
     source: str,
@@ -142,8 +69,9 @@ def stream_rental_facts(
     ``rejected_rental`` instead.
     """
     arrivals = read_arrivals(spark, source, "rental", files_per_batch)
-    with _merger(Sources.open(spark, source), settings, for_payments=False) as merger:
-        return merge_stream(arrivals, merger.rentals, target, RENTAL_FACTS).select(*RENTAL_COLUMNS)
+    with Scratch(spark) as scratch:
+        merger = _RentalMerger.prepare(Sources.open(spark, source), settings, scratch)
+        return merge_stream(arrivals, merger.merge, target, RENTAL_FACTS, REJECTED_RENTALS).select(*RENTAL_COLUMNS)
 
 
 def stream_payment_facts(
@@ -155,8 +83,9 @@ def stream_payment_facts(
 ) -> DataFrame:
     """Append arriving payments to the payment fact exactly once; unloadable ones go to ``rejected_payment``."""
     arrivals = read_arrivals(spark, source, "payment", files_per_batch)
-    with _merger(Sources.open(spark, source), settings, for_payments=True) as merger:
-        return merge_stream(arrivals, merger.payments, target, PAYMENT_FACTS).select(*PAYMENT_COLUMNS)
+    with Scratch(spark) as scratch:
+        merger = _PaymentMerger.prepare(Sources.open(spark, source), settings, scratch)
+        return merge_stream(arrivals, merger.append, target, PAYMENT_FACTS, REJECTED_PAYMENTS).select(*PAYMENT_COLUMNS)
 
 
 def stream_daily_revenue(
@@ -171,5 +100,86 @@ def stream_daily_revenue(
     This job maintains the payment fact as well, so give it a ``target`` of its own.
     """
     arrivals = read_arrivals(spark, source, "payment", files_per_batch)
-    with _merger(Sources.open(spark, source), settings, for_payments=True) as merger:
-        return merge_stream(arrivals, merger.daily_revenue, target, DAILY_REVENUE)
+    with Scratch(spark) as scratch:
+        merger = _PaymentMerger.prepare(Sources.open(spark, source), settings, scratch)
+        return merge_stream(arrivals, merger.add_to_daily_revenue, target, DAILY_REVENUE, REJECTED_PAYMENTS)
+
+
+@dataclass(frozen=True)
+class _RentalMerger:
+    resolver: facts.FactResolver
+    settings: Settings
+
+    @classmethod
+    def prepare(cls, sources: Sources, settings: Settings, scratch: Scratch) -> _RentalMerger:
+        """Write the lookups once for all micro-batches."""
+        resolver = facts.FactResolver.over_sources(sources)
+        lookups = (resolver.copies, resolver.customers)
+        copies, customers = run_together(sources.spark, (partial(scratch.keep, rows) for rows in lookups))
+        return cls(replace(resolver, copies=copies, customers=customers), settings)
+
+    def merge(self, tables: TableSet, batch: DataFrame) -> None:
+        """Move each rental whose row is the newest seen into the facts or quarantine, and out of the other."""
+        changes = one_row_per_id("rental", batch)
+        if RENTAL_FACTS in tables:
+            stored = (tables[name].select("rental_id", "last_update") for name in (RENTAL_FACTS, REJECTED_RENTALS))
+            changes = without_outdated(changes, union_all(stored), "rental_id", "last_update")
+        resolved = self.resolver.rentals(changes, batch)
+        judged = tables.stage(apply_rules(resolved, facts.rental_rules(self.settings.calendar)))
+        measured = facts.with_rental_measures(accepted(judged), self.settings).withColumnsRenamed(_COPY_IDS)
+        rows, ids = measured.select(*RENTAL_COLUMNS, "last_update", "month_key"), judged.select("rental_id")
+        run_together(
+            tables.spark,
+            [
+                partial(tables.replace_matching, RENTAL_FACTS, ids, rows, RENTALS_BY_MONTH),
+                partial(tables.replace_matching, REJECTED_RENTALS, ids, quarantined("rental", judged)),
+            ],
+        )
+
+
+@dataclass(frozen=True)
+class _PaymentMerger:
+    resolver: facts.FactResolver
+    rented_copies: DataFrame
+    settings: Settings
+
+    @classmethod
+    def prepare(cls, sources: Sources, settings: Settings, scratch: Scratch) -> _PaymentMerger:
+        """Write the lookups once for all micro-batches."""
+        resolver = facts.FactResolver.over_sources(sources)
+        lookups = (resolver.rented_copies(sources["rental"]), resolver.customers)
+        rented_copies, customers = run_together(sources.spark, (partial(scratch.keep, rows) for rows in lookups))
+        return cls(replace(resolver, customers=customers), rented_copies, settings)
+
+    def append(self, tables: TableSet, batch: DataFrame) -> DataFrame:
+        """Put the payments that are not loaded yet into the facts or quarantine; return the new facts."""
+        calendar = self.settings.calendar
+        fresh = unseen_payments(tables, PAYMENT_FACTS, batch, calendar)
+        resolved = self.resolver.payments(fresh, batch, self.rented_copies)
+        judged = tables.stage(apply_rules(resolved, facts.payment_rules(calendar)))
+        measured = facts.with_payment_measures(accepted(judged), self.settings).withColumnsRenamed(_COPY_IDS)
+        rows, ids = measured.select(*PAYMENT_COLUMNS, "month_key"), judged.select("payment_id")
+        run_together(
+            tables.spark,
+            [
+                partial(tables.append, PAYMENT_FACTS, rows, PAYMENTS_BY_MONTH),
+                partial(tables.replace_matching, REJECTED_PAYMENTS, ids, quarantined("payment", judged)),
+            ],
+        )
+        return measured
+
+    def add_to_daily_revenue(self, tables: TableSet, batch: DataFrame) -> None:
+        """Add the new payments to their store's day. The facts, published with it, keep repeats out."""
+        cell = ["store_id", "payment_day"]
+        parts = self.append(tables, batch).select(
+            "store_id",
+            day_of("payment_date").alias("payment_day"),
+            F.col("payment_amount").alias("total_revenue"),
+            "payment_count",
+        )
+        if DAILY_REVENUE in tables:
+            parts = parts.unionByName(tables[DAILY_REVENUE].join(parts.select(cell).distinct(), cell))
+        totals = parts.groupBy(cell).agg(
+            money_total("total_revenue").alias("total_revenue"), F.sum("payment_count").alias("payment_count")
+        )
+        tables.upsert(DAILY_REVENUE, tables.stage(totals), cell, Layout(cluster_by=["payment_day", "store_id"]))

@@ -14,7 +14,7 @@ HISTORY = "customer_history"
 
 def merge_customer_changes(tables: TableSet, batch: DataFrame) -> None:
     """Replace the whole history of the customers in ``batch`` with its revision."""
-    versions = revise_versions(tables, tables.stage(batch)).drop(*CUSTOMER_HISTORY.overwritten)
+    versions = revise_versions(tables, batch).drop(*CUSTOMER_HISTORY.overwritten)
     tables.upsert(HISTORY, tables.stage(versions), ["customer_id"])
 
 
@@ -22,4 +22,5 @@ def stream_customer_history(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Maintain customer versions from changes in any order; a late one can split, move or remove versions."""
-    return merge_stream(read_arrivals(spark, source, "customer", files_per_batch), merge_customer_changes, target, HISTORY)
+    arrivals = read_arrivals(spark, source, "customer", files_per_batch)
+    return merge_stream(arrivals, merge_customer_changes, target, HISTORY)

@@ -17,14 +17,14 @@ NO_RENTAL = "no_rental"
 
 def merge_matches(tables: TableSet, batch: DataFrame) -> None:
     """Add a batch to the totals per rental. Its rows are payments, or rentals if they have no payment id."""
-    arrived, is_payment = tables.stage(batch), F.col("payment_id").isNotNull()
-    new_payments = append_to_ledger(tables, arrived.where(is_payment))
+    is_payment = F.col("payment_id").isNotNull()
+    new_payments = append_to_ledger(tables, batch.where(is_payment))
     parts = [
         new_payments.select("rental_id", F.lit(1).alias("payment_count"), F.col("amount").alias("paid_amount")),
-        arrived.where(~is_payment).select("rental_id", F.lit(True).alias("rental_seen")),
+        batch.where(~is_payment).select("rental_id", F.lit(True).alias("rental_seen")),
     ]
     if MATCHES in tables:
-        stored = tables[MATCHES].join(arrived.select("rental_id").distinct(), "rental_id")
+        stored = tables[MATCHES].join(batch.select("rental_id").distinct(), "rental_id")
         parts.append(stored.withColumn("rental_seen", F.col("status") != NO_RENTAL))
     paid = money_total("paid_amount")
     status = F.when(F.count_if("rental_seen") == 0, NO_RENTAL).when(paid > 0, "paid").otherwise("unpaid")

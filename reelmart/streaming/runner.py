@@ -7,39 +7,49 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.sources.files import new_folder
+from reelmart.files import new_folder
 from reelmart.sources.landing import landed_name, source_schema
 from reelmart.sources.tables import TableSet
 
-Merge = Callable[[TableSet, DataFrame], None]
+Merge = Callable[[TableSet, DataFrame], object]
+
+# Spark would otherwise pass over a file that is a week older than the newest one it has seen.
+OLDEST_FILE = "36500d"
 
 
 def read_arrivals(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A source table's files as a stream, read against its declared schema."""
-    reader = spark.readStream.schema(source_schema(table))
+    reader = spark.readStream.schema(source_schema(table)).option("maxFileAge", OLDEST_FILE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the name matches a table that was landed as one file as well as a folder.
     return reader.parquet(f"{source}/{{{landed_name(table)}.parquet}}")
 
 
-def merge_stream(stream: DataFrame, merge: Merge, target: str | None, result: str) -> DataFrame:
+def merge_stream(
+    stream: DataFrame, merge: Merge, target: str | None, result: str, quarantine: str | None = None
+) -> DataFrame:
     """Merge everything that has arrived into the tables at ``target``, and return the table ``result``.
 
     Each micro-batch is published before Spark records it as done. A stop in between offers it again, which
-    ``merge`` must take without effect.
+    ``merge`` must take without effect. The rows of the table ``quarantine`` are offered again first.
     """
     spark = stream.sparkSession
     target = target or new_folder(spark, result)
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
+    def publish(batch: DataFrame, _batch_id: int | None = None) -> None:
         tables = TableSet.open(spark, target)
-        merge(tables, batch)
+        # Read back in the caller's session, the batch has a known size and can be used any number of times.
+        merge(tables, tables.stage(batch))
         tables.publish()
 
+    stored = TableSet.open(spark, target)
+    if quarantine in stored and not stored[quarantine].isEmpty():
+        publish(stored[quarantine].select(*stream.columns))
+
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{target}/_checkpoints/{result}")
     writer.trigger(availableNow=True).start().awaitTermination()
+
     if result not in TableSet.open(spark, target):
-        no_arrivals = spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema))
-        publish(no_arrivals, 0)
+        publish(spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema)))
     return TableSet.open(spark, target)[result]
