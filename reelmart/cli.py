@@ -118,6 +118,11 @@ def export(spark: SparkSession, args: Arguments) -> None:
     transfer.export_warehouse(args.warehouse, Database.from_settings(spark, "warehouse"), args.connections)
 
 
+def catalog(spark: SparkSession, args: Arguments) -> None:
+    """Copy the twelve tables into a new schema of Spark's catalog."""
+    _deliver(transfer.create_catalog_tables(spark, args.warehouse, args.schema, args.folder), args)
+
+
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite a published table that many loads have scattered over small files."""
     tables = TableSet.open(spark, args.tables)
@@ -161,6 +166,7 @@ def parser() -> argparse.ArgumentParser:
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--files-per-batch", type=int)
     command(export, "warehouse").add_argument("--connections", type=int, default=8)
+    command(catalog, "warehouse", "schema", "folder")
     command(compact, "tables", "table")
     command(rollback, "tables")
     return root

@@ -28,6 +28,11 @@ def title_case(text: ColumnOrName) -> Column:
     return F.initcap(F.trim(text))
 
 
+def store_label(store_id: ColumnOrName) -> Column:
+    """A label such as ``Store 1``."""
+    return F.concat(F.lit("Store "), as_column(store_id).cast("string"))
+
+
 def month_label(year: ColumnOrName, month: ColumnOrName) -> Column:
     """A label such as ``2005-05``."""
     return F.concat(as_column(year).cast("string"), F.lit("-"), F.lpad(as_column(month).cast("string"), 2, "0"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.changes import CHANGE_TYPE, INSERTED, changed_rows, unseen_rows
-from reelmart.operators.joins import join_null_safe, narrowed_to
+from reelmart.operators.joins import lookup, narrowed_to
 from reelmart.operators.numbering import largest_key, number_rows
 from reelmart.plans.keys import StoredKeys, id_column, key_column, key_map_table
 from reelmart.plans.members import PLACE
@@ -37,14 +37,18 @@ def add_locations(tables: TableSet, addresses: DataFrame) -> DataFrame:
     New places are numbered by their smallest address id. Returns the map's new and changed rows.
     """
     name, largest = DIM_LOCATION.name, 0
-    places = addresses.groupBy(*PLACE).agg(F.min("address_id").alias("first_address_id"))
+    # As one value, places compare field by field with null equal to null, and no separator can merge two.
+    place = F.struct(*PLACE).alias("place")
+    addresses = addresses.select("address_id", place)
+    places = addresses.groupBy("place").agg(F.min("address_id").alias("first_address_id"))
     if name in tables:
-        places = join_null_safe(places, narrowed_to(tables[name], addresses, "address"), PLACE, "left_anti")
+        places = unseen_rows(places, tables[name].select(place), "place")
         largest = largest_key(tables[name], "location_key")
-    numbered = number_rows(tables.stage(places), "first_address_id", "location_key", after=largest)
-    tables.append(name, DIM_LOCATION.conform(numbered))
+    new_places = tables.stage(places.select("place.*", "first_address_id"))
+    tables.append(name, DIM_LOCATION.conform(number_rows(new_places, "first_address_id", "location_key", largest)))
 
-    located = join_null_safe(addresses, narrowed_to(tables[name], addresses, "address"), PLACE, "left")
+    known = narrowed_to(tables[name].select(place, "location_key", "first_address_id"), addresses, "place")
+    located = lookup(addresses, known, "place", spread_by="address_id")
     created = F.col("address_id") == F.col("first_address_id")
     mapping = located.select("address_id", "location_key", created.alias("created_location"))
     return merge_changes(tables, key_map_table("location"), mapping, ["address_id"])

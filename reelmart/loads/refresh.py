@@ -27,7 +27,7 @@ from reelmart.sources.tables import TableSet, newest_version
 log = logging.getLogger(__name__)
 
 FACTS = ("fact_rental", "fact_payment")
-# The dimensions whose key maps each table needs.
+# The dimensions whose keys each table holds.
 KEY_MAPS = {
     "dim_date": (),
     "dim_location": ("location",),
@@ -41,8 +41,8 @@ KEY_MAPS = {
     "film_copy": ("film", "store"),
     "bridge_film_actor": ("film", "actor"),
     "bridge_film_category": ("film", "category"),
-    "fact_rental": ("customer", "staff"),
-    "fact_payment": ("customer", "staff"),
+    "fact_rental": ("customer", "staff", "film", "store"),
+    "fact_payment": ("customer", "staff", "film", "store"),
 }
 
 
@@ -70,17 +70,13 @@ class Refresh:
     unresolved_payments: Unresolved = Unresolved.QUARANTINE
 
     def write(self, names: Collection[str]) -> None:
-        """Write the named tables without publishing: key maps, then dimensions, then the cast and facts.
-
-        A dimension's key map is extended only together with the dimension itself, or if there is none yet,
-        so a table that is loaded alone agrees with the stored ones.
-        """
+        """Write the named tables without publishing: key maps, then dimensions, then the cast and facts."""
         spark, names = self.tables.spark, set(names)
         if names.intersection(FACTS):
             names.add("film_copy")
         needed = {dimension for name in names for dimension in KEY_MAPS[name]}
-        numbered = [each for each in sorted(needed) if f"dim_{each}" in names or key_map_table(each) not in self.tables]
-        run_together(spark, (partial(self._number, dimension) for dimension in numbered))
+        staying = {name for name in KEY_MAPS if name in self.tables and name not in names}
+        run_together(spark, (partial(self._number, dimension, staying) for dimension in sorted(needed)))
 
         steps = [partial(self._write_dimension, name) for name in dimensions.PLANS if name in names]
         if "dim_date" in names:
@@ -93,7 +89,16 @@ class Refresh:
         run_together(spark, steps)
         self.tables.properties.update(self.settings.to_properties())
 
-    def _number(self, dimension: str) -> None:
+    def _number(self, dimension: str, staying: Collection[str]) -> None:
+        """Bring a key map up to date, as far as the stored tables that are not being replaced allow.
+
+        If the dimension itself stays, so does its map. If only tables that point to it stay, their keys are
+        kept and new members get the next ones. Otherwise all members are numbered afresh.
+        """
+        if f"dim_{dimension}" in staying:
+            return
+        if not any(dimension in KEY_MAPS[name] for name in staying):
+            self.tables.drop(key_map_table(dimension), f"dim_{dimension}")
         if dimension == "location":
             add_locations(self.tables, members.addresses(self.sources))
         else:
@@ -175,7 +180,7 @@ def publish_if_complete(tables: TableSet, names: Collection[str]) -> Outcome:
 def refresh_tables(
     spark: SparkSession, source: Sources | str, names: Collection[str], warehouse: str | None = None
 ) -> Outcome:
-    """Replace only the named tables of a warehouse, keeping its settings and the keys it has given."""
+    """Replace only the named tables of a warehouse, keeping its settings and the keys that others use."""
     tables = TableSet.open(spark, warehouse)
     Refresh(Sources.open(spark, source), tables, Settings.from_properties(tables.properties)).write(names)
     return publish_if_complete(tables, names)

@@ -65,7 +65,10 @@ def load_dim_staff(spark: SparkSession, source: Sources | str, warehouse: str |
 
 
 def load_dim_customer(spark: SparkSession, source: Sources | str, warehouse: str | None = None) -> DataFrame:
-    """One current version per customer, with their location. An unknown location refuses the load."""
+    """One current version per customer, with their location. An unknown location refuses the load.
+
+    Older versions are dropped, so facts that point to one must be loaded again.
+    """
     return _load("dim_customer", spark, source, warehouse)
 
 

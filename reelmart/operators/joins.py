@@ -109,10 +109,3 @@ def narrowed_to(table: DataFrame, batch: DataFrame, on: str) -> DataFrame:
     if fits_broadcast(table) or not fits_broadcast(batch):
         return table
     return table.join(F.broadcast(batch.select(on)), on, "left_semi")
-
-
-def join_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join on several columns compared one by one, with null equal to null."""
-    twins = {column: f"_other_{column}" for column in on}
-    same = [F.col(column).eqNullSafe(F.col(twin)) for column, twin in twins.items()]
-    return rows.join(table.withColumnsRenamed(twins), same, how).drop(*twins.values())

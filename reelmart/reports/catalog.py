@@ -38,6 +38,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         customers.cohort_retention,
         stores.staff_workload,
         stores.store_geography,
+        stores.store_revenue_attribution,
         stores.rentals_vs_revenue,
         stores.store_revenue_growth,
         stores.daily_rentals_out,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import day_of, elapsed_days, timestamp
 from reelmart.functions.numbers import MONEY_TOTAL, money_total, percentage
+from reelmart.functions.text import store_label
 from reelmart.operators.intervals import peak_overlap
 from reelmart.operators.summaries import drill_across, labelled_union, with_subtotals
 from reelmart.plans.star import Star
@@ -35,6 +36,25 @@ def store_geography(spark: SparkSession, warehouse: Star | str) -> DataFrame:
     return with_subtotals(store_performance(spark, warehouse), {"country": "country", "city": "city"}, *totals)
 
 
+def store_revenue_attribution(spark: SparkSession, warehouse: Star | str) -> DataFrame:
+    """Each store's revenue from its copies beside that taken by its staff, wherever they served.
+
+    The store and staff reports use one attribution each; ``revenue_taken_elsewhere`` shows why they differ.
+    """
+    star = Star.open(spark, warehouse)
+    homes = star["dim_staff"].select("staff_key", F.col("store_key").alias("home_key"))
+    takings = star["fact_payment"].groupBy("staff_key", "store_key").agg(m.revenue()).join(homes, "staff_key")
+    elsewhere = F.when(F.col("home_key") != F.col("store_key"), F.col("total_revenue"))
+    return drill_across(
+        star["dim_store"].select("store_key", "store_id", store_label("store_id").alias("store_label")),
+        "store_key",
+        takings.groupBy("store_key").agg(money_total("total_revenue").alias("copy_revenue")),
+        takings.groupBy(F.col("home_key").alias("store_key")).agg(
+            money_total("total_revenue").alias("staff_revenue"), money_total(elsewhere).alias("revenue_taken_elsewhere")
+        ),
+    ).drop("store_key")
+
+
 def rentals_vs_revenue(spark: SparkSession, warehouse: Star | str) -> DataFrame:
     """Rentals and revenue side by side for every customer, film and store, from one pass over each fact."""
     star = Star.open(spark, warehouse)

@@ -20,7 +20,7 @@ from reelmart.sources.database import Database
 from reelmart.sources.landing import SOURCE_COLUMNS, Sources
 from reelmart.sources.tables import TableSet
 from reelmart.sources.text import read_payment_text
-from tests.support import configured, plan_of, values
+from tests.support import configured, values
 
 
 @pytest.fixture
@@ -100,6 +100,27 @@ def test_append_matches_by_name_and_reports_its_rows(spark, database, caplog):
         database.append("things", rows.withColumnRenamed("name", "title"))
 
 
+def test_a_failed_append_leaves_nothing_behind(spark, database):
+    store(database, "ids", spark.range(1))
+    failing = spark.range(0, 100, numPartitions=4).selectExpr("if(id = 99, raise_error('lost'), id) AS id")
+    with pytest.raises(Exception, match="lost"):
+        database.append("ids", failing)
+    assert values(database.read({"id": "bigint"}, "ids"), "id") == [0]
+    own_tables = "SELECT COUNT(*) AS n FROM sys.systables WHERE tabletype = 'T'"
+    assert values(database.read({"n": "int"}, query=own_tables), "n") == [1]
+
+
+def test_a_task_that_commits_twice_doubles_no_row(spark, database, monkeypatch):
+    fill, resent = Database.fill, [spark.range(2)]
+
+    def fill_with_one_retry(self, table, rows, *options):
+        fill(self, table, rows.union(resent.pop()) if resent else rows, *options)
+
+    monkeypatch.setattr(Database, "fill", fill_with_one_retry)
+    assert store(database, "ids", spark.range(4)) == 4
+    assert values(database.read({"id": "bigint"}, "ids"), "id") == [0, 1, 2, 3]
+
+
 def test_an_operational_database_lands_unchanged(spark, database, odd, landing):
     original = Sources.open(spark, odd)
     for kind, name in CODE_NAME_COLUMNS.items():
@@ -120,12 +141,11 @@ def test_the_warehouse_is_exported_in_dependency_order(spark, database, sample_w
     assert values(database.read(dict(rentals.dtypes), "fact_rental")) == values(rentals)
 
 
-def test_catalog_tables_join_on_the_customer_without_a_shuffle(spark, sample_warehouse, tmp_path, no_broadcast):
-    counts = create_catalog_tables(spark, sample_warehouse, "mart", str(tmp_path / "mart"), buckets=2)
+def test_catalog_tables_are_listed_and_partitioned_by_month(spark, sample_warehouse, tmp_path):
+    counts = create_catalog_tables(spark, sample_warehouse, "mart", str(tmp_path / "mart"))
     assert values(counts) == values(table_sizes(spark, sample_warehouse))
     assert {table.name for table in spark.catalog.listTables("mart") if not table.isTemporary} == set(STAR_NAMES)
-    joined = spark.sql("SELECT * FROM mart.fact_payment JOIN mart.dim_customer USING (customer_key)")
-    assert "Exchange" not in plan_of(joined)
+    assert "month_key=200707" in values(spark.sql("SHOW PARTITIONS mart.fact_payment"), "partition")
 
 
 def read_lines(spark, tmp_path, *lines):

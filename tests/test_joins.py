@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.files import materialize
 from reelmart.operators.history import join_as_of
-from reelmart.operators.joins import fits_broadcast, join_null_safe, lanes_by_key, lookup, narrowed_to
+from reelmart.operators.joins import fits_broadcast, lanes_by_key, lookup, narrowed_to
 from tests.support import configured, plan_of, values
 
 ROWS = 30_000
@@ -68,10 +68,11 @@ def test_a_large_table_is_narrowed_only_to_a_small_batch(spark):
     assert narrowed_to(table, spark.range(10**8), "id") is table
 
 
-def test_null_safe_join_compares_field_by_field(spark):
-    left = spark.createDataFrame([("a|", None), ("a", "|"), (None, "a")], "x string, y string")
-    right = spark.createDataFrame([("a|", None, 1), ("a", None, 2)], "x string, y string, hit int")
-    assert values(join_null_safe(left, right, ["x", "y"], "inner")) == [("a|", None, 1)]
+def test_a_struct_key_compares_field_by_field_with_null_equal_to_null(spark, any_size):
+    key = "key struct<x: string, y: string>"
+    rows = spark.createDataFrame([(("a|", None), 1), (("a", "|"), 2), ((None, "a"), 3)], f"{key}, id int")
+    table = spark.createDataFrame([(("a|", None), 10), (("a", None), 20)], f"{key}, hit int")
+    assert values(lookup(rows, table, "key", spread_by="id"), "id", "hit") == [(1, 10), (2, None), (3, None)]
 
 
 def test_as_of_join_spreads_a_hot_member_with_a_long_history(spark, skewed, many_tasks):

@@ -17,7 +17,7 @@ from reelmart.plans.settings import Settings
 from reelmart.reports.standard import monthly_revenue
 from reelmart.sources.tables import TableSet
 from tests.landings import deliver, one_of_each, row
-from tests.support import ask, contents, plan_of, stopped_at_publish, values
+from tests.support import ask, assert_as_specified, contents, plan_of, stopped_at_publish, values
 
 
 def test_written_tables_have_their_declared_columns(odd_load):
@@ -88,6 +88,12 @@ def test_a_fact_loaded_alone_uses_the_stored_dimensions(spark, landing, target):
     assert values(single.load_fact_rental(spark, landing, target), "rental_id", "customer_key") == [(1, 2), (2, 1)]
 
 
+@pytest.mark.parametrize("load", [single.load_dim_actor, single.load_dim_location, single.load_fact_rental])
+def test_a_table_whose_keys_nobody_uses_is_replaced_entirely(spark, small_sample, odd, target, load):
+    load(spark, small_sample, target)
+    assert_as_specified(load, load(spark, odd, target), odd)
+
+
 def test_a_strict_load_stops_at_an_unknown_customer(spark, landing, target):
     deliver(landing, **one_of_each(rental=[row("rental", 1, customer_id=9)]))
     with pytest.raises(UnresolvedFactsError, match="unknown_customer: 1"):
