@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.files import materialize
 from reelmart.functions.dates import timestamp
+from reelmart.mining.film_groups import by_audience
 from reelmart.operators.joins import lookup
 from reelmart.plans.star import Star
 
@@ -18,23 +21,26 @@ OVERALL = "overall"
 
 
 def film_recommendations(
-    spark: SparkSession, warehouse: Star | str, picks: int = 10, chart_head: int = CHART_HEAD
+    spark: SparkSession,
+    warehouse: Star | str,
+    picks: int = 10,
+    group_films: Callable[[Star, DataFrame], DataFrame] = by_audience,
+    chart_head: int = CHART_HEAD,
 ) -> DataFrame:
     """The best ``picks`` unseen films for everybody who rented before the calendar's final year.
 
-    A score is the customer's taste for the film's category times the film's share of that category's
-    renters, both learned from the rentals before the final year.
+    A score is the customer's taste for the film's group times the film's share of that group's renters.
+    Groups, tastes and shares are all learned from the rentals before the final year.
 
-    The picks are the exact best, yet customers are not scored against all films. Within a category a film
-    beats every less popular one, and no category weighs less than an untried one. So the best are among the
-    first unseen films on the popularity chart of each tried category and on the overall chart. Those are
-    found in the first ``chart_head`` entries; only whoever has seen nearly all of these reads on below them.
+    The picks are the exact best, yet customers are not scored against all films. Within a group a film beats
+    every less popular one, and no group weighs less than an untried one. So the best are among the first
+    unseen films on the popularity chart of each tried group and on the overall chart. Those are found in the
+    first ``chart_head`` entries; only whoever has seen nearly all of these reads on below them.
     """
     star = Star.open(spark, warehouse)
     past = star["fact_rental"].where(F.col("rental_date_actual") < timestamp(star.calendar.final_year.first_day))
     seen = materialize(past.select("customer_id", "film_key").distinct())
-    renters = seen.groupBy("film_key").agg(F.count("*").alias("renters"))
-    films = materialize(renters.join(star.films("film_id", "category_key"), "film_key"))
+    films = materialize(group_films(star, seen).join(star.films("film_id"), "film_key"))
 
     entries = _on_both_charts(films)
     position = F.row_number().over(Window.partitionBy("chart").orderBy(F.desc("renters"), "film_id"))
@@ -51,8 +57,8 @@ def film_recommendations(
         .join(seen, ["customer_id", "film_key"], "left_anti")
     )
 
-    # A film of a tried category competes on that category's chart, not on the overall one.
-    offered_twice = (F.col("chart") == OVERALL) & F.array_contains("tried_categories", F.col("category_key"))
+    # A film of a tried group competes on that group's chart, not on the overall one.
+    offered_twice = (F.col("chart") == OVERALL) & F.array_contains("tried_groups", F.col("film_group"))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "film_id")
     return (
         near.unionByName(deep)
@@ -64,12 +70,12 @@ def film_recommendations(
 
 
 def _on_both_charts(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("chart", F.explode(F.array(F.col("category_key").cast("string"), F.lit(OVERALL))))
+    return rows.withColumn("chart", F.explode(F.array(F.col("film_group").cast("string"), F.lit(OVERALL))))
 
 
 def _readers(seen: DataFrame, films: DataFrame, heads: DataFrame) -> DataFrame:
     """Per customer and chart: what one renter on it is worth to them, and the head positions they have seen."""
-    categorized = lookup(seen, films.select("film_key", "category_key"), "film_key", spread_by="customer_id")
+    categorized = lookup(seen, films.select("film_key", "film_group"), "film_key", spread_by="customer_id")
     positions = heads.select("chart", "film_key", "position")
     readers = (
         lookup(_on_both_charts(categorized), positions, ["chart", "film_key"], spread_by="customer_id")
@@ -77,7 +83,7 @@ def _readers(seen: DataFrame, films: DataFrame, heads: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("seen"),
             F.collect_list("position").alias("seen_positions"),
-            F.collect_set("category_key").alias("tried_categories"),
+            F.collect_set("film_group").alias("tried_groups"),
         )
     )
     totals = materialize(_on_both_charts(films).groupBy("chart").agg(F.sum("renters").alias("chart_renters")))

@@ -55,6 +55,11 @@ def sample():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_sample():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd_rows():
     return OddChain(seed=1).tables()

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from itertools import islice
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.mining.film_groups import by_category
 from reelmart.mining.forecast import revenue_forecast
 from reelmart.mining.lateness import late_return_risk
 from reelmart.mining.recommendations import PRIOR_FILMS, film_recommendations
@@ -157,7 +159,8 @@ def picks_by_customer(recommendations):
 @pytest.mark.parametrize("chart_head", [2, 12, 1000])
 def test_recommendations_are_the_exact_best_unseen_films(spark, odd, odd_load, chart_head):
     viewing = Viewing(odd)
-    picks = picks_by_customer(film_recommendations(spark, StoredStar(odd_load.tables), chart_head=chart_head))
+    star = StoredStar(odd_load.tables)
+    picks = picks_by_customer(film_recommendations(spark, star, group_films=by_category, chart_head=chart_head))
     assert picks.keys() <= viewing.seen.keys()
     for customer in viewing.seen:
         scores, own = viewing.scores(customer), picks[customer]
@@ -167,15 +170,35 @@ def test_recommendations_are_the_exact_best_unseen_films(spark, odd, odd_load, c
         assert [pick.score for pick in own] == pytest.approx(sorted(scores.values(), reverse=True)[:10])
 
 
-def test_recommendations_hit_more_often_than_popularity(spark, sample):
-    viewing = Viewing(sample)
-    rented = set(ask(sample, "SELECT customer_id, film_id FROM loaded_rentals WHERE year(rental_date) = 2010"))
+def hits_against_popularity(landing, recommendations):
+    """The picks rented in 2010, as a multiple of those among each customer's most popular unseen films."""
+    viewing = Viewing(landing)
+    rented = set(ask(landing, "SELECT customer_id, film_id FROM loaded_rentals WHERE year(rental_date) = 2010"))
     chart = sorted(viewing.renters, key=lambda film: (-viewing.renters[film], film))
     popular = {
         (customer, film)
         for customer, seen in viewing.seen.items()
-        for film in [each for each in chart if each not in seen][:10]
+        for film in islice((each for each in chart if each not in seen), 10)
     }
-    recommended = set(values(film_recommendations(spark, sample), "customer_id", "film_id"))
-    assert len(recommended) == len(popular)
-    assert len(recommended & rented) > len(popular & rented)
+    recommended = set(values(recommendations, "customer_id", "film_id"))
+    assert Counter(customer for customer, _ in recommended) == Counter(customer for customer, _ in popular)
+    assert all(film in viewing.renters and film not in viewing.seen[customer] for customer, film in recommended)
+    return len(recommended & rented) / len(popular & rented)
+
+
+def test_category_tastes_hit_more_often_than_popularity(spark, sample):
+    assert hits_against_popularity(sample, film_recommendations(spark, sample, group_films=by_category)) > 1
+
+
+def test_learned_tastes_hit_far_more_often_than_popularity(spark, large_sample):
+    assert hits_against_popularity(large_sample, film_recommendations(spark, large_sample)) > 1.5
+
+
+@pytest.mark.parametrize("source", ["sample", "odd"])
+def test_learned_tastes_do_little_harm_when_rentals_are_few(spark, request, source):
+    landing = request.getfixturevalue(source)
+    assert hits_against_popularity(landing, film_recommendations(spark, landing)) > 0.8
+
+
+def test_a_customer_who_has_seen_everything_gets_no_picks(spark, landing):
+    assert film_recommendations(spark, deliver(landing, **one_of_each(rental=[row("rental", 1)]))).isEmpty()
