@@ -76,7 +76,7 @@ def build(spark: SparkSession, args: Arguments) -> int:
 
 def update(spark: SparkSession, args: Arguments) -> None:
     """Load what has changed in the landing since the warehouse's last load."""
-    _deliver(update_warehouse(spark, args.landing, args.warehouse), args)
+    _deliver(update_warehouse(spark, args.landing, args.warehouse, _settings(spark, args)), args)
 
 
 def audit(spark: SparkSession, args: Arguments) -> int:
@@ -151,12 +151,13 @@ def parser() -> argparse.ArgumentParser:
 
     command(land, "landing").add_argument("--connections", type=int, default=8)
     building = command(build, "landing", "warehouse")
-    building.add_argument("--first-day", type=date.fromisoformat, help="the calendar's first day")
-    building.add_argument("--last-day", type=date.fromisoformat, help="the calendar's last day")
-    building.add_argument("--day-rule", choices=DAY_RULES, help="count 24-hour periods or midnights")
-    building.add_argument("--strict", action="store_true", help="stop at an unloadable rental")
+    building.add_argument("--strict", action="store_true", help="refuse the load if a rental cannot be loaded")
     building.add_argument("--cleanse", metavar="FINDINGS", help="apply the quality rules and publish findings here")
-    command(update, "landing", "warehouse")
+    for loading in (building, command(update, "landing", "warehouse")):
+        loading.add_argument("--first-day", type=date.fromisoformat, help="the calendar's first day")
+        loading.add_argument("--last-day", type=date.fromisoformat, help="the calendar's last day")
+        loading.add_argument("--day-rule", choices=DAY_RULES, help="count 24-hour periods or midnights")
+        loading.add_argument("--historic-customers", action="store_true", help="key facts to the version of their day")
     command(audit, "warehouse")
     command(report, "location").add_argument("name", choices=QUESTIONS, metavar="name", help=", ".join(QUESTIONS))
     command(suite, "warehouse", "results")
@@ -184,7 +185,8 @@ def _settings(spark: SparkSession, args: Arguments) -> Settings:
     """The warehouse's stored settings, changed by those that are given."""
     stored = Settings.from_properties(TableSet.open(spark, args.warehouse).properties)
     days = {name: day for name in ("first_day", "last_day") if (day := getattr(args, name))}
-    return Settings(replace(stored.calendar, **days), args.day_rule or stored.day_rule)
+    choices = {name: choice for name in ("day_rule", "historic_customers") if (choice := getattr(args, name))}
+    return replace(stored, calendar=replace(stored.calendar, **days), **choices)
 
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import MONEY, money_total, or_zero
 from reelmart.operators.changes import unseen_rows
-from reelmart.operators.rules import REJECT_RULE, accepted, rejected
+from reelmart.operators.rules import REJECT_RULE, rejected
 from reelmart.operators.summaries import labelled_union, side_by_side
 from reelmart.plans.calendar import Calendar
+from reelmart.plans.model import Table
 from reelmart.sources.landing import SOURCE_COLUMNS, one_row_per_id
 from reelmart.sources.tables import Layout, TableSet
 
@@ -21,26 +21,6 @@ PAYMENTS_BY_MONTH = Layout(partition_by=["month_key"], cluster_by=["payment_id"]
 RENTALS_BY_MONTH = Layout(partition_by=["month_key"], cluster_by=["rental_id"])
 
 
-class UnresolvedFactsError(RuntimeError):
-    """A strict load met rows that it cannot load."""
-
-
-class Unresolved(StrEnum):
-    """What a load does with the rentals and payments that break a load rule."""
-
-    QUARANTINE = "quarantine"
-    KEEP = "keep"
-    ABORT = "abort"
-
-    def rows_to_load(self, judged: DataFrame) -> DataFrame:
-        """The accepted rows; all of them, null keys and all, for ``KEEP``; an error for ``ABORT``."""
-        if self is Unresolved.ABORT:
-            reasons = sorted(rejected(judged).groupBy(REJECT_RULE).count().collect())
-            if reasons:
-                raise UnresolvedFactsError(", ".join(f"{rule}: {count} rows" for rule, count in reasons))
-        return judged if self is Unresolved.KEEP else accepted(judged)
-
-
 def quarantine_table(source_table: str) -> str:
     """The table that holds a source table's unloadable rows."""
     return f"rejected_{source_table}"
@@ -51,6 +31,14 @@ def quarantined(source_table: str, judged: DataFrame) -> DataFrame:
     return rejected(judged).select(*SOURCE_COLUMNS[source_table], REJECT_RULE)
 
 
+def write_facts(tables: TableSet, fact: Table, source_table: str, judged: DataFrame) -> None:
+    """Replace a fact table and its quarantine with ``judged`` rows that have their measures, in one pass."""
+    rejection = F.when(F.col(REJECT_RULE).isNotNull(), F.struct(*SOURCE_COLUMNS[source_table], REJECT_RULE))
+    rows = fact.conform(judged.withColumn("rejection", rejection), "rejection")
+    left_out = tables.write_except(fact.name, rows, fact.layout, "rejection")
+    tables.write(quarantine_table(source_table), left_out.select("rejection.*"))
+
+
 def unseen_payments(tables: TableSet, name: str, payments: DataFrame, calendar: Calendar) -> DataFrame:
     """Each of the source ``payments`` once, unless the table ``name`` has its id.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.joins import matching
 from reelmart.operators.numbering import largest_key, number_rows
 from reelmart.plans.dimensions import CUSTOMER_HISTORY
 from reelmart.sources.tables import TableSet
@@ -21,7 +22,7 @@ def revise_versions(tables: TableSet, changes: DataFrame) -> DataFrame:
     if CUSTOMER_STATES not in tables:
         tables.write(CUSTOMER_STATES, CUSTOMER_HISTORY.daily_states(changes))
         return CUSTOMER_HISTORY.versions(tables[CUSTOMER_STATES])
-    known = tables[CUSTOMER_STATES].join(changes.select("customer_id").distinct(), "customer_id", "left_semi")
+    known = matching(tables[CUSTOMER_STATES], changes, ["customer_id"])
     states = tables.stage(CUSTOMER_HISTORY.daily_states(changes.unionByName(known)))
     tables.upsert(CUSTOMER_STATES, states, ["customer_id"])
     return CUSTOMER_HISTORY.versions(states)
@@ -36,7 +37,7 @@ def with_version_keys(tables: TableSet, name: str, versions: DataFrame) -> DataF
     versions = tables.stage(versions)
     if name not in tables:
         return numbered(versions, 0)
-    stored = tables[name].join(versions, "customer_id", "left_semi")
+    stored = matching(tables[name], versions, ["customer_id"])
     keyed = tables.stage(CUSTOMER_HISTORY.inherit_keys(versions, stored, "customer_key"))
     has_key = F.col("customer_key").isNotNull()
     opened = numbered(keyed.where(~has_key).drop("customer_key"), largest_key(tables[name], "customer_key"))

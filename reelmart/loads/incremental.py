@@ -15,9 +15,9 @@ from reelmart.loads.dimensions import add_locations, extend_key_map, merge_chang
 from reelmart.loads.extract import advance_marks, changes_since, note_place_names, read_marks
 from reelmart.loads.facts import quarantine_table, quarantined, unseen_payments
 from reelmart.loads.history import CUSTOMER_STATES, revise_versions, with_version_keys
-from reelmart.loads.refresh import FACTS, missing_keys
+from reelmart.loads.refresh import FACTS, Refresh, log_rejects, missing_keys
 from reelmart.operators.changes import unseen_rows
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import lookup, matching, narrowed_to
 from reelmart.operators.rules import REJECT_RULE, accepted, apply_rules
 from reelmart.operators.summaries import labelled_union, union_all
 from reelmart.plans import dimensions, facts, members
@@ -26,7 +26,7 @@ from reelmart.plans.model import DIM_CUSTOMER, FACT_PAYMENT, FACT_RENTAL, TABLES
 from reelmart.plans.settings import Settings
 from reelmart.quality.reconcile import reconcile
 from reelmart.session import run_together
-from reelmart.sources.landing import DATED_TABLES, Sources, landed_name
+from reelmart.sources.landing import DATED_TABLES, Sources, landed_name, one_row_per_id
 from reelmart.sources.tables import TableSet
 
 log = logging.getLogger(__name__)
@@ -51,21 +51,22 @@ def update_warehouse(
     or repeated at any point. A ``reconciliation`` of the run's rows is published under ``_reports``.
 
     A member without a required key is loaded and reported, since holding back the whole run would hold
-    back every new fact too. ``settings`` applies only to an empty warehouse.
+    back every new fact too. Once there are facts, ``settings`` may only extend the calendar.
 
     Returns, for each fact table, the rows inserted and updated and its row count afterwards.
     """
     sources, tables = Sources.open(spark, source, verify=True), TableSet.open(spark, warehouse)
-    if settings is not None and not tables.version:
-        tables.properties.update(settings.to_properties())
-    settings = Settings.from_properties(tables.properties)
+    stored = Settings.from_properties(tables.properties)
+    settings = settings or stored
+    if any(name in tables for name in FACTS) and not settings.can_continue(stored):
+        raise ValueError(f"{warehouse} was loaded with {stored}; other settings need a full refresh.")
 
     update = _Update(sources, _stage_work(sources, tables), tables, settings)
     update.dimensions()
     *changes, faults = run_together(spark, [update.rentals, update.payments, partial(missing_keys, tables, TABLES)])
     if faults:
         log.warning("Loaded members without a required key into %s: %s", tables.root, "; ".join(faults))
-    update.reconciliation()
+    run_together(spark, [update.reconciliation, partial(log_rejects, tables)])
     tables.publish()
 
     summaries = {
@@ -120,8 +121,7 @@ class _Update:
         steps = [partial(add_locations, tables, members.addresses(self.work))]
         for dimension in ("language", "category", "actor", "film", "store", "staff"):
             steps.append(partial(extend_key_map, tables, dimension, member_ids(self.work, dimension)))
-        if "dim_date" not in tables:
-            steps.append(partial(tables.write, "dim_date", self.settings.calendar.dimension(spark)))
+        steps.append(partial(self._refresh.write, ["dim_date"]))
         remapped_addresses, *_ = run_together(spark, steps)
 
         plain = [partial(self._merge_dimension, name) for name in dimensions.PLANS if name != DIM_CUSTOMER.name]
@@ -129,32 +129,37 @@ class _Update:
 
     def rentals(self) -> _FactChanges:
         tables, name = self.tables, FACT_RENTAL.name
-        latest = self.work.current("rental")
-        new = unseen_rows(latest, tables[name], "rental_id") if name in tables else latest
-        resolved = facts.FactResolver.over_tables(tables).rentals(new, self.work["rental"])
-        judged = tables.stage(apply_rules(resolved, facts.rental_rules(self.settings.calendar)))
-        inserts = facts.rental_facts(accepted(judged), self.settings)
-        tables.write(quarantine_table("rental"), quarantined("rental", judged))
         if name not in tables:
-            tables.write(name, inserts, FACT_RENTAL.layout)
-            return _FactChanges(inserts.count())
-        updates = tables.stage(facts.changed_returns(tables[name], latest, self.settings.day_rule))
+            self._refresh.write_rentals()
+            return _FactChanges(tables[name].count())
+        latest, resolver = self.work.current("rental"), facts.FactResolver.over_tables(tables, self.settings)
+        resolved = resolver.rentals(unseen_rows(latest, tables[name], "rental_id"), self.work["rental"])
+        judged, updates = run_together(
+            tables.spark,
+            [
+                partial(tables.stage, apply_rules(resolved, facts.rental_rules(self.settings.calendar))),
+                partial(tables.stage, facts.changed_returns(tables[name], latest, self.settings.day_rule)),
+            ],
+        )
+        inserts = facts.rental_facts(accepted(judged), self.settings)
         tables.replace_matching(name, updates.select("rental_id"), inserts.unionByName(updates))
+        tables.write(quarantine_table("rental"), quarantined("rental", judged))
         return _FactChanges(inserts.count(), updates.count())
 
     def payments(self) -> _FactChanges:
-        tables, calendar = self.tables, self.settings.calendar
-        offered, resolver = self.work["payment"], facts.FactResolver.over_tables(tables)
+        tables, name, calendar = self.tables, FACT_PAYMENT.name, self.settings.calendar
+        if name not in tables:
+            self._refresh.write_payments()
+            return _FactChanges(tables[name].count())
+        offered, resolver = self.work["payment"], facts.FactResolver.over_tables(tables, self.settings)
         # A payment follows its rental's latest state, which the loaded rental fact may not show.
-        rentals = self.sources["rental"].select(*facts.RENTED_COPY_COLUMNS)
-        if FACT_PAYMENT.name in tables:
-            paid = offered.select("rental_id").distinct()
-            rentals = tables.stage(lookup(rentals, paid, "rental_id", spread_by="last_update", how="inner"))
-        rented = resolver.rented_copies(rentals)
-        resolved = resolver.payments(unseen_payments(tables, FACT_PAYMENT.name, offered, calendar), offered, rented)
+        states = narrowed_to(self.sources["rental"].select(*facts.RENTED_COPY_COLUMNS), offered, "rental_id")
+        paid_for = one_row_per_id("rental", states).join(offered.select("rental_id").distinct(), "rental_id")
+        rented = resolver.rented_copies(tables.stage(paid_for))
+        resolved = resolver.payments(unseen_payments(tables, name, offered, calendar), offered, rented)
         judged = tables.stage(apply_rules(resolved, facts.payment_rules(calendar)))
         inserts = facts.payment_facts(accepted(judged), self.settings)
-        tables.append(FACT_PAYMENT.name, inserts, FACT_PAYMENT.layout)
+        tables.append(name, inserts)
         tables.write(quarantine_table("payment"), quarantined("payment", judged))
         return _FactChanges(inserts.count())
 
@@ -164,7 +169,7 @@ class _Update:
         Every row that was ever left out is offered again, so the differences are those of the whole source.
         """
         rentals, payments = (
-            self.tables[f"fact_{table}"].join(self.work.ids(table), f"{table}_id", "left_semi")
+            matching(self.tables[f"fact_{table}"], self.work[table], [f"{table}_id"])
             for table in ("rental", "payment")
         )
         reports = TableSet.open(self.tables.spark, f"{self.tables.root}/{RUN_REPORTS}")
@@ -172,6 +177,10 @@ class _Update:
         reports.properties["warehouse_version"] = str(self.tables.version + 1)
         reports.publish()
 
+    @property
+    def _refresh(self) -> Refresh:
+        return Refresh(self.sources, self.tables, self.settings)
+
     def _merge(self, name: str, rows: DataFrame) -> None:
         merge_changes(self.tables, name, TABLES[name].conform(rows), TABLES[name].primary_key)
 

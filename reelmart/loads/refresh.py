@@ -8,17 +8,18 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.loads.dimensions import add_locations, extend_key_map
 from reelmart.loads.extract import advance_marks, note_place_names
-from reelmart.loads.facts import Unresolved, quarantine_table, quarantined
+from reelmart.loads.facts import quarantine_table, quarantined, write_facts
 from reelmart.loads.history import CUSTOMER_STATES
 from reelmart.operators.constraints import Check, Constraint, Unique, audit_constraints, not_null
-from reelmart.operators.rules import accepted, apply_rules
+from reelmart.operators.rules import REJECT_RULE, Rule, accepted, apply_rules
 from reelmart.operators.summaries import row_counts
 from reelmart.plans import dimensions, facts, members
 from reelmart.plans.keys import StoredKeys, key_map_table, member_ids
-from reelmart.plans.model import STAR_TABLES, TABLES
+from reelmart.plans.model import BRIDGE_FILM_ACTOR, FACT_PAYMENT, FACT_RENTAL, STAR_NAMES, TABLES
 from reelmart.plans.settings import Settings
 from reelmart.session import run_together
 from reelmart.sources.landing import DATED_TABLES, Sources
@@ -61,13 +62,15 @@ class Outcome:
 
 @dataclass(frozen=True)
 class Refresh:
-    """Writes whole tables into ``tables``, replacing their earlier rows."""
+    """Writes whole tables into ``tables``, replacing their earlier rows.
+
+    With ``keep_unloadable``, no fact is quarantined: all are loaded, null keys and all, for an audit to find.
+    """
 
     sources: Sources
     tables: TableSet
     settings: Settings = Settings()
-    unresolved_rentals: Unresolved = Unresolved.QUARANTINE
-    unresolved_payments: Unresolved = Unresolved.QUARANTINE
+    keep_unloadable: bool = False
 
     def write(self, names: Collection[str]) -> None:
         """Write the named tables without publishing: key maps, then dimensions, then the cast and facts."""
@@ -83,10 +86,12 @@ class Refresh:
             steps.append(self._write_calendar)
         run_together(spark, steps)
 
-        steps = [partial(self._write_facts, names)]
-        if "bridge_film_actor" in names:
-            steps.append(self._write_cast)
-        run_together(spark, steps)
+        last = {
+            BRIDGE_FILM_ACTOR.name: self._write_cast,
+            FACT_RENTAL.name: self.write_rentals,
+            FACT_PAYMENT.name: self.write_payments,
+        }
+        run_together(spark, (step for name, step in last.items() if name in names))
         self.tables.properties.update(self.settings.to_properties())
 
     def _number(self, dimension: str, staying: Collection[str]) -> None:
@@ -115,43 +120,32 @@ class Refresh:
     def _write_cast(self) -> None:
         pairs = dimensions.film_actors(self.sources, StoredKeys(self.tables))
         judged = self.tables.stage(apply_rules(pairs, dimensions.CAST_RULES))
-        self._write_judged("bridge_film_actor", accepted(judged), "film_actor", judged)
-
-    def _write_facts(self, names: Collection[str]) -> None:
-        if not set(names).intersection(FACTS):
-            return
-        resolver, landed = facts.FactResolver.over_tables(self.tables), self.sources["rental"]
-        steps = []
-        if "fact_rental" in names:
-            resolved = resolver.rentals(self.sources.current("rental"), landed)
-            rentals = self.tables.stage(apply_rules(resolved, facts.rental_rules(self.settings.calendar)))
-            rows = facts.rental_facts(self.unresolved_rentals.rows_to_load(rentals), self.settings)
-            steps.append(partial(self._write_judged, "fact_rental", rows, "rental", rentals))
-        else:
-            rentals = resolver.rented_copies(landed)
-        if "fact_payment" in names:
-            steps.append(partial(self._write_payments, resolver, rentals))
-        run_together(self.tables.spark, steps)
-
-    def _write_payments(self, resolver: facts.FactResolver, rentals: DataFrame) -> None:
-        resolved = resolver.payments(self.sources.current("payment"), self.sources["payment"], rentals)
-        judged = self.tables.stage(apply_rules(resolved, facts.payment_rules(self.settings.calendar)))
-        rows = facts.payment_facts(self.unresolved_payments.rows_to_load(judged), self.settings)
-        self._write_judged("fact_payment", rows, "payment", judged)
-
-    def _write_judged(self, name: str, rows: DataFrame, source_table: str, judged: DataFrame) -> None:
-        table, write = TABLES[name], self.tables.write
-        run_together(
-            self.tables.spark,
-            [
-                partial(write, name, table.conform(rows), table.layout),
-                partial(write, quarantine_table(source_table), quarantined(source_table, judged)),
-            ],
-        )
-
-
-def missing_keys(tables: TableSet, names: Collection[str]) -> list[str]:
-    """Describe the rows of the named dimensions and bridges that lack a required key."""
+        self.tables.write(BRIDGE_FILM_ACTOR.name, BRIDGE_FILM_ACTOR.conform(accepted(judged)))
+        self.tables.write(quarantine_table("film_actor"), quarantined("film_actor", judged))
+
+    def write_rentals(self) -> None:
+        """Write ``fact_rental`` and its quarantine against the stored keys."""
+        resolver = facts.FactResolver.over_tables(self.tables, self.settings)
+        resolved = resolver.rentals(self.sources.current("rental"), self.sources["rental"])
+        judged = self._judge(resolved, facts.rental_rules(self.settings.calendar))
+        write_facts(self.tables, FACT_RENTAL, "rental", facts.with_rental_measures(judged, self.settings))
+
+    def write_payments(self) -> None:
+        """Write ``fact_payment`` and its quarantine against the stored keys."""
+        resolver = facts.FactResolver.over_tables(self.tables, self.settings)
+        rented = resolver.rented_copies(self.sources["rental"])
+        resolved = resolver.payments(self.sources.current("payment"), self.sources["payment"], rented)
+        judged = self._judge(resolved, facts.payment_rules(self.settings.calendar))
+        write_facts(self.tables, FACT_PAYMENT, "payment", facts.with_payment_measures(judged, self.settings))
+
+    def _judge(self, resolved: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+        if self.keep_unloadable:
+            return resolved.withColumn(REJECT_RULE, F.lit(None).cast("string"))
+        return apply_rules(resolved, rules)
+
+
+def missing_keys(tables: TableSet, names: Collection[str], strict: bool = False) -> list[str]:
+    """Describe the rows of the named dimensions and bridges that lack a required key; if ``strict``, rentals too."""
     checks: list[Constraint] = [
         not_null(name, key) for name in names if name not in FACTS for key in TABLES[name].required_keys()
     ]
@@ -160,15 +154,24 @@ def missing_keys(tables: TableSet, names: Collection[str]) -> list[str]:
         checks += [not_null(mapping, "location_key"), Unique(mapping, ["address_id"])]
     if "bridge_film_actor" in names:
         checks.append(Check(quarantine_table("film_actor"), "film_id, actor_id", "unresolved", "true"))
+    if strict:
+        checks.append(Check(quarantine_table("rental"), "rental_id", "unloadable", "true"))
     if not checks:
         return []
     findings = sorted(audit_constraints(tables.__getitem__, checks).collect())
     return [f"{table}.{column} ({rule}): {count} rows" for table, column, rule, count in findings if count]
 
 
-def publish_if_complete(tables: TableSet, names: Collection[str]) -> Outcome:
+def log_rejects(tables: TableSet) -> None:
+    """Warn about the rentals and payments that are in quarantine."""
+    for table in map(quarantine_table, ("rental", "payment")):
+        if table in tables and (count := tables[table].count()):
+            log.warning("%d rows could not be loaded; see %s in %s", count, table, tables.root)
+
+
+def publish_if_complete(tables: TableSet, names: Collection[str], strict: bool = False) -> Outcome:
     """Publish, unless a dimension or bridge row lacks a required key; a refused state is kept for inspection."""
-    faults = missing_keys(tables, names)
+    faults, _ = run_together(tables.spark, [partial(missing_keys, tables, names, strict), partial(log_rejects, tables)])
     if faults:
         log.warning("Refused to publish %s: %s", tables.root, "; ".join(faults))
         tables.refuse("; ".join(faults))
@@ -187,13 +190,13 @@ def refresh_tables(
 
 
 def loaded_tables(
-    spark: SparkSession, location: str, names: Collection[str], unresolved: Unresolved = Unresolved.QUARANTINE
+    spark: SparkSession, location: str, names: Collection[str], keep_unloadable: bool = False
 ) -> TableSet:
     """The warehouse published at ``location``; for a landing, the named tables of a trial load of it."""
     if version := newest_version(spark, location):
         return TableSet.open(spark, location, version)
     tables = TableSet.open(spark)
-    Refresh(Sources.open(spark, location), tables, Settings(), unresolved, unresolved).write(names)
+    Refresh(Sources.open(spark, location), tables, keep_unloadable=keep_unloadable).write(names)
     tables.publish()
     return tables
 
@@ -207,26 +210,25 @@ def refresh_warehouse(
 ) -> Outcome:
     """Rebuild a warehouse from nothing but its calendar, ready for incremental loads to continue.
 
-    Unloadable rentals and payments are quarantined with a reason; with ``strict``, such a rental stops the
-    load instead. Until the very last step, readers see the previous warehouse.
+    Unloadable rentals and payments are quarantined with a reason; with ``strict``, such a rental refuses the
+    load. Until the very last step, readers see the previous warehouse.
     """
     sources, tables = Sources.open(spark, source, verify=True), TableSet.open(spark, warehouse)
     settings = settings or Settings.from_properties(tables.properties)
     tables.drop(*(name for name in tables.names if name != "dim_date"))
-    refresh = Refresh(sources, tables, settings, Unresolved.ABORT if strict else Unresolved.QUARANTINE)
     run_together(
         spark,
         [
-            partial(refresh.write, TABLES),
+            partial(Refresh(sources, tables, settings).write, TABLES),
             partial(advance_marks, tables, {table: sources[table] for table in DATED_TABLES}, {}),
             partial(note_place_names, tables, sources),
             partial(tables.write, CUSTOMER_STATES, sources.current("customer")),
         ],
     )
-    return publish_if_complete(tables, TABLES)
+    return publish_if_complete(tables, TABLES, strict)
 
 
 def build_warehouse(spark: SparkSession, source: Sources | str, warehouse: str | None = None) -> DataFrame:
     """Run the full refresh and count the rows of the twelve written tables, even if they were refused."""
     tables = refresh_warehouse(spark, source, warehouse).tables
-    return row_counts({table.name: tables[table.name] for table in STAR_TABLES})
+    return row_counts({name: tables[name] for name in STAR_NAMES})

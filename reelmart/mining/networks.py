@@ -24,9 +24,8 @@ def customer_households(spark: SparkSession, source: Sources | str) -> DataFrame
     sources = Sources.open(spark, source)
     email = F.when(F.col("email").contains("@"), F.lower(F.trim("email")))
     # An address id has no "@", so it cannot be mistaken for an email.
-    contacts = sources["customer"].select(
-        "customer_id", F.explode(F.array_compact(F.array(F.col("address_id").cast("string"), email))).alias("contact")
-    )
+    contact = F.explode(F.array(F.col("address_id").cast("string"), email)).alias("contact")
+    contacts = sources["customer"].select("customer_id", contact).dropna().distinct()
     # Linking everybody to a contact's first holder connects them with one edge each.
     holders = contacts.groupBy("contact").agg(F.min("customer_id").alias("first"), F.max("customer_id").alias("last"))
     links = lookup(contacts, holders.where("first < last"), "contact", spread_by="customer_id", how="inner")

@@ -94,10 +94,11 @@ def _product(
     edges: DataFrame, source: Sequence[str], target: Sequence[str], weight: str
 ) -> Callable[[DataFrame], DataFrame]:
     """A function that carries a ``score`` per source along the weighted edges and sums it per target."""
-    lanes = None if fits_broadcast(edges) else lanes_by_key(edges, source)
+    small = fits_broadcast(edges)
+    lanes = None if small else lanes_by_key(edges, source)
 
     def multiply(scores: DataFrame) -> DataFrame:
-        if lanes is None:
+        if small:
             carried = scores.join(F.broadcast(edges), list(source))
         else:
             carried = salted_join(edges, scores, source, lanes, target[0], "inner")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import or_zero
-from reelmart.operators.summaries import union_all
+from reelmart.operators.summaries import labelled_union, union_all
 
 
 @dataclass(frozen=True)
@@ -67,47 +67,58 @@ def within_days(table: str, column: str, first_day: date, last_day: date) -> Che
     return Check(table, column, "calendar", outside)
 
 
-def orphans(rows: DataFrame, column: str, parents: DataFrame, *measures: Column) -> DataFrame:
-    """``measures`` for each value of ``column``, null included, that the one-column ``parents`` lacks.
+def referenced_values(rows: DataFrame, parents: Mapping[str, DataFrame], first_of: str | None = None) -> DataFrame:
+    """Each ``column_name`` and ``value`` that ``rows`` point to, its ``rows``, and whether it is ``known``.
 
-    The rows are aggregated before the join, so a hot value costs no more than any other.
+    ``parents`` maps each pointing column to a one-column frame of the values that exist; null never does.
+    With ``first_of``, ``first`` is the smallest value of that column among the rows. All columns are counted
+    in one pass and before the join, so a hot value costs no more than any other.
     """
-    return rows.groupBy(column).agg(*measures).join(parents.toDF(column), column, "left_anti")
+    carried = [first_of] if first_of else []
+    used = (
+        rows.unpivot(carried, list(parents), "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("rows"), *(F.min(column).alias("first") for column in carried))
+    )
+    existing = labelled_union("column_name", {column: values.toDF("value") for column, values in parents.items()})
+    marked = used.join(existing.distinct().withColumn("known", F.lit(True)), ["column_name", "value"], "left")
+    return marked.withColumn("known", F.col("known").isNotNull())
 
 
-def count_orphans(rows: DataFrame, column: str, parents: DataFrame, name: str) -> DataFrame:
-    """One row with the number of ``rows`` whose ``column`` is null or not among ``parents``."""
-    return orphans(rows, column, parents, F.count("*").alias(name)).agg(or_zero(F.sum(name)).alias(name))
+def unknown_rows(column: str) -> Column:
+    """Over :func:`referenced_values`, the rows whose ``column`` is not known; null if there are no rows at all."""
+    return F.sum(F.when(F.col("column_name") == column, F.when(F.col("known"), 0).otherwise(F.col("rows"))))
 
 
 def audit_constraints(read: Callable[[str], DataFrame], constraints: Iterable[Constraint]) -> DataFrame:
     """``table_name``, ``column_name``, ``rule`` and ``violations`` for each constraint.
 
-    ``read`` returns a table by its name. All row-level checks of a table share one scan.
+    ``read`` returns a table by its name. All of a table's checks share one scan, and so do its foreign keys,
+    which therefore need a common type.
     """
-    checks: dict[str, list[Column]] = defaultdict(list)
-    findings = []
+    by_table: dict[str, list[Constraint]] = defaultdict(list)
     for constraint in constraints:
-        match constraint:
-            case Check(table, column, rule, offends):
-                checks[table].append(F.struct(*_finding(table, column, rule, F.count_if(F.expr(offends)))))
-            case Unique(table, columns):
-                copies = read(table).dropna(subset=list(columns)).groupBy(*columns).agg(F.count("*").alias("n"))
-                repeats = or_zero(F.sum(F.col("n") - 1))
-                findings.append(copies.agg(*_finding(table, ", ".join(columns), "unique", repeats)))
-            case ForeignKey(table, column, parent, parent_column):
-                filled = read(table).where(F.col(column).isNotNull())
-                missing = count_orphans(filled, column, read(parent).select(parent_column), "n")
-                findings.append(missing.select(*_finding(table, column, "foreign_key", F.col("n"))))
-    for table, counts in checks.items():
-        findings.append(read(table).agg(F.array(*counts).alias("counts")).select(F.inline("counts")))
-    return union_all(findings)
-
-
-def _finding(table: str, column: str, rule: str, violations: Column) -> list[Column]:
-    return [
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.lit(rule).alias("rule"),
-        violations.alias("violations"),
+        by_table[constraint.table].append(constraint)
+    findings = {table: union_all(_audit_table(read(table), declared, read)) for table, declared in by_table.items()}
+    return labelled_union("table_name", findings)
+
+
+def _audit_table(rows: DataFrame, declared: list[Constraint], read: Callable[[str], DataFrame]) -> Iterator[DataFrame]:
+    if checks := [each for each in declared if isinstance(each, Check)]:
+        yield _findings(rows, [(check.column, check.rule, F.count_if(F.expr(check.offends))) for check in checks])
+    if keys := [each for each in declared if isinstance(each, ForeignKey)]:
+        used = referenced_values(rows, {key.column: read(key.parent).select(key.parent_column) for key in keys})
+        filled = used.where(F.col("value").isNotNull())
+        yield _findings(filled, [(key.column, "foreign_key", unknown_rows(key.column)) for key in keys])
+    for columns in (list(each.columns) for each in declared if isinstance(each, Unique)):
+        copies = rows.dropna(subset=columns).groupBy(columns).agg(F.count("*").alias("_copies"))
+        yield _findings(copies, [(", ".join(columns), "unique", F.sum(F.col("_copies") - 1))])
+
+
+def _findings(rows: DataFrame, counts: Iterable[tuple[str, str, Column]]) -> DataFrame:
+    """One row for each column, rule and aggregate that counts its violations."""
+    findings = [
+        F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), or_zero(count).alias("violations"))
+        for column, rule, count in counts
     ]
+    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))

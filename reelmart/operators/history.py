@@ -84,7 +84,8 @@ def join_as_of(
     the tasks, and each row meets one version instead of the whole history. Days outside ``span`` share the
     key of its first or last day, so the choice of ``span`` never changes the result.
     """
-    is_hot = lanes_by_key(profile, [member]) > 1
+    lanes = lanes_by_key(profile, [member])
+    is_hot = F.lit(False) if lanes is None else lanes > 1
     first_day, last_day = map(F.lit, span)
 
     def slot(day: Column) -> Column:

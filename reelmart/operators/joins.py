@@ -15,6 +15,10 @@ HOT_SHARE = 0.005
 SAMPLE_BYTES = 512 * 1024
 # Lanes are hashed to tasks, so it takes many small ones to fill the tasks evenly.
 LANES_PER_TASK = 32
+# A set of this many numbers is always small enough to broadcast.
+ID_BLOCKS = 1_000_000
+# A batch above this share of a table would touch too many of its blocks to be worth the extra pass.
+NARROWING_SHARE = 0.125
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -38,10 +42,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit > 0 and estimated_bytes(rows) <= limit
 
 
-def lanes_by_key(rows: DataFrame, on: Sequence[str]) -> Column:
+def lanes_by_key(rows: DataFrame, on: Sequence[str]) -> Column | None:
     """How many parts to cut each key's rows into: 1, or for a hot key a number in proportion to its share.
 
-    A key is hot if it holds ``HOT_SHARE`` or more of a sample of ``rows``.
+    A key is hot if it holds ``HOT_SHARE`` or more of a sample of ``rows``. If even the largest key is less
+    than one task's share of the sample, there is no skew to treat and the result is None.
     """
     keys = rows.select(*on)
     sample = keys.sample(min(1.0, SAMPLE_BYTES / max(estimated_bytes(keys), 1)), seed=0)
@@ -49,21 +54,25 @@ def lanes_by_key(rows: DataFrame, on: Sequence[str]) -> Column:
     largest = counts.orderBy(F.desc("rows")).limit(int(1 / HOT_SHARE) + 1).collect()
     # The rollup's grand total, whose key is null, is the largest count of all.
     shares = {key: count / largest[0].rows for key, count in largest if key is not None}
-    all_lanes = LANES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = {key: math.ceil(share * all_lanes) for key, share in shares.items() if share >= HOT_SHARE}
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if max(shares.values(), default=0) * tasks < 1:
+        return None
+    lanes = {key: math.ceil(share * tasks * LANES_PER_TASK) for key, share in shares.items() if share >= HOT_SHARE}
     hashes, sizes = F.lit(list(lanes)).cast("array<bigint>"), F.lit(list(lanes.values())).cast("array<int>")
     key = F.xxhash64(*on)
     return F.when(key.isin(list(lanes)), F.map_from_arrays(hashes, sizes)[key]).otherwise(1)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], lanes: Column, spread_by: str, how: str
+    rows: DataFrame, table: DataFrame, on: Sequence[str], lanes: Column | None, spread_by: str, how: str
 ) -> DataFrame:
     """Join with each key's rows dealt over its ``lanes`` by their ``spread_by`` value.
 
-    Only the table's rows for hot keys are replicated. Both sides always get a shuffle of their own, which
-    is what adaptive execution needs in order to split any lesser skew as well.
+    Only the table's rows for hot keys are replicated. Both sides get a shuffle of their own, which is
+    what adaptive execution needs in order to split any lesser skew as well.
     """
+    if lanes is None:
+        return rows.join(table, list(on), how)
     salted = rows.withColumn("_lane", F.pmod(F.xxhash64(spread_by), lanes).cast("int"))
     replicated = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return salted.join(replicated, [*on, "_lane"], how).drop("_lane")
@@ -89,9 +98,8 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    if spread_by in keys:
-        return rows.join(table, keys, how)
-    return salted_join(rows, table, keys, lanes_by_key(rows if profile is None else profile, keys), spread_by, how)
+    lanes = None if spread_by in keys else lanes_by_key(rows if profile is None else profile, keys)
+    return salted_join(rows, table, keys, lanes, spread_by, how)
 
 
 def mark_known(rows: DataFrame, ids: DataFrame, flag: str, *, spread_by: str, profile: DataFrame) -> DataFrame:
@@ -102,10 +110,28 @@ def mark_known(rows: DataFrame, ids: DataFrame, flag: str, *, spread_by: str, pr
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, on: str) -> DataFrame:
-    """Cut a large ``table`` down to the keys of a small ``batch``, so that joining them shuffles little.
+    """Cut a large ``table`` down towards the keys of a smaller ``batch``, so that joining them shuffles little.
 
-    Every row that matches the batch stays. If the batch is too large to broadcast, all rows do.
+    Every row that matches the batch stays. If the batch's ids are too many to broadcast, their span is cut
+    into at most ``ID_BLOCKS`` blocks, and the table keeps the blocks that the batch touches. Ids grow with
+    time, so a day's changes touch few.
     """
-    if fits_broadcast(table) or not fits_broadcast(batch):
+    if fits_broadcast(table):
+        return table
+    keys = batch.select(on)
+    if fits_broadcast(keys):
+        return table.join(F.broadcast(keys), on, "left_semi")
+    if keys.dtypes != [(on, "bigint")] or estimated_bytes(keys) > NARROWING_SHARE * estimated_bytes(table.select(on)):
         return table
-    return table.join(F.broadcast(batch.select(on)), on, "left_semi")
+    lowest, highest = keys.agg(F.min(on), F.max(on)).first()
+    if lowest is None:
+        return table.where(F.lit(False))
+    block = F.shiftright(on, ((highest - lowest) // (ID_BLOCKS - 1)).bit_length())
+    spanned = table.where(F.col(on).between(lowest, highest)).withColumn("_block", block)
+    touched = keys.select(block.alias("_block")).distinct()
+    return spanned.join(F.broadcast(touched), "_block", "left_semi").drop("_block")
+
+
+def matching(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of a stored ``table`` whose ``on`` columns occur in ``batch``."""
+    return narrowed_to(table, batch, on[0]).join(batch.select(*on).distinct(), list(on), "left_semi")

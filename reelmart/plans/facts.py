@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import date_key, days_overdue
 from reelmart.functions.numbers import or_zero
+from reelmart.operators.history import join_as_of
 from reelmart.operators.joins import lookup, narrowed_to
 from reelmart.operators.rules import Rule
 from reelmart.plans.calendar import Calendar
 from reelmart.plans.dimensions import film_copies
 from reelmart.plans.keys import Keys, StoredKeys, UncheckedKeys
-from reelmart.plans.model import FACT_PAYMENT, FACT_RENTAL, FILM_COPY
+from reelmart.plans.model import DIM_CUSTOMER, FACT_PAYMENT, FACT_RENTAL, FILM_COPY
 from reelmart.plans.settings import DAY_RULES, Settings
 from reelmart.sources.landing import Sources, one_row_per_id
 from reelmart.sources.tables import TableSet
@@ -62,6 +63,7 @@ class FactResolver:
     copies: DataFrame
     customers: DataFrame
     staff: DataFrame
+    history: _CustomerVersions | None = None
 
     @classmethod
     def over_sources(cls, sources: Sources) -> FactResolver:
@@ -70,9 +72,12 @@ class FactResolver:
         return cls._with(FILM_COPY.conform(film_copies(sources, keys)), keys)
 
     @classmethod
-    def over_tables(cls, tables: TableSet) -> FactResolver:
+    def over_tables(cls, tables: TableSet, settings: Settings) -> FactResolver:
         """Resolve against a warehouse's stored keys."""
-        return cls._with(tables[FILM_COPY.name], StoredKeys(tables))
+        resolver = cls._with(tables[FILM_COPY.name], StoredKeys(tables))
+        if settings.historic_customers and DIM_CUSTOMER.name in tables:
+            return replace(resolver, history=_CustomerVersions(tables[DIM_CUSTOMER.name], settings.calendar))
+        return resolver
 
     @classmethod
     def _with(cls, copies: DataFrame, keys: Keys) -> FactResolver:
@@ -80,29 +85,40 @@ class FactResolver:
 
     def rentals(self, rentals: DataFrame, landed: DataFrame) -> DataFrame:
         """Rentals with their copy's film and store, their staff member and their customer."""
-        tables = {"inventory_id": self.copies, "staff_id": self.staff, "customer_id": self.customers}
-        return _look_up_all(rentals, landed, "rental_id", tables)
+        return self._with_people("rental", _look_up("rental", rentals, landed, self.copies, "inventory_id"), landed)
 
     def rented_copies(self, landed: DataFrame) -> DataFrame:
         """The film and store of each landed rental's latest state."""
         rentals = one_row_per_id("rental", landed.select(*RENTED_COPY_COLUMNS))
-        resolved = _look_up_all(rentals, landed, "rental_id", {"inventory_id": self.copies})
-        return resolved.select("rental_id", "copy_known", "film_key", "store_key")
+        resolved = _look_up("rental", rentals, landed, self.copies, "inventory_id")
+        return resolved.select("rental_id", F.lit(True).alias("rental_known"), "copy_known", "film_key", "store_key")
 
-    def payments(self, payments: DataFrame, landed: DataFrame, rentals: DataFrame) -> DataFrame:
-        """Payments with their own customer and staff member, and the film and store of their rental.
+    def payments(self, payments: DataFrame, landed: DataFrame, rented: DataFrame) -> DataFrame:
+        """Payments with their own customer and staff member, and film and store from :meth:`rented_copies`."""
+        return self._with_people("payment", _look_up("payment", payments, landed, rented, "rental_id"), landed)
 
-        ``rentals`` comes from :meth:`rentals` or :meth:`rented_copies`.
-        """
-        rented = rentals.select("rental_id", F.lit(True).alias("rental_known"), "copy_known", "film_key", "store_key")
-        tables = {"rental_id": rented, "staff_id": self.staff, "customer_id": self.customers}
-        return _look_up_all(payments, landed, "payment_id", tables)
+    def _with_people(self, fact: str, rows: DataFrame, landed: DataFrame) -> DataFrame:
+        rows = _look_up(fact, rows, landed, self.staff, "staff_id")
+        rows = _look_up(fact, rows, landed, self.customers, "customer_id")
+        return rows if self.history is None else self.history.rekey(rows, f"{fact}_date", landed)
 
 
-def _look_up_all(rows: DataFrame, landed: DataFrame, row_id: str, tables: dict[str, DataFrame]) -> DataFrame:
-    for column, table in tables.items():
-        rows = lookup(rows, narrowed_to(table, landed, column), column, spread_by=row_id, profile=landed)
-    return rows
+def _look_up(fact: str, rows: DataFrame, landed: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    return lookup(rows, narrowed_to(table, landed, on), on, spread_by=f"{fact}_id", profile=landed)
+
+
+@dataclass(frozen=True)
+class _CustomerVersions:
+    dim_customer: DataFrame
+    calendar: Calendar
+
+    def rekey(self, rows: DataFrame, moment: str, landed: DataFrame) -> DataFrame:
+        """Point rows to the customer version of the day of ``moment``; without one they keep their key."""
+        versions = narrowed_to(self.dim_customer, landed, "customer_id").select(
+            "customer_id", "eff_start_date", "eff_end_date", F.col("customer_key").alias("historic_key")
+        )
+        dated = join_as_of(rows, versions, "customer_id", moment, self.calendar.span, landed)
+        return dated.withColumn("customer_key", F.coalesce("historic_key", "customer_key")).select(*rows.columns)
 
 
 def return_measures(day_rule: str) -> dict[str, Column]:

@@ -43,9 +43,9 @@ class Table:
         """The column of that name."""
         return next(field for field in self.fields if field.name == name)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Pick, order and cast the columns to store."""
-        return rows.selectExpr(*(f"CAST({field.name} AS {field.type}) AS {field.name}" for field in self.fields))
+    def conform(self, rows: DataFrame, *also: str) -> DataFrame:
+        """Pick, order and cast the columns to store, followed by those in ``also``."""
+        return rows.selectExpr(*(f"CAST({field.name} AS {field.type}) AS {field.name}" for field in self.fields), *also)
 
     def public(self, rows: DataFrame) -> DataFrame:
         """The stored rows without their support columns."""

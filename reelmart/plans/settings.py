@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from reelmart.functions.dates import calendar_days, elapsed_days
@@ -14,21 +14,34 @@ DAY_RULES = {"elapsed": elapsed_days, "calendar": calendar_days}
 
 @dataclass(frozen=True)
 class Settings:
-    """The calendar, and whether a rental's days are 24-hour periods (``elapsed``) or midnights (``calendar``)."""
+    """How facts are loaded.
+
+    ``day_rule`` counts a rental's days as 24-hour periods (``elapsed``) or as midnights (``calendar``).
+    With ``historic_customers``, a fact points to the customer version that was valid on its own day, if there
+    is one, instead of the version that is current when it is loaded.
+    """
 
     calendar: Calendar = Calendar()
     day_rule: str = "elapsed"
+    historic_customers: bool = False
 
     def __post_init__(self) -> None:
         if self.day_rule not in DAY_RULES:
             raise ValueError(f"day_rule must be one of {', '.join(DAY_RULES)}, not {self.day_rule!r}")
 
+    def can_continue(self, earlier: Settings) -> bool:
+        """Whether facts loaded under ``earlier`` stay valid: nothing differs, except that the calendar may grow."""
+        own, other = self.calendar, earlier.calendar
+        grown = own.first_day <= other.first_day and other.last_day <= own.last_day
+        return grown and replace(self, calendar=other) == earlier
+
     def to_properties(self) -> dict[str, str]:
         """The settings as they are published with the tables."""
         return {
             "first_day": self.calendar.first_day.isoformat(),
             "last_day": self.calendar.last_day.isoformat(),
             "day_rule": self.day_rule,
+            "historic_customers": str(self.historic_customers),
         }
 
     @classmethod
@@ -36,4 +49,4 @@ class Settings:
         """The settings of a stored warehouse; the defaults if it is still empty."""
         stored = {**cls().to_properties(), **properties}
         calendar = Calendar(date.fromisoformat(stored["first_day"]), date.fromisoformat(stored["last_day"]))
-        return cls(calendar, stored["day_rule"])
+        return cls(calendar, stored["day_rule"], stored["historic_customers"] == str(True))

@@ -89,7 +89,7 @@ class SourceStar(Star):
                 resolved = self._resolver.rentals(sources.current("rental"), sources["rental"])
                 return facts.rental_facts(passing(resolved, facts.rental_rules(calendar)), self.settings)
             case "fact_payment":
-                landed = sources["payment"].where(calendar.covers("payment_date"))
+                landed = sources["payment"].where(calendar.covers("payment_date")).where("rental_id IS NOT NULL")
                 rented = self._resolver.rented_copies(sources["rental"])
                 resolved = self._resolver.payments(one_row_per_id("payment", landed), landed, rented)
                 return facts.payment_facts(passing(resolved, facts.payment_rules(calendar)), self.settings)

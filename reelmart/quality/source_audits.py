@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators import constraints
 from reelmart.operators.joins import lookup
 from reelmart.operators.rules import REJECT_RULE, Rule, apply_rules, score_rules
-from reelmart.operators.summaries import labelled_union, union_all
+from reelmart.operators.summaries import labelled_union
 from reelmart.plans import dimensions, facts, members
 from reelmart.plans.calendar import Calendar
 from reelmart.plans.keys import SourceKeys
@@ -92,26 +90,19 @@ def strict_key_check(spark: SparkSession, source: Sources | str) -> DataFrame:
     )
 
 
-def orphan_references(
-    spark: SparkSession, source: Sources | str, references: Mapping[str, tuple[str, ...]] = REFERENCES
-) -> DataFrame:
+def orphan_references(spark: SparkSession, source: Sources | str) -> DataFrame:
     """Each id that is pointed to but does not exist, with the number of records and the first of them."""
     sources = Sources.open(spark, source)
-    findings = []
-    for table, parents in references.items():
-        # All of a table's references are stacked, so that it is reduced to its latest rows only once.
-        pointers = sources.current(table).unpivot(
-            f"{table}_id", [f"{parent}_id" for parent in parents], "column_name", "missing_id"
-        )
-        records = (
-            pointers.where(F.col("missing_id").isNotNull())
-            .groupBy("column_name", "missing_id")
-            .agg(F.count("*").alias("record_count"), F.min(f"{table}_id").alias("first_record_id"))
+    used = {
+        landed_name(table): constraints.referenced_values(
+            sources.current(table),
+            {f"{parent}_id": sources[parent].select(f"{parent}_id") for parent in parents},
+            first_of=f"{table}_id",
         )
-        known = labelled_union("column_name", {f"{each}_id": sources.ids(each).toDF("missing_id") for each in parents})
-        missing = records.join(known, ["column_name", "missing_id"], "left_anti")
-        findings.append(missing.select(F.lit(landed_name(table)).alias("table_name"), "*"))
-    return union_all(findings)
+        for table, parents in REFERENCES.items()
+    }
+    orphans = labelled_union("table_name", used).where("value IS NOT NULL AND NOT known").drop("known")
+    return orphans.withColumnsRenamed({"value": "missing_id", "rows": "record_count", "first": "first_record_id"})
 
 
 def unmatched_payments(spark: SparkSession, source: Sources | str, calendar: Calendar = Calendar()) -> DataFrame:

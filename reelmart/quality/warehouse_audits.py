@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import money_total
-from reelmart.loads.facts import Unresolved, quarantine_table
+from reelmart.loads.facts import quarantine_table
 from reelmart.loads.refresh import FACTS, loaded_tables
-from reelmart.operators.constraints import audit_constraints
+from reelmart.operators.constraints import audit_constraints, referenced_values, unknown_rows
 from reelmart.operators.rules import REJECT_RULE
 from reelmart.operators.summaries import labelled_union, row_counts
 from reelmart.plans.model import STAR_NAMES, STAR_TABLES
@@ -34,39 +34,21 @@ FACT_DATES = {"fact_rental": "rental_date_key", "fact_payment": "payment_date_ke
 def audit_star(star: Star) -> DataFrame:
     """Count the twelve tables, and each fact's rows whose key matches no row of a dimension.
 
-    Facts are reduced to a count per key before the join. The counts of misses are null for the other
-    tables and for an empty fact; return dates are not checked.
+    The counts of misses are null for the other tables and for an empty fact. Return dates are not checked.
     """
-    key_columns = [f"{dimension}_key" for dimension in KEY_AUDITS.values()]
-    both = {name: star[name].withColumnRenamed(day, "date_key") for name, day in FACT_DATES.items()}
-    used = (
-        labelled_union("table_name", both)
-        .unpivot("table_name", key_columns, "key_name", "key")
-        .groupBy("table_name", "key_name", "key")
-        .agg(F.count("*").alias("facts"))
-    )
-    members = {
-        f"{dimension}_key": star[f"dim_{dimension}"].select(F.col(f"{dimension}_key").cast("bigint").alias("key"))
-        for dimension in KEY_AUDITS.values()
+    parents = {f"{each}_key": star[f"dim_{each}"].select(f"{each}_key") for each in KEY_AUDITS.values()}
+    counts = [unknown_rows(f"{dimension}_key").alias(name) for name, dimension in KEY_AUDITS.items()]
+    misses = {
+        fact: referenced_values(star[fact].withColumnRenamed(day, "date_key"), parents).agg(*counts)
+        for fact, day in FACT_DATES.items()
     }
-    known = labelled_union("key_name", members).distinct().withColumn("known", F.lit(True))
-    unmatched = F.when(F.col("known").isNull(), F.col("facts")).otherwise(0)
-    misses = (
-        used.join(known, ["key_name", "key"], "left")
-        .groupBy("table_name")
-        .agg(
-            *(
-                F.sum(F.when(F.col("key_name") == f"{dimension}_key", unmatched)).alias(name)
-                for name, dimension in KEY_AUDITS.items()
-            )
-        )
-    )
-    return row_counts({name: star[name] for name in STAR_NAMES}).join(misses, "table_name", "left")
+    sizes = row_counts({name: star[name] for name in STAR_NAMES})
+    return sizes.join(labelled_union("table_name", misses), "table_name", "left")
 
 
 def validate_warehouse(spark: SparkSession, location: str) -> DataFrame:
     """The post-load audit, :func:`audit_star`. A trial load keeps every fact, so that its misses show."""
-    return audit_star(StoredStar(loaded_tables(spark, location, STAR_NAMES, Unresolved.KEEP)))
+    return audit_star(StoredStar(loaded_tables(spark, location, STAR_NAMES, keep_unloadable=True)))
 
 
 def warehouse_constraint_audit(spark: SparkSession, location: str) -> DataFrame:

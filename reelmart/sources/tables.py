@@ -23,10 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.files import Scratch, create_text, list_folder, new_folder, read_text
+from reelmart.operators.joins import matching
 
 VERSIONS = "_versions"
 REFUSED = "_refused"
 WRITE_ID = "write_id"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -36,17 +38,29 @@ class Layout:
     partition_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Cut the sorted rows into even ranges; ending ``cluster_by`` with the row id splits hot keys."""
+    def arrange(self, rows: DataFrame, across_files: bool = False) -> DataFrame:
+        """Bring each folder's rows together, cut large folders into even files, and sort every file.
+
+        With ``across_files``, or without folders, the files also hold disjoint ranges. That prunes best, but
+        reads ``rows`` twice. Ending ``cluster_by`` with the row id lets a hot key span several ranges.
+        """
         order = [*self.partition_by, *self.cluster_by]
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
+        if not order:
+            return rows.hint("rebalance") if across_files else rows
+        if across_files or not self.partition_by:
+            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        return rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*order)
 
 
 @dataclass(frozen=True)
 class _Entry:
     schema: str
     layout: Layout
-    paths: Sequence[str] = ()
+    paths: Sequence[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, layout: Layout, paths: Sequence[str] = ()) -> _Entry:
+        return cls(rows.schema.toNullable().toDDL(), layout, paths)
 
 
 class TableSet:
@@ -94,7 +108,7 @@ class TableSet:
         if name not in self._entries:
             raise KeyError(f"{self.root} has no table {name}")
         if name not in self._frames:
-            self._frames[name] = self._read(name, self._entries[name].paths)
+            self._frames[name] = self._read(name, self._entries[name])
         return self._frames[name]
 
     def register_views(self, names: Iterable[str]) -> None:
@@ -109,7 +123,21 @@ class TableSet:
 
     def write(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> None:
         """Make ``rows`` the whole content of a table."""
-        self._add(name, _Entry(rows.schema.toNullable().toDDL(), layout), rows)
+        self._add(name, _Entry.of(rows, layout), rows)
+
+    def write_except(self, name: str, rows: DataFrame, layout: Layout, aside: str) -> DataFrame:
+        """Write a partitioned table from the rows whose column ``aside`` is null; return the other rows.
+
+        Those go to a folder of their own in the same pass, so that ``rows`` is computed only once. No other
+        row may have a null partition value.
+        """
+        (partition,) = layout.partition_by
+        routed = rows.withColumn(partition, F.when(F.col(aside).isNull(), F.col(partition)))
+        path = self._write_files(name, layout.arrange(routed), layout)
+        folders = {f"{path}/{each}" for each in list_folder(self.spark, f"{self.root}/{name}/{path}") if "=" in each}
+        left_out = folders & {f"{path}/{partition}={NULL_PARTITION}"}
+        self._enter(name, _Entry.of(rows.drop(aside), layout, sorted(folders - left_out)))
+        return self._read(name, _Entry.of(rows, layout, sorted(left_out)))
 
     def append(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> None:
         """Add ``rows`` to a table, matching columns by name. ``layout`` applies if the table is new."""
@@ -131,19 +159,20 @@ class TableSet:
         if name not in self:
             self.write(name, rows, layout)
             return
-        stored = self[name]
+        stored, entry = self[name], self._entries[name]
         affected, untouched = _split_files(stored, keys)
         if not affected:
             self.append(name, rows)
             return
-        survivors = self._read(name, affected).join(keys, keys.columns, "left_anti")
+        survivors = self._read(name, replace(entry, paths=affected)).join(keys, keys.columns, "left_anti")
         merged = survivors.unionByName(rows.to(stored.schema)).select(*stored.columns)
-        self._add(name, replace(self._entries[name], paths=untouched), merged)
+        self._add(name, replace(entry, paths=untouched), merged)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many small loads have scattered over many files."""
-        layout = self._entries[name].layout
-        self.write(name, self[name].hint("rebalance"), layout)
+        """Rewrite a table that many small loads have scattered over many files, sorted across all of them."""
+        entry = self._entries[name]
+        path = self._write_files(name, entry.layout.arrange(self[name], across_files=True), entry.layout)
+        self._enter(name, replace(entry, paths=[path]))
 
     def drop(self, *names: str) -> None:
         """Leave tables out of the next published state. Their files stay, for earlier states."""
@@ -170,16 +199,22 @@ class TableSet:
         restored._publish_as(self.version + 1, previous=restored._previous)
         return restored
 
-    def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
-        folder, entry = f"{self.root}/{name}", self._entries[name]
+    def _read(self, name: str, entry: _Entry) -> DataFrame:
+        folder = f"{self.root}/{name}"
         reader = self.spark.read.schema(f"{entry.schema}, {WRITE_ID} string").option("basePath", folder)
-        return reader.parquet(*(f"{folder}/{path}" for path in paths)).drop(WRITE_ID)
+        return reader.parquet(*(f"{folder}/{path}" for path in entry.paths)).drop(WRITE_ID)
 
     def _add(self, name: str, entry: _Entry, rows: DataFrame) -> None:
+        path = self._write_files(name, entry.layout.arrange(rows), entry.layout)
+        self._enter(name, replace(entry, paths=[*entry.paths, path]))
+
+    def _write_files(self, name: str, arranged: DataFrame, layout: Layout) -> str:
         path = f"{WRITE_ID}={uuid.uuid4().hex}"
-        writer = entry.layout.arrange(rows).write.partitionBy(*entry.layout.partition_by)
-        writer.parquet(f"{self.root}/{name}/{path}")
-        self._entries[name] = replace(entry, paths=[*entry.paths, path])
+        arranged.write.partitionBy(*layout.partition_by).parquet(f"{self.root}/{name}/{path}")
+        return path
+
+    def _enter(self, name: str, entry: _Entry) -> None:
+        self._entries[name] = entry
         self._frames.pop(name, None)
 
     def _listing(self, version: int, previous: int) -> str:
@@ -210,7 +245,7 @@ def _split_files(stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[st
     """
     marker = f"{WRITE_ID}="
     checksum = F.crc32(F.substring_index("_metadata.file_path", marker, -1)).alias("_file")
-    matches = stored.select(*keys.columns, checksum).join(keys, keys.columns, "left_semi")
+    matches = matching(stored.select(*keys.columns, checksum), keys, keys.columns)
     found = {file for (file,) in matches.select("_file").distinct().collect()}
     affected, untouched = [], []
     for file in sorted(stored.inputFiles()):

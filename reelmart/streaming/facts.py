@@ -16,6 +16,7 @@ from reelmart.functions.dates import day_of
 from reelmart.functions.numbers import money_total
 from reelmart.loads.facts import PAYMENTS_BY_MONTH, RENTALS_BY_MONTH, quarantine_table, quarantined, unseen_payments
 from reelmart.operators.changes import without_outdated
+from reelmart.operators.joins import matching
 from reelmart.operators.rules import accepted, apply_rules
 from reelmart.operators.summaries import union_all
 from reelmart.plans import facts
@@ -178,7 +179,7 @@ class _PaymentMerger:
             "payment_count",
         )
         if DAILY_REVENUE in tables:
-            parts = parts.unionByName(tables[DAILY_REVENUE].join(parts.select(cell).distinct(), cell))
+            parts = parts.unionByName(matching(tables[DAILY_REVENUE], parts, cell))
         totals = parts.groupBy(cell).agg(
             money_total("total_revenue").alias("total_revenue"), F.sum("payment_count").alias("payment_count")
         )

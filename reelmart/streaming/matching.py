@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import money_total, or_zero
 from reelmart.loads.facts import append_to_ledger
+from reelmart.operators.joins import matching
 from reelmart.operators.summaries import union_all
 from reelmart.sources.tables import Layout, TableSet
 from reelmart.streaming.runner import merge_stream, read_arrivals
@@ -24,7 +25,7 @@ def merge_matches(tables: TableSet, batch: DataFrame) -> None:
         batch.where(~is_payment).select("rental_id", F.lit(True).alias("rental_seen")),
     ]
     if MATCHES in tables:
-        stored = tables[MATCHES].join(batch.select("rental_id").distinct(), "rental_id")
+        stored = matching(tables[MATCHES], batch, ["rental_id"])
         parts.append(stored.withColumn("rental_seen", F.col("status") != NO_RENTAL))
     paid = money_total("paid_amount")
     status = F.when(F.count_if("rental_seen") == 0, NO_RENTAL).when(paid > 0, "paid").otherwise("unpaid")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from types import SimpleNamespace
@@ -10,6 +11,8 @@ import pytest
 
 from reelmart.loads.incremental import RUN_REPORTS, update_warehouse
 from reelmart.loads.refresh import refresh_warehouse
+from reelmart.plans.calendar import Calendar
+from reelmart.plans.settings import Settings
 from reelmart.quality.warehouse_audits import reconciliation, warehouse_constraint_audit
 from reelmart.reports.standard import kpis, top_customers
 from reelmart.sources.tables import TableSet
@@ -124,3 +127,25 @@ def test_repeating_a_run_changes_no_table(spark, updated):
     summary = update_warehouse(spark, updated.landing, updated.root)
     assert values(summary, "inserted_rows", "updated_rows") == [(0, 0), (0, 0)]
     assert contents(spark, updated.root) == before
+
+
+def test_the_calendar_can_grow_and_facts_can_take_the_version_of_their_day(spark, landing, target):
+    settings = Settings(historic_customers=True)
+    days = ["2005-01-15", "2006-02-28 23:59", "2006-03-01 00:01", "2012-01-01"]
+    tables = one_of_each(
+        customer=[
+            row("customer", 1, create_date="2005-02-01", last_update="2005-02-01"),
+            row("customer", 1, active=False, last_update=LATER),
+        ],
+        rental=[row("rental", number, rental_date=day) for number, day in enumerate(days)],
+    )
+    assert values(update_warehouse(spark, deliver(landing, **tables), target, settings), "row_count") == [0, 3]
+
+    longer = replace(settings, calendar=Calendar(last_day=date(2012, 12, 31)))
+    update_warehouse(spark, landing, target, longer)
+    stored = TableSet.open(spark, target)
+    assert values(stored["fact_rental"], "rental_id", "customer_key") == [(0, 2), (1, 1), (2, 2), (3, 2)]
+    assert stored["dim_date"].count() == 2922
+    for other in (settings, replace(longer, day_rule="calendar")):
+        with pytest.raises(ValueError, match="full refresh"):
+            update_warehouse(spark, landing, target, other)

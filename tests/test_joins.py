@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.files import materialize
 from reelmart.operators.history import join_as_of
-from reelmart.operators.joins import fits_broadcast, lanes_by_key, lookup, narrowed_to
+from reelmart.operators.joins import fits_broadcast, lanes_by_key, lookup, matching, narrowed_to
 from tests.support import configured, plan_of, values
 
 ROWS = 30_000
@@ -52,6 +52,10 @@ def test_only_frequent_keys_are_hot(skewed):
     assert values(skewed.where(lanes_by_key(skewed, ["key"]) > 1).select("key").distinct(), "key") == [7, None]
 
 
+def test_even_keys_need_no_lanes(spark):
+    assert lanes_by_key(spark.range(1000), ["id"]) is None
+
+
 def test_only_a_table_within_the_threshold_is_broadcast(spark, skewed):
     assert "BroadcastHashJoin" in plan_of(lookup(skewed, names(spark, 1000), "key", spread_by="id"))
     assert "Broadcast" not in plan_of(lookup(skewed, names(spark, 10**9), "key", spread_by="id"))
@@ -68,6 +72,16 @@ def test_a_large_table_is_narrowed_only_to_a_small_batch(spark):
     assert narrowed_to(table, spark.range(10**8), "id") is table
 
 
+def test_a_batch_too_large_to_broadcast_narrows_by_blocks_of_ids(spark, no_broadcast):
+    table = spark.range(-(10**9), 10**9, 1000)
+    batch = spark.range(-(10**9), -(10**9) + 1).union(spark.range(10**9 - 10**6, 10**9, 1000))
+    assert 1001 <= narrowed_to(table, batch, "id").count() < 1010
+    assert matching(table, batch, ["id"]).count() == 1001
+    extremes = spark.range(1).select(F.explode(F.lit([-(2**63), 0, 2**63 - 1])).alias("id"))
+    assert values(matching(table, extremes, ["id"]), "id") == [0]
+    assert matching(table, spark.range(1).where("id > 5"), ["id"]).isEmpty()
+
+
 def test_a_struct_key_compares_field_by_field_with_null_equal_to_null(spark, any_size):
     key = "key struct<x: string, y: string>"
     rows = spark.createDataFrame([(("a|", None), 1), (("a", "|"), 2), ((None, "a"), 3)], f"{key}, id int")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from reelmart.loads import tables as single
-from reelmart.loads.facts import UnresolvedFactsError
 from reelmart.loads.refresh import refresh_warehouse
 from reelmart.plans.calendar import Calendar
 from reelmart.plans.model import TABLES
@@ -94,10 +94,11 @@ def test_a_table_whose_keys_nobody_uses_is_replaced_entirely(spark, small_sample
     assert_as_specified(load, load(spark, odd, target), odd)
 
 
-def test_a_strict_load_stops_at_an_unknown_customer(spark, landing, target):
+def test_a_strict_load_is_refused_for_an_unknown_customer(spark, landing, target):
     deliver(landing, **one_of_each(rental=[row("rental", 1, customer_id=9)]))
-    with pytest.raises(UnresolvedFactsError, match="unknown_customer: 1"):
-        refresh_warehouse(spark, landing, target, strict=True)
+    outcome = refresh_warehouse(spark, landing, target, strict=True)
+    assert outcome.faults == ["rejected_rental.rental_id (unloadable): 1 rows"]
+    assert values(outcome.tables["rejected_rental"], "reject_rule") == ["unknown_customer"]
     assert TableSet.open(spark, target).version == 0
 
 
@@ -121,7 +122,7 @@ def test_a_missing_source_column_is_an_error(spark, landing, target):
 
 def test_facts_lie_by_month_and_customer(odd_load):
     assert "PartitionFilters: [isnotnull(month_key" in plan_of(odd_load.tables["fact_rental"].where("month_key = 1"))
-    files = list(Path(odd_load.tables.root, "fact_rental").rglob("*.parquet"))
+    files = [Path(urlparse(file).path) for file in odd_load.tables["fact_rental"].inputFiles()]
     assert len(files) > 12
     for file in files:
         stored = pq.ParquetFile(file).read().to_pydict()

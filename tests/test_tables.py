@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmart.files import Scratch, list_folder, shared_folder
 from reelmart.session import run_together
 from reelmart.sources.tables import Layout, TableSet
-from tests.support import contents, values
+from tests.support import configured, contents, values
 
 BY_PART = Layout(partition_by=["part"], cluster_by=["id"])
 
@@ -76,6 +76,23 @@ def test_upsert_finds_files_in_folders_with_escaped_names(spark, target):
     assert values(tables["t"]) == [(1, "new", "x"), (2, "old", "c=d/e"), (3, "old", None)]
 
 
+@pytest.mark.parametrize("kept", [0, 15, 30])
+def test_rows_can_be_set_aside_in_the_same_write(spark, target, kept):
+    tables = TableSet.open(spark, target)
+    rows = numbers(spark, 0, 30, "x").withColumn("why", F.when(F.col("id") >= kept, "too large"))
+    assert values(tables.write_except("t", rows, BY_PART, "why"), "id") == list(range(kept, 30))
+    tables.append("t", numbers(spark, -1, 0, "x"))
+    tables.publish()
+    assert contents(spark, target) == {"t": [(n, "x", int(n / 10)) for n in range(-1, kept)]}
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, target):
+    tables, rows = TableSet.open(spark, target), numbers(spark, 0, 100_000, "x")
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        tables.write("t", rows.repartition(8).withColumn("part", F.least("part", F.lit(1))), BY_PART)
+    assert sum("part=1" in file for file in tables["t"].inputFiles()) >= 4
+
+
 def test_compaction_keeps_the_rows_and_deletes_nothing(spark, target):
     tables = publish(spark, target, numbers(spark, 0, 0, "none"))
     assert tables["t"].isEmpty()
