@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmart.loads.refresh import FACTS, refresh_tables
 from reelmart.operators.summaries import labelled_union
-from reelmart.plans.model import TABLES
+from reelmart.plans.model import DATE_KEYS, TABLES
 from reelmart.sources.landing import Sources
 
 
@@ -89,10 +89,9 @@ def clustered_fact_write(spark: SparkSession, source: Sources | str, warehouse:
     on ``customer_key`` skips most of each file.
     """
     tables = refresh_tables(spark, source, FACTS, warehouse).tables
-    months = {
-        name: tables[name]
-        .groupBy("month_key")
-        .agg(F.count("*").alias("row_count"), F.min(day).alias("first_date_key"), F.max(day).alias("last_date_key"))
-        for name, day in zip(FACTS, ("rental_date_key", "payment_date_key"), strict=True)
-    }
-    return labelled_union("table_name", months)
+
+    def months(fact: str) -> DataFrame:
+        first, last = F.min(DATE_KEYS[fact]).alias("first_date_key"), F.max(DATE_KEYS[fact]).alias("last_date_key")
+        return tables[fact].groupBy("month_key").agg(F.count("*").alias("row_count"), first, last)
+
+    return labelled_union("table_name", {fact: months(fact) for fact in FACTS})

@@ -17,7 +17,7 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], by: str, count_skipped_as:
 
     Columns are picked one by one, so Spark reads and shuffles only those that are used later.
     """
-    picks = [F.max_by(column, by).alias(column) for column in rows.columns if column not in keys]
+    picks = [F.expr(f"max_by(`{column}`, `{by}`) AS `{column}`") for column in rows.columns if column not in keys]
     if count_skipped_as is not None:
         picks.append((F.count("*") - 1).alias(count_skipped_as))
     return rows.groupBy(*keys).agg(*picks)

@@ -38,8 +38,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold`` by :func:`estimated_bytes`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit > 0 and estimated_bytes(rows) <= limit
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return limit > 0 and (int(plan.stats().sizeInBytes()) <= limit or estimated_bytes(rows) <= limit)
 
 
 def lanes_by_key(rows: DataFrame, on: Sequence[str]) -> Column | None:

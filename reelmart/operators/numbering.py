@@ -25,7 +25,8 @@ def with_total_before(rows: DataFrame, order: str, weight: Column, name: str, ti
     placed = rows.withColumn("_position", F.col(order).cast("double"))
     ranges = [] if fits_broadcast(rows) else _even_ranges(placed.select("_position", weight.alias("_weight")))
     starts = [start for start, _ in ranges] or [-sys.float_info.max]
-    offsets = F.lit([0, *accumulate((total for _, total in ranges), initial=0)]).cast("array<bigint>")
+    earlier = accumulate((total for _, total in ranges), initial=0)
+    offsets = F.expr(f"array(0L, {', '.join(map(str, earlier))})")
     ranged = Bucketizer(splits=[-inf, *starts, inf], inputCol="_position", outputCol="_range").transform(placed)
     so_far = Window.partitionBy("_range").orderBy(order, *ties).rowsBetween(Window.unboundedPreceding, 0)
     total = offsets[F.col("_range").cast("int")] + F.sum(weight).over(so_far) - weight

@@ -281,6 +281,9 @@ STAR_TABLES = (
     FACT_PAYMENT,
 )
 
+# The column that dates the rows of the calendar and of each fact.
+DATE_KEYS = {DIM_DATE.name: "date_key", FACT_RENTAL.name: "rental_date_key", FACT_PAYMENT.name: "payment_date_key"}
+
 STAR_NAMES = tuple(table.name for table in STAR_TABLES)
 
 TABLES = {table.name: table for table in (*STAR_TABLES, BRIDGE_FILM_CATEGORY, FILM_COPY)}

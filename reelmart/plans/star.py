@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.operators.rules import passing
 from reelmart.plans import dimensions, facts, members
+from reelmart.plans.calendar import Calendar
 from reelmart.plans.keys import UncheckedKeys
-from reelmart.plans.model import TABLES
+from reelmart.plans.model import DATE_KEYS, TABLES
 from reelmart.plans.settings import Settings
 from reelmart.sources.landing import Sources, one_row_per_id
 from reelmart.sources.tables import TableSet, newest_version
@@ -36,20 +39,35 @@ class Star(ABC):
     def __getitem__(self, name: str) -> DataFrame:
         """A table with all its columns."""
 
+    @abstractmethod
+    def during(self, period: Calendar) -> Star:
+        """The star as if its calendar were only ``period``, so that any report covers just those days."""
+
     def films(self, *attributes: str) -> DataFrame:
         """``film_key`` and some columns of ``dim_film``."""
         return self["dim_film"].select("film_key", *attributes)
 
 
 class StoredStar(Star):
-    """The tables that a load has written."""
+    """The tables that a load has written. With a ``period``, only the facts' folders for its months are read."""
 
-    def __init__(self, tables: TableSet) -> None:
-        super().__init__(Settings.from_properties(tables.properties))
+    def __init__(self, tables: TableSet, period: Calendar | None = None) -> None:
+        stored = Settings.from_properties(tables.properties)
+        super().__init__(replace(stored, calendar=period or stored.calendar))
         self._tables = tables
+        self._period = period
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._tables[name]
+        rows, period = self._tables[name], self._period
+        if period is None or name not in DATE_KEYS:
+            return rows
+        first, last = (int(f"{day:%Y%m%d}") for day in period.span)
+        if "month_key" in rows.columns:
+            rows = rows.where(F.col("month_key").between(first // 100, last // 100))
+        return rows.where(F.col(DATE_KEYS[name]).between(first, last))
+
+    def during(self, period: Calendar) -> Star:
+        return StoredStar(self._tables, period)
 
 
 class SourceStar(Star):
@@ -70,6 +88,9 @@ class SourceStar(Star):
             self._plans[name] = self._plan(name)
         return self._plans[name]
 
+    def during(self, period: Calendar) -> Star:
+        return SourceStar(self._sources, replace(self.settings, calendar=period))
+
     def films(self, *attributes: str) -> DataFrame:
         plain = dimensions.films_without_category(self._sources, self._keys)
         if set(attributes) <= set(plain.columns):

@@ -15,7 +15,7 @@ from reelmart.loads.refresh import FACTS, loaded_tables
 from reelmart.operators.constraints import audit_constraints, referenced_values, unknown_rows
 from reelmart.operators.rules import REJECT_RULE
 from reelmart.operators.summaries import labelled_union, row_counts
-from reelmart.plans.model import STAR_NAMES, STAR_TABLES
+from reelmart.plans.model import DATE_KEYS, STAR_NAMES, STAR_TABLES
 from reelmart.plans.star import Star, StoredStar
 from reelmart.quality.reconcile import reconcile
 from reelmart.sources.landing import Sources
@@ -28,7 +28,6 @@ KEY_AUDITS = {
     "missing_staff": "staff",
     "missing_dates": "date",
 }
-FACT_DATES = {"fact_rental": "rental_date_key", "fact_payment": "payment_date_key"}
 
 
 def audit_star(star: Star) -> DataFrame:
@@ -39,15 +38,18 @@ def audit_star(star: Star) -> DataFrame:
     parents = {f"{each}_key": star[f"dim_{each}"].select(f"{each}_key") for each in KEY_AUDITS.values()}
     counts = [unknown_rows(f"{dimension}_key").alias(name) for name, dimension in KEY_AUDITS.items()]
     misses = {
-        fact: referenced_values(star[fact].withColumnRenamed(day, "date_key"), parents).agg(*counts)
-        for fact, day in FACT_DATES.items()
+        fact: referenced_values(star[fact].withColumnRenamed(DATE_KEYS[fact], "date_key"), parents).agg(*counts)
+        for fact in FACTS
     }
     sizes = row_counts({name: star[name] for name in STAR_NAMES})
     return sizes.join(labelled_union("table_name", misses), "table_name", "left")
 
 
 def validate_warehouse(spark: SparkSession, location: str) -> DataFrame:
-    """The post-load audit, :func:`audit_star`. A trial load keeps every fact, so that its misses show."""
+    """The post-load audit: count the twelve tables, and the fact keys that match no dimension row.
+
+    A trial load keeps every fact, so that its misses show. See :func:`audit_star` for the columns.
+    """
     return audit_star(StoredStar(loaded_tables(spark, location, STAR_NAMES, keep_unloadable=True)))
 
 

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.files import materialize
 from reelmart.functions.dates import elapsed_minutes
-from reelmart.operators.summaries import labelled_union
 from reelmart.plans.star import Star
 from reelmart.reports import measures as m
 
 # A sketch has 2 ** SKETCH_BITS registers, for a standard error of about 0.8%.
 SKETCH_BITS = 14
-# A percentile's rank is off by at most this fraction's inverse of its group.
+# A percentile's rank is off by at most one in this many of its group's rows.
 PERCENTILE_ACCURACY = 2000
 PERCENTILES = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
+# With n counters a frequent-items sketch errs by at most 2.7 / n of all rows, so this gives 0.45 of the share.
+COUNTERS_PER_HITTER = 6
+SKETCH_MERGERS = 256
 
 
 def revenue_cube(spark: SparkSession, warehouse: Star | str) -> DataFrame:
@@ -86,24 +87,30 @@ def approx_duration_percentiles(spark: SparkSession, warehouse: Star | str) -> D
 
 
 def approx_heavy_hitters(spark: SparkSession, warehouse: Star | str, one_in: int = 10_000) -> DataFrame:
-    """The films and customers with at least one in ``one_in`` of all rentals.
+    """The films and customers with at least one in ``one_in`` of all rentals, from frequent-items sketches.
 
-    Callers may only rely on ``estimated_rentals`` to within half that share. Today it is exact: counters
-    that are combined before the shuffle cost little more than a sketch of this precision would.
+    An estimate is never too low, and too high by less than half that share. So no such member is missed, and
+    none with under half the share appears. Only sketches are shuffled, and they are merged in two levels.
     """
     star = Star.open(spark, warehouse)
-    roles = star["fact_rental"].select(F.col("film_key").alias("film"), F.col("customer_id").alias("customer"))
-    stacked = roles.unpivot([], None, "dimension_name", "key")
-    counts = materialize(stacked.groupBy("dimension_name", "key").agg(m.rentals("estimated_rentals")))
-    is_film = F.col("dimension_name") == "film"
-    total = counts.where(is_film).agg(F.sum("estimated_rentals")).scalar()
-    heavy = counts.withColumn("all_rentals", total).where(F.col("estimated_rentals") * one_in >= F.col("all_rentals"))
-    films = heavy.where(is_film).join(star.films("film_id"), F.col("key") == F.col("film_key"))
-    figures = ("estimated_rentals", "all_rentals")
-    return labelled_union(
+    keys, tracked = {"film": "film_key", "customer": "customer_id"}, COUNTERS_PER_HITTER * one_in
+    sketches = (
+        star["fact_rental"]
+        .groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS)))
+        .agg(
+            m.rentals("all_rentals"),
+            *(F.expr(f"approx_top_k_accumulate({key}, {tracked}) AS {name}") for name, key in keys.items()),
+        )
+        .unpivot("all_rentals", list(keys), "dimension_name", "sketch")
+        .groupBy("dimension_name")
+        .agg(*m.summed("all_rentals"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+    )
+    estimates = sketches.select("*", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
+    heavy = estimates.where(F.col("count") * one_in >= F.col("all_rentals"))
+    is_its_film = (F.col("dimension_name") == "film") & (F.col("item") == F.col("film_key"))
+    return heavy.join(star.films("film_id"), is_its_film, "left").select(
         "dimension_name",
-        {
-            "film": films.select(F.col("film_id").alias("member_id"), *figures),
-            "customer": heavy.where(~is_film).select(F.col("key").alias("member_id"), *figures),
-        },
+        F.coalesce("film_id", "item").alias("member_id"),
+        F.col("count").alias("estimated_rentals"),
+        "all_rentals",
     )

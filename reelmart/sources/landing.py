@@ -90,6 +90,8 @@ SOURCE_COLUMNS = {
 
 # The four code tables that are stacked in the lookup table.
 CODE_KINDS = ("country", "city", "language", "category")
+# Tables that can hold several rows per id: older states, or copies. In all others the id is unique.
+REPEATING_TABLES = ("customer", "rental", "payment")
 # Tables that say when each row was stored, and so can be extracted incrementally.
 DATED_TABLES = tuple(table for table, columns in SOURCE_COLUMNS.items() if "last_update" in columns)
 
@@ -109,11 +111,9 @@ def one_row_per_id(table: str, rows: DataFrame) -> DataFrame:
 
     Customers and rentals are landed once per state, and payments, which never change, may be repeated.
     """
-    if table in ("customer", "rental"):
-        return latest_rows(rows, [f"{table}_id"], "last_update")
     if table == "payment":
         return rows.dropDuplicates(["payment_id"])
-    return rows
+    return latest_rows(rows, [f"{table}_id"], "last_update") if table in REPEATING_TABLES else rows
 
 
 def stored_between(rows: DataFrame, since: datetime | None = None, before: datetime | None = None) -> DataFrame:
@@ -170,8 +170,8 @@ class Sources:
 
     def ids(self, table: str) -> DataFrame:
         """The distinct ids of a source or code table."""
-        rows = self.codes(table) if table in CODE_KINDS else self.current(table)
-        return rows.select(f"{table}_id")
+        ids = (self.codes(table) if table in CODE_KINDS else self[table]).select(f"{table}_id")
+        return ids.distinct() if table in REPEATING_TABLES else ids
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """The same sources with other rows for some tables."""

@@ -6,8 +6,14 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from reelmart.reports.exploration import PERCENTILES, approx_active_customers, approx_duration_percentiles
-from tests.support import ask
+from reelmart.plans.star import StoredStar
+from reelmart.reports.exploration import (
+    PERCENTILES,
+    approx_active_customers,
+    approx_duration_percentiles,
+    approx_heavy_hitters,
+)
+from tests.support import ask, values
 
 
 @pytest.fixture(params=["sample", "odd", "empty"])
@@ -51,3 +57,38 @@ def test_percentiles_are_real_values_near_their_rank(spark, source):
             first, last = bisect_left(minutes, value) + 1, bisect_right(minutes, value)
             assert value in minutes
             assert first - slack <= share * len(minutes) <= last + slack
+
+
+def rentals_per_member(landing):
+    counts = ask(
+        landing,
+        """
+        SELECT 'film', film_id, count(*) FROM loaded_rentals GROUP BY ALL
+        UNION ALL SELECT 'customer', customer_id, count(*) FROM loaded_rentals GROUP BY ALL
+        """,
+    )
+    return {(dimension, member): count for dimension, member, count in counts}
+
+
+def assert_exact_heavy_hitters(found, landing):
+    exact = rentals_per_member(landing)
+    total = sum(exact.values()) // 2
+    heavy = [(*member, count, total) for member, count in exact.items() if count * 10_000 >= total]
+    assert values(found) == sorted(heavy)
+
+
+def test_heavy_hitters_are_exact_while_every_member_has_a_counter(spark, source):
+    assert_exact_heavy_hitters(approx_heavy_hitters(spark, source), source)
+
+
+def test_heavy_hitters_of_a_written_warehouse_show_source_ids(spark, odd, odd_load):
+    assert_exact_heavy_hitters(approx_heavy_hitters(spark, StoredStar(odd_load.tables)), odd)
+
+
+@pytest.mark.parametrize("one_in", [64, 256])
+def test_heavy_hitters_keep_their_bounds_with_fewer_counters_than_members(spark, large_sample, one_in):
+    exact = rentals_per_member(large_sample)
+    share = sum(exact.values()) / 2 / one_in
+    estimates = {row[:2]: row.estimated_rentals for row in approx_heavy_hitters(spark, large_sample, one_in).collect()}
+    assert {member for member, count in exact.items() if count >= share} <= estimates.keys()
+    assert all(0 <= estimate - exact[member] <= share / 2 for member, estimate in estimates.items())

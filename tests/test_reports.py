@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from reelmart.plans.calendar import Calendar
+from reelmart.plans.star import Star
 from reelmart.reports import standard, suites
 from reelmart.reports.catalog import REPORTS
 from reelmart.reports.exploration import revenue_cube
 from reelmart.reports.films import revenue_for_actor_set
+from reelmart.reports.periods import daily_activity
 from reelmart.sources.tables import TableSet
 from tests.landings import deliver, one_of_each, row
 from tests.support import ask, assert_as_specified, plan_of, values
@@ -69,6 +73,16 @@ def test_a_report_over_a_landing_reads_only_what_it_needs(spark, small_sample):
     assert not re.search("description|email|return_date|src_address|src_actor", plan)
 
 
+def test_a_report_for_a_period_reads_only_its_months(spark, small_sample, sample_warehouse):
+    summer = Calendar(date(2007, 6, 10), date(2007, 8, 20))
+    stored, live = (Star.open(spark, location).during(summer) for location in (sample_warehouse, small_sample))
+    assert re.search(r"PartitionFilters: .*>= 200706.*<= 200708", plan_of(standard.monthly_revenue(spark, stored)))
+    days = daily_activity(spark, stored)
+    assert values(days) == values(daily_activity(spark, live))
+    rented = "SELECT 72, count(*) FROM loaded_rentals WHERE rental_date::DATE BETWEEN '2007-06-10' AND '2007-08-20'"
+    assert [(days.count(), sum(values(days, "total_rentals")))] == ask(small_sample, rented)
+
+
 def test_the_cube_does_not_shuffle_payments_once_per_subset(spark, sample_warehouse):
     shuffles = re.findall(r"hashpartitioning\((.*)\)", plan_of(revenue_cube(spark, sample_warehouse)))
     assert shuffles and not [keys for keys in shuffles if "customer_id" in keys and "rolled_up" in keys]

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from reelmart.loads.facts import quarantine_table
 from reelmart.sources.tables import TableSet
 from reelmart.streaming.facts import stream_daily_revenue, stream_payment_facts, stream_rental_facts
 from reelmart.streaming.history import stream_customer_history
@@ -35,7 +36,9 @@ def test_shuffled_arrivals_and_restarts_end_in_the_batch_result(spark, odd_rows,
     arrive(1)
     with stopped_at_publish(2):
         job(spark, landing, target, files_per_batch=1)
-    with stopped_at_publish(2 if "rejected" in " ".join(TableSet.open(spark, target).names) else 1, just_after=True):
+    # Stop again when the second batch is published but not yet recorded. A quarantine is published before it.
+    has_quarantine = quarantine_table(streamed[0]) in TableSet.open(spark, target)
+    with stopped_at_publish(2 if has_quarantine else 1, just_after=True):
         job(spark, landing, target, files_per_batch=1)
     arrive(2)
     assert_as_specified(job, job(spark, landing, target, files_per_batch=1), landing)
