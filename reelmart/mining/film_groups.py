@@ -42,9 +42,10 @@ def by_audience(star: Star, seen: DataFrame) -> DataFrame:
         films = materialize(audiences.agg(F.count("*").alias("renters"), *means))
 
     centre = films.agg(*(F.sum(F.col(axis) * F.col("renters")) / F.sum("renters") for axis in AXES)).first()
-    if None in centre:
+    if centre[0] is None:
         return films.select("film_key", "renters", F.lit(0).alias("film_group"))
     offset = array_to_vector(F.array(*(F.col(axis) - middle for axis, middle in zip(AXES, centre, strict=True))))
     directions = Normalizer(inputCol="offset", outputCol="features").transform(films.withColumn("offset", offset))
-    model = KMeans(k=GROUPS, weightCol="renters", predictionCol="film_group", maxIter=10, seed=1).fit(directions)
-    return model.transform(directions).select("film_key", "renters", "film_group")
+    # Only the row solver copes with fewer distinct points than clusters.
+    k_means = KMeans(k=GROUPS, weightCol="renters", predictionCol="film_group", maxIter=10, seed=1, solver="row")
+    return k_means.fit(directions).transform(directions).select("film_key", "renters", "film_group")

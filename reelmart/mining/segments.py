@@ -31,7 +31,8 @@ def customer_segments(spark: SparkSession, warehouse: Star | str, segments: int
         return activity.withColumn("segment", F.lit(0))
     scaled = [(log - mean) / (spread or 1.0) for log, mean, spread in zip(logs, means, spreads, strict=True)]
     points = activity.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, tol=SETTLED, maxIter=50).fit(points)
+    # Only the row solver copes with fewer distinct points than clusters.
+    model = KMeans(k=segments, seed=seed, tol=SETTLED, maxIter=50, solver="row").fit(points)
     spend = [centre[FEATURES.index("total_spent")] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spend)), key=spend.__getitem__)
     labels = F.lit([by_spend.index(cluster) for cluster in range(len(spend))])

@@ -63,6 +63,17 @@ def test_identical_customers_share_a_segment(spark, landing):
     assert values(customer_segments(spark, deliver(landing, **tables)), "total_spent", "segment") == [(0, 0)] * 3
 
 
+@pytest.mark.parametrize("customers", [1, 3])
+def test_fewer_customers_than_segments_get_one_each(spark, landing, customers):
+    tables = one_of_each(
+        customer=[row("customer", number) for number in range(customers)],
+        rental=[row("rental", number, customer_id=number) for number in range(customers)],
+        payment=[row("payment", n, customer_id=n, rental_id=n, amount=str(n)) for n in range(customers)],
+    )
+    segments = values(customer_segments(spark, deliver(landing, **tables)), "customer_id", "segment")
+    assert segments == [(number, number) for number in range(customers)]
+
+
 def test_late_return_risk_beats_each_customers_own_record(spark, sample):
     held_out = ask(
         sample,
