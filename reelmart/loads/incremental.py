@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -61,7 +62,12 @@ def update_warehouse(
     if any(name in tables for name in FACTS) and not settings.can_continue(stored):
         raise ValueError(f"{warehouse} was loaded with {stored}; other settings need a full refresh.")
 
-    update = _Update(sources, _stage_work(sources, tables), tables, settings)
+    waiting = {
+        table: tables[quarantine_table(table)].drop(REJECT_RULE)
+        for table in ("rental", "payment")
+        if quarantine_table(table) in tables
+    }
+    update = _Update(sources, _stage_work(sources, tables), waiting, tables, settings)
     update.dimensions()
     *changes, faults = run_together(spark, [update.rentals, update.payments, partial(missing_keys, tables, TABLES)])
     if faults:
@@ -94,8 +100,6 @@ def _stage_work(sources: Sources, tables: TableSet) -> Sources:
         return sources
 
     work = {table: changes[table] for table in ("address", "actor", "customer", "rental", "payment")}
-    for table in ("rental", "payment"):
-        work[table] = work[table].unionByName(tables[quarantine_table(table)].drop(REJECT_RULE))
     copies = sources["inventory"]
     with_changed_parent = (
         lookup(copies, changes[parent].select(f"{parent}_id"), f"{parent}_id", spread_by="inventory_id", how="inner")
@@ -109,10 +113,15 @@ def _stage_work(sources: Sources, tables: TableSet) -> Sources:
 
 @dataclass(frozen=True)
 class _Update:
-    """The steps of one run, which loads ``work``, a part of ``sources``, into ``tables``."""
+    """The steps of one run, which loads ``work``, a part of ``sources``, into ``tables``.
+
+    ``waiting`` holds the rentals and payments that earlier runs quarantined. Their ids are scattered over the
+    whole history, but none is in the facts, so the stored facts are searched only for the ids in ``work``.
+    """
 
     sources: Sources
     work: Sources
+    waiting: Mapping[str, DataFrame]
     tables: TableSet
     settings: Settings
 
@@ -132,13 +141,15 @@ class _Update:
         if name not in tables:
             self._refresh.write_rentals()
             return _FactChanges(tables[name].count())
-        latest, resolver = self.work.current("rental"), facts.FactResolver.over_tables(tables, self.settings)
-        resolved = resolver.rentals(unseen_rows(latest, tables[name], "rental_id"), self.work["rental"])
+        offered, resolver = self._offered("rental"), facts.FactResolver.over_tables(tables, self.settings)
+        known = tables.stage(matching(tables[name], self.work["rental"], ["rental_id"]))
+        resolved = resolver.rentals(unseen_rows(one_row_per_id("rental", offered), known, "rental_id"), offered)
+        returns = facts.changed_returns(known, self.work.current("rental"), self.settings.day_rule)
         judged, updates = run_together(
             tables.spark,
             [
                 partial(tables.stage, apply_rules(resolved, facts.rental_rules(self.settings.calendar))),
-                partial(tables.stage, facts.changed_returns(tables[name], latest, self.settings.day_rule)),
+                partial(tables.stage, returns),
             ],
         )
         inserts = facts.rental_facts(accepted(judged), self.settings)
@@ -151,12 +162,13 @@ class _Update:
         if name not in tables:
             self._refresh.write_payments()
             return _FactChanges(tables[name].count())
-        offered, resolver = self.work["payment"], facts.FactResolver.over_tables(tables, self.settings)
+        offered, resolver = self._offered("payment"), facts.FactResolver.over_tables(tables, self.settings)
         # A payment follows its rental's latest state, which the loaded rental fact may not show.
         states = narrowed_to(self.sources["rental"].select(*facts.RENTED_COPY_COLUMNS), offered, "rental_id")
         paid_for = one_row_per_id("rental", states).join(offered.select("rental_id").distinct(), "rental_id")
         rented = resolver.rented_copies(tables.stage(paid_for))
-        resolved = resolver.payments(unseen_payments(tables, name, offered, calendar), offered, rented)
+        unloaded = unseen_payments(tables, name, self.work["payment"], calendar).unionByName(self.waiting["payment"])
+        resolved = resolver.payments(one_row_per_id("payment", unloaded), offered, rented)
         judged = tables.stage(apply_rules(resolved, facts.payment_rules(calendar)))
         inserts = facts.payment_facts(accepted(judged), self.settings)
         tables.append(name, inserts)
@@ -168,12 +180,14 @@ class _Update:
 
         Every row that was ever left out is offered again, so the differences are those of the whole source.
         """
-        rentals, payments = (
-            matching(self.tables[f"fact_{table}"], self.work[table], [f"{table}_id"])
-            for table in ("rental", "payment")
-        )
+        offered = {table: self._offered(table) for table in ("rental", "payment")}
+
+        def written(table: str) -> DataFrame:
+            expected = unseen_rows(offered[table], self.tables[quarantine_table(table)], f"{table}_id")
+            return matching(self.tables[f"fact_{table}"], expected, [f"{table}_id"])
+
         reports = TableSet.open(self.tables.spark, f"{self.tables.root}/{RUN_REPORTS}")
-        reports.write("reconciliation", reconcile(self.work, rentals, payments))
+        reports.write("reconciliation", reconcile(self.work.replacing(**offered), *map(written, offered)))
         reports.properties["warehouse_version"] = str(self.tables.version + 1)
         reports.publish()
 
@@ -181,6 +195,9 @@ class _Update:
     def _refresh(self) -> Refresh:
         return Refresh(self.sources, self.tables, self.settings)
 
+    def _offered(self, table: str) -> DataFrame:
+        return self.work[table].unionByName(self.waiting[table]) if table in self.waiting else self.work[table]
+
     def _merge(self, name: str, rows: DataFrame) -> None:
         merge_changes(self.tables, name, TABLES[name].conform(rows), TABLES[name].primary_key)
 
