@@ -5,28 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.files import Scratch, materialize
+from reelmart.files import Scratch
 from reelmart.operators.joins import lookup
 
+# Under an unchanged order, a component's first node takes in one more ring of neighbours in each step.
+STEPS_PER_ORDER = 4
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, result: Scratch | None = None) -> DataFrame:
     """Each ``node`` with an edge to another, and its ``component``, named after an arbitrary member.
 
     ``edges`` has two id columns. In each step every node merges into whichever of itself and its
-    neighbours has the smallest hash. That shrinks any graph by a constant factor, so even one long chain
-    takes a logarithmic number of ever smaller steps, each of which is written to the shared folder.
+    neighbours has the smallest hash. A new hash shrinks any graph by a constant factor, so even a long chain
+    takes a logarithmic number of ever smaller steps, each of which is written to the shared folder. The
+    labels are kept in ``result``, if the caller wants to clear them later.
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.keep(_simplified(edges.toDF("a", "b")))
         merges = []
         while not edges.isEmpty():
-            merges.append(scratch.keep(_merge_targets(edges, seed=len(merges))))
+            merges.append(scratch.keep(_merge_targets(edges, seed=len(merges) // STEPS_PER_ORDER)))
             edges = scratch.keep(_contracted(edges, merges[-1]))
         labels = merges.pop() if merges else edges.toDF("node", "component")
         for merge in reversed(merges):
             later = lookup(merge, labels.toDF("component", "final"), "component", spread_by="node")
             labels = later.select("node", F.coalesce("final", "component").alias("component"))
-        return materialize(labels)
+        return (result or Scratch(edges.sparkSession)).keep(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
