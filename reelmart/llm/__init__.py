@@ -1,11 +1,11 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 Nothing else in the library depends on this package. Its task code is sent along with each job, so executors need
-NumPy, PyArrow and the other third-party packages, but no copy of this one.
+NumPy, PyArrow and the other third-party packages, but no copy of the library.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import reelmart
+
+cloudpickle.register_pickle_by_value(reelmart)

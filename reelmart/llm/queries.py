@@ -7,16 +7,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.files import new_folder
+from reelmart.llm.archive import Archive, page_index
+from reelmart.llm.contamination import Decontamination
 from reelmart.llm.language import train_language_identifier
+from reelmart.llm.language_model import train_language_model
+from reelmart.llm.near_duplicates import NearDuplicates
 from reelmart.llm.piece_models import PieceModel
 from reelmart.llm.pieces import tokenize
+from reelmart.llm.substrings import RepeatedPassages
 from reelmart.llm.tables import in_fold, read_table
 from reelmart.llm.toxicity import ToxicityModel, train_toxicity
 from reelmart.llm.urls import Rule, judge_urls
+from reelmart.llm.warc import read_warc
 
 # The fold that each model is tested on and never learns from, and the number of folds.
 TOXICITY_FOLD = (0, 5)
 LANGUAGE_FOLD = (2, 4)
+LANGUAGE_MODEL_FOLD = (2, 7)
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 URL_RULES = (
@@ -60,3 +68,40 @@ def document_tokens(spark: SparkSession, corpus: str, model_path: str | None = N
 def url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     """Whether each page is allowed or blocked, by ``URL_RULES`` or else by the standard vocabulary."""
     return judge_urls(read_table(spark, corpus, "pages"), URL_RULES)
+
+
+def archived_pages(spark: SparkSession, corpus: str, folder: str | None = None) -> DataFrame:
+    """Store the pages in ``folder/store``, rebuild their records as WARC files in ``folder/warc``, and index those.
+
+    Without ``folder``, a new one in the shared folder is used.
+    """
+    folder = folder or new_folder(spark, "archive")
+    Archive.of_pages(read_table(spark, corpus, "pages"), f"{folder}/store").export(f"{folder}/warc")
+    return page_index(read_warc(spark, f"{folder}/warc"))
+
+
+def repeated_passages(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document without the passages of 50 or more words that an earlier one holds, and where they were."""
+    return RepeatedPassages().find(read_table(spark, corpus, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's class of exact and near copies: shingles of five words, and a similarity of 0.8 or more."""
+    return NearDuplicates().classes(read_table(spark, corpus, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, corpus: str) -> DataFrame:
+    """How many of each document's words lie in 13-word windows of the benchmark, with a digest of the items found."""
+    report = Decontamination().report(read_table(spark, corpus, "documents"), read_table(spark, corpus, "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
+    items = F.size("items").cast("long").alias("n_items"), F.sha2(listed, 256).alias("items_sha256")
+    return report.select("doc_id", "n_words", "n_hit", *items, "contaminated")
+
+
+def language_model_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's log10 probability under the log-bilinear and the unigram model, and whether it was held out."""
+    docs, held_out = read_table(spark, corpus, "documents"), in_fold(*LANGUAGE_MODEL_FOLD)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    columns = "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    return model.score(docs).select(*columns)
