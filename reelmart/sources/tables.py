@@ -38,18 +38,22 @@ class Layout:
     partition_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
 
-    def arrange(self, rows: DataFrame, across_files: bool = False) -> DataFrame:
-        """Bring each folder's rows together, cut large folders into even files, and sort every file.
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Cut the rows into even, sorted files whose ranges are disjoint, however many files a folder needs.
 
-        With ``across_files``, or without folders, the files also hold disjoint ranges. That prunes best, but
-        reads ``rows`` twice. Ending ``cluster_by`` with the row id lets a hot key span several ranges.
+        Finding the ranges runs the last stage of ``rows`` twice. Ending ``cluster_by`` with the row id lets a
+        hot key span several of them.
         """
-        order = [*self.partition_by, *self.cluster_by]
-        if not order:
-            return rows.hint("rebalance") if across_files else rows
-        if across_files or not self.partition_by:
-            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        return rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*order)
+        return self.sort(rows.repartitionByRange(*self.order)) if self.order else rows
+
+    def sort(self, rows: DataFrame) -> DataFrame:
+        """Keep rows that are copied from arranged files in order, without a shuffle."""
+        return rows.sortWithinPartitions(*self.order) if self.order else rows
+
+    @property
+    def order(self) -> list[str]:
+        """The columns that the table is sorted by."""
+        return [*self.partition_by, *self.cluster_by]
 
 
 @dataclass(frozen=True)
@@ -171,8 +175,7 @@ class TableSet:
     def compact(self, name: str) -> None:
         """Rewrite a table that many small loads have scattered over many files, sorted across all of them."""
         entry = self._entries[name]
-        path = self._write_files(name, entry.layout.arrange(self[name], across_files=True), entry.layout)
-        self._enter(name, replace(entry, paths=[path]))
+        self._add(name, replace(entry, paths=[]), self[name] if entry.layout.order else self[name].hint("rebalance"))
 
     def drop(self, *names: str) -> None:
         """Leave tables out of the next published state. Their files stay, for earlier states."""

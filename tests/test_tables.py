@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.files import Scratch, list_folder, shared_folder
+from reelmart.plans.model import FACT_RENTAL
 from reelmart.session import run_together
 from reelmart.sources.tables import Layout, TableSet
 from tests.support import configured, contents, values
@@ -93,6 +95,21 @@ def test_a_large_partition_is_written_by_several_tasks(spark, target):
     assert sum("part=1" in file for file in tables["t"].inputFiles()) >= 4
 
 
+def test_a_month_of_many_files_keeps_each_customer_together(spark, target):
+    walk_in = 500
+    customer = F.when(F.col("id") % 3 == 0, walk_in).otherwise(F.pmod(F.xxhash64("id"), 1000)).alias("customer_key")
+    rentals = spark.range(0, 100_000, numPartitions=8).select(F.col("id").alias("rental_id"), customer)
+    tables = TableSet.open(spark, target)
+    small_files = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, small_files):
+        tables.write("t", rentals.withColumn("month_key", F.lit(201007)), FACT_RENTAL.layout)
+    files = tables["t"].groupBy("_metadata.file_path").agg(F.min("customer_key"), F.max("customer_key"))
+    ranges = values(files.drop("file_path"))
+    assert len(ranges) >= 8
+    assert all(high <= low for (_, high), (low, _) in pairwise(ranges))
+    assert sum(low <= walk_in <= high for low, high in ranges) >= 4
+
+
 def test_compaction_keeps_the_rows_and_deletes_nothing(spark, target):
     tables = publish(spark, target, numbers(spark, 0, 0, "none"))
     assert tables["t"].isEmpty()
