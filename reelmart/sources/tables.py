@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import json
 import uuid
-import zlib
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -164,13 +164,13 @@ class TableSet:
             self.write(name, rows, layout)
             return
         stored, entry = self[name], self._entries[name]
-        affected, untouched = _split_files(stored, keys)
+        affected = _files_holding(stored, keys)
         if not affected:
             self.append(name, rows)
             return
         survivors = self._read(name, replace(entry, paths=affected)).join(keys, keys.columns, "left_anti")
         merged = survivors.unionByName(rows.to(stored.schema)).select(*stored.columns)
-        self._add(name, replace(entry, paths=untouched), merged)
+        self._add(name, replace(entry, paths=self._paths_without(name, affected)), merged)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many small loads have scattered over many files, sorted across all of them."""
@@ -207,6 +207,19 @@ class TableSet:
         reader = self.spark.read.schema(f"{entry.schema}, {WRITE_ID} string").option("basePath", folder)
         return reader.parquet(*(f"{folder}/{path}" for path in entry.paths)).drop(WRITE_ID)
 
+    def _paths_without(self, name: str, files: Sequence[str]) -> list[str]:
+        """A table's paths less some files. Only the folders that hold one of these are listed and taken apart."""
+        removed, touched = set(files), {str(folder) for file in files for folder in PurePosixPath(file).parents}
+        pending, remaining = list(self._entries[name].paths), []
+        while pending:
+            path = pending.pop()
+            if path in touched:
+                inside = list_folder(self.spark, f"{self.root}/{name}/{path}")
+                pending += [f"{path}/{each}" for each in inside if not each.startswith(("_", "."))]
+            elif path not in removed:
+                remaining.append(path)
+        return sorted(remaining)
+
     def _add(self, name: str, entry: _Entry, rows: DataFrame) -> None:
         path = self._write_files(name, entry.layout.arrange(rows), entry.layout)
         self._enter(name, replace(entry, paths=[*entry.paths, path]))
@@ -241,17 +254,9 @@ def _version_file(root: str, version: int) -> str:
     return f"{root}/{VERSIONS}/{version:010d}.json"
 
 
-def _split_files(stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[str]]:
-    """The paths, within the table's folder, of the files that hold one of the ``keys`` and of the others.
-
-    Rows carry a checksum of their path through the join. A collision only rewrites one file too many.
-    """
+def _files_holding(stored: DataFrame, keys: DataFrame) -> list[str]:
+    """The paths, within the table's folder, of the files that hold one of the ``keys``."""
     marker = f"{WRITE_ID}="
-    checksum = F.crc32(F.substring_index("_metadata.file_path", marker, -1)).alias("_file")
-    matches = matching(stored.select(*keys.columns, checksum), keys, keys.columns)
-    found = {file for (file,) in matches.select("_file").distinct().collect()}
-    affected, untouched = [], []
-    for file in sorted(stored.inputFiles()):
-        tail = file.rpartition(marker)[2]
-        (affected if zlib.crc32(tail.encode()) in found else untouched).append(marker + unquote(tail))
-    return affected, untouched
+    located = stored.select(*keys.columns, F.substring_index("_metadata.file_path", marker, -1).alias("_file"))
+    found = matching(located, keys, keys.columns).select("_file").distinct().collect()
+    return sorted(marker + unquote(file) for (file,) in found)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
@@ -70,6 +71,17 @@ def test_upsert_rewrites_only_the_files_it_must(spark, target, any_size):
     assert replaced and all("part=2" in file for file in replaced)
 
 
+def test_the_listing_names_single_files_only_in_the_folders_that_were_touched(spark, target):
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        tables = publish(spark, target, numbers(spark, 0, 200, "old"))
+    assert len(tables["t"].inputFiles()) >= 100
+    tables.upsert("t", numbers(spark, 25, 26, "new"), ["id"])
+    tables.publish()
+    paths = json.loads(max(Path(target, "_versions").glob("*.json")).read_text())["tables"]["t"]["paths"]
+    assert len(paths) <= 25 and all("/part=2/" in path for path in paths if path.endswith(".parquet"))
+    assert values(tables["t"], "id", "v") == [(n, "new" if n == 25 else "old") for n in range(200)]
+
+
 def test_upsert_finds_files_in_folders_with_escaped_names(spark, target):
     tables, schema = TableSet.open(spark, target), "id int, v string, part string"
     stored = spark.createDataFrame([(1, "old", "a b%"), (2, "old", "c=d/e"), (3, "old", None)], schema)
