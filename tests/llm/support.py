@@ -53,4 +53,4 @@ def by_sql(name: str, corpus: object, *tables: str) -> Counter:
         for each in tables:
             path = f"{corpus}/{each}.parquet"
             database.execute(f"CREATE VIEW {each} AS SELECT * FROM read_parquet('{path}')")
-        return bag(database.sql(files("reelmart.llm").joinpath(f"sql/{name}.sql").read_text()).fetchall())
+        return bag(database.sql(files("reelmart.llm").joinpath(f"{name}.sql").read_text()).fetchall())
