@@ -1,4 +1,4 @@
-"""The command line, for schedulers and for people. A refused load or a failed audit exits with 1."""
+"""The command line, for schedulers and for people. A load with faults or a failed audit exits with 1."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.loads import transfer
-from reelmart.loads.incremental import update_warehouse
+from reelmart.loads.incremental import load_changes
 from reelmart.loads.refresh import refresh_warehouse
 from reelmart.mining.forecast import revenue_forecast
 from reelmart.mining.lateness import late_return_risk
@@ -62,21 +62,27 @@ STREAMS = _by_name(
 
 
 def land(spark: SparkSession, args: Arguments) -> None:
-    """Copy the operational database, named by the 'source' settings, into a new landing folder."""
-    transfer.land_database(Database.from_settings(spark, "source"), args.landing, args.connections)
+    """Copy the operational database, named by the 'source' settings, into a landing folder."""
+    _deliver(transfer.land_database(Database.from_settings(spark, "source"), args.landing, args.connections), args)
 
 
 def build(spark: SparkSession, args: Arguments) -> int:
     """Rebuild the warehouse from a landing."""
-    source = screens.cleansed(spark, args.landing, args.cleanse) if args.cleanse else args.landing
-    outcome = refresh_warehouse(spark, source, args.warehouse, _settings(spark, args), args.strict)
+    outcome = refresh_warehouse(spark, args.landing, args.warehouse, _settings(spark, args), args.strict)
     _deliver(table_sizes(spark, StoredStar(outcome.tables)), args)
     return 0 if outcome.published else 1
 
 
-def update(spark: SparkSession, args: Arguments) -> None:
+def update(spark: SparkSession, args: Arguments) -> int:
     """Load what has changed in the landing since the warehouse's last load."""
-    _deliver(update_warehouse(spark, args.landing, args.warehouse, _settings(spark, args)), args)
+    summary, outcome = load_changes(TableSet.open(spark, args.warehouse), args.landing, _settings(spark, args))
+    _deliver(summary, args)
+    return 1 if outcome.faults else 0
+
+
+def reconcile(spark: SparkSession, args: Arguments) -> None:
+    """Compare the landing's counts and revenue with the warehouse's facts."""
+    _deliver(warehouse_audits.reconciliation(spark, args.landing, args.warehouse), args)
 
 
 def audit(spark: SparkSession, args: Arguments) -> int:
@@ -114,8 +120,9 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 
 def export(spark: SparkSession, args: Arguments) -> None:
-    """Append the twelve tables to the relational warehouse named by the 'warehouse' settings."""
-    transfer.export_warehouse(args.warehouse, Database.from_settings(spark, "warehouse"), args.connections)
+    """Load the twelve tables into the relational warehouse named by the 'warehouse' settings."""
+    database = Database.from_settings(spark, "warehouse")
+    transfer.export_warehouse(args.warehouse, database, args.connections, reset=not args.append)
 
 
 def catalog(spark: SparkSession, args: Arguments) -> None:
@@ -140,7 +147,7 @@ def parser() -> argparse.ArgumentParser:
     root = argparse.ArgumentParser(prog="reelmart", description=__doc__)
     root.add_argument("--rows", type=int, default=50, help="how many rows of a result to print")
     root.add_argument("--output", help="write the whole result to this new Parquet folder instead")
-    commands = root.add_subparsers(required=True, metavar="command")
+    commands, switch = root.add_subparsers(required=True, metavar="command"), argparse.BooleanOptionalAction
 
     def command(run: Callable[[SparkSession, Arguments], int | None], *positional: str) -> argparse.ArgumentParser:
         own = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
@@ -152,12 +159,13 @@ def parser() -> argparse.ArgumentParser:
     command(land, "landing").add_argument("--connections", type=int, default=8)
     building = command(build, "landing", "warehouse")
     building.add_argument("--strict", action="store_true", help="refuse the load if a rental cannot be loaded")
-    building.add_argument("--cleanse", metavar="FINDINGS", help="apply the quality rules and publish findings here")
     for loading in (building, command(update, "landing", "warehouse")):
         loading.add_argument("--first-day", type=date.fromisoformat, help="the calendar's first day")
         loading.add_argument("--last-day", type=date.fromisoformat, help="the calendar's last day")
         loading.add_argument("--day-rule", choices=DAY_RULES, help="count 24-hour periods or midnights")
-        loading.add_argument("--historic-customers", action="store_true", help="key facts to the version of their day")
+        loading.add_argument("--historic-customers", action=switch, help="key facts to the version of their day")
+        loading.add_argument("--cleanse", action=switch, help="enforce the quality rules, in later loads too")
+    command(reconcile, "landing", "warehouse")
     command(audit, "warehouse")
     command(report, "location").add_argument("name", choices=QUESTIONS, metavar="name", help=", ".join(QUESTIONS))
     command(suite, "warehouse", "results")
@@ -166,7 +174,9 @@ def parser() -> argparse.ArgumentParser:
     streaming = command(stream, "landing", "tables")
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--files-per-batch", type=int)
-    command(export, "warehouse").add_argument("--connections", type=int, default=8)
+    exporting = command(export, "warehouse")
+    exporting.add_argument("--connections", type=int, default=8)
+    exporting.add_argument("--append", action="store_true", help="keep the rows that the database has")
     command(catalog, "warehouse", "schema", "folder")
     command(compact, "tables", "table")
     command(rollback, "tables")
@@ -185,7 +195,8 @@ def _settings(spark: SparkSession, args: Arguments) -> Settings:
     """The warehouse's stored settings, changed by those that are given."""
     stored = Settings.from_properties(TableSet.open(spark, args.warehouse).properties)
     days = {name: day for name in ("first_day", "last_day") if (day := getattr(args, name))}
-    choices = {name: choice for name in ("day_rule", "historic_customers") if (choice := getattr(args, name))}
+    given = {name: getattr(args, name) for name in ("day_rule", "historic_customers", "cleanse")}
+    choices = {name: choice for name, choice in given.items() if choice is not None}
     return replace(stored, calendar=replace(stored.calendar, **days), **choices)
 
 

@@ -66,6 +66,11 @@ def concatenated(texts: pa.Array, padding: bytes = b"") -> tuple[bytes, np.ndarr
     return padded.buffers()[2][: offsets[-1]].to_pybytes() if offsets[-1] else b"", offsets
 
 
+def character_offsets(data: np.ndarray) -> np.ndarray:
+    """Where each character of some UTF-8 bytes starts, and where the last one ends."""
+    return np.append(np.flatnonzero(data >> 6 != 0b10), len(data))
+
+
 def binary_array(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The parts of ``data`` between consecutive ``offsets``, without copying it."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]

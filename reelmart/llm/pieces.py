@@ -12,9 +12,9 @@ those of SentencePiece's own encoder.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from itertools import pairwise
 from math import inf
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.batches import binary_array, concatenated, list_array, per_text, slices, spread
+from reelmart.llm.batches import (
+    binary_array,
+    character_offsets,
+    concatenated,
+    list_array,
+    offsets_of,
+    per_text,
+    slices,
+    spread,
+)
 from reelmart.llm.piece_models import BYTE, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
 # The new words of a batch are indexed in parts, which bounds the edges in memory.
@@ -32,8 +41,6 @@ REMEMBERED_BYTES, REMEMBERED_PAIRS = 32 << 20, 500_000
 # SentencePiece scores an unknown character this far below its worst piece.
 UNKNOWN_PENALTY = 10.0
 
-_Edges = Iterable[tuple[int, int, int]]
-
 
 def encode(text: Column | str, model: PieceModel) -> Column:
     """The ids of a whole text, without start or end marks: none for an empty text, and null for a null one."""
@@ -93,6 +100,14 @@ def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
     return np.argsort(ranks[:-1])
 
 
+class _Edges(NamedTuple):
+    """Every occurrence of a piece, by end and then by start."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    ids: np.ndarray
+
+
 class _Encoder:
     """A character that is no piece, like the zero between two words, gets an edge with the unknown piece's id."""
 
@@ -105,12 +120,13 @@ class _Encoder:
         self._lowest = np.array(texts)
         self._highest = np.array([text.ljust(self._width, chr(0x10FFFF)) for text in texts])
         self._unknown = model.ids_of(UNKNOWN)[0]
-        self._texts = [text if kind == NORMAL else "" for text, kind in zip(model.pieces, model.kinds)]
-        self._lengths = np.array([len(text) or 1 for text in self._texts])
-        self._ranks = {text: model.scores[piece] for piece, text in zip(ids, texts)}
-        self._bytes = {model.surface(piece)[0]: piece for piece in model.ids_of(BYTE)}
+        spellings = [text if kind == NORMAL else "" for text, kind in zip(model.pieces, model.kinds)]
+        self._lengths = np.array([len(text) or 1 for text in spellings])
+        by_byte = {model.surface(piece)[0]: piece for piece in model.ids_of(BYTE)}
+        self._byte_ids = np.array([by_byte.get(byte, self._unknown) for byte in range(256)])
+        self._spells = bool(by_byte)
         self._keeps_to_words = not any(SPACE_MARK in text.lstrip(SPACE_MARK) for text in texts)
-        self._pairs: dict[int, bool] = {}
+        self._stable = _StablePairs(spellings, model.scores)
         self._words, self._segments = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -127,7 +143,7 @@ class _Encoder:
         if self._words.nbytes + self._segments.nbytes > REMEMBERED_BYTES:
             self._words, self._segments = self._words[:0], self._segments[:0]
         new = words.filter(pc.invert(pc.is_in(words, self._words)))
-        segments = [self._segmented(new[part].to_pylist()) for part in slices(new, limit=INDEX_BYTES, row_bytes=1)]
+        segments = [self._segmented(new[part]) for part in slices(new, limit=INDEX_BYTES, row_bytes=1)]
         self._words, self._segments = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._segments, *segments])
         return self._segments.take(pc.index_in(words, self._words))
 
@@ -142,26 +158,27 @@ class _Encoder:
         bounds[offsets] = True
         return np.flatnonzero(bounds)
 
-    def _segmented(self, words: list[str]) -> pa.Array:
-        text = "\0".join(words)
+    def _segmented(self, words: pa.Array) -> pa.Array:
+        """Follow the best path through the words backwards, and spell out its unknown characters."""
+        text = "\0".join(words.to_pylist()) + "\0"
         relax = self._relax_by_merges if self._model.is_bpe else self._relax_by_score
-        last = relax(self._edges(text), len(text))
-        lengths, segmented, start = self._lengths.tolist(), [], 0
-        for word in words:
-            ids, end = [], start + len(word)
-            while end > start:
-                piece = last[end]
-                end -= lengths[piece]
-                if piece == self._unknown and self._bytes:
-                    ids.extend(self._bytes[byte] for byte in reversed(text[end].encode()))
-                elif piece != self._unknown or ids[-1:] != [piece]:
-                    ids.append(piece)
-            segmented.append(ids[::-1])
-            start += len(word) + 1
-        return pa.array(segmented, pa.list_(pa.int32()))
+        last = np.array(relax(self._edges(text)))
+        steps, path = self._lengths[last].tolist(), [len(text)]
+        while end := path[-1]:
+            path.append(end - steps[end])
+        places = np.array(path[::-1])
+        ids, gaps = last[places[1:]], np.searchsorted(places, np.cumsum(pc.utf8_length(words).to_numpy() + 1)) - 1
+        is_unknown, data = ids == self._unknown, np.frombuffer(text.encode(), np.uint8)
+        is_unknown[gaps] = False
+        byte_places = character_offsets(data)[places]
+        # An unknown character becomes its bytes. Without byte pieces, a whole run of them is one unknown piece.
+        counts = np.where(is_unknown, np.diff(byte_places) if self._spells else ~np.roll(is_unknown, 1), 1)
+        counts[gaps] = 0
+        token, byte = spread(counts)
+        spelled = np.where(is_unknown[token], self._byte_ids[data[byte_places[token] + byte]], ids[token])
+        return list_array(spelled.astype(np.int32), offsets_of(counts)[np.append(0, gaps)])
 
     def _edges(self, text: str) -> _Edges:
-        """The start, end and id of every occurrence of a piece, by end and then by start."""
         padded = (text + "\0" * self._width).encode("utf-32-le")
         order = suffix_array(np.frombuffer(padded, "<u4", len(text)), self._width)
         suffixes = np.ndarray(len(text), f"<U{self._width}", padded, strides=4)
@@ -170,39 +187,52 @@ class _Encoder:
         starts, ids = order[low[piece] + place], self._ids[piece]
         bare = np.flatnonzero(np.bincount(starts[self._lengths[ids] == 1], minlength=len(text)) == 0)
         starts, ids = np.append(starts, bare), np.append(ids, np.full(len(bare), self._unknown))
-        ends = starts + self._lengths[ids]
-        by_position = np.argsort(ends * len(text) + starts)
-        return zip(*(memoryview(column[by_position]) for column in (starts, ends, ids)))
+        # Packed into one number, the edges sort by their end and then longest first.
+        lengths, count = self._lengths[ids], len(self._lengths)
+        packed, ids = np.divmod(np.sort(((starts + lengths) * self._width - lengths) * count + ids), count)
+        ends = packed // self._width + 1
+        return _Edges(ends - self._lengths[ids], ends, ids)
 
-    def _relax_by_score(self, edges: _Edges, size: int) -> list[int]:
+    def _relax_by_score(self, edges: _Edges) -> list[int]:
         scores = list(self._model.scores)
-        scores[self._unknown] = min(self._ranks.values()) - UNKNOWN_PENALTY
-        best, last = [0.0] + [-inf] * size, [self._unknown] * (size + 1)
-        for start, end, piece in edges:
+        scores[self._unknown] = min(scores[piece] for piece in self._ids) - UNKNOWN_PENALTY
+        best, last = [0.0] + [-inf] * edges.ends[-1], [self._unknown] * (edges.ends[-1] + 1)
+        for start, end, piece in zip(*map(memoryview, edges)):
             if best[start] + scores[piece] > best[end]:
                 best[end], last[end] = best[start] + scores[piece], piece
         return last
 
-    def _relax_by_merges(self, edges: _Edges, size: int) -> list[int]:
-        if len(self._pairs) > REMEMBERED_PAIRS:
-            self._pairs.clear()
-        last, pairs, count = [self._unknown] + [None] * size, self._pairs, len(self._texts)
-        for start, end, piece in edges:
-            if last[end] is None:
-                pair = last[start] * count + piece
-                if (stable := pairs.get(pair)) is None:
-                    stable = pairs[pair] = self._is_stable(self._texts[last[start]], self._texts[piece])
-                if stable:
-                    last[end] = piece
+    def _relax_by_merges(self, edges: _Edges) -> list[int]:
+        """Exactly one edge into a position may follow the piece before it: the single character, if no longer one."""
+        last, stable, count = [self._unknown], self._stable, len(self._lengths)
+        starts, ids = memoryview(edges.starts), memoryview(edges.ids)
+        for character, edge in enumerate(np.flatnonzero(np.diff(edges.ends, prepend=0)).tolist()):
+            while (start := starts[edge]) < character and not stable[last[start] * count + ids[edge]]:
+                edge += 1
+            last.append(ids[edge])
         return last
 
-    def _is_stable(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces, best and leftmost pair first, ends in just these pieces."""
-        symbols = list(left + right)
-        while len(symbols) > 1:
-            ranks = [self._ranks.get(first + second, -inf) for first, second in pairwise(symbols)]
-            if max(ranks) == -inf:
+
+class _StablePairs(dict):
+    """Whether BPE ends in two given pieces when it starts from their characters, by ``left id * pieces + right id``."""
+
+    def __init__(self, texts: list[str], scores: list[float]) -> None:
+        self._texts = texts
+        self._ranks = dict(zip(texts, scores))
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= REMEMBERED_PAIRS:
+            self.clear()
+        left, right = (self._texts[piece] for piece in divmod(pair, len(self._texts)))
+        self[pair] = stable = self._merged(left + right) == ([left, right] if left else [right])
+        return stable
+
+    def _merged(self, text: str) -> list[str]:
+        """Merge the best pair of neighbours, the leftmost of equals, until none forms a piece."""
+        symbols = list(text)
+        while ranks := [self._ranks.get(first + second, -inf) for first, second in pairwise(symbols)]:
+            if (best := max(ranks)) == -inf:
                 break
-            at = ranks.index(max(ranks))
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == [piece for piece in (left, right) if piece]
+            at = ranks.index(best)
+            symbols[at] += symbols.pop(at + 1)
+        return symbols

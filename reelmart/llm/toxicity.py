@@ -20,7 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.batches import concatenated, list_array, map_texts, offsets_of, per_text, spread, struct_array
+from reelmart.llm.batches import (
+    character_offsets,
+    concatenated,
+    list_array,
+    map_texts,
+    offsets_of,
+    per_text,
+    spread,
+    struct_array,
+)
 from reelmart.llm.steps import Steps
 from reelmart.llm.words import SpanHasher, Words
 
@@ -124,7 +133,7 @@ def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The word and the hash of every subword, by word: ``<word>`` itself and its shorter character n-grams."""
     data, byte_offsets = concatenated(pc.binary_join_element_wise(b"<", words, b">", b""))
     values = np.frombuffer(data, np.uint8)
-    characters = np.append(np.flatnonzero(values >> 6 != 0b10), len(values))
+    characters = character_offsets(values)
     offsets = np.searchsorted(characters, byte_offsets)
     lengths, hasher = np.diff(offsets), SpanHasher(values.astype(np.uint64))
     owners, hashes = [np.arange(len(words))], [hasher(byte_offsets[:-1], byte_offsets[1:])]

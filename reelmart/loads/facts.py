@@ -37,6 +37,15 @@ def write_facts(tables: TableSet, fact: Table, source_table: str, judged: DataFr
     rows = fact.conform(judged.withColumn("rejection", rejection), "rejection")
     left_out = tables.write_except(fact.name, rows, fact.layout, "rejection")
     tables.write(quarantine_table(source_table), left_out.select("rejection.*"))
+    tables.properties.pop(f"{fact.name}_rows", None)
+
+
+def count_facts(tables: TableSet, name: str, inserted: int = 0) -> int:
+    """A fact table's rows after ``inserted`` more. The count is published with it, so later loads only add theirs."""
+    before = tables.properties.get(f"{name}_rows")
+    rows = tables[name].count() if before is None else int(before) + inserted
+    tables.properties[f"{name}_rows"] = str(rows)
+    return rows
 
 
 def unseen_payments(tables: TableSet, name: str, payments: DataFrame, calendar: Calendar) -> DataFrame:

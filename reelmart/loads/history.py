@@ -1,35 +1,49 @@
 """Customer history that stays right however changes are batched, ordered or repeated.
 
-Beside the versions, each customer's last state of each day is stored. A batch is merged into those states,
-and the versions of the customers it touches are derived from them afresh.
+Beside the versions, each customer's last state of each day is stored. A batch appends its new states, the
+versions of the customers it touches are derived from their states afresh, and those that differ are written.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.text import full_name
 from reelmart.operators.joins import matching
 from reelmart.operators.numbering import largest_key, number_rows
 from reelmart.plans.dimensions import CUSTOMER_HISTORY
-from reelmart.sources.tables import TableSet
+from reelmart.plans.keys import StoredKeys, key_map_table
+from reelmart.plans.model import DIM_CUSTOMER
+from reelmart.session import run_together
+from reelmart.sources.tables import Layout, TableSet
 
 CUSTOMER_STATES = "customer_states"
+BY_CUSTOMER = Layout(cluster_by=["customer_id"])
+VERSION = ["customer_id", "eff_start_date"]
 
 
 def revise_versions(tables: TableSet, changes: DataFrame) -> DataFrame:
-    """Merge source customer rows into the stored states; return all versions of the customers among them."""
+    """Add source customer rows to the stored states; return all versions of the customers among them.
+
+    Stored states are never rewritten. One that a later state of its day replaces is passed over when it is read.
+    """
     if CUSTOMER_STATES not in tables:
-        tables.write(CUSTOMER_STATES, CUSTOMER_HISTORY.daily_states(changes))
+        tables.write(CUSTOMER_STATES, CUSTOMER_HISTORY.daily_states(changes), BY_CUSTOMER)
         return CUSTOMER_HISTORY.versions(tables[CUSTOMER_STATES])
-    known = matching(tables[CUSTOMER_STATES], changes, ["customer_id"])
-    states = tables.stage(CUSTOMER_HISTORY.daily_states(changes.unionByName(known)))
-    tables.upsert(CUSTOMER_STATES, states, ["customer_id"])
+    known = tables.stage(matching(tables[CUSTOMER_STATES], changes, ["customer_id"]))
+    states = CUSTOMER_HISTORY.daily_states(changes.unionByName(known))
+    tables.append(CUSTOMER_STATES, states.join(known, ["customer_id", "last_update"], "left_anti"))
     return CUSTOMER_HISTORY.versions(states)
 
 
-def with_version_keys(tables: TableSet, name: str, versions: DataFrame) -> DataFrame:
-    """Add ``customer_key``: the one a version has in the table ``name``, else the next free one."""
+def changed_versions(tables: TableSet, name: str, versions: DataFrame) -> DataFrame:
+    """Those of the revised ``versions`` that the table ``name`` lacks or has otherwise, with their ``customer_key``.
+
+    A version keeps the key that it has there; a new one gets the next free key.
+    """
 
     def numbered(rows: DataFrame, after: int) -> DataFrame:
         return number_rows(rows, "customer_id", "customer_key", after=after, ties=["eff_start_date"])
@@ -38,13 +52,33 @@ def with_version_keys(tables: TableSet, name: str, versions: DataFrame) -> DataF
     if name not in tables:
         return numbered(versions, 0)
     stored = matching(tables[name], versions, ["customer_id"])
-    keyed = tables.stage(CUSTOMER_HISTORY.inherit_keys(versions, stored, "customer_key"))
+    revised = CUSTOMER_HISTORY.inherit_keys(versions, stored, "customer_key")
+    changed, largest = run_together(
+        tables.spark,
+        [
+            partial(tables.stage, revised.exceptAll(stored.select(*revised.columns))),
+            partial(largest_key, tables[name], "customer_key"),
+        ],
+    )
     has_key = F.col("customer_key").isNotNull()
-    opened = numbered(keyed.where(~has_key).drop("customer_key"), largest_key(tables[name], "customer_key"))
-    return keyed.where(has_key).unionByName(opened)
+    return changed.where(has_key).unionByName(numbered(changed.where(~has_key).drop("customer_key"), largest))
 
 
 def merge_customer_history(tables: TableSet, name: str, changes: DataFrame) -> None:
     """Merge source customer rows into the versioned dimension ``name``, keeping the keys it has given."""
-    versions = with_version_keys(tables, name, revise_versions(tables, changes))
-    tables.upsert(name, versions, ["customer_id"])
+    tables.upsert(name, changed_versions(tables, name, revise_versions(tables, changes)), VERSION, BY_CUSTOMER)
+
+
+def version_customers(tables: TableSet, changes: DataFrame) -> None:
+    """Merge source customer rows into ``dim_customer`` and the map to its current keys."""
+    located = StoredKeys(tables).attach(revise_versions(tables, changes), "location", "customer_id", profile=changes)
+    changed = changed_versions(tables, DIM_CUSTOMER.name, located.withColumn("full_name", full_name()))
+    rows = tables.stage(DIM_CUSTOMER.conform(changed))
+    current = rows.where("is_current").select("customer_id", "customer_key")
+    run_together(
+        tables.spark,
+        [
+            partial(tables.upsert, DIM_CUSTOMER.name, rows, VERSION, BY_CUSTOMER),
+            partial(tables.upsert, key_map_table("customer"), current, ["customer_id"], BY_CUSTOMER),
+        ],
+    )

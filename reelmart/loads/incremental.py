@@ -2,66 +2,83 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.text import full_name
 from reelmart.loads.dimensions import add_locations, extend_key_map, merge_changes
 from reelmart.loads.extract import advance_marks, changes_since, note_place_names, read_marks
-from reelmart.loads.facts import quarantine_table, quarantined, unseen_payments
-from reelmart.loads.history import CUSTOMER_STATES, revise_versions, with_version_keys
-from reelmart.loads.refresh import FACTS, Refresh, log_rejects, missing_keys
+from reelmart.loads.facts import count_facts, quarantine_table, quarantined, unseen_payments
+from reelmart.loads.history import CUSTOMER_STATES, version_customers
+from reelmart.loads.refresh import FACTS, Outcome, Refresh, conclude, log_rejects, missing_keys, sources_for
+from reelmart.loads.run_reports import write_run_report
 from reelmart.operators.changes import unseen_rows
-from reelmart.operators.joins import lookup, matching, narrowed_to
+from reelmart.operators.joins import lookup, matching
 from reelmart.operators.rules import REJECT_RULE, accepted, apply_rules
 from reelmart.operators.summaries import labelled_union, union_all
 from reelmart.plans import dimensions, facts, members
-from reelmart.plans.keys import StoredKeys, key_map_table, member_ids
+from reelmart.plans.keys import StoredKeys, member_ids
 from reelmart.plans.model import DIM_CUSTOMER, FACT_PAYMENT, FACT_RENTAL, TABLES
 from reelmart.plans.settings import Settings
-from reelmart.quality.reconcile import reconcile
 from reelmart.session import run_together
-from reelmart.sources.landing import DATED_TABLES, Sources, landed_name, one_row_per_id
+from reelmart.sources.landing import DATED_TABLES, REPEATING_TABLES, Sources, landed_name, one_row_per_id
 from reelmart.sources.tables import TableSet
 
-log = logging.getLogger(__name__)
 
-# The folder in a warehouse where each run publishes its report, apart from the tables it reports on.
-RUN_REPORTS = "_reports"
+class _FactChanges(NamedTuple):
+    inserted_rows: int = 0
+    updated_rows: int = 0
 
 
-class _FactChanges(NamedTuple):
-    inserted: int
-    updated: int = 0
+class Update(NamedTuple):
+    """A periodic load: for each fact table the rows inserted and updated and its row count, and how the run ended."""
+
+    summary: DataFrame
+    outcome: Outcome
 
 
 def update_warehouse(
-    spark: SparkSession, source: Sources | str, warehouse: str, settings: Settings | None = None
+    spark: SparkSession,
+    source: Sources | str,
+    warehouse: str,
+    settings: Settings | None = None,
+    cutoff: datetime | None = None,
 ) -> DataFrame:
-    """Load what changed since the warehouse's high-water marks, without a reset.
+    """Load what changed since the warehouse's high-water marks, without a reset; returns the run's summary.
+
+    With a ``cutoff``, customers, rentals and payments stored since then are left for later. If the published
+    marks have passed it already, nothing is changed: waiting facts must not be judged by superseded rows.
+    """
+    sources, tables = Sources.open(spark, source, verify=True), TableSet.open(spark, warehouse)
+    marks = read_marks(tables) if cutoff else {}
+    if any(mark >= cutoff for table in REPEATING_TABLES if (mark := marks.get(landed_name(table)))):
+        return _summary(tables, dict.fromkeys(FACTS, _FactChanges()))
+    return load_changes(tables, sources.known_before(cutoff, REPEATING_TABLES), settings).summary
+
+
+def load_changes(tables: TableSet, source: Sources | str, settings: Settings | None = None, force: bool = True) -> Update:
+    """Bring one state of a warehouse up to date, and publish it.
 
     Dimensions are upserted and keep their keys, changed customers get a new version, new facts are
     appended and loaded rentals take their latest return. Facts that cannot be loaded wait in quarantine and
     are judged again by the next run. Tables and marks are published in one step, so a run can be stopped
-    or repeated at any point. A ``reconciliation`` of the run's rows is published under ``_reports``.
-
-    A member without a required key is loaded and reported, since holding back the whole run would hold
-    back every new fact too. Once there are facts, ``settings`` may only extend the calendar.
+    or repeated at any point. The run's report is published under ``_reports``.
 
-    Returns, for each fact table, the rows inserted and updated and its row count afterwards.
+    A member without a required key is a fault of the run. With ``force`` it is published all the same, since
+    holding it back would hold back every new fact too. Once there are facts, ``settings`` may only extend
+    the calendar.
     """
-    sources, tables = Sources.open(spark, source, verify=True), TableSet.open(spark, warehouse)
     stored = Settings.from_properties(tables.properties)
     settings = settings or stored
     if any(name in tables for name in FACTS) and not settings.can_continue(stored):
-        raise ValueError(f"{warehouse} was loaded with {stored}; other settings need a full refresh.")
+        raise ValueError(f"{tables.root} was loaded with {stored}; other settings need a full refresh.")
 
+    spark, sources = tables.spark, sources_for(tables.spark, source, settings, verify=True)
     waiting = {
         table: tables[quarantine_table(table)].drop(REJECT_RULE)
         for table in ("rental", "payment")
@@ -70,20 +87,17 @@ def update_warehouse(
     update = _Update(sources, _stage_work(sources, tables), waiting, tables, settings)
     update.dimensions()
     *changes, faults = run_together(spark, [update.rentals, update.payments, partial(missing_keys, tables, TABLES)])
-    if faults:
-        log.warning("Loaded members without a required key into %s: %s", tables.root, "; ".join(faults))
-    run_together(spark, [update.reconciliation, partial(log_rejects, tables)])
-    tables.publish()
-
-    summaries = {
-        name: tables[name].agg(
-            F.lit(change.inserted).cast("bigint").alias("inserted_rows"),
-            F.lit(change.updated).cast("bigint").alias("updated_rows"),
-            F.count("*").alias("row_count"),
-        )
-        for name, change in zip(FACTS, changes, strict=True)
-    }
-    return labelled_union("table_name", summaries)
+    report, _ = run_together(spark, [update.report, partial(log_rejects, tables)])
+    summary = _summary(tables, dict(zip(FACTS, changes, strict=True)))
+    return Update(summary, conclude(tables, faults, report, force))
+
+
+def _summary(tables: TableSet, changes: Mapping[str, _FactChanges]) -> DataFrame:
+    one_row, rows = tables.spark.range(0, 1, numPartitions=1), {}
+    for name, change in changes.items():
+        counts = {**change._asdict(), "row_count": count_facts(tables, name, change.inserted_rows)}
+        rows[name] = one_row.select(*(F.lit(count).cast("bigint").alias(label) for label, count in counts.items()))
+    return labelled_union("table_name", rows)
 
 
 def _stage_work(sources: Sources, tables: TableSet) -> Sources:
@@ -139,12 +153,12 @@ class _Update:
     def rentals(self) -> _FactChanges:
         tables, name = self.tables, FACT_RENTAL.name
         if name not in tables:
-            self._refresh.write_rentals()
+            self._refresh.write_facts([name])
             return _FactChanges(tables[name].count())
         offered, resolver = self._offered("rental"), facts.FactResolver.over_tables(tables, self.settings)
         known = tables.stage(matching(tables[name], self.work["rental"], ["rental_id"]))
         resolved = resolver.rentals(unseen_rows(one_row_per_id("rental", offered), known, "rental_id"), offered)
-        returns = facts.changed_returns(known, self.work.current("rental"), self.settings.day_rule)
+        returns = facts.changed_returns(known, self.work.current("rental"), self.settings)
         judged, updates = run_together(
             tables.spark,
             [
@@ -160,22 +174,19 @@ class _Update:
     def payments(self) -> _FactChanges:
         tables, name, calendar = self.tables, FACT_PAYMENT.name, self.settings.calendar
         if name not in tables:
-            self._refresh.write_payments()
+            self._refresh.write_facts([name])
             return _FactChanges(tables[name].count())
         offered, resolver = self._offered("payment"), facts.FactResolver.over_tables(tables, self.settings)
-        # A payment follows its rental's latest state, which the loaded rental fact may not show.
-        states = narrowed_to(self.sources["rental"].select(*facts.RENTED_COPY_COLUMNS), offered, "rental_id")
-        paid_for = one_row_per_id("rental", states).join(offered.select("rental_id").distinct(), "rental_id")
-        rented = resolver.rented_copies(tables.stage(paid_for))
+        rented = resolver.rented_copies(tables.stage(facts.rentals_paid_for(self.sources, offered)))
         unloaded = unseen_payments(tables, name, self.work["payment"], calendar).unionByName(self.waiting["payment"])
         resolved = resolver.payments(one_row_per_id("payment", unloaded), offered, rented)
-        judged = tables.stage(apply_rules(resolved, facts.payment_rules(calendar)))
+        judged = tables.stage(apply_rules(resolved, facts.payment_rules(self.settings)))
         inserts = facts.payment_facts(accepted(judged), self.settings)
         tables.append(name, inserts)
         tables.write(quarantine_table("payment"), quarantined("payment", judged))
         return _FactChanges(inserts.count())
 
-    def reconciliation(self) -> None:
+    def report(self) -> TableSet:
         """Compare the run's rows with the written facts of the same ids.
 
         Every row that was ever left out is offered again, so the differences are those of the whole source.
@@ -183,13 +194,11 @@ class _Update:
         offered = {table: self._offered(table) for table in ("rental", "payment")}
 
         def written(table: str) -> DataFrame:
-            expected = unseen_rows(offered[table], self.tables[quarantine_table(table)], f"{table}_id")
-            return matching(self.tables[f"fact_{table}"], expected, [f"{table}_id"])
+            ids = unseen_rows(offered[table].select(f"{table}_id"), self.tables[quarantine_table(table)], f"{table}_id")
+            return matching(self.tables[f"fact_{table}"], self.tables.stage(ids), [f"{table}_id"])
 
-        reports = TableSet.open(self.tables.spark, f"{self.tables.root}/{RUN_REPORTS}")
-        reports.write("reconciliation", reconcile(self.work.replacing(**offered), *map(written, offered)))
-        reports.properties["warehouse_version"] = str(self.tables.version + 1)
-        reports.publish()
+        found = run_together(self.tables.spark, (partial(written, table) for table in offered))
+        return write_run_report(self.tables, self.work.replacing(**offered), dict(zip(FACTS, found, strict=True)).get)
 
     @property
     def _refresh(self) -> Refresh:
@@ -222,14 +231,4 @@ class _Update:
             moved = remapped_addresses.select("address_id")
             residents = lookup(tables[CUSTOMER_STATES], moved, "address_id", spread_by="customer_id", how="inner")
             changes = changes.unionByName(residents)
-        versions = with_version_keys(tables, DIM_CUSTOMER.name, revise_versions(tables, changes))
-        located = StoredKeys(tables).attach(versions, "location", "customer_key", profile=changes)
-        rows = tables.stage(DIM_CUSTOMER.conform(located.withColumn("full_name", full_name())))
-        current = rows.where("is_current").select("customer_id", "customer_key")
-        run_together(
-            tables.spark,
-            [
-                partial(tables.upsert, DIM_CUSTOMER.name, rows, ["customer_id"]),
-                partial(tables.upsert, key_map_table("customer"), current, ["customer_id"]),
-            ],
-        )
+        version_customers(tables, changes)

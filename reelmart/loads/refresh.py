@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from reelmart.loads.dimensions import add_locations, extend_key_map
 from reelmart.loads.extract import advance_marks, note_place_names
-from reelmart.loads.facts import quarantine_table, quarantined, write_facts
-from reelmart.loads.history import CUSTOMER_STATES
-from reelmart.operators.constraints import Check, Constraint, Unique, audit_constraints, not_null
+from reelmart.loads.facts import count_facts, quarantine_table, quarantined, write_facts
+from reelmart.loads.history import BY_CUSTOMER, CUSTOMER_STATES, version_customers
+from reelmart.loads.run_reports import publish_run_report, write_run_report
+from reelmart.operators.constraints import Check, Constraint, ForeignKey, Unique, audit_constraints, not_null
+from reelmart.operators.joins import lookup
 from reelmart.operators.rules import REJECT_RULE, Rule, accepted, apply_rules
 from reelmart.operators.summaries import row_counts
 from reelmart.plans import dimensions, facts, members
 from reelmart.plans.keys import StoredKeys, key_map_table, member_ids
-from reelmart.plans.model import BRIDGE_FILM_ACTOR, FACT_PAYMENT, FACT_RENTAL, STAR_NAMES, TABLES
+from reelmart.plans.model import BRIDGE_FILM_ACTOR, DIM_CUSTOMER, FACT_PAYMENT, FACT_RENTAL, STAR_NAMES, TABLES
 from reelmart.plans.settings import Settings
+from reelmart.quality.cleansing import with_clean_members
 from reelmart.session import run_together
 from reelmart.sources.landing import DATED_TABLES, Sources
 from reelmart.sources.tables import TableSet, newest_version
@@ -49,15 +52,11 @@ KEY_MAPS = {
 
 @dataclass(frozen=True)
 class Outcome:
-    """The tables that a load wrote, readable either way, and the faults that kept them from being published."""
+    """The tables that a load wrote, readable either way, their faults, and whether readers now see them."""
 
     tables: TableSet
     faults: Sequence[str]
-
-    @property
-    def published(self) -> bool:
-        """Whether readers now see the load."""
-        return not self.faults
+    published: bool
 
 
 @dataclass(frozen=True)
@@ -73,42 +72,92 @@ class Refresh:
     keep_unloadable: bool = False
 
     def write(self, names: Collection[str]) -> None:
-        """Write the named tables without publishing: key maps, then dimensions, then the cast and facts."""
+        """Write the named tables without publishing: first the key maps, then all tables side by side."""
         spark, names = self.tables.spark, set(names)
-        if names.intersection(FACTS):
+        wanted_facts = names.intersection(FACTS)
+        if wanted_facts:
             names.add("film_copy")
         needed = {dimension for name in names for dimension in KEY_MAPS[name]}
         staying = {name for name in KEY_MAPS if name in self.tables and name not in names}
-        run_together(spark, (partial(self._number, dimension, staying) for dimension in sorted(needed)))
-
-        steps = [partial(self._write_dimension, name) for name in dimensions.PLANS if name in names]
-        if "dim_date" in names:
-            steps.append(self._write_calendar)
-        run_together(spark, steps)
-
-        last = {
-            BRIDGE_FILM_ACTOR.name: self._write_cast,
-            FACT_RENTAL.name: self.write_rentals,
-            FACT_PAYMENT.name: self.write_payments,
-        }
-        run_together(spark, (step for name, step in last.items() if name in names))
+        numbering = {dimension: partial(self._number, dimension, staying) for dimension in sorted(needed)}
+        stale_facts = set()
+        if DIM_CUSTOMER.name in names:
+            stale_facts = staying.intersection(FACTS) if self._versions_change() else set()
+            numbering["customer"] = partial(self._restart_customers, staying - stale_facts)
+        run_together(spark, numbering.values())
+
+        steps = {name: partial(self._write_dimension, name) for name in dimensions.PLANS}
+        steps |= {"dim_date": self._write_calendar, BRIDGE_FILM_ACTOR.name: self._write_cast}
+        steps[DIM_CUSTOMER.name] = self._write_customers
+        # Facts need only the key maps and these tables, so they do not wait for the others.
+        lookups = {"film_copy", DIM_CUSTOMER.name} if self.settings.historic_customers else {"film_copy"}
+
+        def write_facts_after_lookups() -> None:
+            run_together(spark, (steps[name] for name in names & lookups))
+            run_together(spark, (partial(self._repoint, name) for name in stale_facts))
+            self.write_facts(wanted_facts)
+
+        others = (step for name, step in steps.items() if name in names - lookups)
+        run_together(spark, [write_facts_after_lookups, *others])
         self.tables.properties.update(self.settings.to_properties())
 
-    def write_rentals(self) -> None:
-        """Write ``fact_rental`` and its quarantine against the stored keys."""
+    def write_facts(self, names: Collection[str]) -> None:
+        """Write the named facts and their quarantines against the stored keys.
+
+        Both start from each rental's latest state and its copy, which for two facts is worked out only once.
+        """
+        if not names:
+            return
         resolver = facts.FactResolver.over_tables(self.tables, self.settings)
-        resolved = resolver.rentals(self.sources.current("rental"), self.sources["rental"])
+        rented = resolver.with_copies(self.sources.current("rental"), self.sources["rental"])
+        if len(names) > 1:
+            rented = self.tables.stage(rented)
+        steps = {FACT_RENTAL.name: self._write_rentals, FACT_PAYMENT.name: self._write_payments}
+        run_together(self.tables.spark, (partial(steps[name], resolver, rented) for name in names))
+
+    def _write_rentals(self, resolver: facts.FactResolver, rented: DataFrame) -> None:
+        resolved = resolver.with_people("rental", rented, self.sources["rental"])
         judged = self._judge(resolved, facts.rental_rules(self.settings.calendar))
         write_facts(self.tables, FACT_RENTAL, "rental", facts.with_rental_measures(judged, self.settings))
 
-    def write_payments(self) -> None:
-        """Write ``fact_payment`` and its quarantine against the stored keys."""
-        resolver = facts.FactResolver.over_tables(self.tables, self.settings)
-        rented = resolver.rented_copies(self.sources["rental"])
+    def _write_payments(self, resolver: facts.FactResolver, rented: DataFrame) -> None:
         resolved = resolver.payments(self.sources.current("payment"), self.sources["payment"], rented)
-        judged = self._judge(resolved, facts.payment_rules(self.settings.calendar))
+        judged = self._judge(resolved, facts.payment_rules(self.settings))
         write_facts(self.tables, FACT_PAYMENT, "payment", facts.with_payment_measures(judged, self.settings))
 
+    def _versions_change(self) -> bool:
+        """Whether reloading the customers adds or drops versions, so that their keys cannot stay as they are."""
+        stored = DIM_CUSTOMER.name in self.tables
+        return self.settings.historic_customers or (
+            stored and not self.tables[DIM_CUSTOMER.name].where("NOT is_current").isEmpty()
+        )
+
+    def _restart_customers(self, staying: Collection[str]) -> None:
+        """Start the history anew. Without versions, it is the latest states, which then serve for keys and rows too."""
+        if self.settings.historic_customers:
+            self.tables.drop(CUSTOMER_STATES, DIM_CUSTOMER.name, key_map_table("customer"))
+        else:
+            self.tables.write(CUSTOMER_STATES, self.sources.current("customer"), BY_CUSTOMER)
+            self._from_states()._number("customer", staying)
+
+    def _write_customers(self) -> None:
+        if self.settings.historic_customers:
+            version_customers(self.tables, self.sources["customer"])
+        else:
+            self._from_states()._write_dimension(DIM_CUSTOMER.name)
+
+    def _from_states(self) -> Refresh:
+        return replace(self, sources=self.sources.with_current(customer=self.tables[CUSTOMER_STATES]))
+
+    def _repoint(self, name: str) -> None:
+        """Give a stored fact the new keys of its customers."""
+        fact, stored = TABLES[name], self.tables[name]
+        resolver, (row_id,) = facts.FactResolver.over_tables(self.tables, self.settings), fact.primary_key
+        rows = lookup(stored.drop("customer_key"), resolver.customers, "customer_id", spread_by=row_id)
+        if resolver.history is not None:
+            rows = resolver.history.rekey(rows, f"{name.removeprefix('fact_')}_date_actual", stored)
+        self.tables.write(name, fact.conform(rows), fact.layout)
+
     def _number(self, dimension: str, staying: Collection[str]) -> None:
         """Bring a key map up to date, as far as the stored tables that are not being replaced allow.
 
@@ -145,10 +194,17 @@ class Refresh:
 
 
 def missing_keys(tables: TableSet, names: Collection[str], strict: bool = False) -> list[str]:
-    """Describe the rows of the named dimensions and bridges that lack a required key; if ``strict``, rentals too."""
+    """Describe the rows of the named dimensions and bridges that lack a required key; if ``strict``, rentals too.
+
+    So are the rows of other stored tables that would point to a member which the named ones no longer have.
+    """
     checks: list[Constraint] = [
         not_null(name, key) for name in names if name not in FACTS for key in TABLES[name].required_keys()
     ]
+    for other in (table for name, table in TABLES.items() if name in tables and name not in names):
+        for field in (field for field in other.fields if field.parent in names):
+            checks.append(ForeignKey(other.name, field.name, field.parent, *TABLES[field.parent].primary_key))
+            checks += [] if field.optional else [not_null(other.name, field.name)]
     if "dim_location" in names:
         mapping = key_map_table("location")
         checks += [not_null(mapping, "location_key"), Unique(mapping, ["address_id"])]
@@ -169,24 +225,38 @@ def log_rejects(tables: TableSet) -> None:
             log.warning("%d rows could not be loaded; see %s in %s", count, table, tables.root)
 
 
-def publish_if_complete(tables: TableSet, names: Collection[str], strict: bool = False) -> Outcome:
-    """Publish, unless a dimension or bridge row lacks a required key; a refused state is kept for inspection."""
-    faults, _ = run_together(tables.spark, [partial(missing_keys, tables, names, strict), partial(log_rejects, tables)])
+def conclude(tables: TableSet, faults: Sequence[str], report: TableSet | None = None, force: bool = False) -> Outcome:
+    """Publish a load after its report. One with ``faults`` is refused and kept for inspection, unless it is forced."""
+    published = force or not faults
+    if report is not None:
+        publish_run_report(report, faults, tables.version + 1 if published else None)
     if faults:
-        log.warning("Refused to publish %s: %s", tables.root, "; ".join(faults))
-        tables.refuse("; ".join(faults))
-    else:
+        log.warning("%s %s: %s", "Missing keys in" if published else "Refused to publish", tables.root, "; ".join(faults))
+    if published:
         tables.publish()
-    return Outcome(tables, faults)
+    else:
+        tables.refuse("; ".join(faults))
+    return Outcome(tables, faults, published)
+
+
+def sources_for(spark: SparkSession, source: Sources | str, settings: Settings, verify: bool = False) -> Sources:
+    """The sources as a load with these settings reads them."""
+    sources = Sources.open(spark, source, verify)
+    return with_clean_members(sources) if settings.cleanse else sources
 
 
 def refresh_tables(
-    spark: SparkSession, source: Sources | str, names: Collection[str], warehouse: str | None = None
+    spark: SparkSession, source: Sources | str, names: Collection[str], warehouse: str | None = None, **changes: bool
 ) -> Outcome:
-    """Replace only the named tables of a warehouse, keeping its settings and the keys that others use."""
+    """Replace only the named tables of a warehouse, keeping its settings but for ``changes``.
+
+    Keys that other tables use stay as they are, except that facts follow customers who gain or lose versions.
+    """
     tables = TableSet.open(spark, warehouse)
-    Refresh(Sources.open(spark, source), tables, Settings.from_properties(tables.properties)).write(names)
-    return publish_if_complete(tables, names)
+    settings = replace(Settings.from_properties(tables.properties), **changes)
+    Refresh(sources_for(spark, source, settings), tables, settings).write(names)
+    faults, _ = run_together(spark, [partial(missing_keys, tables, names), partial(log_rejects, tables)])
+    return conclude(tables, faults)
 
 
 def loaded_tables(
@@ -211,10 +281,11 @@ def refresh_warehouse(
     """Rebuild a warehouse from nothing but its calendar, ready for incremental loads to continue.
 
     Unloadable rentals and payments are quarantined with a reason; with ``strict``, such a rental refuses the
-    load. Until the very last step, readers see the previous warehouse.
+    load. Until the very last step, readers see the previous warehouse. The run's report is under ``_reports``.
     """
-    sources, tables = Sources.open(spark, source, verify=True), TableSet.open(spark, warehouse)
+    tables = TableSet.open(spark, warehouse)
     settings = settings or Settings.from_properties(tables.properties)
+    sources = sources_for(spark, source, settings, verify=True)
     tables.drop(*(name for name in tables.names if name != "dim_date"))
     run_together(
         spark,
@@ -222,10 +293,18 @@ def refresh_warehouse(
             partial(Refresh(sources, tables, settings).write, TABLES),
             partial(advance_marks, tables, {table: sources[table] for table in DATED_TABLES}, {}),
             partial(note_place_names, tables, sources),
-            partial(tables.write, CUSTOMER_STATES, sources.current("customer")),
         ],
     )
-    return publish_if_complete(tables, TABLES, strict)
+    faults, report, *_ = run_together(
+        spark,
+        [
+            partial(missing_keys, tables, TABLES, strict),
+            partial(write_run_report, tables, sources, tables.__getitem__),
+            partial(log_rejects, tables),
+            *(partial(count_facts, tables, name) for name in FACTS),
+        ],
+    )
+    return conclude(tables, faults, report)
 
 
 def build_warehouse(spark: SparkSession, source: Sources | str, warehouse: str | None = None) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.loads.refresh import FACTS, refresh_tables
-from reelmart.operators.summaries import labelled_union
+from reelmart.operators.joins import lookup
+from reelmart.operators.summaries import drill_across, labelled_union
 from reelmart.plans.model import DATE_KEYS, TABLES
+from reelmart.reports import measures as m
 from reelmart.sources.landing import Sources
 
 
@@ -67,7 +69,7 @@ def load_dim_staff(spark: SparkSession, source: Sources | str, warehouse: str |
 def load_dim_customer(spark: SparkSession, source: Sources | str, warehouse: str | None = None) -> DataFrame:
     """One current version per customer, with their location. An unknown location refuses the load.
 
-    Older versions are dropped, so facts that point to one must be loaded again.
+    If that drops older versions, the customers are numbered afresh and the stored facts are repointed with them.
     """
     return _load("dim_customer", spark, source, warehouse)
 
@@ -82,11 +84,29 @@ def load_fact_payment(spark: SparkSession, source: Sources | str, warehouse: str
     return _load("fact_payment", spark, source, warehouse)
 
 
+def load_historic_facts(spark: SparkSession, source: Sources | str, warehouse: str | None = None) -> DataFrame:
+    """Store every customer version, and both facts against the version of their own day.
+
+    The as-of reports then need only the warehouse. Returns each version with its country and the totals of its facts.
+    """
+    names = ["dim_location", "dim_customer", *FACTS]
+    tables = refresh_tables(spark, source, names, warehouse, historic_customers=True).tables
+    countries = tables["dim_location"].select("location_key", "country")
+    versions = drill_across(
+        lookup(tables["dim_customer"], countries, "location_key", spread_by="customer_key"),
+        "customer_key",
+        tables["fact_rental"].groupBy("customer_key").agg(m.rentals()),
+        tables["fact_payment"].groupBy("customer_key").agg(m.payments("total_payments"), m.revenue()),
+    )
+    totals = "total_rentals", "total_payments", "total_revenue"
+    return versions.select("customer_id", "eff_start_date", "eff_end_date", "country", *totals)
+
+
 def clustered_fact_write(spark: SparkSession, source: Sources | str, warehouse: str | None = None) -> DataFrame:
     """Store both facts in a folder per month, sorted by customer, and list what each folder holds.
 
     This layout does the work of a database's indexes: a filter on ``month_key`` opens one folder, and one
-    on ``customer_key`` skips most of each file.
+    on ``customer_key`` reads only the files and pages of that customer.
     """
     tables = refresh_tables(spark, source, FACTS, warehouse).tables
 

@@ -1,7 +1,7 @@
 """Ways to group films by the taste they serve.
 
 Each takes the star and the distinct ``customer_id`` and ``film_key`` pairs to learn from, and returns every
-film among them with its number of ``renters`` and its ``film_group``.
+film among them with its number of ``renters`` and its ``film_group``, a number from 0 on.
 """
 
 from __future__ import annotations

@@ -11,13 +11,15 @@ from reelmart.files import materialize
 from reelmart.functions.dates import timestamp
 from reelmart.mining.film_groups import by_audience
 from reelmart.operators.joins import lookup
+from reelmart.operators.numbering import number_rows
 from reelmart.plans.star import Star
 
 # A customer's taste is blended with this many films' worth of everybody's taste.
 PRIOR_FILMS = 8.0
-# Spark keeps only this many rows of a chart in each task, before any shuffle, up to a limit of 1,000.
-CHART_HEAD = 1000
-OVERALL = "overall"
+# What a customer has seen of a chart is listed in pages of this many positions.
+CHART_PAGE = 1000
+# The chart of all films. Every other chart is numbered like its group of films.
+OVERALL = -1
 
 
 def film_recommendations(
@@ -25,7 +27,7 @@ def film_recommendations(
     warehouse: Star | str,
     picks: int = 10,
     group_films: Callable[[Star, DataFrame], DataFrame] = by_audience,
-    chart_head: int = CHART_HEAD,
+    chart_page: int = CHART_PAGE,
 ) -> DataFrame:
     """The best ``picks`` unseen films for everybody who rented before the calendar's final year.
 
@@ -34,34 +36,25 @@ def film_recommendations(
 
     The picks are the exact best, yet customers are not scored against all films. Within a group a film beats
     every less popular one, and no group weighs less than an untried one. So the best are among the first
-    unseen films on the popularity chart of each tried group and on the overall chart. Those are found in the
-    first ``chart_head`` entries; only whoever has seen nearly all of these reads on below them.
+    unseen films on the popularity chart of each tried group and on the overall chart. Whoever has seen n films of
+    a chart finds those among its first ``n + picks`` positions, and only the unseen ones are looked up.
     """
     star = Star.open(spark, warehouse)
     past = star["fact_rental"].where(F.col("rental_date_actual") < timestamp(star.calendar.final_year.first_day))
     seen = materialize(past.select("customer_id", "film_key").distinct())
     films = materialize(group_films(star, seen).join(star.films("film_id"), "film_key"))
 
-    entries = _on_both_charts(films)
-    position = F.row_number().over(Window.partitionBy("chart").orderBy(F.desc("renters"), "film_id"))
-    heads = materialize(entries.withColumn("position", position).where(F.col("position") <= chart_head))
-    readers = _readers(seen, films, heads)
-
-    taken = F.col("seen_positions")
-    first_unseen = F.slice(F.array_except(F.sequence(F.lit(1), F.size(taken) + picks), taken), 1, picks)
-    wanted = readers.withColumn("position", F.explode(first_unseen))
-    near = lookup(wanted, heads, ["chart", "position"], spread_by="customer_id", how="inner").drop("position")
-    deep = (
-        entries.join(heads, ["chart", "film_key"], "left_anti")
-        .join(readers.where(F.size(taken) + picks > chart_head), "chart")
-        .join(seen, ["customer_id", "film_key"], "left_anti")
-    )
+    charts, totals = _charts(films)
+    met = _on_both_charts(lookup(seen, films.select("film_key", "film_group"), "film_key", spread_by="customer_id"))
+    positions = charts.select("chart", "film_key", "position")
+    met = materialize(lookup(met, positions, ["chart", "film_key"], spread_by="customer_id"))
+    wanted = _first_unseen(materialize(_readers(met, totals)), met, picks, chart_page)
 
     # A film of a tried group competes on that group's chart, not on the overall one.
     offered_twice = (F.col("chart") == OVERALL) & F.array_contains("tried_groups", F.col("film_group"))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "film_id")
     return (
-        near.unionByName(deep)
+        lookup(wanted, charts, ["chart", "position"], spread_by="customer_id", how="inner")
         .where(~offered_twice)
         .withColumn("score", F.col("renters") * F.col("weight"))
         .select("customer_id", F.row_number().over(best_first).alias("pick_rank"), "film_id", "score")
@@ -70,24 +63,41 @@ def film_recommendations(
 
 
 def _on_both_charts(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("chart", F.explode(F.array(F.col("film_group").cast("string"), F.lit(OVERALL))))
-
-
-def _readers(seen: DataFrame, films: DataFrame, heads: DataFrame) -> DataFrame:
-    """Per customer and chart: what one renter on it is worth to them, and the head positions they have seen."""
-    categorized = lookup(seen, films.select("film_key", "film_group"), "film_key", spread_by="customer_id")
-    positions = heads.select("chart", "film_key", "position")
-    readers = (
-        lookup(_on_both_charts(categorized), positions, ["chart", "film_key"], spread_by="customer_id")
-        .groupBy("customer_id", "chart")
-        .agg(
-            F.count("*").alias("seen"),
-            F.collect_list("position").alias("seen_positions"),
-            F.collect_set("film_group").alias("tried_groups"),
-        )
+    return rows.withColumn("chart", F.explode(F.array(F.col("film_group"), F.lit(OVERALL))))
+
+
+def _charts(films: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each film's ``position`` on its two charts, from 0 and by popularity; and each chart's ``chart_renters``.
+
+    All entries are numbered along one order that Spark can cut anywhere, so no chart has to fit in one task.
+    """
+    most, lowest, highest = (each or 0 for each in films.agg(F.max("renters"), F.min("film_id"), F.max("film_id")).first())
+    entries = _on_both_charts(films).withColumn("behind", most - F.col("renters"))
+    by_id = (F.col("film_id").cast("double") - float(lowest)) / (2.0 * (highest - lowest + 1))
+    along = entries.withColumn("along", F.col("chart") * float(most + 1) + F.col("behind") + F.least(by_id, F.lit(0.5)))
+    numbered = materialize(number_rows(along, "along", "number", ties=["chart", "behind", "film_id"]))
+    totals = numbered.groupBy("chart").agg(F.min("number").alias("top"), F.sum("renters").alias("chart_renters"))
+    placed = lookup(numbered, totals, "chart", spread_by="film_key")
+    charts = placed.select(*films.columns, "chart", (F.col("number") - F.col("top")).alias("position"))
+    return materialize(charts), totals.drop("top")
+
+
+def _readers(met: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per customer and chart: the films on it that they have ``seen``, and the ``weight`` of one renter to them."""
+    readers = met.groupBy("customer_id", "chart").agg(
+        F.count("*").alias("seen"), F.collect_set("film_group").alias("tried_groups")
     )
-    totals = materialize(_on_both_charts(films).groupBy("chart").agg(F.sum("renters").alias("chart_renters")))
     everybody = totals.where(F.col("chart") == OVERALL).select("chart_renters").scalar()
     own_taste = F.when(F.col("chart") == OVERALL, 0.0).otherwise(F.col("seen") / F.col("chart_renters"))
     weighted = lookup(readers, totals, "chart", spread_by="customer_id", how="inner")
     return weighted.withColumn("weight", own_taste + PRIOR_FILMS / everybody)
+
+
+def _first_unseen(readers: DataFrame, met: DataFrame, picks: int, page_size: int) -> DataFrame:
+    """Each reader with the first ``picks`` unseen values of ``position`` on every page that they need."""
+    taken = met.groupBy("customer_id", "chart", F.floor(F.col("position") / page_size).alias("page"))
+    last, first = F.col("seen") + picks - 1, F.col("page") * page_size
+    pages = readers.withColumn("page", F.explode(F.sequence(F.lit(0), F.floor(last / page_size))))
+    pages = pages.join(taken.agg(F.collect_list("position").alias("taken")), ["customer_id", "chart", "page"], "left")
+    unseen = F.array_except(F.sequence(first, F.least(first + page_size - 1, last)), F.coalesce("taken", F.array()))
+    return pages.withColumn("position", F.explode(F.slice(unseen, 1, picks))).drop("taken")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelmart.files import Scratch, checkpoint, materialize
 from reelmart.functions.numbers import or_zero
 from reelmart.operators.joins import fits_broadcast, lanes_by_key, lookup, salted_join
+from reelmart.operators.numbering import number_rows
 
 ITERATIONS_PER_CHECKPOINT = 4
 # A group's bitmap is cut into lanes of about this many members, so a large group is spread over tasks.
@@ -30,33 +31,46 @@ def with_group_sizes(memberships: DataFrame) -> DataFrame:
 def partner_counts(sized: DataFrame) -> DataFrame:
     """Each linked ``member`` with the exact number of its distinct ``partners``.
 
-    A member's largest group is counted by its size alone. Its other groups are united as bitmaps of 64 ids
-    a row, and only the bits outside that largest group are added.
+    A member's core is its largest group and any other that fills more than a lane. Members with the same core
+    share one count of it, so giant groups that overlap are united once and not once per member. Groups are
+    united as bitmaps over the members' dense numbers, 64 to a row.
     """
-    bitmaps = sized.groupBy("group", "size", F.shiftright("member", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, CAST(member & 63 AS INT))")).alias("bits")
-    )
-    largest = materialize(
-        sized.groupBy("member").agg(F.max_by("group", "size").alias("largest"), F.max("size").alias("largest_size"))
-    )
+    by_size = F.sort_array(F.collect_list(F.when(F.col("size") > MEMBERS_PER_LANE, F.struct("size", "group"))), False)
+    ranked = F.array_union(F.array(F.max(F.struct("size", "group"))), by_size)
+    with Scratch(sized.sparkSession) as scratch:
+        members = scratch.keep(sized.groupBy("member").agg(ranked.alias("core")))
+        placed = scratch.keep(lookup(sized, number_rows(members, "member", "place"), "member", spread_by="group"))
+        words = placed.groupBy("group", "size", F.shiftright("place", 6).alias("word"))
+        bitmaps = scratch.keep(words.agg(F.bit_or(F.expr("shiftleft(1L, CAST(place & 63 AS INT))")).alias("bits")))
+
+        cores, core = members.select("core").distinct(), F.col("core")
+        rest = cores.select("core", F.slice(core, 1, 1).alias("counted"), F.inline(F.slice(core, 2, F.size(core))))
+        core_sizes = cores.join(_uncounted(rest, "core", bitmaps), "core", "left")
+        core_sizes = scratch.keep(core_sizes.select("core", (core[0]["size"] + or_zero("beyond")).alias("core_size")))
+        small = placed.where(~F.array_contains("core.group", F.col("group"))).withColumnRenamed("core", "counted")
+        counts = lookup(members, core_sizes, "core", spread_by="member")
+        counts = counts.join(_uncounted(small, "member", bitmaps), "member", "left")
+        return materialize(counts.select("member", (F.col("core_size") - 1 + or_zero("beyond")).alias("partners")))
+
+
+def _uncounted(groups: DataFrame, owner: str, bitmaps: DataFrame) -> DataFrame:
+    """For each ``owner``, how many members of its ``groups`` lie ``beyond`` those that it has ``counted`` already."""
     lanes = F.ceil(F.col("size") / MEMBERS_PER_LANE)
-    others = (
-        lookup(sized, largest, "member", spread_by="group", how="inner")
-        .where(F.col("group") != F.col("largest"))
-        .select("member", "largest", "group", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
-    )
+    spread = groups.select(owner, "counted", "group", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
     reached = (
-        others.join(bitmaps.withColumn("lane", F.pmod(F.xxhash64("word"), lanes)), ["group", "lane"])
-        .groupBy("member", "largest", "word")
+        spread.join(bitmaps.withColumn("lane", F.pmod(F.xxhash64("word"), lanes)), ["group", "lane"])
+        .groupBy(owner, "counted", "word")
         .agg(F.bit_or("bits").alias("reached"))
     )
-    beyond = (
-        reached.join(bitmaps.withColumnRenamed("group", "largest"), ["largest", "word"], "left")
-        .groupBy("member")
-        .agg(F.sum(F.bit_count(F.col("reached").bitwiseAND(F.bitwise_not(or_zero("bits"))))).alias("beyond"))
+    new_bits = F.col("reached").bitwiseAND(F.bitwise_not(or_zero(F.bit_or("bits"))))
+    return (
+        reached.withColumn("group", F.explode("counted.group"))
+        .join(bitmaps, ["group", "word"], "left")
+        .groupBy(owner, "word", "reached")
+        .agg(F.bit_count(new_bits).alias("beyond"))
+        .groupBy(owner)
+        .agg(F.sum("beyond").alias("beyond"))
     )
-    partners = F.col("largest_size") - 1 + or_zero("beyond")
-    return largest.join(beyond, "member", "left").select("member", partners.alias("partners"))
 
 
 def page_rank(sized: DataFrame, population: int, iterations: int, damping: float) -> tuple[DataFrame, float]:

@@ -75,6 +75,12 @@ def in_effect(versions: DataFrame) -> DataFrame:
     return versions.where(~F.col("eff_end_date").eqNullSafe(F.col("eff_start_date")))
 
 
+def reaching_back(versions: DataFrame, member: str, day: date) -> DataFrame:
+    """The versions in effect, with each member's first one valid from ``day`` at the latest."""
+    is_first = F.row_number().over(Window.partitionBy(member).orderBy("eff_start_date")) == 1
+    return in_effect(versions).withColumn("eff_start_date", F.least("eff_start_date", F.when(is_first, F.lit(day))))
+
+
 def join_as_of(
     rows: DataFrame, versions: DataFrame, member: str, moment: str, span: tuple[date, date], profile: DataFrame
 ) -> DataFrame:

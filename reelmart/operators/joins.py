@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Hashable, Sequence
+from functools import wraps
+from typing import TypeVar
+from weakref import WeakKeyDictionary
 
+import numpy as np
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +19,28 @@ HOT_SHARE = 0.005
 SAMPLE_BYTES = 512 * 1024
 # Lanes are hashed to tasks, so it takes many small ones to fill the tasks evenly.
 LANES_PER_TASK = 32
-# A set of this many numbers is always small enough to broadcast.
+# A set of this many numbers is always small enough to collect or broadcast.
 ID_BLOCKS = 1_000_000
 # A batch above this share of a table would touch too many of its blocks to be worth the extra pass.
 NARROWING_SHARE = 0.125
+# A scan is given at most this many ranges of ids to compare with the statistics of its files.
+ID_RANGES = 64
+
+Finding = TypeVar("Finding")
+
+
+def _once_per_frame(measure: Callable[[DataFrame, Hashable], Finding]) -> Callable[[DataFrame, Hashable], Finding]:
+    """Remember what a job has found out about a DataFrame, for as long as that object lives."""
+    findings: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
+    @wraps(measure)
+    def remembered(rows: DataFrame, subject: Hashable) -> Finding:
+        known = findings.setdefault(rows, {})
+        if subject not in known:
+            known[subject] = measure(rows, subject)
+        return known[subject]
+
+    return remembered
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -48,13 +70,11 @@ def lanes_by_key(rows: DataFrame, on: Sequence[str]) -> Column | None:
 
     A key is hot if it holds ``HOT_SHARE`` or more of a sample of ``rows``. If even the largest key is less
     than one task's share of the sample, there is no skew to treat and the result is None.
+
+    All id columns of a table are sampled together and only once, since its lookups ask for one after another.
     """
-    keys = rows.select(*on)
-    sample = keys.sample(min(1.0, SAMPLE_BYTES / max(estimated_bytes(keys), 1)), seed=0)
-    counts = sample.select(F.xxhash64(*on).alias("key")).rollup("key").agg(F.count("*").alias("rows"))
-    largest = counts.orderBy(F.desc("rows")).limit(int(1 / HOT_SHARE) + 1).collect()
-    # The rollup's grand total, whose key is null, is the largest count of all.
-    shares = {key: count / largest[0].rows for key, count in largest if key is not None}
+    ids = tuple((name,) for name in rows.columns if name.endswith("_id"))
+    shares = _largest_shares(rows, ids if tuple(on) in ids else (tuple(on),))[tuple(on)]
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if max(shares.values(), default=0) * tasks < 1:
         return None
@@ -64,6 +84,22 @@ def lanes_by_key(rows: DataFrame, on: Sequence[str]) -> Column | None:
     return F.when(key.isin(list(lanes)), F.map_from_arrays(hashes, sizes)[key]).otherwise(1)
 
 
+@_once_per_frame
+def _largest_shares(rows: DataFrame, keys: tuple[tuple[str, ...], ...]) -> dict[tuple[str, ...], dict[int, float]]:
+    """For each key, the hashes of its most frequent values in one sample of ``rows``, with their shares of it."""
+    columns = rows.select(*(name for key in keys for name in key))
+    sample = columns.sample(min(1.0, SAMPLE_BYTES / max(estimated_bytes(columns), 1)), seed=0)
+    values = sample.select(F.posexplode(F.array(*(F.xxhash64(*key) for key in keys))).alias("key", "value"))
+    counts = values.groupingSets([["key", "value"], []], "key", "value").agg(F.count("*").alias("rows"))
+    largest = counts.orderBy(F.desc("rows")).limit(int(len(keys) / HOT_SHARE) + 1).collect()
+    shares = {key: {} for key in keys}
+    for number, value, count in largest:
+        # The grand total, whose key is null, is the largest count of all.
+        if number is not None:
+            shares[keys[number]][value] = count * len(keys) / largest[0].rows
+    return shares
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], lanes: Column | None, spread_by: str, how: str
 ) -> DataFrame:
@@ -111,26 +147,39 @@ def mark_known(rows: DataFrame, ids: DataFrame, flag: str, *, spread_by: str, pr
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, on: str) -> DataFrame:
-    """Cut a large ``table`` down towards the keys of a smaller ``batch``, so that joining them shuffles little.
+    """Cut a large ``table`` down towards the keys of a smaller ``batch``, so that joining them costs little.
 
-    Every row that matches the batch stays. If the batch's ids are too many to broadcast, their span is cut
-    into at most ``ID_BLOCKS`` blocks, and the table keeps the blocks that the batch touches. Ids grow with
-    time, so a day's changes touch few.
+    Every row that matches the batch stays. Ids grow with time, so a day's changes lie in a few ranges, and the
+    scan skips the files and pages outside them. What is left is filtered before any shuffle: by the batch's
+    keys if they are few enough to broadcast, and else by the at most ``ID_BLOCKS`` blocks of ids that they touch.
     """
-    if fits_broadcast(table):
-        return table
     keys = batch.select(on)
-    if fits_broadcast(keys):
-        return table.join(F.broadcast(keys), on, "left_semi")
-    if keys.dtypes != [(on, "bigint")] or estimated_bytes(keys) > NARROWING_SHARE * estimated_bytes(table.select(on)):
+    if keys.dtypes == [(on, "bigint")] and estimated_bytes(keys) <= NARROWING_SHARE * estimated_bytes(table.select(on)):
+        in_ranges, shift = _id_ranges(batch, on)
+        table = table.where(in_ranges)
+        if not fits_broadcast(table) and not fits_broadcast(keys):
+            block = F.shiftright(on, shift).alias("_block")
+            touched = F.broadcast(keys.select(block).distinct())
+            return table.select("*", block).join(touched, "_block", "left_semi").drop("_block")
+    if fits_broadcast(table) or not fits_broadcast(keys):
         return table
-    lowest, highest = keys.agg(F.min(on), F.max(on)).first()
-    if lowest is None:
-        return table.where(F.lit(False))
-    block = F.shiftright(on, ((highest - lowest) // (ID_BLOCKS - 1)).bit_length())
-    spanned = table.where(F.col(on).between(lowest, highest)).withColumn("_block", block)
-    touched = keys.select(block.alias("_block")).distinct()
-    return spanned.join(F.broadcast(touched), "_block", "left_semi").drop("_block")
+    return table.join(F.broadcast(keys), on, "left_semi")
+
+
+@_once_per_frame
+def _id_ranges(batch: DataFrame, on: str) -> tuple[str, int]:
+    """A condition of a few ranges that cover a batch's ids, and the shift that puts them into few enough blocks."""
+    for shift in range(0, 64, 8):
+        blocks = batch.where(F.col(on).isNotNull()).groupBy(F.shiftright(on, shift))
+        spans = blocks.agg(F.min(on).alias("low"), F.max(on).alias("high")).limit(ID_BLOCKS + 1).toArrow()
+        if len(spans) <= ID_BLOCKS:
+            break
+    if not len(spans):
+        return "false", shift
+    lows, highs = (np.sort(spans[end].to_numpy()) for end in ("low", "high"))
+    widest_gaps = np.sort(np.argsort((lows[1:] - highs[:-1]).view(np.uint64))[1 - ID_RANGES :])
+    ranges = zip(lows[np.append(0, widest_gaps + 1)], highs[np.append(widest_gaps, -1)], strict=True)
+    return " OR ".join(f"(`{on}` >= {low}L AND `{on}` <= {high}L)" for low, high in ranges), shift
 
 
 def matching(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:

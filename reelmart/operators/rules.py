@@ -62,14 +62,15 @@ def passing(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return rows.where(" AND ".join(f"({rule.holds})" for rule in rules))
 
 
-def score_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``rule_id``, ``checked_rows`` and ``failed_rows`` for each rule judged alone, in one pass."""
-    scores = [
-        F.struct(
-            F.lit(rule.rule_id).alias("rule_id"),
-            F.count("*").alias("checked_rows"),
-            F.count_if(rule.broken).alias("failed_rows"),
-        )
-        for rule in rules
-    ]
-    return rows.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+def score_rules(rows: DataFrame, rules: Sequence[Rule], *further: Column) -> DataFrame:
+    """``rule_id``, ``checked_rows`` and ``failed_rows`` for each rule judged alone, in one pass.
+
+    ``further`` scores, made by :func:`rule_score`, are computed in the same pass.
+    """
+    scores = [rule_score(rule.rule_id, F.count("*"), F.count_if(rule.broken)) for rule in rules]
+    return rows.agg(F.array(*scores, *further).alias("scores")).select(F.inline("scores"))
+
+
+def rule_score(rule_id: str, checked: Column, failed: Column) -> Column:
+    """One row of a scorecard, from two aggregates."""
+    return F.struct(F.lit(rule_id).alias("rule_id"), checked.alias("checked_rows"), failed.alias("failed_rows"))

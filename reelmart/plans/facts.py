@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import date_key, days_overdue
 from reelmart.functions.numbers import or_zero
-from reelmart.operators.history import join_as_of
+from reelmart.operators.history import join_as_of, reaching_back
 from reelmart.operators.joins import lookup, narrowed_to
 from reelmart.operators.rules import Rule
 from reelmart.plans.calendar import Calendar
@@ -17,6 +17,7 @@ from reelmart.plans.dimensions import film_copies
 from reelmart.plans.keys import Keys, StoredKeys, UncheckedKeys
 from reelmart.plans.model import DIM_CUSTOMER, FACT_PAYMENT, FACT_RENTAL, FILM_COPY
 from reelmart.plans.settings import DAY_RULES, Settings
+from reelmart.quality.rules import AMOUNT_IS_POSITIVE
 from reelmart.sources.landing import Sources, one_row_per_id
 from reelmart.sources.tables import TableSet
 
@@ -41,10 +42,11 @@ def rental_rules(calendar: Calendar) -> list[Rule]:
     ]
 
 
-def payment_rules(calendar: Calendar) -> list[Rule]:
+def payment_rules(settings: Settings) -> list[Rule]:
     """What a resolved payment needs in order to be loaded. Its rental must exist, but need not be loaded."""
     return [
-        Rule("outside_calendar", calendar.covers("payment_date")),
+        *([AMOUNT_IS_POSITIVE] if settings.cleanse else []),
+        Rule("outside_calendar", settings.calendar.covers("payment_date")),
         *_PEOPLE_RULES,
         Rule("no_rental", "rental_id IS NOT NULL"),
         Rule("unknown_rental", "rental_known"),
@@ -85,24 +87,34 @@ class FactResolver:
 
     def rentals(self, rentals: DataFrame, landed: DataFrame) -> DataFrame:
         """Rentals with their copy's film and store, their staff member and their customer."""
-        return self._with_people("rental", _look_up("rental", rentals, landed, self.copies, "inventory_id"), landed)
+        return self.with_people("rental", self.with_copies(rentals, landed), landed)
 
     def rented_copies(self, landed: DataFrame) -> DataFrame:
         """The film and store of each landed rental's latest state."""
-        rentals = one_row_per_id("rental", landed.select(*RENTED_COPY_COLUMNS))
-        resolved = _look_up("rental", rentals, landed, self.copies, "inventory_id")
-        return resolved.select("rental_id", F.lit(True).alias("rental_known"), "copy_known", "film_key", "store_key")
+        return self.with_copies(one_row_per_id("rental", landed.select(*RENTED_COPY_COLUMNS)), landed)
 
     def payments(self, payments: DataFrame, landed: DataFrame, rented: DataFrame) -> DataFrame:
-        """Payments with their own customer and staff member, and film and store from :meth:`rented_copies`."""
-        return self._with_people("payment", _look_up("payment", payments, landed, rented, "rental_id"), landed)
+        """Payments with their own customer and staff member, and the film and store of their rental in ``rented``."""
+        rented = rented.select("rental_id", F.lit(True).alias("rental_known"), "copy_known", "film_key", "store_key")
+        return self.with_people("payment", _look_up("payment", payments, landed, rented, "rental_id"), landed)
 
-    def _with_people(self, fact: str, rows: DataFrame, landed: DataFrame) -> DataFrame:
+    def with_copies(self, rentals: DataFrame, landed: DataFrame) -> DataFrame:
+        """Rentals with their copy's film and store."""
+        return _look_up("rental", rentals, landed, self.copies, "inventory_id")
+
+    def with_people(self, fact: str, rows: DataFrame, landed: DataFrame) -> DataFrame:
+        """Rentals or payments with their staff member and their customer."""
         rows = _look_up(fact, rows, landed, self.staff, "staff_id")
         rows = _look_up(fact, rows, landed, self.customers, "customer_id")
         return rows if self.history is None else self.history.rekey(rows, f"{fact}_date", landed)
 
 
+def rentals_paid_for(sources: Sources, payments: DataFrame) -> DataFrame:
+    """The latest state of the rentals that a batch of payments names, which the loaded rental fact may not show."""
+    states = narrowed_to(sources["rental"].select(*RENTED_COPY_COLUMNS), payments, "rental_id")
+    return one_row_per_id("rental", states).join(payments.select("rental_id").distinct(), "rental_id")
+
+
 def _look_up(fact: str, rows: DataFrame, landed: DataFrame, table: DataFrame, on: str) -> DataFrame:
     return lookup(rows, narrowed_to(table, landed, on), on, spread_by=f"{fact}_id", profile=landed)
 
@@ -113,8 +125,9 @@ class _CustomerVersions:
     calendar: Calendar
 
     def rekey(self, rows: DataFrame, moment: str, landed: DataFrame) -> DataFrame:
-        """Point rows to the customer version of the day of ``moment``; without one they keep their key."""
-        versions = narrowed_to(self.dim_customer, landed, "customer_id").select(
+        """Point rows to the customer version of the day of ``moment``, or to the first if they are older."""
+        known = narrowed_to(self.dim_customer, landed, "customer_id")
+        versions = reaching_back(known, "customer_id", self.calendar.first_day).select(
             "customer_id", "eff_start_date", "eff_end_date", F.col("customer_key").alias("historic_key")
         )
         dated = join_as_of(rows, versions, "customer_id", moment, self.calendar.span, landed)
@@ -133,12 +146,18 @@ def return_measures(day_rule: str) -> dict[str, Column]:
     }
 
 
+def _accepted_return(rented_at: str, settings: Settings) -> Column:
+    """The source's ``return_date``, unless it lies before the rental and the warehouse is cleansed."""
+    returned_at = F.col("return_date")
+    return F.when(returned_at >= F.col(rented_at), returned_at) if settings.cleanse else returned_at
+
+
 def with_rental_measures(rentals: DataFrame, settings: Settings) -> DataFrame:
     """Add date keys, duration and lateness to source rentals that know their ``expected_duration_days``."""
     dated = rentals.withColumns(
         {
             "rental_date_actual": F.col("rental_date"),
-            "return_date_actual": F.col("return_date"),
+            "return_date_actual": _accepted_return("rental_date", settings),
             "rental_date_key": date_key("rental_date"),
             "month_key": settings.calendar.month_partition("rental_date"),
             "rental_count": F.lit(1),
@@ -170,7 +189,7 @@ def payment_facts(resolved: DataFrame, settings: Settings) -> DataFrame:
     return FACT_PAYMENT.conform(with_payment_measures(resolved, settings))
 
 
-def changed_returns(facts: DataFrame, rentals: DataFrame, day_rule: str) -> DataFrame:
+def changed_returns(facts: DataFrame, rentals: DataFrame, settings: Settings) -> DataFrame:
     """The stored ``facts`` whose return differs in ``rentals``, with that return and its measures.
 
     ``rentals`` has one row per id. A return can also be taken back; nothing else about a fact changes.
@@ -179,7 +198,8 @@ def changed_returns(facts: DataFrame, rentals: DataFrame, day_rule: str) -> Data
     differing = (
         narrowed_to(facts, returns, "rental_id")
         .join(returns, "rental_id")
+        .withColumn("return_date", _accepted_return("rental_date_actual", settings))
         .where(~F.col("return_date").eqNullSafe(F.col("return_date_actual")))
     )
-    updated = differing.withColumn("return_date_actual", F.col("return_date")).withColumns(return_measures(day_rule))
-    return updated.select(*facts.columns)
+    updated = differing.withColumn("return_date_actual", F.col("return_date"))
+    return updated.withColumns(return_measures(settings.day_rule)).select(*facts.columns)

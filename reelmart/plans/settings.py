@@ -17,13 +17,15 @@ class Settings:
     """How facts are loaded.
 
     ``day_rule`` counts a rental's days as 24-hour periods (``elapsed``) or as midnights (``calendar``).
-    With ``historic_customers``, a fact points to the customer version that was valid on its own day, if there
-    is one, instead of the version that is current when it is loaded.
+    With ``historic_customers``, even a full refresh keeps every version of a customer, and a fact points to the
+    one that was valid on its own day, or else the first, instead of the one that is current when it is loaded.
+    With ``cleanse``, every load enforces the ten data quality rules.
     """
 
     calendar: Calendar = Calendar()
     day_rule: str = "elapsed"
     historic_customers: bool = False
+    cleanse: bool = False
 
     def __post_init__(self) -> None:
         if self.day_rule not in DAY_RULES:
@@ -42,6 +44,7 @@ class Settings:
             "last_day": self.calendar.last_day.isoformat(),
             "day_rule": self.day_rule,
             "historic_customers": str(self.historic_customers),
+            "cleanse": str(self.cleanse),
         }
 
     @classmethod
@@ -49,4 +52,5 @@ class Settings:
         """The settings of a stored warehouse; the defaults if it is still empty."""
         stored = {**cls().to_properties(), **properties}
         calendar = Calendar(date.fromisoformat(stored["first_day"]), date.fromisoformat(stored["last_day"]))
-        return cls(calendar, stored["day_rule"], stored["historic_customers"] == str(True))
+        switches = {name: stored[name] == str(True) for name in ("historic_customers", "cleanse")}
+        return cls(calendar, stored["day_rule"], **switches)

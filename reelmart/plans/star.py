@@ -113,7 +113,7 @@ class SourceStar(Star):
                 landed = sources["payment"].where(calendar.covers("payment_date")).where("rental_id IS NOT NULL")
                 rented = self._resolver.rented_copies(sources["rental"])
                 resolved = self._resolver.payments(one_row_per_id("payment", landed), landed, rented)
-                return facts.payment_facts(passing(resolved, facts.payment_rules(calendar)), self.settings)
+                return facts.payment_facts(passing(resolved, facts.payment_rules(self.settings)), self.settings)
             case "dim_location":
                 located = keys.attach(members.addresses(sources), "location")
                 rows = located.withColumnRenamed("address_id", "first_address_id")

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.files import materialize
-from reelmart.functions.text import null_to_blank, title_case
-from reelmart.operators.rules import REJECT_RULE, accepted, apply_rules, rejected, score_rules
+from reelmart.functions.numbers import or_zero
+from reelmart.functions.text import null_to_blank
+from reelmart.operators.rules import REJECT_RULE, accepted, apply_rules, rejected, rule_score, score_rules
 from reelmart.operators.summaries import labelled_union, union_all
 from reelmart.plans import members
 from reelmart.quality import rules
+from reelmart.quality.cleansing import flagged_films, with_standard_place_names
 from reelmart.quality.rules import SKIPPED_ROWS
 from reelmart.session import run_together
 from reelmart.sources.landing import SOURCE_COLUMNS, Sources
@@ -50,8 +52,7 @@ def accepted_rows(spark: SparkSession, output: str, table: str) -> DataFrame:
 
 def flag_films(spark: SparkSession, source: Sources | str, output: str | None = None) -> DataFrame:
     """Return every film with flags for a bad rate or no category; publish the flagged as ``film_review``."""
-    judged = apply_rules(rules.films_to_judge(Sources.open(spark, source)), rules.FILM_RULES)
-    films = materialize(judged.select("film_id", "rental_rate", "rate_flagged", "category_name", "category_flagged"))
+    films = materialize(flagged_films(Sources.open(spark, source)))
     tables = TableSet.open(spark, output)
     tables.write("film_review", films.where("rate_flagged OR category_flagged"))
     tables.publish()
@@ -70,55 +71,25 @@ def clean_emails(spark: SparkSession, source: Sources | str) -> DataFrame:
 
 def standardize_locations(spark: SparkSession, source: Sources | str) -> DataFrame:
     """Each located address with trimmed, title-cased place names and an empty second line in place of null."""
-    sources = Sources.open(spark, source)
-    located = members.addresses(sources.replacing(lookup=_with_standard_place_names(sources["lookup"])))
+    located = members.addresses(with_standard_place_names(Sources.open(spark, source)))
     return located.select("address_id", null_to_blank("address2").alias("address2"), "city", "country")
 
 
 def quality_rule_summary(spark: SparkSession, source: Sources | str) -> DataFrame:
     """A scorecard of the ten rules: the rows that each one checks and fails, judged on its own."""
     sources = Sources.open(spark, source)
+    skipped = or_zero(F.sum(SKIPPED_ROWS))
+    repeats = {table: rule_score(rule, F.count("*") + skipped, skipped) for table, rule in rules.NO_REPEATS.items()}
     scores = [
-        score_rules(rules.rentals_to_judge(sources), rules.RENTAL_RULES),
-        score_rules(rules.payments_to_judge(sources), rules.PAYMENT_RULES),
+        score_rules(rules.rentals_to_judge(sources), rules.RENTAL_RULES, repeats["rental"]),
+        score_rules(rules.payments_to_judge(sources), rules.PAYMENT_RULES, repeats["payment"]),
         score_rules(rules.films_to_judge(sources), rules.FILM_RULES),
         score_rules(sources.current("customer"), rules.PERSON_RULES),
     ]
-    for table, rule_id in rules.NO_REPEATS.items():
-        repeats = F.count("*") - F.count_distinct(f"{table}_id")
-        scores.append(
-            sources[table].agg(
-                F.lit(rule_id).alias("rule_id"), F.count("*").alias("checked_rows"), repeats.alias("failed_rows")
-            )
-        )
     totals = (F.sum(column).alias(column) for column in ("checked_rows", "failed_rows"))
     return union_all(scores).groupBy("rule_id").agg(*totals).orderBy("rule_id")
 
 
-def cleansed(spark: SparkSession, source: Sources | str, output: str) -> Sources:
-    """Apply every rule, publish the findings in ``output``, and return sources that any load can take.
-
-    Rejected rentals and payments are gone from them, bad returns and emails are cleared, and place names
-    are standardized.
-    """
-    sources = Sources.open(spark, source)
-    for screen in (screen_rentals, screen_payments, flag_films):
-        screen(spark, sources, output)
-    return sources.replacing(
-        lookup=_with_standard_place_names(sources["lookup"]),
-        **{table: accepted_rows(spark, output, table) for table in ("rental", "payment")},
-        **{
-            table: apply_rules(sources[table], rules.PERSON_RULES).select(*SOURCE_COLUMNS[table])
-            for table in ("customer", "staff")
-        },
-    )
-
-
-def _with_standard_place_names(lookup: DataFrame) -> DataFrame:
-    is_place = F.col("kind").isin("city", "country")
-    return lookup.withColumn("lookup_name", F.when(is_place, title_case("lookup_name")).otherwise(F.col("lookup_name")))
-
-
 def _publish_screening(
     tables: TableSet, table: str, judged: DataFrame, extra_logs: Mapping[str, Callable[[DataFrame], DataFrame]]
 ) -> DataFrame:

@@ -77,4 +77,4 @@ def quarantine_summary(spark: SparkSession, location: str) -> DataFrame:
 def reconciliation(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Compare the source's counts and revenue with the written facts of ``warehouse``, or of a trial load."""
     tables = loaded_tables(spark, warehouse or source, FACTS)
-    return reconcile(Sources.open(spark, source), tables["fact_rental"], tables["fact_payment"])
+    return reconcile(Sources.open(spark, source), tables.__getitem__)

@@ -1,4 +1,9 @@
-"""Payments seen with the customer as they were on the day. These read the landed states of each account."""
+"""Payments seen with the customer as they were on the day.
+
+From a landing, these read every landed state of each account. From a warehouse they read its loaded payments and the
+versions in ``dim_customer``: all of them if it was built with ``historic_customers``, else those since its last full
+refresh.
+"""
 
 from __future__ import annotations
 
@@ -9,37 +14,50 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import money_total
-from reelmart.operators.history import join_as_of
+from reelmart.operators.history import in_effect, join_as_of, reaching_back
 from reelmart.operators.joins import lookup
 from reelmart.plans import members
 from reelmart.plans.dimensions import CUSTOMER_HISTORY
 from reelmart.plans.settings import Settings
-from reelmart.plans.star import SourceStar
+from reelmart.plans.star import SourceStar, Star
 from reelmart.reports import measures as m
 from reelmart.sources.landing import Sources
+from reelmart.sources.tables import newest_version
 
 
-def point_in_time_join(spark: SparkSession, source: Sources | str, settings: Settings = Settings()) -> DataFrame:
+def point_in_time_join(spark: SparkSession, source: Star | Sources | str, settings: Settings = Settings()) -> DataFrame:
     """Every payment with the customer version that was valid on its day; nulls if there was none."""
-    sources = Sources.open(spark, source)
-    versions = CUSTOMER_HISTORY.versions(CUSTOMER_HISTORY.daily_states(sources["customer"]))
-    payments, span = sources.current("payment"), settings.calendar.span
-    dated = join_as_of(payments, versions, "customer_id", "payment_date", span, sources["payment"])
+    if star := _warehouse(spark, source):
+        versions, settings = in_effect(star["dim_customer"]), star.settings
+        payments = landed = star["fact_payment"].withColumnRenamed("payment_date_actual", "payment_date")
+    else:
+        sources = Sources.open(spark, source)
+        versions = CUSTOMER_HISTORY.versions(CUSTOMER_HISTORY.daily_states(sources["customer"]))
+        payments, landed = sources.current("payment"), sources["payment"]
+    dated = join_as_of(payments, versions, "customer_id", "payment_date", settings.calendar.span, landed)
     return dated.select("payment_id", "customer_id", "eff_start_date", *CUSTOMER_HISTORY.tracked)
 
 
 def revenue_by_historic_country(
-    spark: SparkSession, source: Sources | str, settings: Settings = Settings()
+    spark: SparkSession, source: Star | Sources | str, settings: Settings = Settings()
 ) -> DataFrame:
     """Yearly revenue by the country where customers lived when they paid, and by where they live now.
 
     A payment older than all of its customer's states goes to their first address.
     """
-    sources = Sources.open(spark, source)
-    payments = SourceStar(sources, settings)["fact_payment"]
-    residences, span = _residences(sources, settings.calendar.first_day), settings.calendar.span
+    if star := _warehouse(spark, source):
+        landed, countries = star["fact_payment"], star["dim_location"].select("location_key", "country")
+        stays = lookup(star["dim_customer"], countries, "location_key", spread_by="customer_id")
+    else:
+        sources = Sources.open(spark, source)
+        star, landed = SourceStar(sources, settings), sources["payment"]
+        history = replace(CUSTOMER_HISTORY, tracked=("address_id",), overwritten=())
+        stays = history.versions(history.daily_states(sources["customer"]))
+        countries = members.addresses(sources).select("address_id", "country")
+        stays = lookup(stays, countries, "address_id", spread_by="customer_id", profile=sources["customer"])
+    residences, span = _residences(stays, star.calendar.first_day), star.calendar.span
     moves = (
-        join_as_of(payments, residences, "customer_id", "payment_date_actual", span, sources["payment"])
+        join_as_of(star["fact_payment"], residences, "customer_id", "payment_date_actual", span, landed)
         .groupBy(F.year("payment_date_actual").alias("year"), "then", "now")
         .agg(m.revenue())
     )
@@ -55,17 +73,19 @@ def revenue_by_historic_country(
     )
 
 
-def _residences(sources: Sources, first_day: date) -> DataFrame:
+def _warehouse(spark: SparkSession, source: Star | Sources | str) -> Star | None:
+    """The star that ``source`` is or names; None for a landing."""
+    is_loaded = isinstance(source, Star) or (isinstance(source, str) and newest_version(spark, source))
+    return Star.open(spark, source) if is_loaded else None
+
+
+def _residences(stays: DataFrame, first_day: date) -> DataFrame:
     """Each stay at an address with its country, ``then``, and the customer's latest country, ``now``."""
-    history = replace(CUSTOMER_HISTORY, tracked=("address_id",), overwritten=())
-    stays = history.versions(history.daily_states(sources["customer"]))
-    countries = members.addresses(sources).select("address_id", "country")
     timeline = Window.partitionBy("customer_id").orderBy("eff_start_date")
     whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    reaching_back = F.when(F.row_number().over(timeline) == 1, F.lit(first_day))
-    return lookup(stays, countries, "address_id", spread_by="customer_id", profile=sources["customer"]).select(
+    return reaching_back(stays, "customer_id", first_day).select(
         "customer_id",
-        F.least("eff_start_date", reaching_back).alias("eff_start_date"),
+        "eff_start_date",
         "eff_end_date",
         F.col("country").alias("then"),
         F.last("country").over(whole).alias("now"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.numbers import money_total
+from reelmart.functions.numbers import money_total, or_zero
 from reelmart.operators.joins import lookup
 from reelmart.plans.star import Star
 
@@ -30,6 +30,11 @@ def revenue(name: str = "total_revenue") -> Column:
     return money_total("payment_amount").alias(name)
 
 
+def counted(unit: Column | str, name: str) -> Column:
+    """The sum of a fact's ``rental_count`` or ``payment_count``, which is right for summed facts as well."""
+    return or_zero(F.sum(unit)).alias(name)
+
+
 def summed(*counts: str) -> list[Column]:
     """Counts of a finer grouping, added up under their own names."""
     return [F.sum(count).alias(count) for count in counts]

@@ -1,8 +1,11 @@
-"""The standard reports and the dashboard's figures."""
+"""The standard reports and the dashboard's figures.
+
+They only add up the facts' measures, so they give the same answers from the sums of a ``SummedStar``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import percentage, ratio
@@ -18,7 +21,7 @@ def kpis(spark: SparkSession, warehouse: Star | str) -> DataFrame:
     star = Star.open(spark, warehouse)
     return side_by_side(
         star["fact_payment"].agg(m.revenue()),
-        star["fact_rental"].agg(m.rentals()),
+        star["fact_rental"].agg(_rentals()),
         m.current_customers(star).agg(F.count("*").alias("total_customers")),
         star.films().agg(F.count("*").alias("total_films")),
         star["dim_store"].agg(F.count("*").alias("total_stores")),
@@ -38,7 +41,7 @@ def monthly_revenue(spark: SparkSession, warehouse: Star | str) -> DataFrame:
     return (
         m.with_calendar(star, star["fact_payment"], "payment_date_key")
         .groupBy("year", "month_number", "month_name")
-        .agg(month_label("year", "month_number").alias("month_label"), m.revenue(), m.payments())
+        .agg(month_label("year", "month_number").alias("month_label"), m.revenue(), _payments())
         .orderBy("year", "month_number")
     )
 
@@ -46,7 +49,7 @@ def monthly_revenue(spark: SparkSession, warehouse: Star | str) -> DataFrame:
 def top_films_by_rentals(spark: SparkSession, warehouse: Star | str, count: int = 10) -> DataFrame:
     """The most rented titles. Films that share both title and category count as one."""
     star = Star.open(spark, warehouse)
-    films = m.per_film(star.films("title", "category_name"), star["fact_rental"], m.rentals())
+    films = m.per_film(star.films("title", "category_name"), star["fact_rental"], _rentals())
     titles = films.groupBy("title", "category_name").agg(*m.summed("total_rentals"))
     return top(titles, count, F.desc("total_rentals"), "title", "category_name")
 
@@ -63,7 +66,7 @@ def revenue_by_category(spark: SparkSession, warehouse: Star | str) -> DataFrame
     """Revenue and payments per primary category, highest revenue first."""
     star = Star.open(spark, warehouse)
     return (
-        m.per_film(star.films("category_name"), star["fact_payment"], m.revenue(), m.payments())
+        m.per_film(star.films("category_name"), star["fact_payment"], m.revenue(), _payments())
         .groupBy("category_name")
         .agg(m.summed_revenue(), *m.summed("payment_count"))
         .orderBy(F.desc("total_revenue"), "category_name")
@@ -76,8 +79,8 @@ def store_performance(spark: SparkSession, warehouse: Star | str) -> DataFrame:
     stores = drill_across(
         m.with_place(star, star["dim_store"], "store_key"),
         "store_key",
-        star["fact_rental"].groupBy("store_key").agg(m.rentals()),
-        star["fact_payment"].groupBy("store_key").agg(m.revenue(), m.payments("total_payments")),
+        star["fact_rental"].groupBy("store_key").agg(_rentals()),
+        star["fact_payment"].groupBy("store_key").agg(m.revenue(), _payments("total_payments")),
     )
     columns = ("store_id", "city", "country", "total_rentals", "total_revenue", "total_payments")
     return stores.select(*columns).orderBy(F.desc("total_revenue"), "store_id")
@@ -86,7 +89,7 @@ def store_performance(spark: SparkSession, warehouse: Star | str) -> DataFrame:
 def top_customers(spark: SparkSession, warehouse: Star | str, count: int = 10) -> DataFrame:
     """The located customers who spend most over all their versions, with where they live now."""
     star = Star.open(spark, warehouse)
-    spending = star["fact_payment"].groupBy("customer_id").agg(m.revenue("total_spent"), m.payments())
+    spending = star["fact_payment"].groupBy("customer_id").agg(m.revenue("total_spent"), _payments())
     customers = m.current_customers(star)
     located = m.with_place(star, spending.join(customers, "customer_id"), "customer_id", profile=customers)
     ranked = located.select("customer_id", "full_name", "city", "country", "total_spent", "payment_count")
@@ -96,7 +99,7 @@ def top_customers(spark: SparkSession, warehouse: Star | str, count: int = 10) -
 def staff_performance(spark: SparkSession, warehouse: Star | str) -> DataFrame:
     """Revenue and payments taken by each staff member, with their home store, highest revenue first."""
     star = Star.open(spark, warehouse)
-    taken = star["fact_payment"].groupBy("staff_key").agg(m.revenue(), m.payments("handled_payments"))
+    taken = star["fact_payment"].groupBy("staff_key").agg(m.revenue(), _payments("handled_payments"))
     return (
         m.with_store_id(star, taken.join(star["dim_staff"], "staff_key"))
         .select("staff_id", "full_name", "store_id", "total_revenue", "handled_payments")
@@ -107,8 +110,9 @@ def staff_performance(spark: SparkSession, warehouse: Star | str) -> DataFrame:
 def late_returns_by_category(spark: SparkSession, warehouse: Star | str) -> DataFrame:
     """The share of returned rentals that came back late, per category, worst first."""
     star = Star.open(spark, warehouse)
+    late = m.counted(F.when(F.col("is_late_return"), F.col("rental_count")), "late_returns")
     return (
-        m.per_film(star.films("category_name"), m.returned_rentals(star), m.rentals(), m.late_returns())
+        m.per_film(star.films("category_name"), m.returned_rentals(star), _rentals(), late)
         .groupBy("category_name")
         .agg(*m.summed("total_rentals", "late_returns"))
         .withColumn("late_return_percentage", percentage("late_returns", "total_rentals"))
@@ -121,7 +125,7 @@ def rental_duration_by_category(spark: SparkSession, warehouse: Star | str) -> D
     star = Star.open(spark, warehouse)
     days = (F.sum("rental_duration_days").alias("kept"), F.sum("days_overdue").alias("overdue"))
     return (
-        m.per_film(star.films("category_name"), m.returned_rentals(star), m.rentals(), *days)
+        m.per_film(star.films("category_name"), m.returned_rentals(star), _rentals(), *days)
         .groupBy("category_name")
         .agg(*m.summed("total_rentals", "kept", "overdue"))
         .select(
@@ -132,3 +136,11 @@ def rental_duration_by_category(spark: SparkSession, warehouse: Star | str) -> D
         )
         .orderBy(F.desc("avg_rental_duration_days"), "category_name")
     )
+
+
+def _rentals() -> Column:
+    return m.counted("rental_count", "total_rentals")
+
+
+def _payments(name: str = "payment_count") -> Column:
+    return m.counted("payment_count", name)

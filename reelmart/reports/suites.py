@@ -9,11 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.files import Scratch
 from reelmart.functions.numbers import MONEY_TOTAL, money_total
 from reelmart.loads.refresh import loaded_tables
 from reelmart.operators.summaries import labelled_union
 from reelmart.plans.model import STAR_NAMES
 from reelmart.plans.star import Star, StoredStar
+from reelmart.reports import measures as m
 from reelmart.reports import standard
 from reelmart.session import run_together
 from reelmart.sources.tables import TableSet
@@ -25,6 +27,33 @@ class Report:
 
     run: Callable[[SparkSession, Star], DataFrame]
     measure: str | None
+    needs_single_facts: bool = False
+
+
+class SummedStar(StoredStar):
+    """A warehouse whose facts are summed in one pass each, by all that the standard reports group them by but customer.
+
+    A summed row has the first payment day of its month, or the last of its returns.
+    """
+
+    def __init__(self, tables: TableSet, scratch: Scratch) -> None:
+        super().__init__(tables)
+        rentals = tables["fact_rental"].groupBy("film_key", "store_key", "is_late_return")
+        payments = tables["fact_payment"].groupBy("film_key", "store_key", "staff_key", "month_key")
+        sums = {
+            "fact_rental": rentals.agg(
+                *m.summed("rental_count", "rental_duration_days", "days_overdue"),
+                F.max("return_date_actual").alias("return_date_actual"),
+            ),
+            "fact_payment": payments.agg(
+                *m.summed("payment_count", "payment_amount"), F.min("payment_date_key").alias("payment_date_key")
+            ),
+        }
+        written = run_together(tables.spark, (partial(scratch.keep, rows) for rows in sums.values()))
+        self._sums = dict(zip(sums, written, strict=True))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._sums[name] if name in self._sums else super().__getitem__(name)
 
 
 STANDARD_REPORTS = {
@@ -33,7 +62,7 @@ STANDARD_REPORTS = {
     "top_films_by_revenue": Report(standard.top_films_by_revenue, "total_revenue"),
     "revenue_by_category": Report(standard.revenue_by_category, "total_revenue"),
     "store_performance": Report(standard.store_performance, "total_revenue"),
-    "top_customers": Report(standard.top_customers, "total_spent"),
+    "top_customers": Report(standard.top_customers, "total_spent", needs_single_facts=True),
     "staff_performance": Report(standard.staff_performance, "total_revenue"),
     "late_returns_by_category": Report(standard.late_returns_by_category, "total_rentals"),
 }
@@ -46,7 +75,7 @@ DASHBOARD_RESULTS = {
         if name not in ("top_films_by_revenue", "staff_performance")
     },
     "rental_duration_by_category": Report(standard.rental_duration_by_category, "total_rentals"),
-    "dw_counts": Report(standard.table_sizes, None),
+    "dw_counts": Report(standard.table_sizes, None, needs_single_facts=True),
 }
 
 
@@ -55,13 +84,18 @@ def publish_reports(warehouse: TableSet, reports: Mapping[str, Report], output:
 
     Returns each report's ``row_count`` and ``control_total``, measured on the published rows.
     """
-    spark, star = warehouse.spark, StoredStar(warehouse)
-    results = TableSet.open(spark, output)
+    spark, results = warehouse.spark, TableSet.open(warehouse.spark, output)
 
-    def write(name: str) -> None:
+    def write(name: str, star: Star) -> None:
         results.write(name, reports[name].run(spark, star))
 
-    run_together(spark, (partial(write, name) for name in reports))
+    def write_all(single_facts: bool) -> None:
+        names = [name for name, report in reports.items() if report.needs_single_facts == single_facts]
+        with Scratch(spark) as scratch:
+            star = StoredStar(warehouse) if single_facts or len(names) < 2 else SummedStar(warehouse, scratch)
+            run_together(spark, (partial(write, name, star) for name in names))
+
+    run_together(spark, (partial(write_all, single_facts) for single_facts in (True, False)))
     results.properties.update(warehouse=warehouse.root, warehouse_version=str(warehouse.version))
     results.publish()
 

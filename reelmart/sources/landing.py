@@ -1,8 +1,11 @@
-"""The operational tables as they are landed for a load: one ``src_<table>.parquet`` file or folder each."""
+"""The operational tables as they are landed for a load: one ``src_<table>.parquet`` file or folder each.
+
+A copy of a whole database is instead published as one set of tables under ``_snapshot``, so that it appears at once.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from functools import cache, partial
 
@@ -13,9 +16,11 @@ from reelmart.functions.dates import timestamp
 from reelmart.functions.numbers import MONEY
 from reelmart.operators.dedup import latest_rows
 from reelmart.session import run_together
+from reelmart.sources.tables import TableSet
 
 ID = "bigint"
 MOMENT = "timestamp_ntz"
+SNAPSHOT = "_snapshot"
 
 SOURCE_COLUMNS = {
     "lookup": {"lookup_id": ID, "kind": "string", "lookup_name": "string", "country_id": ID},
@@ -128,9 +133,12 @@ def stored_between(rows: DataFrame, since: datetime | None = None, before: datet
 class Sources:
     """The source tables by name. A table is only opened when a job asks for it."""
 
-    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]) -> None:
+    def __init__(
+        self, spark: SparkSession, read: Callable[[str], DataFrame], current: Mapping[str, DataFrame] | None = None
+    ) -> None:
         self.spark = spark
         self._read = cache(read)
+        self._current = current or {}
 
     @classmethod
     def open(cls, spark: SparkSession, source: Sources | str, verify: bool = False) -> Sources:
@@ -141,8 +149,11 @@ class Sources:
         """
         if isinstance(source, Sources):
             return source
+        snapshot = TableSet.open(spark, f"{source}/{SNAPSHOT}")
 
         def read(table: str) -> DataFrame:
+            if landed_name(table) in snapshot:
+                return snapshot[landed_name(table)]
             path = f"{source}/{landed_name(table)}.parquet"
             if verify and (missing := SOURCE_COLUMNS[table].keys() - spark.read.parquet(path).columns):
                 raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}.")
@@ -159,7 +170,11 @@ class Sources:
 
     def current(self, table: str) -> DataFrame:
         """One row per id, in its latest state."""
-        return one_row_per_id(table, self[table])
+        return self._current[table] if table in self._current else one_row_per_id(table, self[table])
+
+    def with_current(self, **tables: DataFrame) -> Sources:
+        """The same sources, given written copies of what :meth:`current` returns for some tables."""
+        return Sources(self.spark, self._read, {**self._current, **tables})
 
     def codes(self, kind: str) -> DataFrame:
         """One code table as ``<kind>_id`` and ``<kind>_name``; cities also have their ``country_id``."""
@@ -170,6 +185,8 @@ class Sources:
 
     def ids(self, table: str) -> DataFrame:
         """The distinct ids of a source or code table."""
+        if table in self._current:
+            return self._current[table].select(f"{table}_id")
         ids = (self.codes(table) if table in CODE_KINDS else self[table]).select(f"{table}_id")
         return ids.distinct() if table in REPEATING_TABLES else ids
 

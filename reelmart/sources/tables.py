@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.files import Scratch, create_text, list_folder, new_folder, read_text
-from reelmart.operators.joins import matching
+from reelmart.operators.joins import estimated_bytes, matching
 
 VERSIONS = "_versions"
 REFUSED = "_refused"
 WRITE_ID = "write_id"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# An estimate beyond this many files means that Spark does not know the size of the rows.
+MOST_RANGES = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,13 @@ class Layout:
         Finding the ranges runs the last stage of ``rows`` twice. Ending ``cluster_by`` with the row id lets a
         hot key span several of them.
         """
-        return self.sort(rows.repartitionByRange(*self.order)) if self.order else rows
+        if not self.order:
+            return rows
+        spark = rows.sparkSession
+        files = estimated_bytes(rows) // _bytes_in(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        # Adaptive execution merges ranges but never splits one, so a large table has to ask for enough of them.
+        ranges = [files] if int(spark.conf.get("spark.sql.shuffle.partitions")) < files <= MOST_RANGES else []
+        return self.sort(rows.repartitionByRange(*ranges, *self.order))
 
     def sort(self, rows: DataFrame) -> DataFrame:
         """Keep rows that are copied from arranged files in order, without a shuffle."""
@@ -250,6 +258,10 @@ def newest_version(spark: SparkSession, root: str) -> int:
     return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
 
+def _bytes_in(spark: SparkSession, setting: str) -> int:
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(setting))
+
+
 def _version_file(root: str, version: int) -> str:
     return f"{root}/{VERSIONS}/{version:010d}.json"
 

@@ -1,17 +1,16 @@
 """Rental facts, payment facts and daily revenue from streams. They carry source ids, not surrogate keys.
 
-The other source tables are read once per run, and what earlier runs quarantined is judged again by them.
+Each micro-batch reads the other source tables only for its own ids, and what earlier runs quarantined is judged again.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.files import Scratch
 from reelmart.functions.dates import day_of
 from reelmart.functions.numbers import money_total
 from reelmart.loads.facts import PAYMENTS_BY_MONTH, RENTALS_BY_MONTH, quarantine_table, quarantined, unseen_payments
@@ -70,9 +69,8 @@ def stream_rental_facts(
     ``rejected_rental`` instead.
     """
     arrivals = read_arrivals(spark, source, "rental", files_per_batch)
-    with Scratch(spark) as scratch:
-        merger = _RentalMerger.prepare(Sources.open(spark, source), settings, scratch)
-        return merge_stream(arrivals, merger.merge, target, RENTAL_FACTS, REJECTED_RENTALS).select(*RENTAL_COLUMNS)
+    merger = _Merger(Sources.open(spark, source), settings)
+    return merge_stream(arrivals, merger.merge_rentals, target, RENTAL_FACTS, REJECTED_RENTALS).select(*RENTAL_COLUMNS)
 
 
 def stream_payment_facts(
@@ -84,9 +82,8 @@ def stream_payment_facts(
 ) -> DataFrame:
     """Append arriving payments to the payment fact exactly once; unloadable ones go to ``rejected_payment``."""
     arrivals = read_arrivals(spark, source, "payment", files_per_batch)
-    with Scratch(spark) as scratch:
-        merger = _PaymentMerger.prepare(Sources.open(spark, source), settings, scratch)
-        return merge_stream(arrivals, merger.append, target, PAYMENT_FACTS, REJECTED_PAYMENTS).select(*PAYMENT_COLUMNS)
+    merger = _Merger(Sources.open(spark, source), settings)
+    return merge_stream(arrivals, merger.append_payments, target, PAYMENT_FACTS, REJECTED_PAYMENTS).select(*PAYMENT_COLUMNS)
 
 
 def stream_daily_revenue(
@@ -101,28 +98,23 @@ def stream_daily_revenue(
     This job maintains the payment fact as well, so give it a ``target`` of its own.
     """
     arrivals = read_arrivals(spark, source, "payment", files_per_batch)
-    with Scratch(spark) as scratch:
-        merger = _PaymentMerger.prepare(Sources.open(spark, source), settings, scratch)
-        return merge_stream(arrivals, merger.add_to_daily_revenue, target, DAILY_REVENUE, REJECTED_PAYMENTS)
+    merger = _Merger(Sources.open(spark, source), settings)
+    return merge_stream(arrivals, merger.add_to_daily_revenue, target, DAILY_REVENUE, REJECTED_PAYMENTS)
 
 
 @dataclass(frozen=True)
-class _RentalMerger:
-    resolver: facts.FactResolver
+class _Merger:
+    sources: Sources
     settings: Settings
 
-    @classmethod
-    def prepare(cls, sources: Sources, settings: Settings, scratch: Scratch) -> _RentalMerger:
-        """Write the lookups once for all micro-batches."""
-        resolver = facts.FactResolver.over_sources(sources)
-        lookups = (resolver.copies, resolver.customers)
-        copies, customers = run_together(sources.spark, (partial(scratch.keep, rows) for rows in lookups))
-        return cls(replace(resolver, copies=copies, customers=customers), settings)
+    @cached_property
+    def resolver(self) -> facts.FactResolver:
+        return facts.FactResolver.over_sources(self.sources)
 
-    def merge(self, tables: TableSet, batch: DataFrame) -> None:
+    def merge_rentals(self, tables: TableSet, batch: DataFrame, waiting: bool = False) -> None:
         """Move each rental whose row is the newest seen into the facts or quarantine, and out of the other."""
         changes = one_row_per_id("rental", batch)
-        if RENTAL_FACTS in tables:
+        if RENTAL_FACTS in tables and not waiting:
             stored = (tables[name].select("rental_id", "last_update") for name in (RENTAL_FACTS, REJECTED_RENTALS))
             changes = without_outdated(changes, union_all(stored), "rental_id", "last_update")
         resolved = self.resolver.rentals(changes, batch)
@@ -132,32 +124,17 @@ class _RentalMerger:
         run_together(
             tables.spark,
             [
-                partial(tables.replace_matching, RENTAL_FACTS, ids, rows, RENTALS_BY_MONTH),
+                partial(tables.replace_matching, RENTAL_FACTS, ids.where(F.lit(not waiting)), rows, RENTALS_BY_MONTH),
                 partial(tables.replace_matching, REJECTED_RENTALS, ids, quarantined("rental", judged)),
             ],
         )
 
-
-@dataclass(frozen=True)
-class _PaymentMerger:
-    resolver: facts.FactResolver
-    rented_copies: DataFrame
-    settings: Settings
-
-    @classmethod
-    def prepare(cls, sources: Sources, settings: Settings, scratch: Scratch) -> _PaymentMerger:
-        """Write the lookups once for all micro-batches."""
-        resolver = facts.FactResolver.over_sources(sources)
-        lookups = (resolver.rented_copies(sources["rental"]), resolver.customers)
-        rented_copies, customers = run_together(sources.spark, (partial(scratch.keep, rows) for rows in lookups))
-        return cls(replace(resolver, customers=customers), rented_copies, settings)
-
-    def append(self, tables: TableSet, batch: DataFrame) -> DataFrame:
+    def append_payments(self, tables: TableSet, batch: DataFrame, waiting: bool = False) -> DataFrame:
         """Put the payments that are not loaded yet into the facts or quarantine; return the new facts."""
-        calendar = self.settings.calendar
-        fresh = unseen_payments(tables, PAYMENT_FACTS, batch, calendar)
-        resolved = self.resolver.payments(fresh, batch, self.rented_copies)
-        judged = tables.stage(apply_rules(resolved, facts.payment_rules(calendar)))
+        fresh = batch if waiting else unseen_payments(tables, PAYMENT_FACTS, batch, self.settings.calendar)
+        rented = self.resolver.rented_copies(tables.stage(facts.rentals_paid_for(self.sources, batch)))
+        resolved = self.resolver.payments(fresh, batch, rented)
+        judged = tables.stage(apply_rules(resolved, facts.payment_rules(self.settings)))
         measured = facts.with_payment_measures(accepted(judged), self.settings).withColumnsRenamed(_COPY_IDS)
         rows, ids = measured.select(*PAYMENT_COLUMNS, "month_key"), judged.select("payment_id")
         run_together(
@@ -169,10 +146,10 @@ class _PaymentMerger:
         )
         return measured
 
-    def add_to_daily_revenue(self, tables: TableSet, batch: DataFrame) -> None:
+    def add_to_daily_revenue(self, tables: TableSet, batch: DataFrame, waiting: bool = False) -> None:
         """Add the new payments to their store's day. The facts, published with it, keep repeats out."""
         cell = ["store_id", "payment_day"]
-        parts = self.append(tables, batch).select(
+        parts = self.append_payments(tables, batch, waiting).select(
             "store_id",
             day_of("payment_date").alias("payment_day"),
             F.col("payment_amount").alias("total_revenue"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.loads.history import revise_versions
+from reelmart.loads.history import BY_CUSTOMER, revise_versions
 from reelmart.plans.dimensions import CUSTOMER_HISTORY
 from reelmart.sources.tables import TableSet
 from reelmart.streaming.runner import merge_stream, read_arrivals
@@ -15,7 +15,7 @@ HISTORY = "customer_history"
 def merge_customer_changes(tables: TableSet, batch: DataFrame) -> None:
     """Replace the whole history of the customers in ``batch`` with its revision."""
     versions = revise_versions(tables, batch).drop(*CUSTOMER_HISTORY.overwritten)
-    tables.upsert(HISTORY, tables.stage(versions), ["customer_id"])
+    tables.upsert(HISTORY, tables.stage(versions), ["customer_id"], BY_CUSTOMER)
 
 
 def stream_customer_history(

@@ -11,7 +11,7 @@ from reelmart.files import new_folder
 from reelmart.sources.landing import landed_name, source_schema
 from reelmart.sources.tables import TableSet
 
-Merge = Callable[[TableSet, DataFrame], object]
+Merge = Callable[..., object]
 
 # Spark would otherwise pass over a file that is a week older than the newest one it has seen.
 OLDEST_FILE = "36500d"
@@ -32,20 +32,21 @@ def merge_stream(
     """Merge everything that has arrived into the tables at ``target``, and return the table ``result``.
 
     Each micro-batch is published before Spark records it as done. A stop in between offers it again, which
-    ``merge`` must take without effect. The rows of the table ``quarantine`` are offered again first.
+    ``merge`` must take without effect. The rows of the table ``quarantine`` are offered again first, with
+    ``waiting=True``: none of them is loaded, so the loaded rows need not be searched for their scattered ids.
     """
     spark = stream.sparkSession
     target = target or new_folder(spark, result)
 
-    def publish(batch: DataFrame, _batch_id: int | None = None) -> None:
+    def publish(batch: DataFrame, _batch_id: int | None = None, **hints: bool) -> None:
         tables = TableSet.open(spark, target)
         # Read back in the caller's session, the batch has a known size and can be used any number of times.
-        merge(tables, tables.stage(batch))
+        merge(tables, tables.stage(batch), **hints)
         tables.publish()
 
     stored = TableSet.open(spark, target)
     if quarantine in stored and not stored[quarantine].isEmpty():
-        publish(stored[quarantine].select(*stream.columns))
+        publish(stored[quarantine].select(*stream.columns), waiting=True)
 
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{target}/_checkpoints/{result}")
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from reelmart.cli import main
+from reelmart.loads.run_reports import RUN_REPORTS
 from reelmart.sources.tables import TableSet
 from tests.landings import deliver, one_of_each, row
 from tests.support import values
@@ -32,6 +33,12 @@ def test_a_refused_build_and_a_failed_audit_exit_with_one(spark, odd, target):
     assert main(["audit", odd], spark) == 1
 
 
+def test_an_update_with_a_missing_required_key_is_reported_and_exits_with_one(spark, landing, target):
+    assert main(["update", deliver(landing, **one_of_each(staff=[row("staff", 1, store_id=9)])), target], spark) == 1
+    assert "dim_staff.store_key" in TableSet.open(spark, f"{target}/{RUN_REPORTS}").properties["faults"]
+    assert main(["reconcile", landing, target], spark) == 0
+
+
 def test_a_report_can_be_written_whole(spark, sample_warehouse, target):
     assert main(["--output", target, "report", sample_warehouse, "top_renters"], spark) == 0
     assert spark.read.parquet(target).count() == 10

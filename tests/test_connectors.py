@@ -13,14 +13,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.loads.transfer import CODE_NAME_COLUMNS, create_catalog_tables, export_warehouse, land_database
+from reelmart.loads.transfer import create_catalog_tables, export_warehouse, land_database, operational_tables
 from reelmart.plans.model import FACT_RENTAL, STAR_NAMES
 from reelmart.reports.standard import table_sizes
 from reelmart.sources.database import Database
 from reelmart.sources.landing import SOURCE_COLUMNS, Sources
 from reelmart.sources.tables import TableSet
 from reelmart.sources.text import read_payment_text
-from tests.support import configured, values
+from tests.support import configured, stopped_at_publish, values
 
 
 @pytest.fixture
@@ -123,20 +123,24 @@ def test_a_task_that_commits_twice_doubles_no_row(spark, database, monkeypatch):
 
 def test_an_operational_database_lands_unchanged(spark, database, odd, landing):
     original = Sources.open(spark, odd)
-    for kind, name in CODE_NAME_COLUMNS.items():
-        store(database, kind, original.codes(kind).withColumnRenamed(f"{kind}_name", name))
-    for table in SOURCE_COLUMNS.keys() - {"lookup"}:
-        store(database, table, original[table])
-    land_database(database, landing, readers=2)
+    for name, rows in operational_tables(original).items():
+        store(database, name, rows)
+    with stopped_at_publish():
+        land_database(database, landing, readers=1)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        Sources.open(spark, landing)["payment"]
+    for readers in (1, 2):
+        land_database(database, landing, readers)
     landed = Sources.open(spark, landing, verify=True)
     for table in SOURCE_COLUMNS:
         assert values(landed[table]) == values(original[table])
 
 
-def test_the_warehouse_is_exported_in_dependency_order(spark, database, sample_warehouse):
+def test_the_warehouse_is_exported_in_dependency_order_and_only_once(spark, database, sample_warehouse):
     loaded = export_warehouse(sample_warehouse, database)
     assert tuple(loaded) == STAR_NAMES
     assert loaded == dict(values(table_sizes(spark, sample_warehouse)))
+    assert export_warehouse(sample_warehouse, database) == loaded | {"dim_date": 0}
     rentals = FACT_RENTAL.public(TableSet.open(spark, sample_warehouse)["fact_rental"])
     assert values(database.read(dict(rentals.dtypes), "fact_rental")) == values(rentals)
 

@@ -71,6 +71,15 @@ def test_one_giant_group_is_never_expanded(spark):
     assert values(counts) == [(2, 1), (299_999, 299_998), (300_000, 2)]
 
 
+def test_two_giant_groups_that_share_members_are_united_once(spark):
+    def cast(film, first, end):
+        return spark.range(first, end).select(F.lit(film).alias("film"), (F.col("id") * 1000).alias("actor"))
+
+    casts = cast(1, 0, 200_000).union(cast(2, 100_000, 290_000)).union(cast(3, 199_999, 200_001)).union(cast(4, -1, 1))
+    counts = partner_counts(with_group_sizes(casts)).groupBy("partners").count()
+    assert values(counts) == [(1, 1), (189_999, 90_000), (199_999, 99_999), (200_000, 1), (289_999, 100_000)]
+
+
 def influence_from_explicit_links(landing, iterations):
     actors = [actor for (actor,) in ask(landing, "SELECT actor_id FROM src_actor")]
     links = {actor: Counter() for actor in actors}

@@ -9,8 +9,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from reelmart.loads.incremental import RUN_REPORTS, update_warehouse
+from reelmart.loads.incremental import update_warehouse
 from reelmart.loads.refresh import refresh_warehouse
+from reelmart.loads.run_reports import RUN_REPORTS
 from reelmart.plans.calendar import Calendar
 from reelmart.plans.settings import Settings
 from reelmart.quality.warehouse_audits import reconciliation, warehouse_constraint_audit
@@ -144,7 +145,7 @@ def test_the_calendar_can_grow_and_facts_can_take_the_version_of_their_day(spark
     longer = replace(settings, calendar=Calendar(last_day=date(2012, 12, 31)))
     update_warehouse(spark, landing, target, longer)
     stored = TableSet.open(spark, target)
-    assert values(stored["fact_rental"], "rental_id", "customer_key") == [(0, 2), (1, 1), (2, 2), (3, 2)]
+    assert values(stored["fact_rental"], "rental_id", "customer_key") == [(0, 1), (1, 1), (2, 2), (3, 2)]
     assert stored["dim_date"].count() == 2922
     for other in (settings, replace(longer, day_rule="calendar")):
         with pytest.raises(ValueError, match="full refresh"):

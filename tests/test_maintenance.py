@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart.loads import backfills
 from reelmart.loads.dimensions import add_locations
@@ -29,23 +30,38 @@ def frame(spark, table, *rows):
     [
         backfills.customer_scd2_merge,
         backfills.dimension_upsert,
+        backfills.incremental_warehouse_load,
         backfills.key_map_extend,
         backfills.late_return_update,
         backfills.location_dedup,
     ],
 )
 def test_a_backfill_resumes_after_a_stop_and_replays_without_effect(spark, odd, target, backfill):
-    with stopped_at_publish(2):
+    is_periodic_load = backfill is backfills.incremental_warehouse_load
+    # Each of its runs publishes twice: first its report, then its tables.
+    with stopped_at_publish(4 if is_periodic_load else 2):
         backfill(spark, odd, target)
     assert TableSet.open(spark, target).version == 1
     assert all(contents(spark, target).values())
 
-    assert_as_specified(backfill, backfill(spark, odd, target), odd)
+    resumed = backfill(spark, odd, target)
+    if is_periodic_load:
+        assert values(resumed.where("run_number = 1"), "inserted_rows") == [0, 0]
+        resumed = resumed.withColumn("inserted_rows", F.expr("if(run_number = 1, row_count, inserted_rows)"))
+    assert_as_specified(backfill, resumed, odd)
     finished = contents(spark, target)
     backfill(spark, odd, target)
     assert contents(spark, target) == finished
 
 
+def test_a_replay_does_not_judge_waiting_payments_by_superseded_rentals(spark, landing, target):
+    rentals = [row("rental", 1), row("rental", 1, inventory_id=9, last_update="2010-03-01")]
+    deliver(landing, **one_of_each(rental=rentals, payment=[row("payment", 1, last_update="2010-04-01")]))
+    for _ in range(2):
+        backfills.incremental_warehouse_load(spark, landing, target)
+        assert TableSet.open(spark, target)["fact_payment"].isEmpty()
+
+
 def test_upsert_can_leave_known_members_alone(spark, landing):
     later = {"last_name": "Renamed", "last_update": "2010-06-01"}
     deliver(landing, customer=[row("customer", 2), row("customer", 2, **later), row("customer", 1, **later)])

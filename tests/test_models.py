@@ -167,12 +167,14 @@ def picks_by_customer(recommendations):
     return picks
 
 
-@pytest.mark.parametrize("chart_head", [2, 12, 1000])
-def test_recommendations_are_the_exact_best_unseen_films(spark, odd, odd_load, chart_head):
+@pytest.mark.parametrize("chart_page", [2, 12, 1000])
+def test_recommendations_are_the_exact_best_unseen_films(spark, odd, odd_load, chart_page):
     viewing = Viewing(odd)
     star = StoredStar(odd_load.tables)
-    picks = picks_by_customer(film_recommendations(spark, star, group_films=by_category, chart_head=chart_head))
+    picks = picks_by_customer(film_recommendations(spark, star, group_films=by_category, chart_page=chart_page))
     assert picks.keys() <= viewing.seen.keys()
+    head = sorted(viewing.renters, key=lambda film: (-viewing.renters[film], film))[:2]
+    assert any(set(head) <= set(seen) for seen in viewing.seen.values())
     for customer in viewing.seen:
         scores, own = viewing.scores(customer), picks[customer]
         assert [pick.pick_rank for pick in own] == list(range(1, min(10, len(scores)) + 1))

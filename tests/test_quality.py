@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from reelmart.loads.incremental import update_warehouse
 from reelmart.loads.refresh import refresh_warehouse
+from reelmart.loads.run_reports import RUN_REPORTS
 from reelmart.operators.constraints import ForeignKey
 from reelmart.plans.model import STAR_TABLES, TABLES
+from reelmart.plans.settings import Settings
 from reelmart.plans.star import StoredStar
 from reelmart.quality import screens
 from reelmart.quality.warehouse_audits import audit_star, validate_warehouse, warehouse_constraint_audit
@@ -30,21 +33,38 @@ def test_accepted_rejected_and_skipped_rows_add_up_to_the_input(spark, odd, odd_
     assert values(published["payment_alerts"], "payment_id") == sorted(bad_amounts)
 
 
-def test_a_load_can_take_cleansed_sources(spark, landing, target):
+def test_a_cleansed_warehouse_stays_cleansed_and_keeps_the_payments_of_rejected_rentals(spark, landing, target):
+    def published(folder=""):
+        return TableSet.open(spark, f"{target}/{folder}")
+
+    malformed, later = "made-up and malformed", {"last_update": "2006-01-01"}
     tables = one_of_each(
         film=[row("film", 1), row("film", 2)],
-        customer=[row("customer", 1, email="made-up and malformed")],
-        rental=[row("rental", 1, return_date="2005-01-01"), row("rental", 2, rental_date=None)],
-        payment=[row("payment", 1), row("payment", 2, amount="0")],
+        customer=[row("customer", 1, email=malformed)],
+        staff=[row("staff", 1, email=malformed)],
+        rental=[row("rental", 1, return_date="2005-01-01"), row("rental", 2, rental_date=None), row("rental", 3)],
+        payment=[row("payment", 1), row("payment", 1), row("payment", 2, amount="-4"), row("payment", 3, rental_id=2)],
         address=[row("address", 1, city_id=2)],
     )
     deliver(deliver(landing, **tables), lookup=[code("city", 2, " nEW town", 1)])
-    loaded = refresh_warehouse(spark, screens.cleansed(spark, landing, target)).tables
-    assert values(loaded["fact_rental"], "rental_id", "return_date_key") == [(1, None)]
-    assert values(loaded["fact_payment"], "payment_id") == [1]
-    assert values(loaded["dim_customer"], "email") == [None]
-    assert values(loaded["dim_location"], "city") == ["New Town"]
-    assert values(TableSet.open(spark, target)["film_review"], "film_id", "category_flagged") == [(2, True)]
+    loaded = refresh_warehouse(spark, landing, target, Settings(cleanse=True)).tables
+    assert values(loaded["fact_rental"], "rental_id", "return_date_key") == [(1, None), (3, None)]
+    assert values(loaded["fact_payment"], "payment_id") == [1, 3]
+    assert values(loaded["dim_customer"], "email") == values(loaded["dim_staff"], "email") == [None]
+    report = published(RUN_REPORTS)
+    assert values(report["film_review"], "film_id", "category_flagged") == [(2, True)]
+    assert values(report["payment_duplicates"]) == [(1, 1)]
+    assert dict(values(report["reconciliation"], "metric", "difference"))["payment_amount"] == -4
+
+    redated = row("rental", 3, rental_date="2005-02-01", return_date="2005-02-02", **later)
+    deliver(landing, rental=[redated], payment=[row("payment", 4, amount="0", **later), row("payment", 5, **later)])
+    update_warehouse(spark, landing, target)
+    assert values(published()["fact_rental"], "return_date_key") == [None, None]
+    assert values(published()["fact_payment"], "payment_id") == [1, 3, 5]
+    assert values(published()["dim_customer"], "email") == values(published()["dim_staff"], "email") == [None]
+    assert values(published()["dim_location"], "city") == ["New Town"]
+    assert values(published(RUN_REPORTS)["payment_alerts"], "payment_id") == [2, 4]
+    assert values(published(RUN_REPORTS)["cleared_returns"], "rental_id") == [1, 3]
 
 
 def test_a_published_warehouse_passes_the_audit_unchanged(spark, sample_warehouse):

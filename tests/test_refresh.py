@@ -10,10 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelmart.loads import tables as single
+from reelmart.loads.incremental import update_warehouse
 from reelmart.loads.refresh import refresh_warehouse
 from reelmart.plans.calendar import Calendar
 from reelmart.plans.model import TABLES
 from reelmart.plans.settings import Settings
+from reelmart.quality.warehouse_audits import validate_warehouse
+from reelmart.reports.as_of import point_in_time_join, revenue_by_historic_country
 from reelmart.reports.standard import monthly_revenue
 from reelmart.sources.tables import TableSet
 from tests.landings import deliver, one_of_each, row
@@ -88,6 +91,34 @@ def test_a_fact_loaded_alone_uses_the_stored_dimensions(spark, landing, target):
     assert values(single.load_fact_rental(spark, landing, target), "rental_id", "customer_key") == [(1, 2), (2, 1)]
 
 
+def test_facts_follow_customers_who_are_reloaded_without_their_versions(spark, landing, target):
+    deliver(landing, **one_of_each(rental=[row("rental", 1)], payment=[row("payment", 1)]))
+    refresh_warehouse(spark, landing, target)
+    later = {"last_update": "2006-01-01"}
+    deliver(landing, customer=[row("customer", 1, active=False, **later)], rental=[row("rental", 2, **later)])
+    update_warehouse(spark, landing, target)
+    assert values(TableSet.open(spark, target)["fact_rental"], "customer_key") == [1, 2]
+
+    assert values(single.load_dim_customer(spark, landing, target), "customer_key", "active") == [(1, False)]
+    assert values(TableSet.open(spark, target)["fact_rental"], "customer_key") == [1, 1]
+    assert set(values(validate_warehouse(spark, target), "missing_customers")) == {0, None}
+
+
+def test_a_dimension_that_would_leave_stored_facts_without_their_member_is_refused(spark, tmp_path, target):
+    single.load_fact_rental(spark, deliver(tmp_path / "first", **one_of_each(rental=[row("rental", 1)])), target)
+    single.load_dim_staff(spark, deliver(tmp_path / "second", **one_of_each(staff=[row("staff", 2)])), target)
+    (refused,) = TableSet.refused(spark, target)
+    assert refused.properties["refused_because"] == "fact_rental.staff_key (foreign_key): 1 rows"
+
+
+def test_as_of_reports_need_only_a_warehouse_with_history(spark, small_sample, target):
+    for _ in range(2):
+        assert_as_specified(single.load_historic_facts, single.load_historic_facts(spark, small_sample, target), small_sample)
+    assert_as_specified(revenue_by_historic_country, revenue_by_historic_country(spark, target), small_sample)
+    loaded = TableSet.open(spark, target)["fact_payment"].select("payment_id")
+    assert values(point_in_time_join(spark, target)) == values(point_in_time_join(spark, small_sample).join(loaded, "payment_id"))
+
+
 @pytest.mark.parametrize("load", [single.load_dim_actor, single.load_dim_location, single.load_fact_rental])
 def test_a_table_whose_keys_nobody_uses_is_replaced_entirely(spark, small_sample, odd, target, load):
     load(spark, small_sample, target)
