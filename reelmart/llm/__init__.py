@@ -1,11 +1,12 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 Nothing else in the library depends on this package. Its task code is sent along with each job, so executors need
-NumPy, PyArrow and the other third-party packages, but no copy of the library.
+NumPy, PyArrow and the other third-party packages, but no copy of the library. For that, task code is kept in functions
+and classes of its own, which refer to nothing outside this package.
 """
 
-from pyspark import cloudpickle
+import sys
 
-import reelmart
+from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(reelmart)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

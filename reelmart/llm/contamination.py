@@ -64,10 +64,12 @@ class Decontamination:
         texts = docs.select(identity("doc_id", "text").alias("doc"), "text")
         with Steps(docs.sparkSession) as steps:
             columns = f"item_id {type_of(benchmark, 'item_id')}, words array<binary>, shingles array<long>"
-            windows = steps.keep(map_texts(self._windows, benchmark.select("item_id", "text"), columns).distinct())
+            windowed = partial(_windows, window_words=self.window_words, shingle_words=self.shingle_words)
+            windows = steps.keep(map_texts(windowed, benchmark.select("item_id", "text"), columns).distinct())
             prefixes = steps.keep(self._prefixes(windows, texts))
             columns = f"doc {type_of(texts, 'doc')}, n_words long, shingle long, at long, around array<binary>"
-            probes = steps.keep(map_texts(partial(self._probes, sieve=self._sieve(prefixes)), texts, columns))
+            probed = partial(_probes, sieve=self._sieve(prefixes), window_words=self.window_words)
+            probes = steps.keep(map_texts(probed, texts, columns))
             hits = _coverage(self._occurrences(probes, prefixes))
             report = probes.where(F.col("shingle").isNull()).select("doc", "n_words").join(hits, "doc", "left")
             hit, share = F.coalesce("n_hit", F.lit(0)), self.min_share
@@ -109,37 +111,39 @@ class Decontamination:
         lengths = shingles.select(F.least(F.size("words"), F.lit(self.shingle_words))).distinct().collect()
         return _Sieve(bitmap, self.filter_bits, sorted(length for (length,) in lengths))
 
-    def _windows(self, items: pa.RecordBatch) -> Iterator[dict]:
-        words = Words.of(items["text"])
-        sizes = np.minimum(words.counts, self.window_words)
-        item, place = spread(np.where(sizes > 0, words.counts - sizes + 1, 0))
-        starts, sizes = words.offsets[item] + place, sizes[item]
-        spans = np.minimum(sizes, self.shingle_words)
-        window, offset = spread(sizes - spans + 1)
-        shingles = SpanHasher(words.hashes())(starts[window] + offset, starts[window] + offset + spans[window])
-        yield {
-            "item_id": items["item_id"].take(item),
-            "words": _word_lists(words, starts, starts + sizes),
-            "shingles": list_array(shingles.view(np.int64), offsets_of(sizes - spans + 1)),
-        }
-
-    def _probes(self, batch: pa.RecordBatch, sieve: _Sieve) -> Iterator[dict]:
-        """A row without a shingle for each document, and one for each shingle that may be in a prefix."""
-        words, blank = Words.of(batch["text"]), pa.nulls(len(batch), pa.int64())
-        around = pa.nulls(len(batch), pa.list_(pa.binary()))
-        yield {"doc": batch["doc"], "n_words": words.counts, "shingle": blank, "at": blank, "around": around}
-        for places, shingles in sieve.passing(words):
-            for part in (slice(start, start + PROBE_ROWS) for start in range(0, len(places), PROBE_ROWS)):
-                at = places[part]
-                text = np.searchsorted(words.offsets, at, "right") - 1
-                starts = np.maximum(at - self.window_words + 1, words.offsets[text])
-                yield {
-                    "doc": batch["doc"].take(text),
-                    "n_words": words.counts[text],
-                    "shingle": shingles[part],
-                    "at": at - words.offsets[text],
-                    "around": _word_lists(words, starts, np.minimum(at + self.window_words, words.offsets[text + 1])),
-                }
+
+def _windows(items: pa.RecordBatch, window_words: int, shingle_words: int) -> Iterator[dict]:
+    """The ``words`` and ``shingles`` of every window of the items."""
+    words = Words.of(items["text"])
+    sizes = np.minimum(words.counts, window_words)
+    item, place = spread(np.where(sizes > 0, words.counts - sizes + 1, 0))
+    starts, sizes = words.offsets[item] + place, sizes[item]
+    spans = np.minimum(sizes, shingle_words)
+    window, offset = spread(sizes - spans + 1)
+    shingles = SpanHasher(words.hashes())(starts[window] + offset, starts[window] + offset + spans[window])
+    yield {
+        "item_id": items["item_id"].take(item),
+        "words": _word_lists(words, starts, starts + sizes),
+        "shingles": list_array(shingles.view(np.int64), offsets_of(sizes - spans + 1)),
+    }
+
+def _probes(batch: pa.RecordBatch, sieve: _Sieve, window_words: int) -> Iterator[dict]:
+    """A row without a shingle for each document, and one for each shingle that may be in a prefix."""
+    words, blank = Words.of(batch["text"]), pa.nulls(len(batch), pa.int64())
+    around = pa.nulls(len(batch), pa.list_(pa.binary()))
+    yield {"doc": batch["doc"], "n_words": words.counts, "shingle": blank, "at": blank, "around": around}
+    for places, shingles in sieve.passing(words):
+        for part in (slice(start, start + PROBE_ROWS) for start in range(0, len(places), PROBE_ROWS)):
+            at = places[part]
+            text = np.searchsorted(words.offsets, at, "right") - 1
+            starts = np.maximum(at - window_words + 1, words.offsets[text])
+            yield {
+                "doc": batch["doc"].take(text),
+                "n_words": words.counts[text],
+                "shingle": shingles[part],
+                "at": at - words.offsets[text],
+                "around": _word_lists(words, starts, np.minimum(at + window_words, words.offsets[text + 1])),
+            }
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +59,8 @@ class NearDuplicates:
     def _classified(self, docs: DataFrame) -> DataFrame:
         keyed = docs.select("doc_id", _text_key().alias("key"), "text")
         with Steps(docs.sparkSession) as steps:
-            buckets = per_text(self._buckets, "text", "array<long>").alias("buckets")
+            banded = partial(_buckets, shingle_words=self.shingle_words, bands=self.bands, band_slots=self.band_slots)
+            buckets = per_text(banded, "text", "array<long>").alias("buckets")
             sketches = steps.keep(keyed.select("doc_id", "key", F.octet_length("text").alias("bytes"), buckets))
             components = connected_components(self._links(sketches, keyed, steps), steps).toDF("key", "component")
             members = lookup(sketches.select("doc_id", "key"), components, "key", spread_by="doc_id")
@@ -69,15 +71,15 @@ class NearDuplicates:
 
     def _links(self, sketches: DataFrame, keyed: DataFrame, steps: Steps) -> DataFrame:
         """Enough verified links between distinct texts to connect every class."""
-        spokes = _spokes(sketches, steps)
+        spokes, verifier = _spokes(sketches, steps), _Verifier(self.shingle_words, self.threshold)
         involved = spokes.select(F.explode(F.array("key", "hub")).alias("key")).distinct()
         texts = steps.keep(keyed.select("key", "text").dropDuplicates(["key"]).join(involved, "key", "left_semi"))
         pairs = spokes.select("key", "hub").distinct()
         pairs = lookup(pairs.join(texts, "key"), texts.toDF("hub", "hub_text"), "hub", spread_by="key", profile=spokes)
-        verdicts = steps.keep(pairs.mapInArrow(self._verify, "key binary, hub binary, is_stray boolean"))
+        verdicts = steps.keep(pairs.mapInArrow(verifier.verify, "key binary, hub binary, is_stray boolean"))
         tiles = self._tiles(spokes.join(verdicts, ["key", "hub"]), steps).join(texts, "key")
         by_tile = tiles.groupBy("bucket", "low", "high")
-        further = by_tile.applyInArrow(lambda tile: self._connect(tile), "key binary, other binary")
+        further = by_tile.applyInArrow(lambda tile: verifier.connect(tile), "key binary, other binary")
         return verdicts.where(~F.col("is_stray")).select("key", "hub").union(further)
 
     def _tiles(self, spokes: DataFrame, steps: Steps) -> DataFrame:
@@ -98,16 +100,27 @@ class NearDuplicates:
         met = dealt.select("bucket", "key", "is_stray", block.alias("block"), F.explode(partners).alias("partner"))
         return met.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 
-    def _buckets(self, texts: pa.Array) -> pa.Array:
-        shingles = Shingles.of(texts, self.shingle_words)
-        worded = np.diff(shingles.offsets) > 0
-        slots = shingles.signatures(self.bands * self.band_slots)[worded].reshape(-1, self.band_slots, self.bands)
-        buckets = mix(np.arange(self.bands, dtype=np.uint64))
-        for slot in range(self.band_slots):
-            buckets = mix(buckets + slots[:, slot])
-        return list_array(buckets.ravel().view(np.int64), offsets_of(worded * self.bands))
 
-    def _verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _buckets(texts: pa.Array, shingle_words: int, bands: int, band_slots: int) -> pa.Array:
+    """A hash of each band of each text's signature; none for a text without a word."""
+    shingles = Shingles.of(texts, shingle_words)
+    worded = np.diff(shingles.offsets) > 0
+    slots = shingles.signatures(bands * band_slots)[worded].reshape(-1, band_slots, bands)
+    buckets = mix(np.arange(bands, dtype=np.uint64))
+    for slot in range(band_slots):
+        buckets = mix(buckets + slots[:, slot])
+    return list_array(buckets.ravel().view(np.int64), offsets_of(worded * bands))
+
+
+@dataclass(frozen=True)
+class _Verifier:
+    """Compares whole texts exactly."""
+
+    shingle_words: int
+    threshold: float
+
+    def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Whether each text is a stray: less alike to its hub than the threshold asks."""
         for batch in batches:
             for pairs in (batch[part] for part in slices(batch["text"], batch["hub_text"])):
                 texts = pa.concat_arrays([pairs["text"], pairs["hub_text"]]).dictionary_encode()
@@ -115,7 +128,7 @@ class NearDuplicates:
                 failed = [shingles.similarity(*pair) < self.threshold for pair in texts.indices.to_numpy().reshape(2, -1).T]
                 yield pa.record_batch({"key": pairs["key"], "hub": pairs["hub"], "is_stray": failed})
 
-    def _connect(self, tile: pa.Table) -> pa.Table:
+    def connect(self, tile: pa.Table) -> pa.Table:
         """A spanning forest of a tile's links. Its settled texts are connected already, through their hub."""
         shingles = Shingles.of(tile["text"].combine_chunks(), self.shingle_words)
         is_stray, possible = tile["is_stray"].to_numpy(), shingles.similarity_bounds() >= self.threshold

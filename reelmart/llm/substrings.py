@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -60,13 +61,13 @@ class RepeatedPassages:
 
     def _removals(self, docs: DataFrame) -> DataFrame:
         rows = docs.select(identity("doc_id", "text").alias("doc"), F.struct("*").alias("row"))
-        runs = self._runs(rows.select("doc", "row.text"))
+        runs, cutter = self._runs(rows.select("doc", "row.text")), _Cutter(self.min_words, self.reach_bytes)
 
         @F.arrow_udf("text string, removed_words long, removed_spans array<struct<start: int, end: int>>")
         def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             for texts, edges in batches:
                 for part in slices(texts):
-                    yield pa.array(map(self._cut, texts[part].to_pylist(), edges[part].to_pylist()), _REMOVAL)
+                    yield pa.array(map(cutter.cut, texts[part].to_pylist(), edges[part].to_pylist()), _REMOVAL)
 
         # Only the texts that have runs are sent to Python, and only once however often the result is used.
         removal = cut.asNondeterministic()(F.when(runs.edges.isNotNull(), F.col("row.text").cast("binary")), "edges")
@@ -77,7 +78,8 @@ class RepeatedPassages:
         """Each document's ``edges``: where its runs start and end, in order, with the keeper's bytes beyond."""
         with Steps(texts.sparkSession) as steps:
             columns = f"doc {type_of(texts, 'doc')}, digest long, start int, end int"
-            chunks = steps.keep(map_texts(self._chunks, texts, columns))
+            chunked = partial(_chunks, shortest=self.shortest_chunk, longest=self.longest_chunk, min_words=self.min_words)
+            chunks = steps.keep(map_texts(chunked, texts, columns))
             counts = chunks.groupBy("digest").count()
             repeated = steps.keep(counts.where("count > 1").select("digest"))
             shared = steps.keep(lookup(chunks, repeated, "digest", spread_by="doc", how="inner"))
@@ -92,22 +94,31 @@ class RepeatedPassages:
             listed = F.sort_array(F.collect_list(F.struct("start", "at", beyond.alias("beyond"))))
             return Steps(texts.sparkSession).keep(located.groupBy("doc").agg(listed.alias("edges")))
 
-    def _chunks(self, batch: pa.RecordBatch) -> Iterator[dict]:
-        """The chunks of texts long enough to hold a passage. Their bytes run up to the next word, so neighbours touch."""
-        words = Words.of(batch["text"], WHITE_SPACE, lower=False)
-        chunks = Chunks.of(words, self.shortest_chunk, self.longest_chunk)
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()[chunks.texts]
-        is_last = chunks.ends == words.offsets[chunks.texts + 1]
-        ends = np.where(is_last, sizes, words.byte_starts.take(chunks.ends, mode="clip"))
-        wanted = words.counts[chunks.texts] >= self.min_words
-        yield {
-            "doc": batch["doc"].take(chunks.texts[wanted]),
-            "digest": chunks.digests[wanted].view(np.int64),
-            "start": words.byte_starts[chunks.starts[wanted]].astype(np.int32),
-            "end": ends[wanted].astype(np.int32),
-        }
-
-    def _cut(self, text: bytes | None, edges: list[dict] | None) -> tuple:
+
+def _chunks(batch: pa.RecordBatch, shortest: int, longest: int, min_words: int) -> Iterator[dict]:
+    """The chunks of texts long enough to hold a passage. Their bytes run up to the next word, so neighbours touch."""
+    words = Words.of(batch["text"], WHITE_SPACE, lower=False)
+    chunks = Chunks.of(words, shortest, longest)
+    sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()[chunks.texts]
+    is_last = chunks.ends == words.offsets[chunks.texts + 1]
+    ends = np.where(is_last, sizes, words.byte_starts.take(chunks.ends, mode="clip"))
+    wanted = words.counts[chunks.texts] >= min_words
+    yield {
+        "doc": batch["doc"].take(chunks.texts[wanted]),
+        "digest": chunks.digests[wanted].view(np.int64),
+        "start": words.byte_starts[chunks.starts[wanted]].astype(np.int32),
+        "end": ends[wanted].astype(np.int32),
+    }
+
+
+@dataclass(frozen=True)
+class _Cutter:
+    """Widens the runs of one text and cuts out those that are long enough."""
+
+    min_words: int
+    reach_bytes: int
+
+    def cut(self, text: bytes | None, edges: list[dict] | None) -> tuple:
         """A text without its passages, or None if it has none; then their number of words and their spans."""
         pieces, spans, words, done, length = [], [], 0, 0, 0
         for start, end in self._passages(text, edges) if edges else ():
