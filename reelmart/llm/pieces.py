@@ -12,6 +12,8 @@ those of SentencePiece's own encoder.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 from math import inf
 from typing import NamedTuple
@@ -27,12 +29,14 @@ from reelmart.llm.batches import (
     character_offsets,
     concatenated,
     list_array,
+    map_texts,
     offsets_of,
     per_text,
     slices,
     spread,
 )
 from reelmart.llm.piece_models import BYTE, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from reelmart.llm.steps import type_of
 
 # The new words of a batch are indexed in parts, which bounds the edges in memory.
 BATCH_BYTES, INDEX_BYTES = 3 << 20, 1 << 17
@@ -53,18 +57,7 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     Byte pieces that form no character become U+FFFD. A model with byte pieces and no character rules restores every
     text exactly, except that SentencePiece's own space mark, U+2581, comes back as a space.
     """
-    surfaces = pa.array([model.surface(piece) for piece in range(len(model.pieces))], pa.binary())
-    added = b" " if model.adds_space else b""
-
-    def texts(lists: pa.Array) -> pa.Array:
-        flat, offsets = lists.flatten(), lists.offsets.to_numpy()
-        known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(surfaces))), flat, None)
-        joined = pc.binary_join(list_array(surfaces.take(known), offsets - offsets[0]), b"")
-        contents = pc.if_else(lists.is_valid(), joined, None).to_pylist()
-        decoded = [None if data is None else data.removeprefix(added).decode(errors="replace") for data in contents]
-        return pa.array(decoded, pa.string())
-
-    return per_text(texts, ids, "string")
+    return per_text(_Decoder(model).decode, ids, "string")
 
 
 def tokenize(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -73,13 +66,19 @@ def tokenize(docs: DataFrame, model: PieceModel) -> DataFrame:
     A null text has null ids, no tokens and a ``round_trip``. Rows are encoded on their own and never shuffled, so null
     or repeated ids pass through. Other columns are ignored.
     """
-    encoded = docs.select("doc_id", "text", encode("text", model).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        "ids",
-        F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        decode("ids", model).eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    columns = f"doc_id {type_of(docs, 'doc_id')}, ids array<int>, n_tokens long, round_trip boolean"
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    return map_texts(partial(_tokens, encoder=_Encoder(model), decoder=_Decoder(model)), texts, columns, BATCH_BYTES)
+
+
+def _tokens(batch: pa.RecordBatch, encoder: _Encoder, decoder: _Decoder) -> Iterator[dict]:
+    ids = encoder.encode(batch["text"])
+    yield {
+        "doc_id": batch["doc_id"],
+        "ids": ids,
+        "n_tokens": pc.list_value_length(ids).fill_null(0).cast(pa.int64()),
+        "round_trip": pc.equal(decoder.decode(ids), batch["text"]).fill_null(True),
+    }
 
 
 def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
@@ -100,6 +99,22 @@ def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
     return np.argsort(ranks[:-1])
 
 
+class _Decoder:
+    """Joins the bytes that the ids stand for, less the space that the model puts before every text."""
+
+    def __init__(self, model: PieceModel) -> None:
+        self._surfaces = pa.array([model.surface(piece) for piece in range(len(model.pieces))], pa.binary())
+        self._added = b" " if model.adds_space else b""
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        flat, offsets = lists.flatten(), lists.offsets.to_numpy()
+        known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._surfaces))), flat, None)
+        joined = pc.binary_join(list_array(self._surfaces.take(known), offsets - offsets[0]), b"")
+        contents = pc.if_else(lists.is_valid(), joined, None).to_pylist()
+        texts = [None if data is None else data.removeprefix(self._added).decode(errors="replace") for data in contents]
+        return pa.array(texts, pa.string())
+
+
 class _Edges(NamedTuple):
     """Every occurrence of a piece, by end and then by start."""
 
