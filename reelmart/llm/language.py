@@ -7,9 +7,12 @@ the number of phrases estimates the text's cross-entropy, and the language that
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -141,8 +144,8 @@ def train_language_identifier(docs: DataFrame, *, excerpts: int = 200, max_langu
     start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))).cast("int") + 1
     passage = F.make_valid_utf8(F.substring("text", start, EXCERPT_CHARS))
     passages = labelled.select("lang", draw.alias("draw"), passage.alias("passage"))
-    # Spark applies a limit on the rank inside each task as well, so a dominant language is not shuffled whole.
-    ranked = passages.distinct().withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    shortlisted = passages.mapInPandas(partial(_lowest_draws, count=excerpts), passages.schema).distinct()
+    ranked = shortlisted.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     sample = ranked.where(F.col("rank") <= excerpts).groupBy("lang").agg(F.sort_array(F.collect_list("passage")))
     languages = sample.orderBy("lang").limit(max_languages + 1).collect()
     if len(languages) > max_languages:
@@ -151,6 +154,14 @@ def train_language_identifier(docs: DataFrame, *, excerpts: int = 200, max_langu
     return LanguageIdentifier({lang: SuffixAutomaton.of(sample) for lang, sample in samples.items()})
 
 
+def _lowest_draws(batches: Iterator[pd.DataFrame], count: int) -> Iterator[pd.DataFrame]:
+    """A task's first ``count`` distinct passages of each language, so that a dominant one is not shuffled whole."""
+    kept = []
+    for batch in batches:
+        kept = [pd.concat([*kept, batch]).drop_duplicates().sort_values("draw").groupby("lang").head(count)]
+    yield from kept
+
+
 def _normalised(texts: pa.Array) -> pa.Array:
     """The words of each text in lower case, each after one space."""
     words = Words.of(pc.utf8_lower(texts))
