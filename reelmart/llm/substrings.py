@@ -75,24 +75,34 @@ class RepeatedPassages:
         return cuts.withColumn("removal", cuts.removal.withField("text", F.coalesce("removal.text", "row.text")))
 
     def _runs(self, texts: DataFrame) -> DataFrame:
-        """Each document's ``edges``: where its runs start and end, in order, with the keeper's bytes beyond."""
+        """Each document's ``edges``: where its runs start and end, in order, with the keeper's bytes beyond.
+
+        A keeper is asked once for each place, so even a passage that all documents share moves no text twice.
+        """
+        place, at, reach = ["keeper", "keeper_at", "is_end"], F.col("keeper_at"), F.lit(self.reach_bytes)
+        contents = texts.select(F.col("doc").alias("keeper"), F.col("text").cast("binary").alias("content"))
+        before = F.substring("content", F.greatest(at - reach, F.lit(0)) + 1, F.least(at, reach))
+        beyond = F.when(F.col("is_end"), F.substring("content", at + 1, reach)).otherwise(before)
+        with Steps(texts.sparkSession) as steps:
+            edges = self._run_edges(texts, steps)
+            asked = edges.select(*place).distinct().join(contents.dropDuplicates(["keeper"]), "keeper")
+            surroundings = steps.keep(asked.select(*place, beyond.alias("beyond")))
+            located = lookup(edges, surroundings, place, spread_by="doc", how="inner")
+            listed = F.sort_array(F.collect_list(F.struct("start", "at", "beyond")))
+            return Steps(texts.sparkSession).keep(located.groupBy("doc").agg(listed.alias("edges")))
+
+    def _run_edges(self, texts: DataFrame, result: Steps) -> DataFrame:
+        """Deduplicate the chunks by their digests, and keep only the edges of the runs of repeated ones."""
+        columns = f"doc {type_of(texts, 'doc')}, digest long, start int, end int"
+        chunked = partial(_chunks, shortest=self.shortest_chunk, longest=self.longest_chunk, min_words=self.min_words)
         with Steps(texts.sparkSession) as steps:
-            columns = f"doc {type_of(texts, 'doc')}, digest long, start int, end int"
-            chunked = partial(_chunks, shortest=self.shortest_chunk, longest=self.longest_chunk, min_words=self.min_words)
-            chunks = steps.keep(map_texts(chunked, texts, columns))
-            counts = chunks.groupBy("digest").count()
-            repeated = steps.keep(counts.where("count > 1").select("digest"))
-            shared = steps.keep(lookup(chunks, repeated, "digest", spread_by="doc", how="inner"))
+            with Steps(texts.sparkSession) as first_steps:
+                chunks = first_steps.keep(map_texts(chunked, texts, columns))
+                repeated = first_steps.keep(chunks.groupBy("digest").count().where("count > 1").select("digest"))
+                shared = steps.keep(lookup(chunks, repeated, "digest", spread_by="doc", how="inner"))
             keepers = shared.groupBy("digest").agg(F.min(F.struct("doc", "start", "end")).alias("first"))
             repeats = lookup(shared, steps.keep(keepers), "digest", spread_by="doc").where("doc <> first.doc")
-            edges = steps.keep(_edges(repeats))
-            contents = texts.select(F.col("doc").alias("keeper"), F.col("text").cast("binary").alias("content"))
-            at, reach = F.col("keeper_at"), F.lit(self.reach_bytes)
-            before = F.substring("content", F.greatest(at - reach, F.lit(0)) + 1, F.least(at, reach))
-            beyond = F.when(F.col("is_end"), F.substring("content", at + 1, reach)).otherwise(before)
-            located = lookup(edges, contents.dropDuplicates(["keeper"]), "keeper", spread_by="doc", how="inner")
-            listed = F.sort_array(F.collect_list(F.struct("start", "at", beyond.alias("beyond"))))
-            return Steps(texts.sparkSession).keep(located.groupBy("doc").agg(listed.alias("edges")))
+            return result.keep(_edges(repeats))
 
 
 def _chunks(batch: pa.RecordBatch, shortest: int, longest: int, min_words: int) -> Iterator[dict]:
