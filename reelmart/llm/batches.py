@@ -11,13 +11,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Array code needs some tens of bytes for each byte of text, so this bounds the memory of a task.
 SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, which bounds the number of very short rows in a slice.
 ROW_BYTES = 256
+# A task holds its Arrow batch in the JVM and in Python, so Spark's default of 64 MB costs memory and gains nothing here.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
 def slices(*columns: pa.Array, limit: int = SLICE_BYTES, row_bytes: int = ROW_BYTES) -> Iterator[slice]:
@@ -43,6 +45,7 @@ def per_text(
             for rows in slices(texts, limit=limit):
                 yield function(texts[rows])
 
+    _bound_batches(SparkSession.active())
     return apply(text)
 
 
@@ -56,9 +59,16 @@ def map_texts(
             for part in slices(batch["text"], limit=limit):
                 yield from map(pa.record_batch, function(batch[part]))
 
+    _bound_batches(rows.sparkSession)
     return rows.mapInArrow(apply, returns)
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Choose the size of Arrow batches, unless the session has."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
+
+
 def concatenated(texts: pa.Array, padding: bytes = b"") -> tuple[bytes, np.ndarray]:
     """The bytes of all texts, each after ``padding``, and the offsets that part them. A null text is empty."""
     padded = pc.binary_join_element_wise(padding, texts.cast(pa.binary()).fill_null(b""), b"")
