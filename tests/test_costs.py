@@ -17,7 +17,6 @@ from reelmart.operators.joins import ID_RANGES, narrowed_to
 from reelmart.quality.screens import quality_rule_summary
 from reelmart.reports.standard import kpis
 from reelmart.reports.suites import refresh_dashboard
-from reelmart.sources.tables import TableSet
 from reelmart.streaming.facts import stream_rental_facts
 from tests.landings import deliver, one_of_each, row
 from tests.support import plan_of, values
