@@ -1,13 +1,15 @@
 """Near-duplicate detection by ProbMinHash signatures, banding and exact verification.
 
-Two texts are linked if they share a bucket, that is one band of their signatures, and their exact similarity reaches
-the threshold. A class is a connected component of the links. The pairs within a bucket are never listed:
+Two texts are candidates if they share a bucket, that is one band of their signatures, and are linked if their exact
+similarity reaches the threshold. A class is a connected component of the links. The pairs within a bucket are never
+listed, and no bucket is capped:
 
 1. Exact copies collapse into one text.
-2. Each text is verified against one member of each of its buckets, the hub. That is linear in a bucket's size, and
-   settles every bucket whose members are alike.
-3. Only the strays, which failed against the hub, can still add a link. They meet the rest of their bucket in tiles
-   of a bounded size, and a tile returns just enough links to connect its texts. No bucket is capped.
+2. Each bucket's most central member is its hub, and the other members of a hub's buckets are its circle. Every text is
+   verified against its hubs. That is linear, and settles any number of near copies of one original.
+3. Only the strays, which failed against a hub, can still add a link. They meet the rest of the circle in tiles of a
+   bounded size, and a tile returns just enough links to connect its texts.
+4. A crowded circle is first split by an exact prefix filter, so texts that share only boilerplate never meet.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm.batches import list_array, offsets_of, per_text, slices
@@ -28,6 +31,9 @@ from reelmart.llm.words import mix
 from reelmart.operators.components import connected_components
 from reelmart.operators.joins import lookup
 
+# The part of a circle for the texts that may be linked through the hub's own shingles; without a split, for all texts.
+CORE = 0
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -37,9 +43,11 @@ class NearDuplicates:
     threshold: float = 0.8
     bands: int = 32
     band_slots: int = 6
-    # A tile holds two blocks, each of about this many texts or bytes at most.
+    # These only shape the work. A tile holds two blocks, each of about so many texts or bytes at most, and a circle of
+    # more than crowd_texts is split.
     block_texts: int = 256
     block_bytes: int = 1 << 20
+    crowd_texts: int = 4096
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, the smallest id in its class as ``class_id``, and the rows in it as ``class_size``.
@@ -51,53 +59,57 @@ class NearDuplicates:
         return self._classified(docs).select("doc_id", F.col("leader.doc_id").alias("class_id"), "class_size")
 
     def drop(self, docs: DataFrame) -> DataFrame:
-        """Exactly one row of each class, with all its columns: one with the smallest id, and then the smallest digest."""
+        """Exactly one row of each class, with all its columns: by the smallest id, and then the smallest digest."""
         leaders = self._classified(docs).where(F.col("leader") == _precedence("doc_id", F.col("key")))
         rows = docs.select(_precedence("doc_id", _text_key()).alias("leader"), F.struct("*").alias("row"))
         return rows.dropDuplicates(["leader"]).join(leaders.select("leader").distinct(), "leader").select("row.*")
 
     def _classified(self, docs: DataFrame) -> DataFrame:
         keyed = docs.select("doc_id", _text_key().alias("key"), "text")
+        banded = partial(_buckets, shingle_words=self.shingle_words, bands=self.bands, band_slots=self.band_slots)
         with Steps(docs.sparkSession) as steps:
-            banded = partial(_buckets, shingle_words=self.shingle_words, bands=self.bands, band_slots=self.band_slots)
             buckets = per_text(banded, "text", "array<long>").alias("buckets")
-            sketches = steps.keep(keyed.select("doc_id", "key", F.octet_length("text").alias("bytes"), buckets))
-            components = connected_components(self._links(sketches, keyed, steps), steps).toDF("key", "component")
+            sketches = steps.keep(keyed.select("doc_id", "key", buckets))
+            links = self._links(_spokes(sketches, steps), keyed, steps)
+            components = connected_components(links, steps).toDF("key", "component")
             members = lookup(sketches.select("doc_id", "key"), components, "key", spread_by="doc_id")
             members = steps.keep(members.withColumn("component", F.coalesce("component", "key")))
             leader = F.min(_precedence("doc_id", F.col("key"))).alias("leader")
             leaders = members.groupBy("component").agg(leader, F.count("*").alias("class_size"))
             return Steps(docs.sparkSession).keep(lookup(members, leaders, "component", spread_by="doc_id"))
 
-    def _links(self, sketches: DataFrame, keyed: DataFrame, steps: Steps) -> DataFrame:
+    def _links(self, spokes: DataFrame, keyed: DataFrame, steps: Steps) -> DataFrame:
         """Enough verified links between distinct texts to connect every class."""
-        spokes, verifier = _spokes(sketches, steps), _Verifier(self.shingle_words, self.threshold)
+        verifier = _Verifier(self.shingle_words, self.threshold)
         involved = spokes.select(F.explode(F.array("key", "hub")).alias("key")).distinct()
         texts = steps.keep(keyed.select("key", "text").dropDuplicates(["key"]).join(involved, "key", "left_semi"))
-        pairs = spokes.select("key", "hub").distinct()
-        pairs = lookup(pairs.join(texts, "key"), texts.toDF("hub", "hub_text"), "hub", spread_by="key", profile=spokes)
-        verdicts = steps.keep(pairs.mapInArrow(verifier.verify, "key binary, hub binary, is_stray boolean"))
-        tiles = self._tiles(spokes.join(verdicts, ["key", "hub"]), steps).join(texts, "key")
-        by_tile = tiles.groupBy("bucket", "low", "high")
-        further = by_tile.applyInArrow(lambda tile: verifier.connect(tile), "key binary, other binary")
+        circles = spokes.groupBy("hub").agg((F.count("*") > self.crowd_texts).alias("is_crowded"))
+        hubs = texts.toDF("hub", "hub_text").join(circles, "hub")
+        pairs = lookup(spokes.join(texts, "key"), hubs, "hub", spread_by="key", profile=spokes)
+        columns = "key binary, hub binary, bytes long, is_stray boolean, parts array<long>"
+        verdicts = steps.keep(pairs.mapInArrow(verifier.verify, columns))
+        tiles = self._tiles(verdicts, steps).join(texts, "key").groupBy("hub", "part", "low", "high")
+        further = tiles.applyInArrow(lambda tile: verifier.connect(tile), "key binary, other binary")
         return verdicts.where(~F.col("is_stray")).select("key", "hub").union(further)
 
-    def _tiles(self, spokes: DataFrame, steps: Steps) -> DataFrame:
-        """Deal the texts of unsettled buckets into blocks, strays first; each block of strays meets every other block."""
-        spokes, stray = steps.keep(spokes), F.col("is_stray")
+    def _tiles(self, verdicts: DataFrame, steps: Steps) -> DataFrame:
+        """Deal each part of a circle into blocks, strays first. Two blocks meet if one of them holds strays."""
+        members = verdicts.select("key", "hub", "bytes", "is_stray", F.explode("parts").alias("part"))
+        stray, draw = F.col("is_stray"), F.xxhash64("key")
         load = F.least(F.greatest(F.col("bytes") / self.block_bytes, F.lit(1 / self.block_texts)), F.lit(1))
-        sizes = spokes.groupBy("bucket").agg(
+        parts = members.groupBy("hub", "part").agg(
             F.ceil(F.sum(F.when(stray, load))).alias("stray_blocks"),
             F.ceil(F.sum(F.when(stray, 0).otherwise(load))).alias("settled_blocks"),
             F.count("*").alias("texts"),
+            F.bit_xor(draw).alias("roster"),
         )
-        unsettled = steps.keep(sizes.where("stray_blocks > 0 AND texts > 1"))
-        strays, settled, draw = F.col("stray_blocks"), F.col("settled_blocks"), F.xxhash64("key")
+        unsettled = steps.keep(parts.where("stray_blocks > 0 AND texts > 1").dropDuplicates(["hub", "roster"]))
+        strays, settled = F.col("stray_blocks"), F.col("settled_blocks")
         block = F.when(stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, settled))
-        others = F.array_remove(F.sequence(F.lit(0), strays + settled - 1), block)
+        others = F.array_remove(F.sequence(F.lit(0), strays + F.when(stray, settled).otherwise(0) - 1), block)
         partners = F.when(strays + settled == 1, F.array(block)).otherwise(others)
-        dealt = lookup(spokes, unsettled, "bucket", spread_by="key", how="inner")
-        met = dealt.select("bucket", "key", "is_stray", block.alias("block"), F.explode(partners).alias("partner"))
+        dealt = lookup(members, unsettled, ["hub", "part"], spread_by="key", how="inner")
+        met = dealt.select("hub", "part", "key", "is_stray", block.alias("block"), F.explode(partners).alias("partner"))
         return met.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 
 
@@ -112,6 +124,22 @@ def _buckets(texts: pa.Array, shingle_words: int, bands: int, band_slots: int) -
     return list_array(buckets.ravel().view(np.int64), offsets_of(worded * bands))
 
 
+def _spokes(sketches: DataFrame, result: Steps) -> DataFrame:
+    """Each text's ``key`` with every ``hub`` in whose circle it is.
+
+    A hub is the member whose buckets are the fullest in all, because an original meets its copies more often than
+    they meet each other.
+    """
+    members = sketches.dropDuplicates(["key"]).select("key", F.explode("buckets").alias("bucket"))
+    with Steps(sketches.sparkSession) as steps:
+        sizes = steps.keep(members.groupBy("bucket").count().where("count > 1"))
+        # A text is in many buckets, so hardly any reaches the share that lookups salt. Adaptive execution splits them.
+        reach = F.sum("count").over(Window.partitionBy("key")).alias("reach")
+        shared = steps.keep(members.join(sizes, "bucket").select("bucket", "key", reach))
+        hubs = steps.keep(shared.groupBy("bucket").agg(F.max(F.struct("reach", "key"))["key"].alias("hub")))
+        return result.keep(shared.join(hubs, "bucket").where("key <> hub").select("key", "hub").distinct())
+
+
 @dataclass(frozen=True)
 class _Verifier:
     """Compares whole texts exactly."""
@@ -120,13 +148,24 @@ class _Verifier:
     threshold: float
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Whether each text is a stray: less alike to its hub than the threshold asks."""
+        """Whether each text is a stray in its hub's circle, and the parts of the circle that it belongs to."""
         for batch in batches:
-            for pairs in (batch[part] for part in slices(batch["text"], batch["hub_text"])):
+            for pairs in (batch[rows] for rows in slices(batch["text"], batch["hub_text"])):
                 texts = pa.concat_arrays([pairs["text"], pairs["hub_text"]]).dictionary_encode()
                 shingles = Shingles.of(texts.dictionary, self.shingle_words)
-                failed = [shingles.similarity(*pair) < self.threshold for pair in texts.indices.to_numpy().reshape(2, -1).T]
-                yield pa.record_batch({"key": pairs["key"], "hub": pairs["hub"], "is_stray": failed})
+                places, crowded = texts.indices.to_numpy().reshape(2, -1).T, pairs["is_crowded"].to_pylist()
+                verdicts = {
+                    "key": pairs["key"],
+                    "hub": pairs["hub"],
+                    "bytes": pc.binary_length(pairs["text"]).cast(pa.int64()),
+                    "is_stray": [shingles.similarity(*pair) < self.threshold for pair in places],
+                    "parts": [self._parts(shingles, *pair) if split else [CORE] for pair, split in zip(places, crowded)],
+                }
+                yield pa.record_batch(verdicts)
+
+    def _parts(self, shingles: Shingles, text: int, hub: int) -> list[int]:
+        novel, needs_more = shingles.prefix(text, hub, self.threshold)
+        return novel.view(np.int64).tolist() + [CORE] * needs_more
 
     def connect(self, tile: pa.Table) -> pa.Table:
         """A spanning forest of a tile's links. Its settled texts are connected already, through their hub."""
@@ -142,17 +181,6 @@ class _Verifier:
         return pa.table({"key": tile["key"].take(first), "other": tile["key"].take(second)})
 
 
-def _spokes(sketches: DataFrame, steps: Steps) -> DataFrame:
-    """Each ``bucket`` with its ``hub`` and one other member's ``key`` and ``bytes``. Equal buckets count once."""
-    members = sketches.dropDuplicates(["key"]).select("key", "bytes", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(
-        F.min("key").alias("hub"), F.bit_xor(F.xxhash64("key")).alias("members"), F.count("*").alias("texts")
-    )
-    hubs = steps.keep(shared.where("texts > 1").groupBy("hub", "members").agg(F.min("bucket").alias("bucket")))
-    # A text is in many buckets, so no bucket reaches the share that lookups salt. Adaptive execution splits the largest.
-    return steps.keep(members.join(hubs.drop("members"), "bucket").where("key <> hub"))
-
-
 def _text_key() -> Column:
     """128 bits of the text's SHA-256."""
     return F.unhex(F.substring(F.sha2(F.coalesce("text", F.lit("")), 256), 1, 32))

@@ -86,6 +86,18 @@ class Shingles:
         y_before = self.weights[right].sum() - y[::-1].cumsum()[::-1]
         return round(float(np.sum(1 / (x_from_here / x + y_before / y))), 12)
 
+    def prefix(self, text: int, common: int, threshold: float) -> tuple[np.ndarray, bool]:
+        """The shingles in a text's prefix that the text ``common`` lacks, and whether the prefix has others as well.
+
+        Shingles are ordered by their hashes, with those of ``common`` last. Texts as alike as ``threshold`` differ in
+        at most ``1 - threshold`` of either's weight, so prefixes of more than that hold the first shingle they share.
+        """
+        own, other = (slice(self.offsets[each], self.offsets[each + 1]) for each in (text, common))
+        is_novel = ~np.isin(self.hashes[own], self.hashes[other], assume_unique=True)
+        before = np.append(0, self.weights[own][is_novel].cumsum()) / self.weights[own].sum()
+        within = (1 - before).round(12) >= threshold
+        return self.hashes[own][is_novel][within[:-1]], bool(within[-1])
+
     def similarity_bounds(self) -> np.ndarray:
         """An upper bound on the similarity of every two texts, which is tight where no shingle repeats.
 

@@ -54,7 +54,17 @@ def test_signatures_estimate_the_weighted_similarity_in_any_batch():
     assert (Shingles.of(pa.array([prose(50_000, 1), texts[3]]), 5).signatures(4096)[1] == signatures[3]).all()
 
 
-@pytest.mark.parametrize("search", [NearDuplicates(), NearDuplicates(block_texts=8)])
+def test_prefixes_part_texts_that_share_only_boilerplate():
+    frame = prose(140, "boilerplate")
+    texts = [f"{frame} {prose(60, 0)}", f"{frame} {prose(60, 1)}", f"{frame} {prose(60, 2)}", f"x {frame} {prose(60, 2)} y", frame]
+    shingles = Shingles.of(pa.array(texts), 5)
+    (other, _), (first, needs_more), (twin, _), bare = (shingles.prefix(text, 0, 0.8) for text in (1, 2, 3, 4))
+    assert len(first) == 40 and not needs_more
+    assert set(first) & set(twin) and not set(first) & set(other)
+    assert not len(bare[0]) and bare[1]
+
+
+@pytest.mark.parametrize("search", [NearDuplicates(), NearDuplicates(block_texts=8), NearDuplicates(crowd_texts=0)])
 def test_classes_are_those_of_all_pairs(spark, search, request):
     if search.block_texts == 8:
         request.getfixturevalue("no_broadcast")
@@ -64,7 +74,8 @@ def test_classes_are_those_of_all_pairs(spark, search, request):
     twins, chain = [edited(words, 1, draw) for words in family[:30]], [invented_words(100, "chain")]
     while len(chain) < 30:
         chain.append(edited(chain[-1], 2, draw))
-    texts = [" ".join(words) for words in family + twins + chain] + [prose(80, "shared") + prose(20, n) for n in range(20)]
+    framed = [f"{prose(75, 'boilerplate')} {prose(25, number // 2)} {number}" for number in range(40)]
+    texts = [" ".join(words) for words in family + twins + chain] + framed
     expected, bags = list(range(len(texts))), [weights(text) for text in texts]
     for a, b in combinations(range(len(texts)), 2):
         if similarity(bags[a], bags[b]) >= 0.8 - 1e-12:
