@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.batches import list_array, offsets_of, per_text, slices
 from reelmart.llm.shingles import Shingles
-from reelmart.llm.steps import Steps
+from reelmart.llm.steps import Steps, sieved
 from reelmart.llm.words import mix
 from reelmart.operators.components import connected_components
 from reelmart.operators.joins import lookup
@@ -81,8 +81,9 @@ class NearDuplicates:
     def _links(self, spokes: DataFrame, keyed: DataFrame, steps: Steps) -> DataFrame:
         """Enough verified links between distinct texts to connect every class."""
         verifier = _Verifier(self.shingle_words, self.threshold)
-        involved = spokes.select(F.explode(F.array("key", "hub")).alias("key")).distinct()
-        texts = steps.keep(keyed.select("key", "text").dropDuplicates(["key"]).join(involved, "key", "left_semi"))
+        involved = spokes.select(F.explode(F.array("key", "hub")).alias("key"))
+        likely = sieved(keyed.select("key", "text"), involved, "key").dropDuplicates(["key"])
+        texts = steps.keep(likely.join(involved.distinct(), "key", "left_semi"))
         circles = spokes.groupBy("hub").agg((F.count("*") > self.crowd_texts).alias("is_crowded"))
         hubs = texts.toDF("hub", "hub_text").join(circles, "hub")
         pairs = lookup(spokes.join(texts, "key"), hubs, "hub", spread_by="key", profile=spokes)
@@ -135,7 +136,7 @@ def _spokes(sketches: DataFrame, result: Steps) -> DataFrame:
         sizes = steps.keep(members.groupBy("bucket").count().where("count > 1"))
         # A text is in many buckets, so hardly any reaches the share that lookups salt. Adaptive execution splits them.
         reach = F.sum("count").over(Window.partitionBy("key")).alias("reach")
-        shared = steps.keep(members.join(sizes, "bucket").select("bucket", "key", reach))
+        shared = steps.keep(sieved(members, sizes, "bucket").join(sizes, "bucket").select("bucket", "key", reach))
         hubs = steps.keep(shared.groupBy("bucket").agg(F.max(F.struct("reach", "key"))["key"].alias("hub")))
         return result.keep(shared.join(hubs, "bucket").where("key <> hub").select("key", "hub").distinct())
 

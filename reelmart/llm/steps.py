@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from reelmart.files import Scratch
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A sieve has at most this many cells of 64 bits, which is the bound on its broadcast.
+SIEVE_CELLS = 1 << 20
 
 
 @contextmanager
@@ -32,6 +34,18 @@ class Steps(Scratch):
             return super().keep(rows)
 
 
+def sieved(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """All ``rows`` whose column ``on`` is among the ``keys``, and a few others, without shuffling any of them.
+
+    This spares the exact join that follows most of its input. The keys are hashed into a bitmap of a fixed size, so
+    beyond some tens of millions of them it lets ever more rows through.
+    """
+    cell = F.pmod(F.shiftright(F.xxhash64(on), 6), F.lit(SIEVE_CELLS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(on), F.lit(64)).cast("int"))
+    bitmap = keys.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (cell == F.col("_cell")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def identity(id_column: str, text_column: str) -> Column:
     """A join key for documents that is never null and tells apart different texts under one id, or under none."""
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("variant"))
