@@ -39,7 +39,7 @@ from reelmart.llm.piece_models import BYTE, NORMAL, SPACE_MARK, UNKNOWN, PieceMo
 from reelmart.llm.steps import type_of
 
 # The new words of a batch are indexed in parts, which bounds the edges in memory.
-BATCH_BYTES, INDEX_BYTES = 3 << 20, 1 << 17
+BATCH_BYTES, INDEX_BYTES = 3 << 20, 1 << 18
 # A task forgets the words it has segmented, and the pairs of pieces it has tried, beyond these bounds.
 REMEMBERED_BYTES, REMEMBERED_PAIRS = 32 << 20, 500_000
 # SentencePiece scores an unknown character this far below its worst piece.
@@ -176,13 +176,10 @@ class _Encoder:
     def _segmented(self, words: pa.Array) -> pa.Array:
         """Follow the best path through the words backwards, and spell out its unknown characters."""
         text = "\0".join(words.to_pylist()) + "\0"
-        relax = self._relax_by_merges if self._model.is_bpe else self._relax_by_score
-        last = np.array(relax(self._edges(text)))
-        steps, path = self._lengths[last].tolist(), [len(text)]
-        while end := path[-1]:
-            path.append(end - steps[end])
-        places = np.array(path[::-1])
-        ids, gaps = last[places[1:]], np.searchsorted(places, np.cumsum(pc.utf8_length(words).to_numpy() + 1)) - 1
+        sizes, edges = pc.utf8_length(words).to_numpy() + 1, self._edges(text)
+        last = self._relax_by_merges(edges, sizes) if self._model.is_bpe else self._relax_by_score(edges)
+        places = _path(self._lengths[last], offsets_of(sizes))
+        ids, gaps = last[places[1:]], np.searchsorted(places, np.cumsum(sizes)) - 1
         is_unknown, data = ids == self._unknown, np.frombuffer(text.encode(), np.uint8)
         is_unknown[gaps] = False
         byte_places = character_offsets(data)[places]
@@ -208,24 +205,40 @@ class _Encoder:
         ends = packed // self._width + 1
         return _Edges(ends - self._lengths[ids], ends, ids)
 
-    def _relax_by_score(self, edges: _Edges) -> list[int]:
+    def _relax_by_score(self, edges: _Edges) -> np.ndarray:
         scores = list(self._model.scores)
         scores[self._unknown] = min(scores[piece] for piece in self._ids) - UNKNOWN_PENALTY
         best, last = [0.0] + [-inf] * edges.ends[-1], [self._unknown] * (edges.ends[-1] + 1)
         for start, end, piece in zip(*map(memoryview, edges)):
             if best[start] + scores[piece] > best[end]:
                 best[end], last[end] = best[start] + scores[piece], piece
+        return np.array(last)
+
+    def _relax_by_merges(self, edges: _Edges, word_sizes: np.ndarray) -> np.ndarray:
+        """Exactly one edge into a position may follow the piece before it: the single character, if no longer one.
+
+        Longer edges reach back two positions or more, so all words advance side by side, two positions at a time.
+        """
+        is_single = edges.ends - edges.starts == 1
+        last = np.append(self._unknown, edges.ids[is_single])
+        starts, ends, ids = (column[~is_single] for column in edges)
+        turns = spread(word_sizes)[1][ends - 1] // 2
+        order = np.argsort(turns.astype(np.min_scalar_type(word_sizes.max())), kind="stable")
+        for due in np.split(order, np.flatnonzero(np.diff(turns[order])) + 1):
+            fitting = due[self._stable.among(last[starts[due]], ids[due])]
+            last[ends[fitting]] = ids[fitting]
         return last
 
-    def _relax_by_merges(self, edges: _Edges) -> list[int]:
-        """Exactly one edge into a position may follow the piece before it: the single character, if no longer one."""
-        last, stable, count = [self._unknown], self._stable, len(self._lengths)
-        starts, ids = memoryview(edges.starts), memoryview(edges.ids)
-        for character, edge in enumerate(np.flatnonzero(np.diff(edges.ends, prepend=0)).tolist()):
-            while (start := starts[edge]) < character and not stable[last[start] * count + ids[edge]]:
-                edge += 1
-            last.append(ids[edge])
-        return last
+
+def _path(steps: np.ndarray, word_offsets: np.ndarray) -> np.ndarray:
+    """The positions that are reached from the end of each word by going back ``steps[position]`` again and again."""
+    reached, places = np.zeros(len(steps), bool), word_offsets[1:]
+    reached[0] = True
+    while len(places):
+        reached[places] = True
+        places = places - steps[places]
+        places = places[~reached[places]]
+    return np.flatnonzero(reached)
 
 
 class _StablePairs(dict):
@@ -235,6 +248,11 @@ class _StablePairs(dict):
         self._texts = texts
         self._ranks = dict(zip(texts, scores))
 
+    def among(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """The answer for each of many pairs."""
+        pairs = pa.array(lefts * len(self._texts) + rights).dictionary_encode()
+        return np.fromiter(map(self.__getitem__, pairs.dictionary.to_numpy().tolist()), bool)[pairs.indices.to_numpy()]
+
     def __missing__(self, pair: int) -> bool:
         if len(self) >= REMEMBERED_PAIRS:
             self.clear()
@@ -244,10 +262,14 @@ class _StablePairs(dict):
 
     def _merged(self, text: str) -> list[str]:
         """Merge the best pair of neighbours, the leftmost of equals, until none forms a piece."""
-        symbols = list(text)
-        while ranks := [self._ranks.get(first + second, -inf) for first, second in pairwise(symbols)]:
-            if (best := max(ranks)) == -inf:
-                break
+        symbols, rank = list(text), self._ranks.get
+        ranks = [rank(first + second, -inf) for first, second in pairwise(symbols)]
+        while ranks and (best := max(ranks)) > -inf:
             at = ranks.index(best)
             symbols[at] += symbols.pop(at + 1)
+            del ranks[at]
+            if at > 0:
+                ranks[at - 1] = rank(symbols[at - 1] + symbols[at], -inf)
+            if at < len(ranks):
+                ranks[at] = rank(symbols[at] + symbols[at + 1], -inf)
         return symbols
