@@ -1,16 +1,20 @@
 """Removal of passages that repeat across documents, by deduplicating content-defined chunks.
 
-Only digests and offsets are shuffled to find repeats. The first document to hold a chunk, by id, keeps it. In any other
-document, neighbouring chunks with the same keeper form a run. A passage seldom starts or ends at a cut, so both ends of
-a run are widened word by word for as long as they agree with the keeper. Runs that then have enough words are removed.
+Only digests and offsets are shuffled to find repeats. The first occurrence of a chunk, by id and place, keeps it. The
+other occurrences form runs, of chunks that are neighbours both there and in their keeper.
+
+A passage seldom starts or ends at a cut, and its chunks may have different keepers. So the windows of ``min_words``
+that lie across a seam, which is an end of a run or the same place in its keeper, are deduplicated in turn. Every window
+holds a whole chunk. Unless a run covers a repeated window, both it and its first occurrence therefore lie across a seam.
+The result is that of comparing all windows, but for collisions of the 64-bit digests.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +25,9 @@ from pyspark.sql import functions as F
 from reelmart.llm.batches import map_texts, slices
 from reelmart.llm.chunks import GEAR_WINDOW, Chunks
 from reelmart.llm.steps import Steps, identity, type_of
-from reelmart.llm.words import WHITE_SPACE, Words
+from reelmart.llm.words import WHITE_SPACE, SpanHasher, Words
 from reelmart.operators.joins import lookup
 
-_WORD = re.compile(rb"\S+")
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _REMOVAL = pa.struct([("text", pa.string()), ("removed_words", pa.int64()), ("removed_spans", _SPANS)])
 
@@ -36,8 +39,6 @@ class RepeatedPassages:
     min_words: int = 50
     shortest_chunk: int = 8
     longest_chunk: int = 16
-    # How far a run is widened at either end: about ``min_words``, so that one chunk is enough to find a passage.
-    reach_bytes: int = 400
 
     def __post_init__(self) -> None:
         if not 0 < self.shortest_chunk <= self.longest_chunk <= (self.min_words - GEAR_WINDOW) // 2:
@@ -61,123 +62,128 @@ class RepeatedPassages:
 
     def _removals(self, docs: DataFrame) -> DataFrame:
         rows = docs.select(identity("doc_id", "text").alias("doc"), F.struct("*").alias("row"))
-        runs, cutter = self._runs(rows.select("doc", "row.text")), _Cutter(self.min_words, self.reach_bytes)
+        found = self._passages(rows.select("doc", "row.text"))
 
         @F.arrow_udf("text string, removed_words long, removed_spans array<struct<start: int, end: int>>")
         def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            for texts, edges in batches:
+            for texts, passages in batches:
                 for part in slices(texts):
-                    yield pa.array(map(cutter.cut, texts[part].to_pylist(), edges[part].to_pylist()), _REMOVAL)
+                    yield _cut_texts(texts[part], passages[part])
 
-        # Only the texts that have runs are sent to Python, and only once however often the result is used.
-        removal = cut.asNondeterministic()(F.when(runs.edges.isNotNull(), F.col("row.text").cast("binary")), "edges")
-        cuts = rows.join(runs, "doc", "left").select("row", removal.alias("removal"))
+        # Only the texts that have passages are sent to Python, and only once however often the result is used.
+        affected = F.when(found.passages.isNotNull(), F.col("row.text").cast("binary"))
+        cuts = rows.join(found, "doc", "left").select("row", cut.asNondeterministic()(affected, "passages").alias("removal"))
         return cuts.withColumn("removal", cuts.removal.withField("text", F.coalesce("removal.text", "row.text")))
 
-    def _runs(self, texts: DataFrame) -> DataFrame:
-        """Each document's ``edges``: where its runs start and end, in order, with the keeper's bytes beyond.
-
-        A keeper is asked once for each place, so even a passage that all documents share moves no text twice.
-        """
-        place, at, reach = ["keeper", "keeper_at", "is_end"], F.col("keeper_at"), F.lit(self.reach_bytes)
-        contents = texts.select(F.col("doc").alias("keeper"), F.col("text").cast("binary").alias("content"))
-        before = F.substring("content", F.greatest(at - reach, F.lit(0)) + 1, F.least(at, reach))
-        beyond = F.when(F.col("is_end"), F.substring("content", at + 1, reach)).otherwise(before)
-        with Steps(texts.sparkSession) as steps:
-            edges = self._run_edges(texts, steps)
-            asked = edges.select(*place).distinct().join(contents.dropDuplicates(["keeper"]), "keeper")
-            surroundings = steps.keep(asked.select(*place, beyond.alias("beyond")))
-            located = lookup(edges, surroundings, place, spread_by="doc", how="inner")
-            listed = F.sort_array(F.collect_list(F.struct("start", "at", "beyond")))
-            return Steps(texts.sparkSession).keep(located.groupBy("doc").agg(listed.alias("edges")))
-
-    def _run_edges(self, texts: DataFrame, result: Steps) -> DataFrame:
-        """Deduplicate the chunks by their digests, and keep only the edges of the runs of repeated ones."""
+    def _passages(self, texts: DataFrame) -> DataFrame:
+        """Each document's ``passages``: the ranges of its words that an earlier one holds. They may overlap."""
         columns = f"doc {type_of(texts, 'doc')}, digest long, start int, end int"
         chunked = partial(_chunks, shortest=self.shortest_chunk, longest=self.longest_chunk, min_words=self.min_words)
-        with Steps(texts.sparkSession) as steps:
-            with Steps(texts.sparkSession) as first_steps:
-                chunks = first_steps.keep(map_texts(chunked, texts, columns))
-                repeated = first_steps.keep(chunks.groupBy("digest").count().where("count > 1").select("digest"))
-                shared = steps.keep(lookup(chunks, repeated, "digest", spread_by="doc", how="inner"))
-            keepers = shared.groupBy("digest").agg(F.min(F.struct("doc", "start", "end")).alias("first"))
-            repeats = lookup(shared, steps.keep(keepers), "digest", spread_by="doc").where("doc <> first.doc")
-            return result.keep(_edges(repeats))
+        spark, texts = texts.sparkSession, _each_once(texts)
+        with Steps(spark) as steps:
+            with Steps(spark) as chunk_steps:
+                runs = steps.keep(_runs(_repeats(map_texts(chunked, texts, columns), chunk_steps)))
+            windows = map_texts(partial(_seam_windows, length=self.min_words), texts.join(_seams(runs), "doc"), columns)
+            repeats = runs.unionByName(_repeats(windows, steps))
+            long = repeats.where("doc <> keeper").where(F.col("end") - F.col("start") >= self.min_words)
+            return Steps(spark).keep(long.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("passages")))
+
+
+def _each_once(texts: DataFrame) -> DataFrame:
+    """One row for each document, so that its length bounds what is grouped by it. Unique ids spare this shuffle."""
+    return texts if texts.groupBy("doc.id").count().where("count > 1").isEmpty() else texts.dropDuplicates(["doc"])
+
+
+def _repeats(pieces: DataFrame, steps: Steps) -> DataFrame:
+    """All but the first of the ranges of words with one digest. Their ``keeper`` has it ``shift`` places further on."""
+    with Steps(pieces.sparkSession) as first_steps:
+        pieces = first_steps.keep(pieces)
+        repeated = first_steps.keep(pieces.groupBy("digest").count().where("count > 1").select("digest"))
+        shared = steps.keep(lookup(pieces, repeated, "digest", spread_by="doc", how="inner"))
+    firsts = shared.groupBy("digest").agg(F.min(F.struct("doc", "start")).alias("first"))
+    keepers = steps.keep(firsts.select("digest", F.col("first.doc").alias("keeper"), F.col("first.start").alias("at")))
+    repeats = lookup(shared, keepers, "digest", spread_by="doc").where("doc <> keeper OR start <> at")
+    return repeats.select("doc", "start", "end", "keeper", (F.col("at") - F.col("start")).alias("shift"))
+
+
+def _runs(repeats: DataFrame) -> DataFrame:
+    """Join the repeats that touch and have the same keeper and shift."""
+    order, source = Window.partitionBy("doc").orderBy("start"), F.struct("keeper", "shift")
+    goes_on = (F.lag("end").over(order) >= F.col("start")) & (F.lag(source).over(order) == source)
+    numbered = repeats.withColumn("opens", ~goes_on.eqNullSafe(True)).withColumn("run", F.count_if("opens").over(order))
+    extent = F.min("start").alias("start"), F.max("end").alias("end")
+    return numbered.groupBy("doc", "run", "keeper", "shift").agg(*extent).drop("run")
+
+
+def _seams(runs: DataFrame) -> DataFrame:
+    """Each document's ``seams``. However many runs share a keeper, it has at most one seam for each of its words."""
+    places = [
+        F.struct(F.col(doc).alias("doc"), (F.col(side) + shift).alias("at"))
+        for doc, shift in (("doc", 0), ("keeper", F.col("shift")))
+        for side in ("start", "end")
+    ]
+    return runs.select(F.inline(F.array(*places))).groupBy("doc").agg(F.collect_set("at").alias("seams"))
 
 
 def _chunks(batch: pa.RecordBatch, shortest: int, longest: int, min_words: int) -> Iterator[dict]:
-    """The chunks of texts long enough to hold a passage. Their bytes run up to the next word, so neighbours touch."""
+    """The chunks of the texts that are long enough to hold a passage."""
     words = Words.of(batch["text"], WHITE_SPACE, lower=False)
     chunks = Chunks.of(words, shortest, longest)
-    sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()[chunks.texts]
-    is_last = chunks.ends == words.offsets[chunks.texts + 1]
-    ends = np.where(is_last, sizes, words.byte_starts.take(chunks.ends, mode="clip"))
     wanted = words.counts[chunks.texts] >= min_words
-    yield {
-        "doc": batch["doc"].take(chunks.texts[wanted]),
-        "digest": chunks.digests[wanted].view(np.int64),
-        "start": words.byte_starts[chunks.starts[wanted]].astype(np.int32),
-        "end": ends[wanted].astype(np.int32),
+    yield _pieces(batch, words, chunks.starts[wanted], chunks.ends[wanted], chunks.digests[wanted])
+
+
+def _seam_windows(batch: pa.RecordBatch, length: int) -> Iterator[dict]:
+    """Each window of ``length`` words that has words on both sides of a seam, once."""
+    words, seams = Words.of(batch["text"], WHITE_SPACE, lower=False), batch["seams"]
+    is_seam = np.zeros(len(words.values) + 1, bool)
+    is_seam[np.repeat(words.offsets[:-1], seams.value_lengths()) + seams.flatten().to_numpy()] = True
+    passed = is_seam.cumsum()
+    starts = np.flatnonzero(np.arange(len(words.values)) + length <= words.offsets[words.owners + 1])
+    starts = starts[passed[starts + length - 1] > passed[starts]]
+    yield _pieces(batch, words, starts, starts + length, SpanHasher(words.hashes())(starts, starts + length))
+
+
+def _pieces(batch: pa.RecordBatch, words: Words, starts: np.ndarray, ends: np.ndarray, digests: np.ndarray) -> dict:
+    """Ranges of a batch's words as rows, counted from the start of their own texts."""
+    texts = words.owners[starts]
+    return {
+        "doc": batch["doc"].take(texts),
+        "digest": digests.view(np.int64),
+        "start": (starts - words.offsets[texts]).astype(np.int32),
+        "end": (ends - words.offsets[texts]).astype(np.int32),
     }
 
 
-@dataclass(frozen=True)
-class _Cutter:
-    """Widens the runs of one text and cuts out those that are long enough."""
-
-    min_words: int
-    reach_bytes: int
-
-    def cut(self, text: bytes | None, edges: list[dict] | None) -> tuple:
-        """A text without its passages, or None if it has none; then their number of words and their spans."""
-        pieces, spans, words, done, length = [], [], 0, 0, 0
-        for start, end in self._passages(text, edges) if edges else ():
-            kept, removed = (part.decode(errors="replace") for part in (text[done:start], text[start:end]))
-            pieces.append(kept)
-            spans.append((length + len(kept), length + len(kept) + len(removed)))
-            words, done, length = words + len(text[start:end].split()), end, spans[-1][1]
-        return "".join(pieces) + text[done:].decode(errors="replace") if spans else None, words, spans
-
-    def _passages(self, text: bytes, edges: list[dict]) -> list[list[int]]:
-        """The byte ranges of the runs that are long enough after widening, merged where no word parts them."""
-        backwards, runs, merged = text[::-1], [], []
-        for opening, closing in zip(edges[0::2], edges[1::2]):
-            start = len(text) - self._agreed_end(backwards, len(text) - opening["at"], opening["beyond"][::-1])
-            end = self._agreed_end(text, closing["at"], closing["beyond"])
-            if len(text[start:end].split()) >= self.min_words:
-                runs.append((start, start + len(text[start:end].rstrip())))
-        for start, end in sorted(runs):
-            if merged and not _WORD.search(text, merged[-1][1], start):
-                merged[-1][1] = max(merged[-1][1], end)
-            else:
-                merged.append([start, end])
-        return merged
-
-    def _agreed_end(self, text: bytes, at: int, beyond: bytes) -> int:
-        """Where the words from ``at`` on stop agreeing with those of ``beyond``, whose last may have been cut short."""
-        twins = beyond.split()[: -1 if len(beyond) == self.reach_bytes else None]
-        for word, twin in zip(_WORD.finditer(text, at), twins):
-            if word[0] != twin:
-                break
-            at = word.end()
-        return at
-
-
-def _edges(repeats: DataFrame) -> DataFrame:
-    """A row for the start and one for the end of each run, with its chunk's ``start`` and the same place in the keeper."""
-    order, keeper = Window.partitionBy("doc").orderBy("start"), F.col("first.doc")
-    joined = {
-        "start": (F.lag("end").over(order) >= F.col("start")) & (F.lag(keeper).over(order) == keeper),
-        "end": (F.lead("start").over(order) <= F.col("end")) & (F.lead(keeper).over(order) == keeper),
-    }
-    sides = [
-        F.struct(
-            goes_on.eqNullSafe(True).alias("goes_on"),
-            F.lit(side == "end").alias("is_end"),
-            F.col(side).alias("at"),
-            F.col(f"first.{side}").alias("keeper_at"),
-        )
-        for side, goes_on in joined.items()
-    ]
-    chunks = repeats.distinct().select("doc", "start", keeper.alias("keeper"), F.array(*sides).alias("sides"))
-    return chunks.select("doc", "start", "keeper", F.inline("sides")).where(~F.col("goes_on"))
+def _cut_texts(texts: pa.Array, passages: pa.Array) -> pa.Array:
+    """Each text without its passages, or null if it has none; then their number of words and their spans."""
+    words = Words.of(texts, WHITE_SPACE, lower=False)
+    firsts, lasts = _stretches(words, passages)
+    starts = words.byte_starts[firsts]
+    ends = words.byte_starts[lasts] + pc.binary_length(words.values).to_numpy()[lasts]
+    removals = []
+    for text, (low, high) in zip(texts.to_pylist(), pairwise(np.searchsorted(firsts, words.offsets))):
+        rest, spans = _without(text, zip(starts[low:high], ends[low:high]))
+        removals.append((rest, np.sum(lasts[low:high] - firsts[low:high] + 1), spans))
+    return pa.array(removals, _REMOVAL)
+
+
+def _stretches(words: Words, passages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last word of each unbroken stretch of a text that its passages cover."""
+    origins, places = np.repeat(words.offsets[:-1], passages.value_lengths().fill_null(0)), len(words.values) + 1
+    opened, closed = (np.bincount(origins + side.to_numpy(), minlength=places) for side in passages.flatten().flatten())
+    covered = np.flatnonzero((opened - closed).cumsum())
+    # Adding the number of the text leaves a gap between the last word of one text and the first of the next.
+    spaced = covered + words.owners[covered]
+    return covered[spaced - 1 != np.roll(spaced, 1)], covered[spaced + 1 != np.roll(spaced, -1)]
+
+
+def _without(text: bytes | None, ranges: Iterable[tuple[int, int]]) -> tuple[str | None, list[tuple[int, int]]]:
+    """A text less some ranges of its bytes, or None if there are none, and the same ranges in code points."""
+    pieces, spans, done, length = [], [], 0, 0
+    for start, end in ranges:
+        kept, removed = (part.decode(errors="replace") for part in (text[done:start], text[start:end]))
+        pieces.append(kept)
+        spans.append((length + len(kept), length + len(kept) + len(removed)))
+        done, length = end, spans[-1][1]
+    return "".join(pieces) + text[done:].decode(errors="replace") if spans else None, spans

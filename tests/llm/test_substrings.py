@@ -28,6 +28,14 @@ def repeated_places(texts: list[str]) -> list[set[int]]:
     return found
 
 
+def assert_removed_to_the_word(spark, texts: list[str]) -> None:
+    found = sorted(RepeatedPassages().find(table(spark, enumerate(texts))).collect())
+    for row, text, places in zip(found, texts, repeated_places(texts), strict=True):
+        assert row.text.split() == [word for at, word in enumerate(text.split()) if at not in places]
+        assert row.removed_words == len(places)
+        assert row.text == "".join(each for at, each in enumerate(text) if not any(a <= at < b for a, b in row.removed_spans))
+
+
 def test_gear_hashes_are_those_of_rolling_byte_by_byte():
     texts, expected = [prose(30, 1), "", "a b", prose(9, 2)], []
     for text in texts:
@@ -55,18 +63,37 @@ def test_planted_passages_are_removed_to_the_word(spark, any_size):
         for passage in draw.sample(passages, 2):
             parts += [passage, [f"own{number}", *invented_words(draw.randrange(30), (number, len(parts)))]]
         texts.append(draw.choice([" ", "\n", " \t"]).join(sum(parts[: draw.choice([4, 5])], [])))
-    found = sorted(RepeatedPassages().find(table(spark, enumerate(texts))).collect())
-    for row, text, places in zip(found, texts, repeated_places(texts), strict=True):
-        assert row.text.split() == [word for at, word in enumerate(text.split()) if at not in places]
-        assert row.removed_words == len(places)
-        assert row.text == "".join(each for at, each in enumerate(text) if not any(a <= at < b for a, b in row.removed_spans))
+    assert_removed_to_the_word(spark, texts)
+
+
+def test_earlier_fragments_do_not_hide_a_passage(spark):
+    texts = []
+    for seed in range(10):
+        quoted, recurring = invented_words(60, (seed, "quoted")), invented_words(55, (seed, "recurring"))
+        texts += [quoted[:45], quoted[15:], quoted, quoted, [*recurring[3:52], "own", *recurring], recurring]
+    assert_removed_to_the_word(spark, [" ".join(words) for words in texts])
+
+
+def test_edited_reordered_and_repetitive_texts(spark):
+    draw = random.Random(5)
+    texts = [invented_words(300, "original"), [word * 9 for word in invented_words(90, "long")], list("abcdefg") * 30]
+    texts.append(draw.choices("ab", k=300))
+    for number in range(250):
+        words = list(draw.choice(texts))
+        for _ in range(draw.randrange(4)):
+            start, end = sorted(draw.sample(range(len(words)), 2))
+            words[end:end] = draw.choice([[f"own{number}"], words[start : start + 40], draw.choice(texts)[:30]])
+        turn = draw.choice([0, draw.randrange(len(words))])
+        texts.append(words[turn:] + words[:turn])
+    draw.shuffle(texts)
+    assert_removed_to_the_word(spark, [" ".join(words) for words in texts])
 
 
 def test_the_sample_loses_what_a_search_of_all_windows_finds(spark, sample):
     texts = [text for _, text in sorted(read_table(spark, sample, "documents").select("doc_id", "text").collect())]
     expected = [len(places) for places in repeated_places(texts)]
     found = [row.removed_words for row in sorted(repeated_passages(spark, sample).collect())]
-    assert sum(abs(one - other) for one, other in zip(found, expected, strict=True)) <= 0.01 * sum(expected) > 0
+    assert found == expected and any(expected)
 
 
 def test_odd_rows(spark):
