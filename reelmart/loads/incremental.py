@@ -27,7 +27,7 @@ from reelmart.plans.model import DIM_CUSTOMER, FACT_PAYMENT, FACT_RENTAL, TABLES
 from reelmart.plans.settings import Settings
 from reelmart.session import run_together
 from reelmart.sources.landing import DATED_TABLES, REPEATING_TABLES, Sources, landed_name, one_row_per_id
-from reelmart.sources.tables import TableSet
+from reelmart.sources.tables import FILE, TableSet
 
 
 class _FactChanges(NamedTuple):
@@ -156,7 +156,7 @@ class _Update:
             self._refresh.write_facts([name])
             return _FactChanges(tables[name].count())
         offered, resolver = self._offered("rental"), facts.FactResolver.over_tables(tables, self.settings)
-        known = tables.stage(matching(tables[name], self.work["rental"], ["rental_id"]))
+        known = tables.stage(matching(tables.located(name), self.work["rental"], ["rental_id"]))
         resolved = resolver.rentals(unseen_rows(one_row_per_id("rental", offered), known, "rental_id"), offered)
         returns = facts.changed_returns(known, self.work.current("rental"), self.settings)
         judged, updates = run_together(
@@ -167,7 +167,7 @@ class _Update:
             ],
         )
         inserts = facts.rental_facts(accepted(judged), self.settings)
-        tables.replace_matching(name, updates.select("rental_id"), inserts.unionByName(updates))
+        tables.replace_matching(name, updates.select("rental_id", FILE), inserts.unionByName(updates.drop(FILE)))
         tables.write(quarantine_table("rental"), quarantined("rental", judged))
         return _FactChanges(inserts.count(), updates.count())
 

@@ -28,6 +28,7 @@ from reelmart.operators.joins import estimated_bytes, matching
 VERSIONS = "_versions"
 REFUSED = "_refused"
 WRITE_ID = "write_id"
+FILE = "_file"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # An estimate beyond this many files means that Spark does not know the size of the rows.
 MOST_RANGES = 10_000_000
@@ -123,6 +124,12 @@ class TableSet:
             self._frames[name] = self._read(name, self._entries[name])
         return self._frames[name]
 
+    def located(self, name: str) -> DataFrame:
+        """A table with each row's path within the table's folder as ``FILE``, which holds until the table is changed."""
+        marker = f"{WRITE_ID}="
+        path = F.concat(F.lit(marker), F.substring_index("_metadata.file_path", marker, -1))
+        return self[name].withColumn(FILE, path)
+
     def register_views(self, names: Iterable[str]) -> None:
         """Make those of the named tables that exist available to ``spark.sql``."""
         for name in names:
@@ -167,16 +174,21 @@ class TableSet:
             self.replace_matching(name, rows.select(*on), rows, layout)
 
     def replace_matching(self, name: str, keys: DataFrame, rows: DataFrame, layout: Layout = Layout()) -> None:
-        """Remove the stored rows that match ``keys`` and add ``rows``, rewriting only the files affected."""
+        """Remove the stored rows that match ``keys`` and add ``rows``, rewriting only the files affected.
+
+        Keys that were read from :meth:`located` may bring their ``FILE``, and the table is then not searched again.
+        """
         if name not in self:
             self.write(name, rows, layout)
             return
         stored, entry = self[name], self._entries[name]
-        affected = _files_holding(stored, keys)
+        on = keys.drop(FILE).columns
+        found = keys if FILE in keys.columns else matching(self.located(name).select(*on, FILE), keys, on)
+        affected = sorted(unquote(file) for (file,) in found.select(FILE).distinct().collect())
         if not affected:
             self.append(name, rows)
             return
-        survivors = self._read(name, replace(entry, paths=affected)).join(keys, keys.columns, "left_anti")
+        survivors = self._read(name, replace(entry, paths=affected)).join(keys, on, "left_anti")
         merged = survivors.unionByName(rows.to(stored.schema)).select(*stored.columns)
         self._add(name, replace(entry, paths=self._paths_without(name, affected)), merged)
 
@@ -264,11 +276,3 @@ def _bytes_in(spark: SparkSession, setting: str) -> int:
 
 def _version_file(root: str, version: int) -> str:
     return f"{root}/{VERSIONS}/{version:010d}.json"
-
-
-def _files_holding(stored: DataFrame, keys: DataFrame) -> list[str]:
-    """The paths, within the table's folder, of the files that hold one of the ``keys``."""
-    marker = f"{WRITE_ID}="
-    located = stored.select(*keys.columns, F.substring_index("_metadata.file_path", marker, -1).alias("_file"))
-    found = matching(located, keys, keys.columns).select("_file").distinct().collect()
-    return sorted(marker + unquote(file) for (file,) in found)

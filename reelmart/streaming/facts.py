@@ -22,7 +22,7 @@ from reelmart.plans import facts
 from reelmart.plans.settings import Settings
 from reelmart.session import run_together
 from reelmart.sources.landing import Sources, one_row_per_id
-from reelmart.sources.tables import Layout, TableSet
+from reelmart.sources.tables import FILE, Layout, TableSet
 from reelmart.streaming.runner import merge_stream, read_arrivals
 
 RENTAL_FACTS = "rental_facts"
@@ -113,18 +113,21 @@ class _Merger:
 
     def merge_rentals(self, tables: TableSet, batch: DataFrame, waiting: bool = False) -> None:
         """Move each rental whose row is the newest seen into the facts or quarantine, and out of the other."""
-        changes = one_row_per_id("rental", batch)
+        changes, loaded = one_row_per_id("rental", batch), batch.select("rental_id").limit(0)
         if RENTAL_FACTS in tables and not waiting:
-            stored = (tables[name].select("rental_id", "last_update") for name in (RENTAL_FACTS, REJECTED_RENTALS))
+            stamps = tables.located(RENTAL_FACTS).select("rental_id", "last_update", FILE)
+            loaded = tables.stage(matching(stamps, batch, ["rental_id"]))
+            stored = (rows.select("rental_id", "last_update") for rows in (loaded, tables[REJECTED_RENTALS]))
             changes = without_outdated(changes, union_all(stored), "rental_id", "last_update")
         resolved = self.resolver.rentals(changes, batch)
         judged = tables.stage(apply_rules(resolved, facts.rental_rules(self.settings.calendar)))
         measured = facts.with_rental_measures(accepted(judged), self.settings).withColumnsRenamed(_COPY_IDS)
         rows, ids = measured.select(*RENTAL_COLUMNS, "last_update", "month_key"), judged.select("rental_id")
+        replaced = loaded.drop("last_update").join(ids, "rental_id", "left_semi")
         run_together(
             tables.spark,
             [
-                partial(tables.replace_matching, RENTAL_FACTS, ids.where(F.lit(not waiting)), rows, RENTALS_BY_MONTH),
+                partial(tables.replace_matching, RENTAL_FACTS, replaced, rows, RENTALS_BY_MONTH),
                 partial(tables.replace_matching, REJECTED_RENTALS, ids, quarantined("rental", judged)),
             ],
         )

@@ -6,6 +6,7 @@ import json
 from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from reelmart.files import Scratch, list_folder, shared_folder
 from reelmart.plans.model import FACT_RENTAL
 from reelmart.session import run_together
-from reelmart.sources.tables import Layout, TableSet
+from reelmart.sources.tables import FILE, Layout, TableSet
 from tests.support import configured, contents, values
 
 BY_PART = Layout(partition_by=["part"], cluster_by=["id"])
@@ -156,3 +157,13 @@ def test_jobs_run_together_in_the_callers_group(spark):
     context.setLocalProperty("owner", None)
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1, lambda: 1 / 0])
+
+
+def test_keys_that_bring_their_files_are_replaced_without_a_search(spark, target):
+    tables = publish(spark, target, numbers(spark, 0, 30, "old"))
+    keys = tables.stage(tables.located("t").where("id IN (12, 13)").select("id", FILE))
+    with patch("reelmart.sources.tables.matching") as search:
+        tables.replace_matching("t", keys, numbers(spark, 12, 13, "new"))
+    search.assert_not_called()
+    expected = [(number, "new" if number == 12 else "old") for number in range(30) if number != 13]
+    assert sorted(tables["t"].select("id", "v").collect()) == expected
