@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import money_total, or_zero
 from reelmart.loads.facts import append_to_ledger
-from reelmart.operators.joins import matching
+from reelmart.operators.joins import lanes_by_key, matching
+from reelmart.operators.sizing import small_tasks
 from reelmart.operators.summaries import union_all
 from reelmart.sources.tables import Layout, TableSet
 from reelmart.streaming.runner import merge_stream, read_arrivals
@@ -30,13 +31,28 @@ def merge_matches(tables: TableSet, batch: DataFrame) -> None:
     paid = money_total("paid_amount")
     status = F.when(F.count_if("rental_seen") == 0, NO_RENTAL).when(paid > 0, "paid").otherwise("unpaid")
     matches = (
-        union_all(parts)
+        _in_small_tasks(union_all(parts), batch)
         .groupBy("rental_id")
         .agg(or_zero(F.sum("payment_count")).alias("payment_count"), paid.alias("paid_amount"), status.alias("status"))
     )
     tables.upsert(MATCHES, tables.stage(matches), ["rental_id"], Layout(cluster_by=["rental_id"]))
 
 
+def _in_small_tasks(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """Place the rows of a large batch by rental before they are summed.
+
+    Bare ids compress so well that one file split holds millions of rentals, and summing there would keep a total
+    for each. A hot rental's rows stay apart by the split they came from, and are summed in two steps.
+    """
+    tasks = small_tasks(rows)
+    if tasks is None:
+        return rows
+    lanes = lanes_by_key(batch, ["rental_id"])
+    if lanes is None:
+        return rows.repartition(tasks, "rental_id")
+    return rows.withColumn("_lane", F.spark_partition_id() % lanes).repartition(tasks, "rental_id", "_lane")
+
+
 def stream_payment_matching(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:

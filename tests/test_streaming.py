@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -14,7 +16,7 @@ from reelmart.streaming.facts import stream_daily_revenue, stream_payment_facts,
 from reelmart.streaming.history import stream_customer_history
 from reelmart.streaming.matching import stream_payment_matching
 from tests.landings import deliver, one_of_each, row
-from tests.support import assert_as_specified, stopped_at_publish, values
+from tests.support import assert_as_specified, configured, plan_of, stopped_at_publish, values
 
 
 @pytest.mark.parametrize(
@@ -44,6 +46,25 @@ def test_shuffled_arrivals_and_restarts_end_in_the_batch_result(spark, odd_rows,
     assert_as_specified(job, job(spark, landing, target, files_per_batch=1), landing)
 
 
+@pytest.mark.parametrize("hot", [False, True])
+def test_a_large_batch_is_summed_per_rental_in_many_small_tasks(spark, landing, hot):
+    payments = [row("payment", number, rental_id=7 if hot and number % 4 else number + 100) for number in range(3000)]
+    deliver(landing, **one_of_each(rental=[row("rental", number) for number in range(2000)], payment=payments))
+    plans, stage = [], TableSet.stage
+
+    def noting_plans(tables, rows):
+        if "status" in rows.columns:
+            plans.append(plan_of(rows))
+        return stage(tables, rows)
+
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}
+    with configured(spark, small), patch.object(TableSet, "stage", noting_plans):
+        assert_as_specified(stream_payment_matching, stream_payment_matching(spark, landing), landing)
+    keys, tasks = re.search(r"hashpartitioning\((.*), (\d+)\)", plans[0]).groups()
+    assert int(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert ("_lane" in keys) == hot
+
+
 def test_a_rental_is_either_loaded_or_quarantined_by_its_newest_row(spark, landing, target):
     def arrive(**tables):
         loaded = values(stream_rental_facts(spark, deliver(landing, **tables), target), "customer_id")
