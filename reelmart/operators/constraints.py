@@ -72,17 +72,22 @@ def referenced_values(rows: DataFrame, parents: Mapping[str, DataFrame], first_o
 
     ``parents`` maps each pointing column to a one-column frame of the values that exist; null never does.
     With ``first_of``, ``first`` is the smallest value of that column among the rows. All columns are counted
-    in one pass and before the join, so a hot value costs no more than any other.
+    in one pass and before the shuffle, so a hot value costs no more than any other. The existing values are
+    grouped along with them, so a task holds each value once, where a join would hold and sort both sides.
     """
     carried = [first_of] if first_of else []
-    used = (
-        rows.unpivot(carried, list(parents), "column_name", "value")
+    used = rows.unpivot(carried, list(parents), "column_name", "value").withColumn("_exists", F.lit(False))
+    existing = labelled_union("column_name", {column: values.toDF("value") for column, values in parents.items()})
+    return (
+        union_all([used, existing.where(F.col("value").isNotNull()).withColumn("_exists", F.lit(True))])
         .groupBy("column_name", "value")
-        .agg(F.count("*").alias("rows"), *(F.min(column).alias("first") for column in carried))
+        .agg(
+            F.count_if(~F.col("_exists")).alias("rows"),
+            *(F.min(column).alias("first") for column in carried),
+            F.max("_exists").alias("known"),
+        )
+        .where(F.col("rows") > 0)
     )
-    existing = labelled_union("column_name", {column: values.toDF("value") for column, values in parents.items()})
-    marked = used.join(existing.distinct().withColumn("known", F.lit(True)), ["column_name", "value"], "left")
-    return marked.withColumn("known", F.col("known").isNotNull())
 
 
 def unknown_rows(column: str) -> Column:

@@ -12,6 +12,7 @@ from unittest.mock import patch
 
 import duckdb
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.sources.landing import SOURCE_COLUMNS, landed_name
@@ -63,6 +64,18 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def executed_steps(rows: DataFrame, name: str) -> list[JavaObject]:
+    """The steps of that name in the plan by which ``rows`` was collected, with their metrics."""
+    found, pending = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        step = pending.pop()
+        inputs = step.children()
+        pending += [step.plan()] if step.nodeName().endswith("QueryStage") else map(inputs.apply, range(inputs.size()))
+        if step.nodeName() == name:
+            found.append(step)
+    return found
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a while."""
