@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import MONEY, money_total, or_zero
-from reelmart.operators.changes import unseen_rows
+from reelmart.operators.joins import narrowed_to
 from reelmart.operators.rules import REJECT_RULE, rejected
 from reelmart.operators.summaries import labelled_union, side_by_side
 from reelmart.plans.calendar import Calendar
@@ -58,16 +58,20 @@ def count_facts(tables: TableSet, name: str, inserted: int = 0) -> int:
     return rows
 
 
-def unseen_payments(tables: TableSet, name: str, payments: DataFrame, calendar: Calendar) -> DataFrame:
+def unseen_payments(
+    tables: TableSet, name: str, payments: DataFrame, calendar: Calendar, waiting: DataFrame | None = None
+) -> DataFrame:
     """Each of the source ``payments`` once, unless the table ``name`` has its id.
 
-    A payment never changes its date, so only the months of the batch are searched.
+    A payment never changes its date, so only the months of the batch are searched. ``waiting`` payments, which
+    are known not to be in the table, join the batch without widening that search.
     """
-    fresh = one_row_per_id("payment", payments)
+    fresh = one_row_per_id("payment", payments if waiting is None else payments.unionByName(waiting))
     if name not in tables:
         return fresh
     months = [month for (month,) in payments.select(calendar.month_partition("payment_date")).distinct().collect()]
-    return unseen_rows(fresh, tables[name].where(F.col("month_key").isin(months)), "payment_id")
+    stored = tables[name].where(F.col("month_key").isin(months)).select("payment_id")
+    return fresh.join(narrowed_to(stored, payments, "payment_id"), "payment_id", "left_anti")
 
 
 def append_to_ledger(tables: TableSet, payments: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:

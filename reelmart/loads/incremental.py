@@ -75,7 +75,8 @@ def load_changes(tables: TableSet, source: Sources | str, settings: Settings | N
     """
     stored = Settings.from_properties(tables.properties)
     settings = settings or stored
-    if any(name in tables for name in FACTS) and not settings.can_continue(stored):
+    has_facts = any(name in tables for name in FACTS)
+    if has_facts and not settings.can_continue(stored):
         raise ValueError(f"{tables.root} was loaded with {stored}; other settings need a full refresh.")
 
     spark, sources = tables.spark, sources_for(tables.spark, source, settings, verify=True)
@@ -86,8 +87,13 @@ def load_changes(tables: TableSet, source: Sources | str, settings: Settings | N
     }
     update = _Update(sources, _stage_work(sources, tables), waiting, tables, settings)
     update.dimensions()
-    *changes, faults = run_together(spark, [update.rentals, update.payments, partial(missing_keys, tables, TABLES)])
-    report, _ = run_together(spark, [update.report, partial(log_rejects, tables)])
+    if has_facts or update.work is not sources:
+        load_facts, write_report = partial(run_together, spark, [update.rentals, update.payments]), update.report
+    else:
+        # Every fact is this run's own, so the report need not search the tables for them.
+        load_facts, write_report = update.first_facts, partial(write_run_report, tables, sources, tables.__getitem__)
+    changes, faults = run_together(spark, [load_facts, partial(missing_keys, tables, TABLES)])
+    report, _ = run_together(spark, [write_report, partial(log_rejects, tables)])
     summary = _summary(tables, dict(zip(FACTS, changes, strict=True)))
     return Update(summary, conclude(tables, faults, report, force))
 
@@ -150,6 +156,10 @@ class _Update:
         plain = [partial(self._merge_dimension, name) for name in dimensions.PLANS if name != DIM_CUSTOMER.name]
         run_together(spark, [partial(self._version_customers, remapped_addresses), self._merge_cast, *plain])
 
+    def first_facts(self) -> list[_FactChanges]:
+        self._refresh.write_facts(FACTS)
+        return [_FactChanges(self.tables[name].count()) for name in FACTS]
+
     def rentals(self) -> _FactChanges:
         tables, name = self.tables, FACT_RENTAL.name
         if name not in tables:
@@ -178,8 +188,8 @@ class _Update:
             return _FactChanges(tables[name].count())
         offered, resolver = self._offered("payment"), facts.FactResolver.over_tables(tables, self.settings)
         rented = resolver.rented_copies(tables.stage(facts.rentals_paid_for(self.sources, offered)))
-        unloaded = unseen_payments(tables, name, self.work["payment"], calendar).unionByName(self.waiting["payment"])
-        resolved = resolver.payments(one_row_per_id("payment", unloaded), offered, rented)
+        unloaded = unseen_payments(tables, name, self.work["payment"], calendar, self.waiting["payment"])
+        resolved = resolver.payments(unloaded, offered, rented)
         judged = tables.stage(apply_rules(resolved, facts.payment_rules(self.settings)))
         inserts = facts.payment_facts(accepted(judged), self.settings)
         tables.append(name, inserts)

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from reelmart.loads.incremental import update_warehouse
 from reelmart.loads.refresh import refresh_warehouse
+from reelmart.loads.run_reports import RUN_REPORTS
 from reelmart.operators.joins import ID_RANGES, narrowed_to
 from reelmart.quality.screens import quality_rule_summary
 from reelmart.reports.standard import kpis
 from reelmart.reports.suites import refresh_dashboard
+from reelmart.sources.tables import TableSet
 from reelmart.streaming.facts import stream_rental_facts
 from tests.landings import deliver, one_of_each, row
 from tests.support import plan_of, values
@@ -58,6 +60,15 @@ def test_a_periodic_load_reads_no_rows_of_untouched_months(spark, landing, targe
         assert values(update_warehouse(spark, landing, target))[1] == ("fact_rental", 1, 1, RENTALS)
 
 
+def test_a_first_periodic_load_does_not_search_the_facts_for_its_own_rows(spark, landing, target):
+    deliver(landing, **one_of_each(rental=[row("rental", 1), row("rental", 2, staff_id=9)], payment=[row("payment", 1)]))
+    with patch("reelmart.loads.incremental.matching", side_effect=AssertionError):
+        assert values(update_warehouse(spark, landing, target)) == [("fact_payment", 1, 0, 1), ("fact_rental", 1, 0, 1)]
+    report = TableSet.open(spark, f"{target}/{RUN_REPORTS}")["reconciliation"]
+    differences = {"rental_rows": 1, "rental_count": 1, "payment_rows": 0, "payment_amount": 0}
+    assert dict(values(report, "metric", "difference")) == differences
+
+
 def test_a_micro_batch_reads_no_rows_of_untouched_months(spark, landing, target):
     stream_rental_facts(spark, long_history(landing), target)
     one_more_day(landing)
