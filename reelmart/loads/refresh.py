@@ -17,7 +17,7 @@ from reelmart.loads.history import BY_CUSTOMER, CUSTOMER_STATES, version_custome
 from reelmart.loads.run_reports import publish_run_report, write_run_report
 from reelmart.operators.constraints import Check, Constraint, ForeignKey, Unique, audit_constraints, not_null
 from reelmart.operators.dedup import latest_whole_rows, without_repeats
-from reelmart.operators.joins import fits_broadcast, lookup
+from reelmart.operators.joins import fits_broadcast
 from reelmart.operators.rules import REJECT_RULE, Rule, accepted, apply_rules
 from reelmart.operators.summaries import row_counts
 from reelmart.plans import dimensions, facts, members
@@ -168,10 +168,8 @@ class Refresh:
     def _repoint(self, name: str) -> None:
         """Give a stored fact the new keys of its customers."""
         fact, stored = TABLES[name], self.tables[name]
-        resolver, (row_id,) = facts.FactResolver.over_tables(self.tables, self.settings), fact.primary_key
-        rows = lookup(stored.drop("customer_key"), resolver.customers, "customer_id", spread_by=row_id)
-        if resolver.history is not None:
-            rows = resolver.history.rekey(rows, f"{name.removeprefix('fact_')}_date_actual", stored)
+        resolver, kind = facts.FactResolver.over_tables(self.tables, self.settings), name.removeprefix("fact_")
+        rows = resolver.with_customers(kind, stored.drop("customer_key"), f"{kind}_date_actual", stored)
         self.tables.write(name, fact.conform(rows), fact.layout)
 
     def _number(self, dimension: str, staying: Collection[str]) -> None:

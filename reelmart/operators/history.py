@@ -82,7 +82,7 @@ def reaching_back(versions: DataFrame, member: str, day: date) -> DataFrame:
 
 
 def join_as_of(
-    rows: DataFrame, versions: DataFrame, member: str, moment: str, span: tuple[date, date], profile: DataFrame
+    rows: DataFrame, versions: DataFrame, member: str, moment: Column | str, span: tuple[date, date], profile: DataFrame
 ) -> DataFrame:
     """Add to every row the member's version that was valid on the day of ``moment``, or nulls.
 

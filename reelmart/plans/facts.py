@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import date_key, days_overdue
+from reelmart.functions.dates import date_key, day_of, days_overdue
 from reelmart.functions.numbers import or_zero
 from reelmart.operators.history import join_as_of, reaching_back
 from reelmart.operators.joins import lookup, narrowed_to, sieved_to
@@ -104,9 +104,14 @@ class FactResolver:
 
     def with_people(self, fact: str, rows: DataFrame, landed: DataFrame) -> DataFrame:
         """Rentals or payments with their staff member and their customer."""
-        rows = _look_up(fact, rows, landed, self.staff, "staff_id")
-        rows = _look_up(fact, rows, landed, self.customers, "customer_id")
-        return rows if self.history is None else self.history.rekey(rows, f"{fact}_date", landed)
+        # The staff is the likelier to be broadcast, and added last its key is carried through no shuffle for a join.
+        return _look_up(fact, self.with_customers(fact, rows, f"{fact}_date", landed), landed, self.staff, "staff_id")
+
+    def with_customers(self, fact: str, rows: DataFrame, moment: str, landed: DataFrame) -> DataFrame:
+        """Rentals or payments with their customer: with history the version of ``moment``, else the current one."""
+        if self.history is None:
+            return _look_up(fact, rows, landed, self.customers, "customer_id")
+        return self.history.attach(rows, moment, landed)
 
 
 def rentals_paid_for(sources: Sources, payments: DataFrame) -> DataFrame:
@@ -124,14 +129,18 @@ class _CustomerVersions:
     dim_customer: DataFrame
     calendar: Calendar
 
-    def rekey(self, rows: DataFrame, moment: str, landed: DataFrame) -> DataFrame:
-        """Point rows to the customer version of the day of ``moment``, or to the first if they are older."""
-        known = narrowed_to(self.dim_customer, landed, "customer_id")
-        versions = reaching_back(known, "customer_id", self.calendar.first_day).select(
-            "customer_id", "eff_start_date", "eff_end_date", F.col("customer_key").alias("historic_key")
+    def attach(self, rows: DataFrame, moment: str, landed: DataFrame) -> DataFrame:
+        """Point rows to the customer version of the day of ``moment``, or to the first if they are older.
+
+        Rows that are undated or precede the calendar count as of its first day, so only unknown customers get no key.
+        """
+        known, first_day = narrowed_to(self.dim_customer, landed, "customer_id"), self.calendar.first_day
+        versions = reaching_back(known, "customer_id", first_day).select(
+            "customer_id", "eff_start_date", "eff_end_date", "customer_key"
         )
-        dated = join_as_of(rows, versions, "customer_id", moment, self.calendar.span, landed)
-        return dated.withColumn("customer_key", F.coalesce("historic_key", "customer_key")).select(*rows.columns)
+        day = F.greatest(day_of(moment), F.lit(first_day))
+        dated = join_as_of(rows, versions, "customer_id", day, self.calendar.span, landed)
+        return dated.select(*rows.columns, "customer_key")
 
 
 def return_measures(day_rule: str) -> dict[str, Column]:
