@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import elapsed_minutes
+from reelmart.operators.sizing import small_tasks
 from reelmart.plans.star import Star
 from reelmart.reports import measures as m
 
+# What each column of the cube adds to ``rolled_up`` when it is left out.
+CUBE_BITS = {"year": 8, "store_key": 4, "category_name": 2, "rating": 1}
 # A sketch has 2 ** SKETCH_BITS registers, for a standard error of about 0.8%.
 SKETCH_BITS = 14
 # A percentile's rank is off by at most one in this many of its group's rows.
@@ -24,31 +27,57 @@ def revenue_cube(spark: SparkSession, warehouse: Star | str) -> DataFrame:
 
     ``rolled_up`` adds 8, 4, 2 and 1 for the columns left out, which tells a null rating from all ratings.
 
-    Payments are first summed per customer and cell, which bounds a customer by the cube's size, and then
-    placed by customer. All sixteen subsets are made distinct inside those tasks, so only cells are shuffled
-    again; a plain cube with a distinct count would shuffle the payments sixteen times.
+    Payments are first summed per customer and finest cell, which bounds a customer by the cube's size. One of
+    a customer's rows in each coarser cell is then marked, so payers add up like revenue does. Only the finest
+    cells are repeated for the sixteen subsets, never the payments or the customers.
     """
     star = Star.open(spark, warehouse)
-    bits = {"year": 8, "store_key": 4, "category_name": 2, "rating": 1}
-    cell = ("rolled_up", *bits)
     per_customer = (
         m.with_film(star, star["fact_payment"], "payment_id", "category_name", "rating")
         .withColumn("year", F.year("payment_date_actual"))
-        .groupBy("customer_id", *bits)
+        .groupBy("customer_id", *CUBE_BITS)
         .agg(m.revenue(), m.payments())
-        .repartition("customer_id")
-        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
-        .withColumns({name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()})
-        .groupBy("customer_id", *cell)
-        .agg(m.summed_revenue(), *m.summed("payment_count"))
     )
-    cells = per_customer.groupBy(*cell).agg(
-        m.summed_revenue(), *m.summed("payment_count"), F.count("*").alias("paying_customers")
+    payers = F.array(*(F.sum(F.getbit("_first_in", F.lit(subset))) for subset in range(2 ** len(CUBE_BITS))))
+    kept = {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in CUBE_BITS.items()}
+    cells = (
+        _with_first_visits(per_customer)
+        .groupBy(*CUBE_BITS)
+        .agg(m.summed_revenue(), *m.summed("payment_count"), payers.alias("payers"))
+        .select("*", F.posexplode("payers").alias("rolled_up", "paying_customers"))
+        .withColumns(kept)
+        .groupBy("rolled_up", *CUBE_BITS)
+        .agg(m.summed_revenue(), *m.summed("payment_count", "paying_customers"))
     )
     named = cells.join(star["dim_store"].select("store_key", "store_id"), "store_key", "left")
     return named.select(*("store_id" if column == "store_key" else column for column in cells.columns))
 
 
+def _with_first_visits(per_customer: DataFrame) -> DataFrame:
+    """Add ``_first_in``, whose bit number ``rolled_up`` is set in one row per customer and cell of that subset.
+
+    Sorting a customer's rows settles every subset that the order begins with, and six orders cover all sixteen.
+    They share one shuffle.
+    """
+    names, tasks = list(CUBE_BITS), small_tasks(per_customer)
+    orders = [*(names[turn:] + names[:turn] for turn in range(len(names))), names[::2], names[1::2]]
+    rows = per_customer.repartition(tasks, "customer_id") if tasks else per_customer
+    rows, previous, settled = rows.withColumn("_first_in", F.lit(0)), F.col("_previous"), set()
+    for order in orders:
+        rolled_up, is_first = sum(CUBE_BITS.values()), previous.isNull()
+        firsts = {rolled_up: is_first}
+        for name in order:
+            rolled_up, is_first = rolled_up - CUBE_BITS[name], is_first | ~previous[name].eqNullSafe(F.col(name))
+            firsts[rolled_up] = is_first
+        # Two orders that begin alike would each mark a row of their own.
+        marks = sum(F.shiftleft(firsts[subset].cast("int"), subset) for subset in firsts if subset not in settled)
+        settled.update(firsts)
+        in_order = Window.partitionBy("customer_id").orderBy(*order)
+        rows = rows.withColumn("_previous", F.lag(F.struct(*order)).over(in_order))
+        rows = rows.withColumn("_first_in", F.col("_first_in").bitwiseOR(marks)).drop("_previous")
+    return rows
+
+
 def approx_active_customers(spark: SparkSession, warehouse: Star | str) -> DataFrame:
     """Exact rentals and estimated distinct renters per store and month, per store, per month and in total.
 
